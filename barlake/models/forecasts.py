@@ -130,8 +130,10 @@ def _classify(examples: DataFrame, features: Sequence[str], outcome: str, test_f
     train, test = _split(examples, features, outcome, [outcome], test_from)
     count, positives = train.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < count:
-        fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(train).transform(test)
-        predicted = fitted.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(train)
+        values = vector_to_array(F.col("features"))
+        margin = sum(values[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+        predicted = test.withColumn("probability", 1 / (1 + F.exp(-margin - model.intercept)))
     else:
         predicted = test.withColumn("probability", F.lit((positives + 1) / (count + 2)))
 

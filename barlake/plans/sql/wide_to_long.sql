@@ -1,5 +1,5 @@
-SELECT date, upper(ticker) AS ticker, nullif(open, 'NaN') AS open, nullif(high, 'NaN') AS high,
-       nullif(low, 'NaN') AS low, close, try_cast(trunc(volume) AS BIGINT) AS volume
+SELECT date, upper(ticker) AS ticker, if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+       if(isnan(low), NULL, low) AS low, close, try_cast(trunc(volume) AS BIGINT) AS volume
 FROM wide_prices UNPIVOT INCLUDE NULLS ((open, high, low, close, volume) FOR ticker IN (
     (open_avorix, high_avorix, low_avorix, close_avorix, volume_avorix) AS avorix,
     (open_belqon, high_belqon, low_belqon, close_belqon, volume_belqon) AS belqon,

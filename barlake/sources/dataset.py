@@ -36,9 +36,9 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def stream(self, table: str, batch_size: str = "64g") -> DataFrame:
-        """The table as a stream of its files, worked off in batches of about `batch_size`."""
-        reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_size)
+    def stream(self, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
+        """The table as a stream of its files, worked off in batches of about `batch_bytes`."""
+        reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 

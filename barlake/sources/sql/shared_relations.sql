@@ -26,8 +26,8 @@ judged AS NOT MATERIALIZED (
                 WHEN volume <= 0 THEN 'invalid_volume'
                 ELSE 'valid' END AS status
     FROM (
-        SELECT * REPLACE (nullif(open, 'NaN') AS open, nullif(high, 'NaN') AS high,
-                          nullif(low, 'NaN') AS low, nullif(close, 'NaN') AS close)
+        SELECT * REPLACE (if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+                          if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close)
         FROM raw_rows
     )
 ),

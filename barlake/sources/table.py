@@ -51,7 +51,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.schema = schema
+        self.schema = schema.toNullable()
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.before_commit: Callable[[], None] = lambda: None
