@@ -1,40 +1,37 @@
-"""Analytics of single trades. `ticks` are valid, with one row per `tick_id`."""
+"""Analytics of single trades. `ticks` are valid; repeated ones count once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_of, slot_of
+from barlake.functions.dates import day_of, seconds_since_midnight, slot_of
 from barlake.functions.numeric import pct_change
-from barlake.operators.slices import with_opening_rows
+from barlake.operators.slices import SLICE_ROWS, Running, with_running
 
 # 2^14 registers give the sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def running_vwap(ticks: DataFrame, slice_minutes: int = 1) -> DataFrame:
+def running_vwap(ticks: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """For every trade: the day's shares so far, their volume-weighted price, and the drop from the day's high.
 
-    One ticker's day can be a large part of the feed, so it is worked in slices of `slice_minutes`.
+    One ticker's day can be a large part of the feed. With more than `slice_rows` trades it is spread over tasks.
     """
-    sliced = ticks.withColumns(
+    timed = ticks.withColumns(
         {
             "day": F.to_date("traded_at"),
-            "slice": slot_of("traded_at", slice_minutes),
+            "time_of_day": seconds_since_midnight("traded_at"),
             "value": F.col("price") * F.col("shares"),
         }
     )
-    rows, in_order = with_opening_rows(
-        sliced, ["ticker", "day"], ["traded_at", "tick_id"], shares=F.sum, value=F.sum, price=F.max
+    aggregates = {
+        "running_shares": Running(F.sum, "shares"),
+        "running_value": Running(F.sum, "value"),
+        "peak": Running(F.max, "price"),
+    }
+    running = with_running(
+        timed, aggregates, key=["ticker", "day"], order=["time_of_day", "tick_id"], slice_rows=slice_rows
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = rows.withColumns(
-        {
-            "running_shares": F.sum("shares").over(so_far),
-            "running_value": F.sum("value").over(so_far),
-            "peak": F.max("price").over(so_far),
-        }
-    )
-    return running.where("NOT opening").select(
+    return running.select(
         "tick_id",
         "ticker",
         "traded_at",
@@ -49,11 +46,14 @@ def active_tickers(ticks: DataFrame) -> DataFrame:
 
     Days merge their hours' HyperLogLog sketches, so no list of tickers is ever shuffled.
     """
+    trades = ticks.select("tick_id", "ticker", "traded_at").distinct()
     # Sketching the hash rather than the name makes the empty name count too.
-    hours = ticks.groupBy(slot_of("traded_at", 60).alias("hour")).agg(
+    hours = trades.groupBy(slot_of("traded_at", 60).alias("hour")).agg(
         F.count("*").alias("ticks"), F.hll_sketch_agg(F.xxhash64("ticker"), SKETCH_BITS).alias("sketch")
     )
-    periods = hours.withColumn("day", day_of("hour")).unpivot(["ticks", "sketch"], ["hour", "day"], "level", "period_start")
+    periods = hours.withColumn("day", day_of("hour")).unpivot(
+        ["ticks", "sketch"], ["hour", "day"], "level", "period_start"
+    )
     return periods.groupBy("level", "period_start").agg(
         F.sum("ticks").alias("tick_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_tickers")
     )

@@ -1,5 +1,7 @@
 """Tickers that move alike. Every pair that matters is correlated exactly, but only the findings leave a task."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -8,15 +10,18 @@ from pyspark.sql import functions as F
 from barlake.operators import similarity
 from barlake.operators.components import component_roots
 from barlake.operators.correlation import BLOCK_SIZE, Tile, map_tiles
-from barlake.operators.rolling import returns
-from barlake.operators.series import informative, pack
+from barlake.operators.series import informative, pack_returns
 from barlake.session import checkpoint
 
 MIN_COMMON_DAYS = 60
 
 
 def top_peers(
-    bars: DataFrame, companies: DataFrame, places: int = 5, min_days: int = MIN_COMMON_DAYS, block_size: int = BLOCK_SIZE
+    bars: DataFrame,
+    companies: DataFrame,
+    places: int = 5,
+    min_days: int = MIN_COMMON_DAYS,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each ticker, the most correlated tickers of its industry; a tie goes to the peer that sorts first.
 
@@ -33,7 +38,7 @@ def top_peers(
         return tile.pairs(best & eligible & tile.once())
 
     members = companies.where("industry IS NOT NULL").select(F.col("industry").alias("group"), "ticker")
-    pairs = map_tiles(informative(pack(returns(bars)), min_days), best_of_tile, members=members, block_size=block_size)
+    pairs = map_tiles(informative(pack_returns(bars), min_days), best_of_tile, members=members, block_size=block_size)
     both_ways = pairs.selectExpr("*", "stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker, peer)")
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
     ranked = both_ways.select("ticker", place.alias("place"), "peer", "common_days", "correlation")
@@ -55,7 +60,7 @@ def correlation_clusters(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return {"node": tile.tickers.take(linked), "root": tile.tickers.take(roots[linked])}
 
-    series = informative(pack(returns(bars)), min_days)
+    series = informative(pack_returns(bars), min_days)
     roots = component_roots(map_tiles(series, spanning_links, "node string, root string", block_size=block_size))
     members = bars.select("ticker").distinct().join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
     named = members.select("ticker", F.coalesce("root", "ticker").alias("cluster_id"))
@@ -66,14 +71,19 @@ def correlation_clusters(
 
 
 def near_twins(
-    daily_returns: DataFrame, threshold: float = 0.85, min_days: int = 100, recall: float = 0.99, bucket_size: int = 128
+    bars: DataFrame,
+    after: date | None = None,
+    threshold: float = 0.85,
+    min_days: int = 100,
+    recall: float = 0.99,
+    bucket_size: int = 128,
 ) -> DataFrame:
-    """Nearly all pairs with a correlation of at least `threshold` over at least `min_days` common dates.
+    """Nearly all pairs that correlate by at least `threshold` over at least `min_days` common dates `after` a day.
 
     Hashing proposes the candidates and each is then correlated exactly, so every pair returned is right;
     one near the threshold is found with a chance of about `recall`. An overfull bucket is tiled, not cut.
     """
-    series = checkpoint(informative(pack(daily_returns), min_days))
+    series = checkpoint(informative(pack_returns(bars, after), min_days))
     # Days that only one of two tickers has make their vectors a little less alike than their correlation.
     shape = similarity.HashTables.sized(series.count(), threshold * 0.92, recall, bucket_size)
 

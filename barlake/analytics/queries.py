@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import history, intraday, market, peers, trends
 from barlake.defaults import MARKET_FUND, RECENT_AFTER
-from barlake.operators.rolling import returns_after
 from barlake.sources.dataset import Dataset
 
 
@@ -18,7 +17,7 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every trading day of a ticker's life, repeating the last valid one where needed."""
     data = Dataset(spark, data_dir)
-    return history.forward_filled(data.bars(), data.history())
+    return history.forward_filled(data.bars("close"), data.history())
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,57 +27,57 @@ def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which the 30-bar mean passes the 90-bar mean."""
-    return trends.crossovers(Dataset(spark, data_dir).bars())
+    return trends.crossovers(Dataset(spark, data_dir).bars("close"))
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell below a peak, from the peak through the trough to the recovery."""
-    return trends.drawdown_episodes(Dataset(spark, data_dir).bars())
+    return trends.drawdown_episodes(Dataset(spark, data_dir).bars("close"))
 
 
 def yearly_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52-week range of the close at every bar, with new highs and lows flagged."""
-    return trends.yearly_high_low(Dataset(spark, data_dir).bars())
+    return trends.yearly_high_low(Dataset(spark, data_dir).bars("close"))
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of the close with spans of 30 and 90 bars."""
-    return trends.exponential_averages(Dataset(spark, data_dir).bars())
+    return trends.exponential_averages(Dataset(spark, data_dir).valid_rows())
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = MARKET_FUND) -> DataFrame:
     """Beta, alpha and correlation against the market fund, per ticker and year."""
-    return market.yearly_beta(Dataset(spark, data_dir).bars(), benchmark)
+    return market.yearly_beta(Dataset(spark, data_dir).bars("close"), benchmark)
 
 
 def sector_chained_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A compounded equal-weight index per sector, with daily advancers and decliners."""
     data = Dataset(spark, data_dir)
-    return market.sector_chained_index(data.bars(), data.companies())
+    return market.sector_chained_index(data.bars("close"), data.companies())
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst returns of each day."""
     data = Dataset(spark, data_dir)
-    return market.top_movers(data.bars(), data.companies())
+    return market.top_movers(data.bars("close"), data.companies())
 
 
 def volume_spike_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-bar price moves after busy and after normal days, per sector."""
     data = Dataset(spark, data_dir)
-    return market.spike_follow_through(data.bars(), data.companies())
+    return market.spike_follow_through(data.bars("close", "volume"), data.companies())
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value per month and currency, broken down by sector and industry."""
     data = Dataset(spark, data_dir)
-    return market.turnover_rollup(data.bars(), data.companies())
+    return market.turnover_rollup(data.bars("close", "volume"), data.companies())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tails of each sector's daily returns."""
     data = Dataset(spark, data_dir)
-    return market.return_quantiles(data.bars(), data.companies())
+    return market.return_quantiles(data.bars("close"), data.companies())
 
 
 def intraday_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +93,14 @@ def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five most correlated tickers within its industry."""
     data = Dataset(spark, data_dir)
-    return peers.top_peers(data.bars(), data.companies())
+    return peers.top_peers(data.valid_rows(), data.companies())
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers connected by correlations of at least 0.8."""
-    return peers.correlation_clusters(Dataset(spark, data_dir).bars())
+    return peers.correlation_clusters(Dataset(spark, data_dir).valid_rows())
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, after: date = RECENT_AFTER) -> DataFrame:
     """Pairs whose recent returns correlate by at least 0.85, found without comparing all pairs."""
-    return peers.near_twins(returns_after(Dataset(spark, data_dir).valid_rows(), after))
+    return peers.near_twins(Dataset(spark, data_dir).valid_rows(), after)

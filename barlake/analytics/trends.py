@@ -104,5 +104,5 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = AVERAGE_BARS) -
             )
 
     columns = "ticker string, day int, close double" + "".join(f", {name} double" for name in names)
-    smoothed = series.pack(bars, "close").mapInArrow(smooth, columns)
+    smoothed = series.pack_closes(bars).mapInArrow(smooth, columns)
     return smoothed.select("ticker", F.date_from_unix_date("day").cast("timestamp_ntz").alias("date"), "close", *names)

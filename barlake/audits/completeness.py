@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import timestamp
 from barlake.functions.quality import is_valid, with_status
 from barlake.operators.calendar import broadcast_daily, trading_days
+from barlake.operators.day_sets import day_count, day_sets, with_presence
 from barlake.operators.rolling import by_date
 from barlake.schemas import BAR_KEY
 from barlake.sources.responses import fetch_range
@@ -15,13 +16,12 @@ from barlake.sources.responses import fetch_range
 
 def ticker_coverage(history: DataFrame, companies: DataFrame) -> DataFrame:
     """Every ticker of either table, showing why a view might lack it: unlisted, "stale" or "no_bars"."""
-    days = with_status(history).groupBy(*BAR_KEY, is_valid().alias("valid")).count()
-    valid_date = F.when(F.col("valid"), F.col("date"))
-    traded = days.groupBy("ticker").agg(
+    words = day_sets(with_status(history), "status", count=F.count("*"), first=F.min("date"), last=F.max("date"))
+    traded = words.groupBy("ticker").agg(
         F.sum("count").alias("stored_rows"),
-        F.count_if("valid").alias("valid_bars"),
-        F.min(valid_date).alias("first_date"),
-        F.max(valid_date).alias("last_date"),
+        F.sum(F.when(is_valid(), day_count())).alias("valid_bars"),
+        F.min(F.when(is_valid(), F.col("first"))).alias("first_date"),
+        F.max(F.when(is_valid(), F.col("last"))).alias("last_date"),
     )
     newest = with_status(history).where(is_valid()).agg(F.max("date")).scalar()
     state = F.when(F.isnull("last_date"), "no_bars").when(F.col("last_date") == newest, "current").otherwise("stale")
@@ -50,17 +50,13 @@ def missing_day_gaps(history: DataFrame) -> DataFrame:
 def late_rows(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Per ticker, the `staged` bars that the history lacks but whose date its high-water mark has passed."""
     behind_mark = staged.where(F.col("date") <= history.agg(F.max("date")).scalar())
-    # One aggregation over both tables answers whether the bar, and then whether the ticker, is stored.
-    keys = history.selectExpr(*BAR_KEY, "true AS stored").union(behind_mark.selectExpr(*BAR_KEY, "false"))
-    days = keys.groupBy(*BAR_KEY).agg(F.bool_or("stored").alias("stored"))
-    lost_date = F.when(~F.col("stored"), F.col("date"))
-    tickers = days.groupBy("ticker").agg(
-        F.count(lost_date).alias("lost_bars"),
-        F.min(lost_date).alias("first_date"),
-        F.max(lost_date).alias("last_date"),
-        (~F.bool_or("stored")).alias("new_ticker"),
+    checked = with_presence(behind_mark.select(*BAR_KEY).distinct(), day_sets(history), "stored")
+    lost = checked.where("NOT stored").groupBy("ticker")
+    tickers = lost.agg(
+        F.count("*").alias("lost_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    return tickers.where("lost_bars > 0")
+    known = history.select("ticker", F.lit(False).alias("new_ticker")).distinct()
+    return tickers.join(known, "ticker", "left").fillna({"new_ticker": True})
 
 
 def fetch_ranges(history: DataFrame, watchlists: DataFrame, run_date: date) -> DataFrame:

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.slices import with_opening_rows
+from barlake.operators.slices import SLICE_ROWS, Running, with_running
 from barlake.schemas import COMPANY_ATTRIBUTES
 
 
-def change_log(companies: DataFrame, updates: DataFrame, slice_ids: int = 1 << 20) -> DataFrame:
+def change_log(companies: DataFrame, updates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per update and attribute that it changes, with the value just before and the one it brings.
 
-    A ticker's updates are compared in slices of `slice_ids` consecutive ids, however many it has.
+    Repeated updates count once. A ticker with more than `slice_rows` updates is spread over several tasks.
     """
-    # With the id leading, the highest state of a slice is its last. Stored rows have none and come first.
+    # With the id leading, the highest earlier state is the last. Stored rows have no id and come first.
     state = F.struct("update_id", *COMPANY_ATTRIBUTES).alias("state")
-    states = updates.distinct().unionByName(companies, allowMissingColumns=True)
-    sliced = states.select("ticker", "update_id", F.expr(f"update_id DIV {slice_ids}").alias("slice"), state)
-    rows, in_order = with_opening_rows(sliced, ["ticker"], ["update_id"], state=F.max)
-    steps = rows.withColumn("previous", F.lag("state").over(in_order)).where("update_id IS NOT NULL")
+    states = updates.unionByName(companies, allowMissingColumns=True).select("ticker", "update_id", state)
+    steps = with_running(
+        states,
+        {"previous": Running(F.max, "state")},
+        key=["ticker"],
+        order=["update_id"],
+        include_current=False,
+        slice_rows=slice_rows,
+    ).where("update_id IS NOT NULL")
 
     values = ", ".join(f"'{name}', previous.{name}, state.{name}" for name in COMPANY_ATTRIBUTES)
     attributes = f"stack({len(COMPANY_ATTRIBUTES)}, {values}) AS (attribute, old_value, new_value)"

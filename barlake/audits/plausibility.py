@@ -26,12 +26,13 @@ def price_jumps(bars: DataFrame, ordinary: tuple[float, float] = ORDINARY_RATIOS
 
 
 def ticks_outside_range(bars: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per bar with trades, how many of the distinct `ticks` lie above its high or below its low.
+    """Per bar with trades, how many of the `ticks` lie above its high or below its low. Repeats count once.
 
     Trades are counted per price first, so the busiest ticker brings only its price levels to the join.
     """
-    levels = ticks.groupBy("ticker", day_of("traded_at").alias("date"), "price").count()
-    traded = bars.where(F.col("date") >= ticks.agg(day_of(F.min("traded_at"))).scalar())
+    levels = ticks.distinct().groupBy("ticker", day_of("traded_at").alias("date"), "price").count()
+    first_day = ticks.agg(day_of(F.min("traded_at"))).scalar()
+    traded = bars.where(F.col("date") >= first_day).select(*BAR_KEY, "high", "low").distinct()
     return (
         levels.join(traded, list(BAR_KEY))
         .groupBy(*BAR_KEY)

@@ -55,13 +55,13 @@ def ticker_fetch_ranges(spark: SparkSession, data_dir: str, run_date: date = AS_
 
 def price_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible moves of the close, sorted into one-day spikes and lasting shifts."""
-    return plausibility.price_jumps(Dataset(spark, data_dir).bars())
+    return plausibility.price_jumps(Dataset(spark, data_dir).bars("close"))
 
 
 def ticks_outside_bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trades priced outside the stored high and low of their day."""
     data = Dataset(spark, data_dir)
-    return plausibility.ticks_outside_range(data.bars(), data.ticks())
+    return plausibility.ticks_outside_range(data.valid_rows(), data.ticks())
 
 
 def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

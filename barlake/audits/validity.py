@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.quality import is_valid, with_status
+from barlake.operators.day_sets import day_count, day_sets
 
 ALERT_SHARE = 0.1
 
@@ -20,9 +21,13 @@ def invalid_rows(history: DataFrame) -> DataFrame:
 
 def validation_summary(history: DataFrame) -> DataFrame:
     """Per status: its bars, the tickers that have one, and its share of all bars."""
-    tickers = statuses(history).groupBy("status", "ticker").count()
-    totals = tickers.groupBy("status").agg(F.sum("count").alias("bar_count"), F.count("*").alias("ticker_count"))
-    return totals.withColumn("share", F.col("bar_count") / tickers.agg(F.sum("count")).scalar())
+    words = day_sets(with_status(history), "status")
+    tickers = words.groupBy("status", "ticker").agg(F.sum(day_count()).alias("bars"))
+    totals = tickers.groupBy("status").agg(F.sum("bars").alias("bar_count"), F.count("*").alias("ticker_count"))
+    # There are six statuses, so their rows can meet to find the total.
+    together = totals.agg(F.collect_list(F.struct("*")).alias("statuses"), F.sum("bar_count").alias("total"))
+    shares = together.select(F.inline("statuses"), "total").withColumn("share", F.col("bar_count") / F.col("total"))
+    return shares.drop("total")
 
 
 def daily_alerts(history: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:

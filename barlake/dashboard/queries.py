@@ -31,40 +31,40 @@ def ranked_performance_table(spark: SparkSession, data_dir: str, as_of: date = A
 def ticker_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close, moving averages, drawdown and volume signal of every bar in one table."""
     data = Dataset(spark, data_dir)
-    return analysis.deep_dive(data.bars(), data.companies())
+    return analysis.deep_dive(data.bars("close", "volume"), data.companies())
 
 
 def last_ten_returns(spark: SparkSession, data_dir: str, ticker: str = DASHBOARD_TICKERS[0]) -> DataFrame:
     """The ten newest daily returns of one ticker."""
     data = Dataset(spark, data_dir)
-    return analysis.latest_returns(data.bars(), data.companies(), ticker)
+    return analysis.latest_returns(data.bars("close"), data.companies(), ticker)
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers ranked by how much their last 30 closes scatter."""
     data = Dataset(spark, data_dir)
-    return risk.volatility_ranking(data.bars(), data.companies())
+    return risk.volatility_ranking(data.bars("close"), data.companies())
 
 
 def sector_period_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each sector's return over one month, three months and since New Year."""
     data = Dataset(spark, data_dir)
-    return risk.sector_period_returns(data.bars(), data.companies(), as_of)
+    return risk.sector_period_returns(data.bars("close"), data.companies(), as_of)
 
 
 def pair_correlation_lookup(
     spark: SparkSession, data_dir: str, one: str = DASHBOARD_TICKERS[0], other: str = DASHBOARD_TICKERS[1]
 ) -> DataFrame:
     """The return correlation of two tickers, named in either order."""
-    return risk.named_correlations(Dataset(spark, data_dir).bars(), [one, other])
+    return risk.named_correlations(Dataset(spark, data_dir).bars("close"), [one, other])
 
 
 def correlation_heatmap(spark: SparkSession, data_dir: str, tickers: Sequence[str] = DASHBOARD_TICKERS) -> DataFrame:
     """The correlation grid of the dashboard's tickers."""
-    return risk.correlation_heatmap(Dataset(spark, data_dir).bars(), tickers)
+    return risk.correlation_heatmap(Dataset(spark, data_dir).bars("close"), tickers)
 
 
 def watchlist_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correlation matrix for every watchlist, in long form."""
     data = Dataset(spark, data_dir)
-    return risk.watchlist_correlations(data.bars(), data.watchlists())
+    return risk.watchlist_correlations(data.valid_rows(), data.watchlists())

@@ -15,7 +15,7 @@ from barlake.gold.sectors import sector_levels
 from barlake.operators.correlation import BLOCK_SIZE, map_tiles, mirrored
 from barlake.operators.ranking import with_rank
 from barlake.operators.rolling import returns
-from barlake.operators.series import pack
+from barlake.operators.series import pack_returns
 from barlake.sources.frames import frame_of
 
 
@@ -27,7 +27,9 @@ def volatility_ranking(bars: DataFrame, companies: DataFrame, lengths: Sequence[
         f"volatility_{length}d": rounded(F.stddev_samp(F.when(F.col("age") <= length, F.col("close"))))
         for length in lengths
     }
-    latest = recent.groupBy("ticker").agg(F.max("date").alias("date"), *(v.alias(name) for name, v in deviations.items()))
+    latest = recent.groupBy("ticker").agg(
+        F.max("date").alias("date"), *(deviation.alias(name) for name, deviation in deviations.items())
+    )
     listed = with_company(latest, companies, "sector").select("ticker", "sector", "date", *deviations)
     return with_rank(listed, f"volatility_{lengths[0]}d", "volatility_rank")
 
@@ -67,7 +69,7 @@ def watchlist_correlations(bars: DataFrame, watchlists: DataFrame, block_size: i
     """The full correlation matrix of every watchlist in long form: n members give n² rows, with or without bars."""
     members = watchlists.select(F.col("watchlist_id").alias("group"), "ticker").distinct()
     pairs = map_tiles(
-        pack(returns(bars)), lambda tile: tile.pairs(tile.once(with_self=True)), members=members, block_size=block_size
+        pack_returns(bars), lambda tile: tile.pairs(tile.once(with_self=True)), members=members, block_size=block_size
     )
     with_ones = pairs.withColumn("correlation", F.expr("if(ticker_a = ticker_b, 1D, correlation)"))
     return mirrored(with_ones).withColumnRenamed("group", "watchlist_id")

@@ -29,6 +29,11 @@ def slot_of(time: Column | str, minutes: int) -> Column:
     return day_of(time) + F.expr("INTERVAL 1 MINUTE") * (minute - minute % minutes)
 
 
+def seconds_since_midnight(time: Column | str) -> Column:
+    """The time of day in seconds, exact to the microsecond."""
+    return (column(time) - day_of(time)).cast("decimal(11, 6)")
+
+
 def day_number(time: Column | str) -> Column:
     """Days since 1970-01-01."""
     return F.unix_date(column(time).cast("date"))

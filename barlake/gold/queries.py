@@ -13,13 +13,13 @@ from barlake.sources.dataset import Dataset
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage change of every bar from the ticker's previous valid close."""
     data = Dataset(spark, data_dir)
-    return prices.daily_returns(data.bars(), data.companies())
+    return prices.daily_returns(data.bars("close"), data.companies())
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close over each ticker's last 30 and 90 bars."""
     data = Dataset(spark, data_dir)
-    return prices.moving_average(data.bars(), data.companies())
+    return prices.moving_average(data.bars("close"), data.companies())
 
 
 def performance_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -31,47 +31,47 @@ def performance_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage change of every bar from the ticker's first valid close."""
     data = Dataset(spark, data_dir)
-    return prices.cumulative_returns(data.bars(), data.companies())
+    return prices.cumulative_returns(data.bars("close"), data.companies())
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard deviation of the close over each ticker's last 30, 90 and 180 bars."""
     data = Dataset(spark, data_dir)
-    return prices.volatility(data.bars(), data.companies())
+    return prices.volatility(data.bars("close"), data.companies())
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every bar closes below the ticker's peak so far."""
     data = Dataset(spark, data_dir)
-    return prices.drawdown(data.bars(), data.companies())
+    return prices.drawdown(data.bars("close"), data.companies())
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and total volume per ticker and month."""
     data = Dataset(spark, data_dir)
-    return volume.monthly_volume(data.bars(), data.companies())
+    return volume.monthly_volume(data.bars("volume"), data.companies())
 
 
 def volume_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume beside its 30-bar mean, with a signal for unusually busy days."""
     data = Dataset(spark, data_dir)
-    return volume.volume_vs_price(data.bars(), data.companies())
+    return volume.volume_vs_price(data.bars("close", "volume"), data.companies())
 
 
 def sector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close per sector and day, and its change since the sector's first day."""
     data = Dataset(spark, data_dir)
-    return sectors.sector_comparison(data.bars(), data.companies())
+    return sectors.sector_comparison(data.bars("close"), data.companies())
 
 
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return correlation of every two tickers that share a trading day."""
-    return matrix.correlation(Dataset(spark, data_dir).bars())
+    return matrix.correlation(Dataset(spark, data_dir).valid_rows())
 
 
 def correlation_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole correlation matrix in long form, with both orders and the diagonal."""
-    return matrix.correlation_full(Dataset(spark, data_dir).bars())
+    return matrix.correlation_full(Dataset(spark, data_dir).valid_rows())
 
 
 def best_worst_performers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import series as packed
-from barlake.operators.rolling import returns
 from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
 from barlake.session import checkpoint
 from barlake.sources.frames import empty_frame
@@ -29,7 +28,7 @@ def market_factor(bars: DataFrame, min_returns: int = 60, max_dense_days: int =
 
     Tickers need `min_returns` returns, not all equal. The sign makes the loadings' sum positive.
     """
-    series = checkpoint(packed.informative(packed.pack(returns(bars)), min_returns))
+    series = checkpoint(packed.informative(packed.pack_returns(bars), min_returns))
     calendar = packed.calendar_of(series)
     if not len(calendar):
         return empty_frame(bars.sparkSession, struct_of(LOADINGS, explained_share=DOUBLE))

@@ -8,11 +8,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import timestamp
@@ -47,13 +47,15 @@ def volatility_forecast(bars: DataFrame, test_from: date, horizon: int = 20, loo
     train, test = _split(examples, features, label, ["actual", "baseline"], test_from)
 
     if train.agg(F.min("label") < F.max("label")).first()[0]:
-        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(train).transform(test)
-        predicted = fitted.withColumn("predicted", F.expr(f"greatest(exp(least(prediction, 0)) - {VOLATILITY_FLOOR}, 0)"))
+        log_volatility = _fit(LinearRegression(solver="normal", regParam=1e-4), train)
+        predicted = F.greatest(F.exp(F.least(log_volatility, F.lit(0.0))) - VOLATILITY_FLOOR, F.lit(0.0))
     else:
-        predicted = test.withColumn("predicted", F.col("baseline"))
+        predicted = F.col("baseline")
 
-    rows = predicted.select(*BAR_KEY, "actual", "baseline", "predicted")
-    errors = rows.selectExpr("avg(abs(predicted - actual)) AS model_error", "avg(abs(baseline - actual)) AS baseline_error")
+    rows = test.select(*BAR_KEY, "actual", "baseline", predicted.alias("predicted"))
+    errors = rows.selectExpr(
+        "avg(abs(predicted - actual)) AS model_error", "avg(abs(baseline - actual)) AS baseline_error"
+    )
     scores = errors.first().asDict()
     log.info("volatility forecast: mean absolute error %(model_error)s, baseline %(baseline_error)s", scores)
     return Scored(rows, scores)
@@ -121,8 +123,15 @@ def _split(
     complete = examples.where("known_on IS NOT NULL").select(
         *BAR_KEY, *shown, "known_on", values.alias("features"), F.expr(f"double({label})").alias("label")
     )
-    stored = checkpoint(complete).withColumn("features", array_to_vector(F.col("features")))
-    return stored.where(F.col("known_on") < timestamp(test_from)), stored.where(F.col("date") >= timestamp(test_from))
+    stored, split = checkpoint(complete), timestamp(test_from)
+    return stored.where(F.col("known_on") < split), stored.where(F.col("date") >= split)
+
+
+def _fit(estimator: LinearRegression | LogisticRegression, train: DataFrame) -> Column:
+    """Fit a linear model and return its weighted sum as a plain expression, which scores rows in generated code."""
+    model = estimator.fit(train.select("label", array_to_vector(F.col("features")).alias("features")))
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _classify(examples: DataFrame, features: Sequence[str], outcome: str, test_from: date) -> Scored:
@@ -130,17 +139,23 @@ def _classify(examples: DataFrame, features: Sequence[str], outcome: str, test_f
     train, test = _split(examples, features, outcome, [outcome], test_from)
     count, positives = train.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < count:
-        model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(train)
-        values = vector_to_array(F.col("features"))
-        margin = sum(values[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
-        predicted = test.withColumn("probability", 1 / (1 + F.exp(-margin - model.intercept)))
+        probability = 1 / (1 + F.exp(-_fit(LogisticRegression(regParam=1e-4, tol=1e-4), train)))
     else:
-        predicted = test.withColumn("probability", F.lit((positives + 1) / (count + 2)))
+        probability = F.lit((positives + 1) / (count + 2))
 
-    area = None
-    if test.agg(F.min("label") < F.max("label")).first()[0]:
-        # Four decimals bound the number of distinct scores that the evaluator has to sort.
-        coarse = predicted.select("label", F.rint(F.col("probability") * 1e4).alias("rawPrediction"))
-        area = BinaryClassificationEvaluator(numBins=0).evaluate(coarse)
+    rows = test.select(*BAR_KEY, outcome, probability.alias("probability"))
+    area = area_under_roc(rows, outcome)
     log.info("%s forecast: area under the ROC curve %s", outcome, area)
-    return Scored(predicted.select(*BAR_KEY, outcome, "probability"), {"area_under_roc": area})
+    return Scored(rows, {"area_under_roc": area})
+
+
+def area_under_roc(rows: DataFrame, outcome: str) -> float | None:
+    """The chance that a true `outcome` has a higher `probability` than a false one; None if either is lacking.
+
+    Probabilities are taken to four decimals, so at most 10,001 pairs of counts leave the cluster.
+    """
+    steps = rows.groupBy(F.rint(F.col("probability") * 1e4))
+    counts = sorted(steps.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).collect())
+    _, true, false = np.array(counts, dtype=float).reshape(-1, 3).T
+    pairs = true.sum() * false.sum()
+    return float(true @ (false.cumsum() - false / 2) / pairs) if pairs else None

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from barlake.audits.plausibility import ORDINARY_RATIOS
 from barlake.operators import series as packed
-from barlake.operators.rolling import returns
 from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
 
 FITS = struct_of(
@@ -41,8 +40,9 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 
     Jumps of the size of splits and bad prints are no market moves and take no part in the fit.
     """
-    ordinary = returns(bars).where((1 + F.col("daily_return")).between(*ORDINARY_RATIOS))
-    return packed.informative(packed.pack(ordinary), min_returns).mapInArrow(_fit_batches, FITS)
+    ordinary = F.filter("values", lambda gain: (1 + gain).between(*ORDINARY_RATIOS))
+    series = packed.pack_returns(bars).select("ticker", ordinary.alias("values"))
+    return packed.informative(series, min_returns).mapInArrow(_fit_batches, FITS)
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,12 +54,14 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surprises = (values - mean[:, None]) ** 2 * present
         variance = surprises.sum(axis=1) / count
 
-        days = [day[:active, None].copy() for day, active in zip((surprises / variance[:, None]).T, present.sum(axis=0))]
+        relative = surprises / variance[:, None]
+        days = [day[:active, None].copy() for day, active in zip(relative.T, present.sum(axis=0), strict=True)]
         point = _search(days)[:, None]
         alpha, beta, misfit, next_variance = (result[:, 0] for result in (*_parameters(point), *_run(days, point)))
         log_likelihood = -(misfit + count * np.log(2 * np.pi * variance)) / 2
         omega, volatilities = variance * (1 - alpha - beta), np.sqrt([variance, variance * next_variance])
-        yield pa.record_batch([longest_first["ticker"], count, mean, omega, alpha, beta, *volatilities, log_likelihood], FITS.names)
+        fit = [longest_first["ticker"], count, mean, omega, alpha, beta, *volatilities, log_likelihood]
+        yield pa.record_batch(fit, FITS.names)
 
 
 def _search(days: list[np.ndarray]) -> np.ndarray:

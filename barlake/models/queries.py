@@ -7,50 +7,49 @@ from pyspark.sql import functions as F
 
 from barlake.defaults import RECENT_AFTER, TEST_FROM
 from barlake.models import anomalies, factors, forecasts, garch, profiles, risk_parity, sectors
-from barlake.operators.rolling import returns_after
 from barlake.sources.dataset import Dataset
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's weight in the strongest common movement of all returns."""
-    return factors.market_factor(Dataset(spark, data_dir).bars())
+    return factors.market_factor(Dataset(spark, data_dir).valid_rows())
 
 
 def watchlist_risk_parity(spark: SparkSession, data_dir: str, after: date = RECENT_AFTER) -> DataFrame:
     """Equal-risk weights for every watchlist, from the returns after a given day."""
     data = Dataset(spark, data_dir)
-    return risk_parity.risk_parity(returns_after(data.valid_rows(), after), data.watchlists())
+    return risk_parity.risk_parity(data.valid_rows(), data.watchlists(), after)
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers sorted into five groups of like return, volatility and drawdown."""
-    return profiles.risk_profiles(Dataset(spark, data_dir).bars())
+    return profiles.risk_profiles(Dataset(spark, data_dir).bars("close"))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predicted and actual volatility of the next 20 returns, for the bars from `test_from` on."""
-    return forecasts.volatility_forecast(Dataset(spark, data_dir).bars(), test_from).rows
+    return forecasts.volatility_forecast(Dataset(spark, data_dir).bars("close"), test_from).rows
 
 
 def volume_spike_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """The chance of a high-volume signal on the next bar, for the bars from `test_from` on."""
-    return forecasts.volume_spike_forecast(Dataset(spark, data_dir).bars(), test_from).rows
+    return forecasts.volume_spike_forecast(Dataset(spark, data_dir).bars("close", "volume"), test_from).rows
 
 
 def return_direction_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """The chance of a higher close on the next bar, for the bars from `test_from` on."""
-    return forecasts.direction_forecast(Dataset(spark, data_dir).bars(), test_from).rows
+    return forecasts.direction_forecast(Dataset(spark, data_dir).bars("close", "volume"), test_from).rows
 
 
 def sector_classifier(spark: SparkSession, data_dir: str, hold_out_before: str = "G") -> DataFrame:
     """A suggested sector for each ticker that has none, and for those that sort before `hold_out_before` as a test."""
     data = Dataset(spark, data_dir)
-    return sectors.suggest_sectors(data.bars(), data.companies(), F.col("ticker") < hold_out_before).rows
+    return sectors.suggest_sectors(data.bars("close"), data.companies(), F.col("ticker") < hold_out_before).rows
 
 
 def conditional_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """GARCH(1,1) parameters and tomorrow's volatility per ticker."""
-    return garch.fit_garch(Dataset(spark, data_dir).bars())
+    return garch.fit_garch(Dataset(spark, data_dir).valid_rows())
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ asks of the members are sums: a small list forms them in one task, a very large
 """
 
 from collections.abc import Callable, Iterator
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,17 @@ Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 def risk_parity(
-    daily_returns: DataFrame, watchlists: DataFrame, min_returns: int = 60, max_task_members: int = MAX_TASK_MEMBERS
+    bars: DataFrame,
+    watchlists: DataFrame,
+    after: date,
+    min_returns: int = 60,
+    max_task_members: int = MAX_TASK_MEMBERS,
 ) -> DataFrame:
-    """The `weight` of each member with `min_returns` returns, not all equal, and the list's daily volatility.
+    """The `weight` of each member with `min_returns` returns `after` a day, not all equal, and its list's volatility.
 
     The covariance spans the dates on which any such member has a return; a missing one counts as 0.
     """
-    series = packed.informative(packed.pack(daily_returns), min_returns)
+    series = packed.informative(packed.pack_returns(bars, after), min_returns)
     listed = watchlists.select("watchlist_id", "ticker").distinct()
     members = listed.join(series, "ticker")
     oversized = listed.groupBy("watchlist_id").count().where(F.col("count") > max_task_members)
@@ -111,7 +116,10 @@ def _best_along(total: Total, moves: np.ndarray, step: np.ndarray) -> np.ndarray
     return trials[:, np.argmin((trials**2).sum(axis=0) / 2 + total(objective))]
 
 
-def _weights(members: pa.Table | pa.RecordBatch, rows: np.ndarray, moves: np.ndarray, scale: float, count: float) -> pa.Table:
+def _weights(
+    members: pa.Table | pa.RecordBatch, rows: np.ndarray, moves: np.ndarray, scale: float, count: float
+) -> pa.Table:
+    weights = _holdings(rows @ moves) / scale
     # Every member adds 1 to xᵀSx, so the variance of the weights x/scale is count/scale².
     volatility = np.full(len(rows), np.sqrt(count) / scale)
-    return pa.table([members["watchlist_id"], members["ticker"], _holdings(rows @ moves) / scale, volatility], WEIGHTS.names)
+    return pa.table([members["watchlist_id"], members["ticker"], weights, volatility], WEIGHTS.names)

@@ -6,14 +6,12 @@ shuffle and one sort.
 """
 
 from collections.abc import Mapping
-from datetime import date
 from fractions import Fraction
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import timestamp
 from barlake.functions.numeric import change, whole_mean
 
 HIGH_VOLUME, NORMAL_VOLUME = "high_volume", "normal_volume"
@@ -61,11 +59,6 @@ def closes_since(bars: DataFrame, cutoff: Column) -> DataFrame:
     return slots.agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close")).drop("slot")
 
 
-def returns_after(bars: DataFrame, day: date) -> DataFrame:
-    """The `returns` dated after `day`, without sorting the history before it. Repeated bars do no harm."""
-    return returns(closes_since(bars, timestamp(day)))
-
-
 def with_peak(bars: DataFrame) -> DataFrame:
     """Add `peak_price`, the highest close so far."""
     return bars.withColumn("peak_price", F.max("close").over(so_far()))
@@ -110,11 +103,11 @@ def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float
     volume exactly on the threshold is never a signal.
     """
     ratio = Fraction(str(factor))
-    running = {"_total": F.sum(F.col("volume").cast("decimal(19, 0)")), "_known": F.count("volume")}
+    running = {"_total": F.sum(F.coalesce("volume", F.lit(0))), "_known": F.count("volume")}
     framed = bars.withColumns({name: value.over(so_far()) for name, value in running.items()}).withColumns(
         {name: F.col(name) - F.lag(name, length, 0).over(by_date()) for name in running}
     )
-    high = F.expr(f"CAST(volume AS DECIMAL(19, 0)) * (_known * {ratio.denominator}) > _total * {ratio.numerator}")
+    high = F.expr(f"volume * _known * {ratio.denominator} > _total * {ratio.numerator}")
     return framed.select(
         *bars.columns,
         whole_mean("_total", "_known").alias(f"avg_volume_{length}d"),

@@ -1,27 +1,73 @@
-"""Ordered windows over keys that are too large for one task.
+"""Running aggregates over keys that may be too large for one task.
 
-The caller cuts each key's rows into consecutive slices. Every slice gets an opening row that sums up
-all earlier slices, like the balance brought forward on a statement. A window over the slice alone then
-gives the same values as one over the whole key.
+A large key is cut into consecutive slices. Every slice gets an opening row that sums up all earlier slices,
+like the balance brought forward on a statement. A window over the slice alone then gives the same values as
+one over the whole key. Keys of ordinary size stay in one piece.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barlake.session import checkpoint
 
-def with_opening_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **carried: Callable[[str], Column]
-) -> tuple[DataFrame, WindowSpec]:
-    """Add opening rows to `rows`, whose `slice` column never falls along `order`.
+# A key with more rows than this is cut into slices of about this size.
+SLICE_ROWS = 250_000
 
-    Each keyword names a column and the aggregate that carries it forward, such as `F.sum` or `F.max`.
-    Returns the rows, with the new ones flagged `opening`, and the window to use on them.
+# The list of large keys is broadcast up to this length, some 30 MB. A longer one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
+
+class Running(NamedTuple):
+    """An aggregate of one `column` that can also combine its own results, such as `F.sum` or `F.max`."""
+
+    combine: Callable[[str], Column]
+    column: str
+
+    def over(self, window: WindowSpec) -> Column:
+        return self.combine(self.column).over(window)
+
+
+def with_running(
+    rows: DataFrame,
+    aggregates: Mapping[str, Running],
+    *,
+    key: Sequence[str],
+    order: Sequence[str],
+    include_current: bool = True,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """The distinct `rows`, with `aggregates` over the rows of their `key` so far.
+
+    The first column of `order` must be a number. Each aggregate needs a column of its own, outside `order`.
     """
-    totals = rows.groupBy(*key, "slice").agg(*(combine(name).alias(name) for name, combine in carried.items()))
-    earlier = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    brought_forward = totals.withColumns({name: combine(name).over(earlier) for name, combine in carried.items()})
-    openings = brought_forward.dropna(how="all", subset=list(carried)).withColumn("opening", F.lit(True))
-    combined = rows.withColumn("opening", F.lit(False)).unionByName(openings, allowMissingColumns=True)
-    return combined, Window.partitionBy(*key, "slice").orderBy(F.desc("opening"), *order)
+    widths = checkpoint(_slice_widths(rows, key, order[0], slice_rows))
+    if large_keys := widths.count():
+        sized = rows.join(F.broadcast(widths) if large_keys <= MAX_BROADCAST_KEYS else widths, list(key), "left")
+        sliced = sized.withColumn("_slice", F.floor(F.col(order[0]) / F.col("_width"))).distinct()
+        prepared = sliced.unionByName(_opening_rows(sliced, key, aggregates), allowMissingColumns=True)
+    else:
+        prepared = rows.distinct().withColumns({"_slice": F.lit(0), "_opening": F.lit(None)})
+
+    in_order = Window.partitionBy(*key, "_slice").orderBy(F.isnull("_opening"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    running = prepared.withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
+    return running.where("_opening IS NULL").select(*rows.columns, *aggregates)
+
+
+def _slice_widths(rows: DataFrame, key: Sequence[str], position: str, slice_rows: int) -> DataFrame:
+    """The large keys, and how much of the range of `position` holds `slice_rows` of their rows on average."""
+    extent = F.max(position).cast("double") - F.min(position)
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("rows"), extent.alias("extent"))
+    width = F.greatest(F.col("extent") * slice_rows / F.col("rows"), F.lit(1.0))
+    return sizes.where(F.col("rows") > slice_rows).select(*key, width.alias("_width"))
+
+
+def _opening_rows(sliced: DataFrame, key: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    slices = sliced.where("_width IS NOT NULL").groupBy(*key, "_slice")
+    totals = slices.agg(*(combine(column).alias(column) for combine, column in aggregates.values()))
+    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    brought_forward = {aggregate.column: aggregate.over(earlier) for aggregate in aggregates.values()}
+    return totals.withColumns({**brought_forward, "_opening": F.lit(True)})

@@ -28,18 +28,19 @@ def catch_up(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
     batches = last_version(fetched.withColumn("run_day", F.to_date("fetched_at")), ("run_day", *BAR_KEY), FETCH_ORDER)
     batches.write.partitionBy("run_day").parquet(staging)
     days = spark.read.schema(batches.schema).parquet(staging).groupBy("run_day")
-    schedule = sorted(days.agg(F.max("fetched_at"), F.max("date"), F.count("*")).collect())
+    schedule = sorted(days.agg(F.max("fetched_at").alias("run_at"), F.max("date"), F.count("*")).collect())
 
-    if schedule and warehouse.silver.mark() != warehouse.bronze.mark():
+    if schedule:
         # Bring silver level with bronze first, so that each run validates just its own rows.
-        load_silver(warehouse, schedule[0][1])
+        load_silver(warehouse, schedule[0]["run_at"], list_invalid=False)
 
     entries = []
     for run_day, run_at, last_date, batch_rows in schedule:
         warehouse.landing.adopt(f"{staging}/run_day={run_day}", last_date)
         appended_rows = load_bronze(warehouse).row_count
-        valid_rows = load_silver(warehouse, run_at).valid_count if appended_rows else 0
-        entries.append((datetime.combine(run_day, time.min), batch_rows, appended_rows, valid_rows, warehouse.bronze.mark()))
+        valid_rows = load_silver(warehouse, run_at, list_invalid=False).valid_count
+        midnight = datetime.combine(run_day, time.min)
+        entries.append((midnight, batch_rows, appended_rows, valid_rows, warehouse.bronze.mark()))
 
     run_log = Table(spark, f"{warehouse.root}/run_log", RUN_LOG)
     return run_log.append(run_log.stage(frame_of(spark, entries, RUN_LOG)))

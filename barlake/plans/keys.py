@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.day_sets import day_sets, with_presence
 from barlake.schemas import BAR_KEY
 from barlake.session import checkpoint
 from barlake.sources.table import Table
@@ -18,9 +19,10 @@ class DuplicateKeys(ValueError):
         self.keys = keys
 
 
-def stored_keys(table: Table, first_date: datetime | None) -> DataFrame:
-    """The distinct keys of `table` that a batch beginning on `first_date` could clash with."""
-    return table.read(after=first_date and first_date - timedelta.resolution).select(*BAR_KEY).distinct()
+def with_stored_flag(batch: DataFrame, table: Table, first_date: datetime | None) -> DataFrame:
+    """Add `already_stored` to a batch that begins on `first_date`. Older parts of `table` are not read."""
+    within_reach = table.read_after(first_date and first_date - timedelta.resolution)
+    return with_presence(batch, day_sets(within_reach), "already_stored")
 
 
 def repeated_keys(batch: DataFrame) -> DataFrame:
@@ -30,9 +32,8 @@ def repeated_keys(batch: DataFrame) -> DataFrame:
 
 def key_conflicts(table: Table, batch: DataFrame) -> DataFrame:
     """The keys of `batch` that repeat within it or are `already_stored`. None means it may be appended."""
-    stored = stored_keys(table, batch.agg(F.min("date")).first()[0]).withColumn("already_stored", F.lit(True))
-    keys = _rows_per_key(batch).join(stored, list(BAR_KEY), "left").fillna({"already_stored": False})
-    return keys.where("batch_rows > 1 OR already_stored")
+    first_date = batch.agg(F.min("date")).first()[0]
+    return with_stored_flag(_rows_per_key(batch), table, first_date).where("batch_rows > 1 OR already_stored")
 
 
 def append_unique(table: Table, batch: DataFrame) -> DataFrame:

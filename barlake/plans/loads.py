@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import timestamp
 from barlake.functions.quality import bar_status, is_valid, without_nan
 from barlake.operators.versions import first_version
-from barlake.plans.keys import DuplicateKeys, repeated_keys, stored_keys
-from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER
+from barlake.plans.keys import DuplicateKeys, repeated_keys, with_stored_flag
+from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER, SILVER
+from barlake.sources.frames import empty_frame
 from barlake.sources.responses import fetch_range, response_bars, skipped_tickers
 from barlake.sources.warehouse import Warehouse
 from barlake.sources.wide import wide_to_long
@@ -59,9 +60,13 @@ class Validation(Load):
 
 def fetch(warehouse: Warehouse, responses: DataFrame, run_date: date) -> Fetch:
     """Replace landing with the bars in `responses` for the finished days that bronze lacks."""
-    skipped = skipped_tickers(responses)
+    days, skipped = fetch_range(warehouse.bronze.mark(), run_date), skipped_tickers(responses)
+    if days.start >= days.end:
+        log.info("fetch: bronze has every finished day, landing stays as it is")
+        return Fetch(empty_frame(warehouse.spark, BAR), 0, skipped)
+    log.info("fetch: taking the days from %s to before %s", days.start.date(), days.end.date())
     _log_rows("fetch: tickers left out for missing columns", skipped)
-    landed = _land(warehouse, response_bars(responses, fetch_range(warehouse.bronze.mark(), run_date)))
+    landed = _land(warehouse, response_bars(responses, days))
     return Fetch(landed.rows, landed.row_count, skipped)
 
 
@@ -77,8 +82,11 @@ def load_bronze(warehouse: Warehouse) -> Load:
     One mark serves all tickers, so late bars and a new ticker's history are passed over; `insert_new_bars`
     takes those too.
     """
-    bronze = warehouse.bronze
-    staged = bronze.stage(without_nan(warehouse.landing.read(after=bronze.mark())))
+    bronze, mark = warehouse.bronze, warehouse.bronze.mark()
+    if not warehouse.landing.has_rows_after(mark):
+        log.info("bronze: landing has no new rows")
+        return Load(empty_frame(warehouse.spark, BAR), 0)
+    staged = bronze.stage(without_nan(warehouse.landing.read_after(mark)))
     appended = bronze.append(staged)
     log.info("bronze: appended %d rows", staged.row_count)
     return Load(appended, staged.row_count)
@@ -94,30 +102,36 @@ def insert_new_bars(warehouse: Warehouse, batch: DataFrame) -> Insert:
     extent = batch.agg(F.count("*").alias("rows"), F.min("date").alias("first_date")).first()
     order = FETCH_ORDER if set(FETCH_ORDER) <= set(batch.columns) else BAR_VALUES
     versions = first_version(without_nan(batch), BAR_KEY, order)
-    staged = bronze.stage(versions.join(stored_keys(bronze, extent["first_date"]), list(BAR_KEY), "left_anti"))
+    staged = bronze.stage(with_stored_flag(versions, bronze, extent["first_date"]).where("NOT already_stored"))
     result = Insert(bronze.append(staged), staged.row_count, extent["rows"] - staged.row_count)
     log.info("bronze: inserted %d rows, skipped %d", result.row_count, result.skipped_count)
     return result
 
 
-def load_silver(warehouse: Warehouse, loaded_at: datetime, before: date | None = None) -> Validation:
+def load_silver(
+    warehouse: Warehouse, loaded_at: datetime, before: date | None = None, list_invalid: bool = True
+) -> Validation:
     """Validate the bronze rows after silver's high-water mark and append them, flagged but never dropped.
 
     `before` holds back the rows from that day on, to load a long history in stages. Copies load once.
     Differing versions of a bar raise DuplicateKeys, and then nothing is stored.
     """
     warehouse.silver.create()
-    batch = warehouse.bronze.read(after=warehouse.silver.mark())
+    mark = warehouse.silver.mark()
+    if not warehouse.bronze.has_rows_after(mark):
+        log.info("silver: bronze has no new rows")
+        return Validation(empty_frame(warehouse.spark, SILVER), 0, 0)
+    batch = warehouse.bronze.read_after(mark)
     if before:
         batch = batch.where(F.col("date") < timestamp(before))
-    return _append_validated(warehouse, batch, loaded_at)
+    return _append_validated(warehouse, batch, loaded_at, list_invalid)
 
 
 def backfill_silver(warehouse: Warehouse, loaded_at: datetime) -> Validation:
     """Like `load_silver`, but for every bronze bar that silver lacks. Follows `insert_new_bars`."""
     warehouse.silver.create()
-    batch = warehouse.bronze.read().join(warehouse.silver.read(), list(BAR_KEY), "left_anti")
-    return _append_validated(warehouse, batch, loaded_at)
+    batch = with_stored_flag(warehouse.bronze.read(), warehouse.silver, None).where("NOT already_stored")
+    return _append_validated(warehouse, batch, loaded_at, list_invalid=True)
 
 
 def _land(warehouse: Warehouse, bars: DataFrame) -> Load:
@@ -131,15 +145,14 @@ def _land(warehouse: Warehouse, bars: DataFrame) -> Load:
     return Load(landed, staged.row_count)
 
 
-def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime) -> Validation:
+def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime, list_invalid: bool) -> Validation:
     """Append `batch`, which shares no key with silver. One aggregation folds copies and spots other repeats."""
     silver = warehouse.silver
     batch = without_nan(batch).select(*BAR.names)
     # The hash skips nulls, so it also has to be told where they are.
     fingerprint = F.xxhash64(*BAR_VALUES, *map(F.isnull, BAR_VALUES))
-    bars = batch.groupBy(*BAR_KEY).agg(
-        *(F.first(name).alias(name) for name in BAR_VALUES), (F.min(fingerprint) != F.max(fingerprint)).alias("disputed")
-    )
+    disputed = F.min(fingerprint) != F.max(fingerprint)
+    bars = batch.groupBy(*BAR_KEY).agg(*(F.first(name).alias(name) for name in BAR_VALUES), disputed.alias("disputed"))
     stamped = bars.withColumns({"load_date": timestamp(loaded_at), "status": bar_status()})
     staged = silver.stage(
         stamped.sortWithinPartitions(*BAR_KEY), valid=F.count_if(is_valid()), disputed=F.count_if("disputed")
@@ -150,7 +163,7 @@ def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetim
 
     result = Validation(silver.append(staged), staged.row_count, staged.seen["valid"])
     log.info("silver: appended %d valid and %d invalid rows", result.valid_count, result.invalid_count)
-    if result.invalid_count:
+    if list_invalid and result.invalid_count:
         _log_rows("silver: invalid rows", result.invalid_rows)
     return result
 

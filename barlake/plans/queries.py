@@ -6,7 +6,6 @@ cluster's shared folder.
 
 import logging
 from collections.abc import Iterable
-from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,8 @@ from barlake.defaults import AS_OF, HISTORY_RUN, REFRESH_RUN, WIDE_FILE_TICKERS
 from barlake.functions.dates import timestamp
 from barlake.plans import backlog, keys, loads, revisions, views
 from barlake.plans.dimension import load_dimension
-from barlake.plans.refresh import RefreshFailed, refresh
+from barlake.plans.drill import recovery_drill
+from barlake.plans.refresh import refresh
 from barlake.plans.stored_metrics import StoredMetrics
 from barlake.session import working_folder
 from barlake.sources import wide
@@ -45,7 +45,7 @@ def first_run_backfill(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
     """Fill an empty warehouse with two years of bars from the raw responses. Returns silver."""
-    warehouse = Warehouse(spark, root or working_folder(spark, "warehouse"))
+    warehouse = _warehouse(spark, root)
     loads.fetch(warehouse, Dataset(spark, data_dir).responses(), run_at.date())
     loads.load_bronze(warehouse)
     loads.load_silver(warehouse, run_at)
@@ -91,7 +91,7 @@ def load_silver_incremental(
 def load_dimensions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the company updates into the stored company list. Returns the dimension."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, root or working_folder(spark, "warehouse")).start_from(companies=data.find("dim_ticker"))
+    warehouse = _warehouse(spark, root).start_from(companies=data.find("dim_ticker"))
     return load_dimension(warehouse, data.company_updates()).rows
 
 
@@ -109,8 +109,8 @@ def silver_key_check(spark: SparkSession, data_dir: str, root: str | None = None
 
 def publish_gold_views(spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store silver and publish the gold views over it. Returns each view's row count."""
-    warehouse = _open(Dataset(spark, data_dir), root)
-    loads.load_silver(warehouse, HISTORY_RUN)
+    warehouse = _open_with_companies(Dataset(spark, data_dir), root)
+    loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
     return views.row_counts(spark, views.publish_views(warehouse, as_of))
 
 
@@ -119,7 +119,7 @@ def full_refresh(
 ) -> DataFrame:
     """Run every step from raw responses to published views. Returns the performance summary."""
     data = Dataset(spark, data_dir)
-    refresh(_open(data, root), data.responses(), data.company_updates(), run_at)
+    refresh(_open_with_companies(data, root), data.responses(), data.company_updates(), run_at)
     return spark.table("gold_performance_summary")
 
 
@@ -128,19 +128,7 @@ def resume_after_stop(
 ) -> DataFrame:
     """A recovery drill: stop a refresh while silver is being written, then run it twice. Returns layer counts."""
     data = Dataset(spark, data_dir)
-
-    def stop() -> None:
-        raise InterruptedError("stopped for the recovery drill")
-
-    interrupted = _open(data, root)
-    interrupted.silver.before_commit = stop
-    with suppress(RefreshFailed):
-        refresh(interrupted, data.responses(), data.company_updates(), run_at)
-
-    restarted = Warehouse(spark, interrupted.root)
-    for _ in range(2):
-        refresh(restarted, data.responses(), data.company_updates(), run_at)
-    return restarted.summary()
+    return recovery_drill(_open_with_companies(data, root), data.responses(), data.company_updates(), run_at)
 
 
 def scheduled_runs_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -163,10 +151,17 @@ def refresh_stored_gold(
     bars = Dataset(spark, data_dir).valid_rows()
     metrics = StoredMetrics(spark, root or working_folder(spark, "metrics"))
     metrics.extend(bars.where(F.col("date") < timestamp(new_from)))
-    return metrics.extend(bars)
+    return metrics.extend(bars).drop("close")
+
+
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or working_folder(spark, "warehouse"))
 
 
 def _open(data: Dataset, root: str | None) -> Warehouse:
-    """A warehouse that starts from the folder's history and company list, as far as it has them."""
-    warehouse = Warehouse(data.spark, root or working_folder(data.spark, "warehouse"))
-    return warehouse.start_from(data.find("bronze_prices"), data.find("dim_ticker"))
+    """A warehouse that starts from the folder's history, if it has one."""
+    return _warehouse(data.spark, root).start_from(history=data.find("bronze_prices"))
+
+
+def _open_with_companies(data: Dataset, root: str | None) -> Warehouse:
+    return _open(data, root).start_from(companies=data.find("dim_ticker"))

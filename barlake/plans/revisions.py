@@ -5,43 +5,49 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import month_of
 from barlake.functions.quality import without_nan
-from barlake.operators.versions import last_version, overlay
-from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER
-from barlake.session import checkpoint
+from barlake.operators.versions import last_version
+from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, DOUBLE, FETCH_ORDER, LONG, TEXT, struct_of
 from barlake.sources.table import PartitionedTable
 
+# Each bar remembers the last merge that changed it; `version` is the table version which that merge made.
+REVISION = struct_of(version=LONG, action=TEXT, old_close=DOUBLE)
+CORRECTED_BAR = struct_of(BAR, revision=REVISION)
+
 
 def corrected_history(spark: SparkSession, path: str) -> PartitionedTable:
     """The corrected copy at `path`, with one row per ticker and date."""
-    return PartitionedTable(spark, path, BAR, month_of("date").cast("date"))
+    return PartitionedTable(spark, path, CORRECTED_BAR, month_of("date").cast("date"))
 
 
 def merge_revisions(target: PartitionedTable, fetched: DataFrame, history: DataFrame) -> DataFrame:
     """Merge the last `fetched` version of each bar into `target`, all or nothing, and return what changed.
 
-    An empty target starts as the distinct rows of `history`. After that, a merge reads only the months
-    that were fetched and rewrites only those with a change.
+    An empty target starts as the distinct rows of `history`. After that, a merge reads and rewrites only the
+    months that were fetched, and leaves the table alone if no bar differs.
     """
+    version = target.version() + 1
+    changed_now = F.col("revision.version") == version
     if target.partitions():
-        changes = checkpoint(revisions(target.read_partitions(target.partitions_of(fetched)), fetched))
-        months = target.partitions_of(changes)
-        if not months:
-            return changes
-        stored = target.read_partitions(months)
+        months = target.partitions_of(fetched)
+        target.replace_partitions(months, _merged(target.read_partitions(months), fetched, version), changed_now)
     else:
-        months, stored = set(), without_nan(history).dropDuplicates(list(BAR_KEY))
-        changes = checkpoint(revisions(stored, fetched))
-    target.replace_partitions(months, overlay(stored, changes.select(*BAR.names), BAR_KEY))
-    return changes
+        copy = without_nan(history).dropDuplicates(list(BAR_KEY)).withColumn("revision", F.lit(None).cast(REVISION))
+        target.replace_partitions((), _merged(copy, fetched, version))
+        months = target.partitions()
+    return target.read_partitions(months).where(changed_now).select(*BAR.names, "revision.action", "revision.old_close")
 
 
-def revisions(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The last fetched versions that `stored` lacks or holds with other values, with `action` and `old_close`."""
+def _merged(stored: DataFrame, fetched: DataFrame, version: int) -> DataFrame:
+    """`stored` with the last fetched versions that it lacks, or holds with other values, put in."""
     values = F.struct(*BAR_VALUES)
-    latest = last_version(without_nan(fetched), BAR_KEY, FETCH_ORDER)
-    compared = latest.join(stored.select(*BAR_KEY, values.alias("old")), list(BAR_KEY), "left")
-    return compared.where(~values.eqNullSafe(F.col("old"))).select(
-        *BAR.names,
+    new = last_version(without_nan(fetched), BAR_KEY, FETCH_ORDER).select(*BAR_KEY, values.alias("new"))
+    both = stored.select(*BAR_KEY, values.alias("old"), "revision").join(new, list(BAR_KEY), "full")
+    revision = F.struct(
+        F.lit(version).cast(LONG).alias("version"),
         F.when(F.isnull("old"), "insert").otherwise("update").alias("action"),
         F.col("old.close").alias("old_close"),
     )
+    differs = F.expr("new IS NOT NULL AND new IS DISTINCT FROM old")
+    return both.withColumn("current", F.coalesce("new", "old")).select(
+        *BAR_KEY, "current.*", F.when(differs, revision).otherwise(F.col("revision")).alias("revision")
+    )

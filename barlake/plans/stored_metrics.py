@@ -1,20 +1,21 @@
 """A stored table of per-bar metrics that grows by new days instead of being recomputed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import timestamp
 from barlake.functions.numeric import pct_change, rounded
 from barlake.operators import rolling
-from barlake.schemas import BAR_KEY, DOUBLE, TEXT, TIME, struct_of
+from barlake.operators.versions import distinct_bars
+from barlake.schemas import DOUBLE, TEXT, TIME, struct_of
 from barlake.sources.table import Table
 
 AVERAGE_BARS = 90
 
 CLOSES = struct_of(date=TIME, ticker=TEXT, close=DOUBLE)
-METRICS = struct_of(
-    date=TIME, ticker=TEXT, daily_return_pct=DOUBLE, ma_90d=DOUBLE, cumulative_return_pct=DOUBLE, drawdown_pct=DOUBLE
-)
+METRICS = struct_of(CLOSES, daily_return_pct=DOUBLE, ma_90d=DOUBLE, cumulative_return_pct=DOUBLE, drawdown_pct=DOUBLE)
 
 
 class StoredMetrics:
@@ -31,17 +32,19 @@ class StoredMetrics:
     def extend(self, bars: DataFrame) -> DataFrame:
         """Append the metrics of the valid `bars` dated after the stored ones, and return the added rows.
 
-        Repeated bars do no harm. The lookback has its own mark and is written last, so it catches up by
-        itself after a stop between the two writes.
+        Repeated bars do no harm. The lookback has its own mark and is derived from the metrics table, so a
+        stop at any point leaves the two consistent.
         """
-        closes = self.lookback.read().unionByName(
-            _after_mark(bars, self.lookback).select(*CLOSES.names).dropDuplicates(list(BAR_KEY))
-        )
-        added = self.table.append(self.table.stage(_after_mark(bar_metrics(closes), self.table)))
-        if self.lookback.mark() != self.table.mark():
-            covered = closes.where(F.col("date") <= timestamp(self.table.mark()))
-            self.lookback.replace(self.lookback.stage(_still_needed(covered)))
-        return added
+        mark = self.table.mark()
+        self._advance_lookback()
+        closes = self.lookback.read().unionByName(_after(bars, mark).select(*CLOSES.names))
+        return self.table.append(self.table.stage(_after(bar_metrics(distinct_bars(closes, "close")), mark)))
+
+    def _advance_lookback(self) -> None:
+        mark = self.lookback.mark()
+        if self.table.has_rows_after(mark):
+            closes = self.lookback.read().unionByName(self.table.read_after(mark).select(*CLOSES.names))
+            self.lookback.replace(self.lookback.stage(_still_needed(closes)))
 
 
 def bar_metrics(bars: DataFrame) -> DataFrame:
@@ -50,6 +53,7 @@ def bar_metrics(bars: DataFrame) -> DataFrame:
     return rolling.with_moving_means(enriched, {"ma_90d": AVERAGE_BARS}).select(
         "date",
         "ticker",
+        "close",
         rounded(pct_change("close", "prev_close")).alias("daily_return_pct"),
         rounded("ma_90d").alias("ma_90d"),
         rounded(pct_change("close", "first_close")).alias("cumulative_return_pct"),
@@ -57,8 +61,7 @@ def bar_metrics(bars: DataFrame) -> DataFrame:
     )
 
 
-def _after_mark(rows: DataFrame, table: Table) -> DataFrame:
-    mark = table.mark()
+def _after(rows: DataFrame, mark: datetime | None) -> DataFrame:
     return rows.where(F.col("date") > timestamp(mark)) if mark else rows
 
 

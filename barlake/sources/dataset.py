@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.functions import quality
+from barlake.operators.versions import distinct_bars
 from barlake.sources.folder import Folder
 
 TABLES = {
@@ -50,9 +51,9 @@ class Dataset:
         """The valid bars with their repeats, which spares a shuffle where repeats do no harm."""
         return quality.valid_rows(self.history())
 
-    def bars(self) -> DataFrame:
-        """The valid bars, one per ticker and date."""
-        return self.valid_rows().dropDuplicates(list(schemas.BAR_KEY))
+    def bars(self, *values: str) -> DataFrame:
+        """The valid bars, one per ticker and date, with the named `values` or else all five."""
+        return distinct_bars(self.valid_rows(), *(values or schemas.BAR_VALUES))
 
     def landing(self) -> DataFrame:
         return self.read("landing_prices")
@@ -70,5 +71,5 @@ class Dataset:
         return self.read("watchlist_members")
 
     def ticks(self) -> DataFrame:
-        """The valid trades, each once."""
-        return quality.valid_ticks(self.read("intraday_ticks")).dropDuplicates(["tick_id"])
+        """The valid trades with their repeats."""
+        return quality.valid_ticks(self.read("intraday_ticks"))

@@ -1,7 +1,7 @@
 """Parquet tables whose writes are all or nothing.
 
-Plain `append` and `overwrite` can leave half a batch behind, and cannot replace a table that is being
-read. So every write goes to a new folder, is checked, and only then enters the numbered list of the
+Plain `append` and `overwrite` can leave half a batch behind, and cannot replace a table that is being read.
+So Spark writes every batch to a new folder, and only a finished folder enters the numbered list of the
 table's folders in `_versions`. Stored files are never changed. A table has one writer at a time.
 """
 
@@ -29,10 +29,13 @@ class Part:
     partition: str | None = None
     adopted: bool = False
 
+    def reaches_past(self, mark: datetime | None) -> bool:
+        return self.last_date is not None and (mark is None or datetime.fromisoformat(self.last_date) > mark)
+
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible, with the aggregates taken while writing them."""
+    """Rows that are written but not yet visible, with the aggregates `seen` while writing them."""
 
     version: int
     part: Part
@@ -43,61 +46,90 @@ class Staged:
         return self.seen["row_count"]
 
 
-class Table:
-    """A stored table with a fixed schema. One that was never written reads as empty.
-
-    `before_commit` may raise to keep finished files from becoming visible; `after_commit` hears of every change.
-    """
+class VersionedFolders:
+    """The folders that make up a table with a fixed schema. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, on_change: Callable[[], None] | None = None):
         self.spark = spark
         self.schema = schema.toNullable()
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self.before_commit: Callable[[], None] = lambda: None
-        self.after_commit: Callable[[], None] = lambda: None
+        self._on_change = on_change
+        self._latest_seen = 0
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
-        names = self._folder.names("_versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        self._latest_seen = self._latest_seen or len(self._folder.names("_versions"))
+        while self._folder.exists(_version_file(self._latest_seen + 1)):
+            self._latest_seen += 1
+        return self._latest_seen
+
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.version():
+            self._commit(0, [])
+
+    def read(self) -> DataFrame:
+        """The rows stored now. Later changes do not affect the returned DataFrame."""
+        return self._read(self._parts())
 
     def locations(self) -> list[str]:
         """The paths of the current folders, oldest first."""
-        return [self._location(part) for part in self._parts(self.version())]
+        return [self._location(part) for part in self._parts()]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or unfinished writes, which may be deleted once no job is running."""
+        used = {part.folder.split("/")[1] for part in self._parts() if not part.adopted}
+        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+
+    def _location(self, part: Part) -> str:
+        return part.folder if part.adopted else f"{self.path}/{part.folder}"
+
+    def _read(self, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._location, parts))
+
+    def _parts(self) -> list[Part]:
+        version = self.version()
+        listed = json.loads(self._folder.read_text(_version_file(version))) if version else []
+        return [Part(**part) for part in listed]
+
+    def _commit(self, base_version: int, parts: list[Part]) -> None:
+        """Raises FileExistsError if the table has changed since `base_version`."""
+        self._folder.create_text(_version_file(base_version + 1), json.dumps([asdict(part) for part in parts]))
+        if self._on_change and parts:
+            self._on_change()
+
+
+class Table(VersionedFolders):
+    """A table that grows by whole batches or is replaced in full. A batch is staged, checked and then committed."""
 
     def mark(self) -> datetime | None:
-        """The high-water mark: the latest `date` in the table, or None if it has no rows."""
-        dates = [datetime.fromisoformat(part.last_date) for part in self._parts(self.version()) if part.last_date]
-        return max(dates, default=None)
-
-    def read(self, after: datetime | None = None) -> DataFrame:
-        """The rows stored now, or only those dated strictly `after` a mark."""
-        parts = self._parts(self.version())
-        if after is None:
-            return self._read(parts)
-        newer = [part for part in parts if part.last_date and datetime.fromisoformat(part.last_date) > after]
-        return self._read(newer).where(F.col("date") > timestamp(after))
+        """The high-water mark: the latest `date` in the table, or None if it has no rows. No data is read."""
+        return max((datetime.fromisoformat(part.last_date) for part in self._parts() if part.last_date), default=None)
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        if not self.version():
-            self._record(0, [])
+    def has_rows_after(self, mark: datetime | None) -> bool:
+        return any(part.reaches_past(mark) for part in self._parts())
+
+    def read_after(self, mark: datetime | None) -> DataFrame:
+        """The rows dated strictly after `mark`, or all of them if it is None."""
+        rows = self._read([part for part in self._parts() if part.reaches_past(mark)])
+        return rows.where(F.col("date") > timestamp(mark)) if mark else rows
 
     def adopt(self, path: str, last_date: datetime | None = None) -> None:
         """Make existing Parquet data the table's content where it lies. It is neither copied nor ever changed.
 
         Its `last_date` is looked up unless the caller knows it.
         """
-        version = self.version()
-        location = Folder(self.spark, path).path
+        version, location = self.version(), Folder(self.spark, path).path
         if last_date is None and "date" in self.schema.names:
             last_date = self._read([Part(location, adopted=True)]).agg(F.max("date")).first()[0]
         self._commit(version, [Part(location, last_date and last_date.isoformat(), adopted=True)])
 
     def stage(self, rows: DataFrame, **aggregates: Column) -> Staged:
         """Write `rows` out of readers' sight. `aggregates` may use columns beyond the schema and cost no pass."""
-        version, folder = self.version(), self._new_folder()
+        version, folder = self.version(), _new_folder()
         aggregates["row_count"] = F.count("*")
         if "date" in self.schema.names:
             aggregates["last_date"] = F.max("date")
@@ -113,7 +145,7 @@ class Table:
         if not staged.row_count:
             self.discard(staged)
             return self._read([])
-        self._commit(staged.version, [*self._parts(staged.version), staged.part])
+        self._commit(staged.version, [*self._parts(), staged.part])
         return self._read([staged.part])
 
     def replace(self, staged: Staged) -> DataFrame:
@@ -125,36 +157,8 @@ class Table:
         """Remove the files that `stage` has just written."""
         self._folder.remove(staged.part.folder)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which may be deleted once no job is running."""
-        used = {part.folder.split("/")[1] for part in self._parts(self.version()) if not part.adopted}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
-
-    def _new_folder(self) -> str:
-        return f"data/{uuid4().hex}"
-
-    def _location(self, part: Part) -> str:
-        return part.folder if part.adopted else f"{self.path}/{part.folder}"
-
-    def _read(self, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._location, parts))
-
-    def _parts(self, version: int) -> list[Part]:
-        listed = json.loads(self._folder.read_text(_version_file(version))) if version else []
-        return [Part(**part) for part in listed]
 
-    def _record(self, base_version: int, parts: list[Part]) -> None:
-        self._folder.create_text(_version_file(base_version + 1), json.dumps([asdict(part) for part in parts]))
-
-    def _commit(self, base_version: int, parts: list[Part]) -> None:
-        self.before_commit()
-        self._record(base_version, parts)
-        self.after_commit()
-
-
-class PartitionedTable(Table):
+class PartitionedTable(VersionedFolders):
     """A table that is rewritten only where it changes.
 
     `partition` must take a small, bounded number of values, such as days, months or hash buckets.
@@ -166,24 +170,31 @@ class PartitionedTable(Table):
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return {part.partition for part in self._parts(self.version())}
+        return {part.partition for part in self._parts()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        return self._read([part for part in self._parts(self.version()) if part.partition in partitions])
+        return self._read([part for part in self._parts() if part.partition in partitions])
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Drop the stored `partitions` and add `rows`, in one step."""
-        version, folder = self.version(), self._new_folder()
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, if_any: Column | None = None) -> None:
+        """Drop the stored `partitions` and add `rows`, in one step. With `if_any`, only if some row meets it."""
+        version, folder = self.version(), _new_folder()
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         spread = rows.to(self.schema).withColumn("part", self._partition).hint("rebalance", "part")
         spread.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = [name for name in self._folder.names(folder) if name.startswith("part=")]
         added = [Part(f"{folder}/{name}", partition=name.removeprefix("part=")) for name in written]
-        self._commit(version, [part for part in self._parts(version) if part.partition not in partitions] + added)
+        if if_any is not None and self._read(added).where(if_any).isEmpty():
+            self._folder.remove(folder)
+        else:
+            self._commit(version, [part for part in self._parts() if part.partition not in partitions] + added)
+
+
+def _new_folder() -> str:
+    return f"data/{uuid4().hex}"
 
 
 def _version_file(version: int) -> str:

@@ -1,6 +1,6 @@
 """The four stored layers under one root folder."""
 
-from functools import partial, reduce
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,8 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.landing = Table(spark, f"{self.root}/landing", schemas.BAR)
         self.bronze = Table(spark, f"{self.root}/bronze", schemas.BAR)
-        self.silver = Table(spark, f"{self.root}/silver", schemas.SILVER)
-        self.dimension = Table(spark, f"{self.root}/dimension", schemas.COMPANY)
+        self.silver = Table(spark, f"{self.root}/silver", schemas.SILVER, on_change=self.synchronize)
+        self.dimension = Table(spark, f"{self.root}/dimension", schemas.COMPANY, on_change=self.synchronize)
 
         # Named after the root, so that warehouses sharing a catalog stay apart.
         self.database = f"barlake_{sha256(self.root.encode()).hexdigest()[:16]}"
@@ -30,14 +30,19 @@ class Warehouse:
             f"{self.database}.silver_stock_prices": self.silver,
             f"{self.database}.dim_ticker": self.dimension,
         }
-        for name, table in self._catalog_tables.items():
-            table.after_commit = partial(catalog.synchronize, table, name)
+
+    def layers(self) -> dict[str, Table]:
+        return {"landing": self.landing, "bronze": self.bronze, "silver": self.silver, "dimension": self.dimension}
 
     def start_from(self, history: str | None = None, companies: str | None = None) -> "Warehouse":
-        """Begin bronze and the dimension with existing Parquet data, unless they have begun already."""
-        for table, path in ((self.bronze, history), (self.dimension, companies)):
-            if path and not table.locations():
-                table.adopt(path)
+        """Begin bronze and the dimension with existing Parquet data, unless they have begun already.
+
+        The history is used where it lies. The company list is copied.
+        """
+        if history and not self.bronze.locations():
+            self.bronze.adopt(history)
+        if companies and not self.dimension.locations():
+            self.dimension.replace(self.dimension.stage(self.spark.read.schema(schemas.COMPANY).parquet(companies)))
         return self
 
     def bars(self) -> DataFrame:
@@ -49,21 +54,30 @@ class Warehouse:
 
     def live_tables(self) -> tuple[DataFrame, DataFrame]:
         """Silver and the dimension as catalog tables, which follow later loads."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {catalog.quoted(self.root + '/catalog')}")
+        location = catalog.quoted(f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         silver, dimension = (catalog.register(table, name) for name, table in self._catalog_tables.items())
         return silver, dimension
 
+    def synchronize(self) -> None:
+        """Let the catalog tables, if there are any, see what has been stored since.
+
+        Every load does this itself. Only a reader with a catalog of its own needs to call it.
+        """
+        if self.spark.catalog.databaseExists(self.database):
+            for name, table in self._catalog_tables.items():
+                catalog.synchronize(table, name)
+
     def summary(self) -> DataFrame:
         """Rows, tickers and the latest date of each layer, counted from the stored files."""
+        return reduce(DataFrame.union, (_counts(layer, table.read()) for layer, table in self.layers().items()))
+
 
-        def counts(layer: str) -> DataFrame:
-            rows = getattr(self, layer).read()
-            latest = F.max("date") if "date" in rows.columns else F.lit(None).cast("timestamp_ntz")
-            return rows.agg(
-                F.lit(layer).alias("layer"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("ticker").alias("ticker_count"),
-                latest.alias("latest_date"),
-            )
-
-        return reduce(DataFrame.union, map(counts, ("landing", "bronze", "silver", "dimension")))
+def _counts(layer: str, rows: DataFrame) -> DataFrame:
+    latest = F.max("date") if "date" in rows.columns else F.lit(None).cast("timestamp_ntz")
+    return rows.agg(
+        F.lit(layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("ticker").alias("ticker_count"),
+        latest.alias("latest_date"),
+    )

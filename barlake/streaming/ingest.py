@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_of
+from barlake.functions.dates import day_of, month_of
 from barlake.functions.quality import with_status
 from barlake.operators.versions import first_version, last_version
 from barlake.schemas import BAR, BAR_KEY, COMPANY, FETCH_ORDER
@@ -20,7 +20,7 @@ def silver(landing: DataFrame, folder: str) -> LiveTable:
     job = merging(
         with_status(landing).select(*BAR.names, *FETCH_ORDER, "status"),
         folder,
-        F.trunc("date", "month"),
+        F.to_date(month_of("date")),
         lambda stored, batch: first_version(batch.unionByName(stored), BAR_KEY, FETCH_ORDER),
     )
     return replace(job, shown=lambda rows: rows.drop("fetched_at"))

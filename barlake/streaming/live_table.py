@@ -4,9 +4,10 @@ Spark replays a batch that it did not see finish. Every sink here gives the same
 applied twice, so a restart neither loses nor repeats a row.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,16 @@ class LiveTable:
     folder: str
     stream: DataFrame
     table: PartitionedTable
-    apply: Callable[[DataFrame], None]
+    apply: Callable[[DataFrame], object]
     shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job, for instance with `processingTime="1 minute"`."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/position")
-        writer = writer.foreachBatch(lambda batch, _: self.apply(batch))
-        with _state_settings(self.stream.sparkSession):
+        writer = writer.foreachBatch(lambda batch, _: self._apply_adaptively(batch))
+        spark = self.stream.sparkSession
+        # A starting query copies the session's settings, so the session can have its own back right away.
+        with _settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -57,6 +60,11 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self.shown(self.table.read())
 
+    def _apply_adaptively(self, batch: DataFrame) -> None:
+        """Stateful streams turn adaptive execution off. The sink's plain batch jobs need it for skew and file sizes."""
+        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.apply(batch)
+
 
 def merging(stream: DataFrame, folder: str, partition: Column, merge: Merge) -> LiveTable:
     """A table whose touched partitions become `merge(stored, batch)` with every batch."""
@@ -66,18 +74,24 @@ def merging(stream: DataFrame, folder: str, partition: Column, merge: Merge) ->
 
 def upserting(aggregates: DataFrame, folder: str, partition: Column, key: Sequence[str]) -> LiveTable:
     """A table with the latest value of each `key` of a streaming aggregation."""
-    return merging(aggregates, folder, partition, lambda stored, batch: overlay(stored, batch, key))
+    return merging(aggregates, folder, partition, partial(overlay, key=key))
 
 
-def merge_into(table: PartitionedTable, batch: DataFrame, merge: Merge) -> None:
-    """Rewrite the partitions that `batch` touches as `merge(stored, batch)`, all or nothing."""
+def merge_into(table: PartitionedTable, batch: DataFrame, merge: Merge) -> set[str]:
+    """Rewrite the partitions that `batch` touches as `merge(stored, batch)`, all or nothing, and return them."""
     if not table.partitions():
         table.replace_partitions((), merge(table.read(), batch))
-        return
+        return table.partitions()
     with cached(batch):
         touched = table.partitions_of(batch)
         if touched:
             table.replace_partitions(touched, merge(table.read_partitions(touched), batch))
+    return touched
+
+
+def upsert_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> set[str]:
+    """Let the rows of `batch` replace the stored ones with the same `key`. Returns the touched partitions."""
+    return merge_into(table, batch, partial(overlay, key=key))
 
 
 def ticker_bucket() -> Column:
@@ -95,13 +109,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A starting query copies the session's settings, so the session can have its own back right away."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,58 +1,74 @@
 """High-volume signals from a stream of raw bars, corrected when late bars change an average.
 
-A late bar can reach anywhere into a ticker's past, so all volumes are kept, by month. A count of bars per
-ticker and month tells which months a batch has to look at; for the bars of a new day, the last three.
+A late bar can reach anywhere into a ticker's past, so all volumes are kept, one row per ticker and month.
+Their counts tell which months a batch has to look at; for the bars of a new day, the last three.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barlake.functions.dates import month_of
 from barlake.functions.quality import valid_rows
 from barlake.operators.rolling import HIGH_VOLUME, SPIKE_BARS, with_volume_signal
-from barlake.schemas import LONG, TEXT, TIME, struct_of
+from barlake.schemas import BAR_KEY, LONG, TEXT, TIME, struct_of
 from barlake.sources.table import PartitionedTable
 from barlake.streaming.live_table import LiveTable, cached
 
-VOLUMES = struct_of(ticker=TEXT, date=TIME, volume=LONG)
-BAR_COUNTS = struct_of(ticker=TEXT, month=TIME, count=LONG)
-SIGNALS = struct_of(VOLUMES, avg_volume_30d=LONG)
+VOLUMES = struct_of(ticker=TEXT, month=TIME, bar_count=LONG, bars=ArrayType(struct_of(date=TIME, volume=LONG)))
+SIGNALS = struct_of(ticker=TEXT, date=TIME, volume=LONG, avg_volume_30d=LONG)
 
 
 def volume_spikes(raw_bars: DataFrame, folder: str) -> LiveTable:
     """The bars whose volume stands above 1.5 times the mean of their ticker's last 30."""
-    spark = raw_bars.sparkSession
-    volumes = PartitionedTable(spark, f"{folder}/volumes", VOLUMES, F.trunc("date", "month"))
-    bar_counts = PartitionedTable(spark, f"{folder}/bar_counts", BAR_COUNTS, F.to_date("month"))
-    signals = PartitionedTable(spark, f"{folder}/table", SIGNALS, F.trunc("date", "month"))
-
-    def store(batch: DataFrame, months: set[str]) -> None:
-        volumes.replace_partitions(months, batch.union(volumes.read_partitions(months)).distinct())
-        stored = volumes.read_partitions(months)
-        bar_counts.replace_partitions(months, stored.groupBy("ticker", month_of("date").alias("month")).count())
-
-    def restate(arrivals: DataFrame, first_month: str) -> None:
-        """Replace the signals of each arrived ticker from its earliest arrived date on."""
-        months = bar_counts.partitions_of(_months_in_reach(bar_counts.read(), arrivals))
-        measured = with_volume_signal(volumes.read_partitions(months).join(arrivals, "ticker"))
+    tracker = _SpikeTracker(raw_bars.sparkSession, folder)
+    return LiveTable(folder, valid_rows(raw_bars).select(*BAR_KEY, "volume"), tracker.signals, tracker.apply)
+
+
+class _SpikeTracker:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.volumes = PartitionedTable(spark, f"{folder}/volumes", VOLUMES, F.to_date("month"))
+        self.signals = PartitionedTable(spark, f"{folder}/table", SIGNALS, F.to_date(month_of("date")))
+
+    def apply(self, batch: DataFrame) -> None:
+        """Store the batch's volumes, then restate the signals that they affect. Either step can be repeated."""
+        with cached(_by_month(batch)) as arrived:
+            months = self.volumes.partitions_of(arrived)
+            if months:
+                self._store(arrived, months)
+                self._restate(arrived.groupBy("ticker").agg(F.min("month").alias("since")), min(months))
+
+    def _store(self, arrived: DataFrame, months: set[str]) -> None:
+        if months & self.volumes.partitions():
+            arrived = _by_month(_by_day(arrived.unionByName(self.volumes.read_partitions(months))))
+        self.volumes.replace_partitions(months, arrived)
+
+    def _restate(self, arrivals: DataFrame, first_month: str) -> None:
+        """Replace the signals of each arrived ticker `since` its earliest arrived month."""
+        months = self.volumes.partitions_of(self._months_in_reach(arrivals))
+        # Shuffling whole months moves a twentieth of the rows that the window's own shuffle would.
+        in_reach = self.volumes.read_partitions(months).repartition("ticker").join(arrivals, "ticker")
+        measured = with_volume_signal(_by_day(in_reach, "since"))
         raised = measured.where((F.col("date") >= F.col("since")) & (F.col("volume_signal") == HIGH_VOLUME))
+
         changed = {month for month in months if month >= first_month}
-        kept = signals.read_partitions(changed).join(arrivals, "ticker", "left").where("since IS NULL OR date < since")
-        signals.replace_partitions(changed, raised.select(*SIGNALS.names).union(kept.select(*SIGNALS.names)))
+        standing = self.signals.read_partitions(changed).join(arrivals, "ticker", "left")
+        kept = standing.where("since IS NULL OR date < since")
+        self.signals.replace_partitions(changed, raised.select(*SIGNALS.names).union(kept.select(*SIGNALS.names)))
+
+    def _months_in_reach(self, arrivals: DataFrame) -> DataFrame:
+        """Per arrived ticker: its months from the arrival on, and enough earlier ones to fill a frame."""
+        earlier_bars = F.when(F.col("month") < F.col("since"), F.col("bar_count")).otherwise(0)
+        nearer = Window.partitionBy("ticker").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+        counted = self.volumes.read().join(arrivals, "ticker").withColumn("found", F.sum(earlier_bars).over(nearer))
+        return counted.where(F.coalesce("found", F.lit(0)) < SPIKE_BARS - 1)
 
-    def apply(batch: DataFrame) -> None:
-        months = volumes.partitions_of(batch)
-        if months:
-            store(batch, months)
-            with cached(batch.groupBy("ticker").agg(F.min("date").alias("since"))) as arrivals:
-                restate(arrivals, min(months))
 
-    return LiveTable(folder, valid_rows(raw_bars).select(*VOLUMES.names), signals, apply)
+def _by_month(bars: DataFrame) -> DataFrame:
+    """Each ticker's month as a set of at most 31 bars. Repeats fold away before the shuffle."""
+    months = bars.groupBy("ticker", month_of("date").alias("month"))
+    return months.agg(F.collect_set(F.struct("date", "volume")).alias("bars")).withColumn("bar_count", F.size("bars"))
 
 
-def _months_in_reach(bar_counts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per arrived ticker: its months from the arrival on, and enough earlier ones to fill a frame."""
-    earlier_bars = F.when(F.col("month") < month_of("since"), F.col("count")).otherwise(0)
-    nearer = Window.partitionBy("ticker").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    counted = bar_counts.join(arrivals, "ticker").withColumn("found", F.sum(earlier_bars).over(nearer))
-    return counted.where(F.coalesce("found", F.lit(0)) < SPIKE_BARS - 1)
+def _by_day(months: DataFrame, *kept: str) -> DataFrame:
+    return months.select("ticker", *kept, F.inline("bars"))
