@@ -1,11 +1,13 @@
-"""Valid bars that still look wrong beside their neighbours or the live feed."""
+"""Bars that break no rule but look wrong beside their neighbours, their earlier versions or the live feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_of
-from barlake.operators.rolling import by_date, with_returns
-from barlake.schemas import BAR_KEY
+from barlake.functions.quality import without_nan
+from barlake.operators.rolling import by_date, so_far, with_returns
+from barlake.operators.versions import last_version
+from barlake.schemas import BAR_KEY, BAR_VALUES, FETCH_ORDER
 
 # The ratios of successive closes that count as ordinary, both ends included.
 ORDINARY_RATIOS = (0.55, 1.8)
@@ -25,6 +27,35 @@ def price_jumps(bars: DataFrame, ordinary: tuple[float, float] = ORDINARY_RATIOS
     ).where(~F.col("ratio").between(*ordinary))
 
 
+def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """The runs of at least `min_bars` successive bars with the same close, the mark of a feed that got stuck."""
+    moved_on = F.when(F.expr("close IS DISTINCT FROM prev_close"), F.col("date"))
+    runs = with_returns(bars).withColumn("first_date", F.max(moved_on).over(so_far())).groupBy("ticker", "first_date")
+    measured = runs.agg(
+        F.max("date").alias("last_date"), F.max("close").alias("close"), F.count("*").alias("bar_count")
+    )
+    return measured.where(F.col("bar_count") >= min_bars)
+
+
+def revision_rates(fetched: DataFrame) -> DataFrame:
+    """Per run day: its bars, those that an earlier run had fetched too, and those that came back different.
+
+    A run's last version of a bar stands for it, so a bar has at most one version per day to compare.
+    """
+    runs = last_version(
+        without_nan(fetched).withColumn("run_day", day_of("fetched_at")), ("run_day", *BAR_KEY), FETCH_ORDER
+    )
+    compared = runs.withColumn("version", F.struct(*BAR_VALUES)).withColumn(
+        "earlier", F.lag("version").over(Window.partitionBy(*BAR_KEY).orderBy("run_day"))
+    )
+    counts = compared.groupBy("run_day").agg(
+        F.count("*").alias("bar_count"),
+        F.count("earlier").alias("refetched_count"),
+        F.count_if(F.col("version") != F.col("earlier")).alias("revised_count"),
+    )
+    return counts.withColumn("revised_share", F.try_divide("revised_count", "refetched_count"))
+
+
 def ticks_outside_range(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per bar with trades, how many of the `ticks` lie above its high or below its low. Repeats count once.
 

@@ -58,6 +58,16 @@ def price_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.price_jumps(Dataset(spark, data_dir).bars("close"))
 
 
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more bars over which a ticker's close did not move."""
+    return plausibility.frozen_prices(Dataset(spark, data_dir).bars("close"))
+
+
+def source_revision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each evening's run got other values for bars that had been fetched before."""
+    return plausibility.revision_rates(Dataset(spark, data_dir).landing())
+
+
 def ticks_outside_bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trades priced outside the stored high and low of their day."""
     data = Dataset(spark, data_dir)

@@ -46,6 +46,35 @@ def period_kpis(
     return wide.select("ticker", F.inline("periods")).where("max_drawdown_pct IS NOT NULL")
 
 
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The page's headline per period, from `period_kpis`: means over the tickers, and the deepest drawdown of any."""
+    return kpis.groupBy("period_days").agg(
+        F.count("*").alias("ticker_count"),
+        F.avg("avg_return_pct").alias("avg_return_pct"),
+        F.avg("sharpe").alias("avg_sharpe"),
+        F.min("max_drawdown_pct").alias("max_drawdown_pct"),
+    )
+
+
+def period_cumulative_returns(
+    bars: DataFrame, companies: DataFrame, as_of: date | None = None, periods: Sequence[int] = PERIOD_DAYS
+) -> DataFrame:
+    """The page's chart: each bar's return since the last close before the period, or a younger ticker's first."""
+    cutoffs = {days: days_before(as_of, days) for days in periods}
+    closes = rolling.closes_since(bars.where(F.col("date") <= days_before(as_of, 0)), cutoffs[max(periods)])
+
+    def period(days: int) -> Column:
+        opening = F.last(F.when(F.col("date") <= cutoffs[days], F.col("close")), ignorenulls=True)
+        base = F.coalesce(opening.over(rolling.so_far()), F.first("close").over(rolling.so_far()))
+        return F.struct(F.lit(days).alias("period_days"), cutoffs[days].alias("cutoff"), base.alias("base"))
+
+    based = with_company(closes.withColumn("periods", F.array(*map(period, periods))), companies)
+    within = based.select(*closes.columns, F.inline("periods")).where("date > cutoff")
+    return within.select(
+        "period_days", "ticker", "date", "close", rounded(pct_change("close", "base")).alias("cumulative_return_pct")
+    )
+
+
 def ranked_performance(
     bars: DataFrame, companies: DataFrame, as_of: date | None = None, periods: Sequence[int] = PERIOD_DAYS
 ) -> DataFrame:

@@ -22,6 +22,17 @@ def period_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return overview.period_kpis(data.valid_rows(), data.companies(), as_of)
 
 
+def period_kpi_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Mean return, mean Sharpe ratio and deepest drawdown over all tickers, for each of the three periods."""
+    return overview.kpi_cards(period_kpis(spark, data_dir, as_of))
+
+
+def period_cumulative_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every ticker's return curve from the start of each of the three periods."""
+    data = Dataset(spark, data_dir)
+    return overview.period_cumulative_returns(data.valid_rows(), data.companies(), as_of)
+
+
 def ranked_performance_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A ranking by return for each of the three periods, with the deepest drawdown."""
     data = Dataset(spark, data_dir)

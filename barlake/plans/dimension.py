@@ -25,6 +25,7 @@ STARTER_COMPANIES = (
     ("JPM", "JPMorgan Chase", "Finance", "Banking", "USD"),
     ("V", "Visa", "Finance", "Payment Processing", "USD"),
 )
+STARTER_TICKERS = tuple(ticker for ticker, *_ in STARTER_COMPANIES)
 
 
 @dataclass(frozen=True)
@@ -58,5 +59,7 @@ def load_dimension(warehouse: Warehouse, updates: DataFrame) -> Upsert:
         dimension.discard(staged)
 
     result = Upsert(dimension.read(), staged.row_count, staged.seen["sent"], staged.seen["changed"])
-    log.info("dimension: loaded %d tickers, changed %d, holds %d", result.sent_count, result.changed_count, result.row_count)
+    log.info(
+        "dimension: loaded %d tickers, changed %d, holds %d", result.sent_count, result.changed_count, result.row_count
+    )
     return result

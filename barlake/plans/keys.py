@@ -1,7 +1,5 @@
 """Uniqueness of ticker and date. Parquet has no unique index, so batches are checked before they count."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +17,9 @@ class DuplicateKeys(ValueError):
         self.keys = keys
 
 
-def with_stored_flag(batch: DataFrame, table: Table, first_date: datetime | None) -> DataFrame:
-    """Add `already_stored` to a batch that begins on `first_date`. Older parts of `table` are not read."""
-    within_reach = table.read_after(first_date and first_date - timedelta.resolution)
-    return with_presence(batch, day_sets(within_reach), "already_stored")
+def with_stored_flag(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `already_stored`: whether `stored` has the row's ticker and date."""
+    return with_presence(batch, day_sets(stored), "already_stored")
 
 
 def repeated_keys(batch: DataFrame) -> DataFrame:
@@ -32,8 +29,8 @@ def repeated_keys(batch: DataFrame) -> DataFrame:
 
 def key_conflicts(table: Table, batch: DataFrame) -> DataFrame:
     """The keys of `batch` that repeat within it or are `already_stored`. None means it may be appended."""
-    first_date = batch.agg(F.min("date")).first()[0]
-    return with_stored_flag(_rows_per_key(batch), table, first_date).where("batch_rows > 1 OR already_stored")
+    within_reach = table.read_from(batch.agg(F.min("date")).first()[0])
+    return with_stored_flag(_rows_per_key(batch), within_reach).where("batch_rows > 1 OR already_stored")
 
 
 def append_unique(table: Table, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ time. Counts are observed during the write, so reporting them takes no further p
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -37,16 +38,23 @@ class Load:
 
 @dataclass(frozen=True)
 class Fetch(Load):
+    """Also the requested tickers that were left out, with the metrics they lack."""
+
     skipped_tickers: DataFrame
 
 
 @dataclass(frozen=True)
 class Insert(Load):
+    """Also how many offered rows were repeats or already stored, and the earliest date offered."""
+
     skipped_count: int
+    first_date: datetime | None
 
 
 @dataclass(frozen=True)
 class Validation(Load):
+    """Also how many of the rows passed the quality rules."""
+
     valid_count: int
 
     @property
@@ -70,7 +78,7 @@ def fetch(warehouse: Warehouse, responses: DataFrame, run_date: date) -> Fetch:
     return Fetch(landed.rows, landed.row_count, skipped)
 
 
-def fetch_wide(warehouse: Warehouse, wide: DataFrame, tickers: list[str], run_date: date) -> Load:
+def fetch_wide(warehouse: Warehouse, wide: DataFrame, tickers: Iterable[str], run_date: date) -> Load:
     """Like `fetch`, but from a saved wide file."""
     start, end = map(timestamp, fetch_range(warehouse.bronze.mark(), run_date))
     return _land(warehouse, wide_to_long(wide, tickers).where((F.col("date") >= start) & (F.col("date") < end)))
@@ -79,7 +87,7 @@ def fetch_wide(warehouse: Warehouse, wide: DataFrame, tickers: list[str], run_da
 def load_bronze(warehouse: Warehouse) -> Load:
     """Append the landing rows dated after bronze's high-water mark, unvalidated and with their repeats.
 
-    One mark serves all tickers, so late bars and a new ticker's history are passed over; `insert_new_bars`
+    One mark serves all tickers, so late bars and a new ticker's history are passed over; `load_late_bars`
     takes those too.
     """
     bronze, mark = warehouse.bronze, warehouse.bronze.mark()
@@ -99,11 +107,11 @@ def insert_new_bars(warehouse: Warehouse, batch: DataFrame) -> Insert:
     repeated task picks the same row.
     """
     bronze = warehouse.bronze
-    extent = batch.agg(F.count("*").alias("rows"), F.min("date").alias("first_date")).first()
+    offered, first_date = batch.agg(F.count("*"), F.min("date")).first()
     order = FETCH_ORDER if set(FETCH_ORDER) <= set(batch.columns) else BAR_VALUES
     versions = first_version(without_nan(batch), BAR_KEY, order)
-    staged = bronze.stage(with_stored_flag(versions, bronze, extent["first_date"]).where("NOT already_stored"))
-    result = Insert(bronze.append(staged), staged.row_count, extent["rows"] - staged.row_count)
+    staged = bronze.stage(with_stored_flag(versions, bronze.read_from(first_date)).where("NOT already_stored"))
+    result = Insert(bronze.append(staged), staged.row_count, offered - staged.row_count, first_date)
     log.info("bronze: inserted %d rows, skipped %d", result.row_count, result.skipped_count)
     return result
 
@@ -127,11 +135,18 @@ def load_silver(
     return _append_validated(warehouse, batch, loaded_at, list_invalid)
 
 
-def backfill_silver(warehouse: Warehouse, loaded_at: datetime) -> Validation:
-    """Like `load_silver`, but for every bronze bar that silver lacks. Follows `insert_new_bars`."""
-    warehouse.silver.create()
-    batch = with_stored_flag(warehouse.bronze.read(), warehouse.silver, None).where("NOT already_stored")
-    return _append_validated(warehouse, batch, loaded_at, list_invalid=True)
+def load_late_bars(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime) -> Validation:
+    """Take the bars of `batch` that the marks would pass over, and any new ones, into bronze and silver.
+
+    Silver is compared with bronze itself from the batch's first date on, so a rerun completes a stopped load.
+    """
+    first_date = insert_new_bars(warehouse, batch).first_date
+    silver = warehouse.silver
+    silver.create()
+    mark = silver.mark()
+    since = mark and min(mark, first_date or mark)
+    lacking = with_stored_flag(warehouse.bronze.read_from(since), silver.read_from(since)).where("NOT already_stored")
+    return _append_validated(warehouse, lacking, loaded_at, list_invalid=True)
 
 
 def _land(warehouse: Warehouse, bars: DataFrame) -> Load:

@@ -88,6 +88,16 @@ def load_silver_incremental(
     return warehouse.silver.read()
 
 
+def load_late_bars(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
+) -> DataFrame:
+    """Load the history, then every staged bar that it lacks, late ones included. Returns what silver gained."""
+    data = Dataset(spark, data_dir)
+    warehouse = _open(data, root)
+    loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
+    return loads.load_late_bars(warehouse, data.landing(), run_at).rows
+
+
 def load_dimensions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the company updates into the stored company list. Returns the dimension."""
     data = Dataset(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.quality import is_valid
 from barlake.gold import correlation, performance, prices, sectors, volume
-from barlake.sources.warehouse import Warehouse
+from barlake.sources.warehouse import TABLE_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,11 @@ def publish_views(warehouse: Warehouse, as_of: date | None = None, full_matrix:
     return views
 
 
+def publish_layers(warehouse: Warehouse) -> None:
+    """Make the four layers, as they are stored now, available to SQL under their table names."""
+    replace_views(warehouse.spark, {TABLE_NAMES[layer]: table.read() for layer, table in warehouse.layers().items()})
+
+
 def replace_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
     """Register all `views`. If one fails, those before it go back to what they were."""
     replaced: dict[str, DataFrame | None] = {}

@@ -1,4 +1,5 @@
 -- Relations that the SQL definitions share.
+-- NaN is recognized by its text: Parquet statistics leave it out, and DuckDB then takes isnan() to be false.
 WITH
 raw_rows AS NOT MATERIALIZED (
     SELECT 'history' AS origin, * FROM bronze_prices
@@ -26,8 +27,10 @@ judged AS NOT MATERIALIZED (
                 WHEN volume <= 0 THEN 'invalid_volume'
                 ELSE 'valid' END AS status
     FROM (
-        SELECT * REPLACE (if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
-                          if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close)
+        SELECT * REPLACE (if(open::VARCHAR LIKE '%nan', NULL, open) AS open,
+                          if(high::VARCHAR LIKE '%nan', NULL, high) AS high,
+                          if(low::VARCHAR LIKE '%nan', NULL, low) AS low,
+                          if(close::VARCHAR LIKE '%nan', NULL, close) AS close)
         FROM raw_rows
     )
 ),
@@ -84,5 +87,5 @@ correlations AS (
 ticks AS (
     SELECT DISTINCT *, traded_at::DATE::TIMESTAMP AS date
     FROM intraday_ticks
-    WHERE price > 0 AND NOT isnan(price) AND shares > 0
+    WHERE price > 0 AND price::VARCHAR NOT LIKE '%nan' AND shares > 0
 )

@@ -8,7 +8,7 @@ table's folders in `_versions`. Stored files are never changed. A table has one
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -117,6 +117,10 @@ class Table(VersionedFolders):
         rows = self._read([part for part in self._parts() if part.reaches_past(mark)])
         return rows.where(F.col("date") > timestamp(mark)) if mark else rows
 
+    def read_from(self, first_date: datetime | None) -> DataFrame:
+        """The rows dated `first_date` or later, or all of them if it is None."""
+        return self.read_after(first_date and first_date - timedelta.resolution)
+
     def adopt(self, path: str, last_date: datetime | None = None) -> None:
         """Make existing Parquet data the table's content where it lies. It is neither copied nor ever changed.
 

@@ -12,6 +12,14 @@ from barlake.sources import catalog
 from barlake.sources.folder import Folder
 from barlake.sources.table import Table
 
+# The name under which SQL knows each layer.
+TABLE_NAMES = {
+    "landing": "landing_stock_prices",
+    "bronze": "bronze_stock_prices",
+    "silver": "silver_stock_prices",
+    "dimension": "dim_ticker",
+}
+
 
 class Warehouse:
     """Landing holds the last fetch, bronze every bar as it came, silver each bar once with its status."""
@@ -27,8 +35,8 @@ class Warehouse:
         # Named after the root, so that warehouses sharing a catalog stay apart.
         self.database = f"barlake_{sha256(self.root.encode()).hexdigest()[:16]}"
         self._catalog_tables = {
-            f"{self.database}.silver_stock_prices": self.silver,
-            f"{self.database}.dim_ticker": self.dimension,
+            f"{self.database}.{TABLE_NAMES['silver']}": self.silver,
+            f"{self.database}.{TABLE_NAMES['dimension']}": self.dimension,
         }
 
     def layers(self) -> dict[str, Table]:

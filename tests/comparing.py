@@ -22,10 +22,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by the noise of summation order."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.names == expected.schema.names, actual.schema.names
+    assert actual.schema.types == expected.schema.types, actual.schema.types
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         np.testing.assert_array_equal(got.is_null(), wanted.is_null(), err_msg=f"nulls of {name}")
