@@ -82,10 +82,10 @@ def merge_into(table: PartitionedTable, batch: DataFrame, merge: Merge) -> set[s
     if not table.partitions():
         table.replace_partitions((), merge(table.read(), batch))
         return table.partitions()
-    with cached(batch):
-        touched = table.partitions_of(batch)
+    with cached(batch) as rows:
+        touched = table.partitions_of(rows)
         if touched:
-            table.replace_partitions(touched, merge(table.read_partitions(touched), batch))
+            table.replace_partitions(touched, merge(table.read_partitions(touched), rows))
     return touched
 
 
@@ -102,10 +102,12 @@ def ticker_bucket() -> Column:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` at hand for the duration of one batch."""
+    # Spark 4.1 cannot cache a batch that still carries the sort order of its stream's aggregation.
+    kept = rows.sortWithinPartitions(rows.columns[0]).persist()
     try:
-        yield rows.persist()
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()
 
 
 @contextmanager
