@@ -10,20 +10,23 @@ from barlake.functions.quality import is_valid, with_status
 from barlake.operators.calendar import broadcast_daily, trading_days
 from barlake.operators.day_sets import day_count, day_sets, with_presence
 from barlake.operators.rolling import by_date
+from barlake.operators.versions import distinct_bars
 from barlake.schemas import BAR_KEY
+from barlake.session import checkpoint
 from barlake.sources.responses import fetch_range
 
 
 def ticker_coverage(history: DataFrame, companies: DataFrame) -> DataFrame:
     """Every ticker of either table, showing why a view might lack it: unlisted, "stale" or "no_bars"."""
     words = day_sets(with_status(history), "status", count=F.count("*"), first=F.min("date"), last=F.max("date"))
-    traded = words.groupBy("ticker").agg(
+    tickers = words.groupBy("ticker").agg(
         F.sum("count").alias("stored_rows"),
         F.sum(F.when(is_valid(), day_count())).alias("valid_bars"),
         F.min(F.when(is_valid(), F.col("first"))).alias("first_date"),
         F.max(F.when(is_valid(), F.col("last"))).alias("last_date"),
     )
-    newest = with_status(history).where(is_valid()).agg(F.max("date")).scalar()
+    traded = checkpoint(tickers)
+    newest = traded.agg(F.max("last_date")).scalar()
     state = F.when(F.isnull("last_date"), "no_bars").when(F.col("last_date") == newest, "current").otherwise("stale")
     known = companies.select("ticker", F.lit(True).alias("in_dimension")).join(traded, "ticker", "full")
     return known.fillna({"in_dimension": False, "stored_rows": 0, "valid_bars": 0}).withColumn("state", state)
@@ -34,7 +37,7 @@ def missing_day_gaps(history: DataFrame) -> DataFrame:
 
     A trading day is one on which any ticker has a row, so weekends and holidays are no gaps.
     """
-    days = with_status(history).select(*BAR_KEY, is_valid().alias("valid")).distinct()
+    days = distinct_bars(with_status(history).withColumn("valid", is_valid()), "valid")
     bars = days.withColumn("row_index", F.row_number().over(by_date())).where("valid")
     placed = bars.join(broadcast_daily(trading_days(history)), "date")
     previous = {name: F.lag(name).over(by_date()) for name in ("day_after", "day_index", "row_index")}

@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.quality import is_valid, with_status
-from barlake.operators.day_sets import day_count, day_sets
+from barlake.operators.day_sets import day_count, day_rows, day_sets
 
 ALERT_SHARE = 0.1
 
 
-def statuses(history: DataFrame) -> DataFrame:
-    """`date`, `ticker` and `status` of each distinct bar."""
-    return with_status(history).select("date", "ticker", "status").distinct()
-
-
 def invalid_rows(history: DataFrame) -> DataFrame:
     """Every invalid bar, under the first rule that it breaks."""
-    return statuses(history).where(~is_valid())
+    return with_status(history).where(~is_valid()).select("date", "ticker", "status").distinct()
 
 
 def validation_summary(history: DataFrame) -> DataFrame:
@@ -32,7 +27,7 @@ def validation_summary(history: DataFrame) -> DataFrame:
 
 def daily_alerts(history: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
     """Per date: the share of invalid bars, and an `alert` where it is strictly above `alert_share`."""
-    days = statuses(history).groupBy("date")
+    days = day_rows(day_sets(with_status(history), "status")).groupBy("date")
     counts = days.agg(F.count("*").alias("bar_count"), F.count_if(~is_valid()).alias("invalid_count"))
     share = F.col("invalid_count") / F.col("bar_count")
     return counts.withColumns({"invalid_share": share, "alert": share > alert_share})

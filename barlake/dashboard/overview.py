@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import days_before
 from barlake.functions.numeric import change, pct_change, rounded, varies
 from barlake.gold.companies import with_company
-from barlake.gold.performance import PERIOD_DAYS, best_worst_performers, close_as_of, last_date
+from barlake.gold.performance import PERIOD_DAYS, best_worst_performers, close_as_of
 from barlake.operators import rolling
 from barlake.operators.ranking import with_rank
+from barlake.session import checkpoint
 
 
 def leaderboard(bars: DataFrame, companies: DataFrame, as_of: date | None = None, days: int = 30) -> DataFrame:
@@ -89,8 +90,9 @@ def ranked_performance(
         )
 
     tickers = _with_period_peaks(rolling.closes_since(bars, cutoffs[max(periods)]), cutoffs).groupBy("ticker")
-    wide = tickers.agg(F.max("date").alias("last_date"), F.array(*map(figures, periods)).alias("periods"))
-    trading = with_company(wide.where(F.col("last_date") == last_date(bars)), companies, "company_name", "sector")
+    wide = checkpoint(tickers.agg(F.max("date").alias("last_date"), F.array(*map(figures, periods)).alias("periods")))
+    still_trades = F.col("last_date") == wide.agg(F.max("last_date")).scalar()
+    trading = with_company(wide.where(still_trades), companies, "company_name", "sector")
     long = trading.select("ticker", "company_name", "sector", F.inline("periods"))
     return with_rank(long, "gain", "period_rank", by=["period_days"], nulls_first=True).select(
         "period_days",

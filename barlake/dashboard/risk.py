@@ -16,6 +16,7 @@ from barlake.operators.correlation import BLOCK_SIZE, map_tiles, mirrored
 from barlake.operators.ranking import with_rank
 from barlake.operators.rolling import returns
 from barlake.operators.series import pack_returns
+from barlake.session import checkpoint
 from barlake.sources.frames import frame_of
 
 
@@ -30,7 +31,7 @@ def volatility_ranking(bars: DataFrame, companies: DataFrame, lengths: Sequence[
     latest = recent.groupBy("ticker").agg(
         F.max("date").alias("date"), *(deviation.alias(name) for name, deviation in deviations.items())
     )
-    listed = with_company(latest, companies, "sector").select("ticker", "sector", "date", *deviations)
+    listed = with_company(checkpoint(latest), companies, "sector").select("ticker", "sector", "date", *deviations)
     return with_rank(listed, f"volatility_{lengths[0]}d", "volatility_rank")
 
 

@@ -52,7 +52,7 @@ def best_worst_performers(
         F.max_by("close", "date").alias("latest_close"),
         *(close_as_of(cutoff).alias(name) for name, cutoff in cutoffs.items()),
     )
-    trading = with_company(closes.where(F.col("last_date") == last_date(bars)), companies, "company_name", "sector")
+    trading = with_company(closes.where(F.col("last_date") == _last_date(ends)), companies, "company_name", "sector")
     ranked = with_rank(trading, change("latest_close", f"close_{periods[0]}d"), "rank_best", nulls_first=True)
     return ranked.select(
         "ticker",
@@ -69,6 +69,10 @@ def close_as_of(cutoff: Column) -> Column:
     return F.max_by("close", F.when(F.col("date") <= cutoff, F.col("date")))
 
 
-def last_date(bars: DataFrame) -> Column:
-    """The latest date of any bar, as a scalar subquery."""
-    return bars.agg(F.max("date")).scalar()
+def _last_date(ends: DataFrame) -> Column:
+    """The latest date of any ticker, as a scalar subquery.
+
+    The filter drops nothing. It makes the subquery need the same shuffle as the outer query, which Spark then
+    reuses instead of scanning the bars again.
+    """
+    return ends.where("ticker IS NOT NULL AND close IS NOT NULL").agg(F.max("date")).scalar()

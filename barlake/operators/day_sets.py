@@ -23,6 +23,14 @@ def day_count() -> Column:
     return F.bit_count("day_bits")
 
 
+def day_rows(sets: DataFrame) -> DataFrame:
+    """The rows of `day_sets`, once for each of their days, with that `date`."""
+    every_place = F.expr(f"explode(sequence(0, {_DAYS_PER_WORD - 1}))")
+    places = sets.withColumn("place", every_place).where("getbit(day_bits, place) = 1")
+    day = F.date_from_unix_date((F.col("word") * _DAYS_PER_WORD + F.col("place")).cast("int"))
+    return places.withColumn("date", day.cast("timestamp_ntz")).drop("word", "day_bits", "place")
+
+
 def with_presence(rows: DataFrame, stored_days: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: whether the `day_sets` in `stored_days` hold the row's ticker and date."""
     joined = rows.withColumn("word", _word()).join(stored_days, ["ticker", "word"], "left")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -16,20 +17,22 @@ log = logging.getLogger(__name__)
 
 
 def gold_views(bars: DataFrame, companies: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
-    """The eleven views by name."""
-    return {
-        "gold_daily_returns": prices.daily_returns(bars, companies),
-        "gold_moving_average": prices.moving_average(bars, companies),
-        "gold_performance_summary": performance.performance_summary(bars, companies, as_of),
-        "gold_cumulative_returns": prices.cumulative_returns(bars, companies),
-        "gold_volatility": prices.volatility(bars, companies),
-        "gold_drawdown": prices.drawdown(bars, companies),
-        "gold_monthly_volume": volume.monthly_volume(bars, companies),
-        "gold_volume_vs_price": volume.volume_vs_price(bars, companies),
-        "gold_sector_comparison": sectors.sector_comparison(bars, companies),
-        "gold_correlation": correlation.correlation(bars),
-        "gold_best_worst_performers": performance.best_worst_performers(bars, companies, as_of),
-    }
+    """The eleven views by name. Defining one is mostly waiting for the JVM, so they are defined side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        pending = {
+            "gold_daily_returns": pool.submit(prices.daily_returns, bars, companies),
+            "gold_moving_average": pool.submit(prices.moving_average, bars, companies),
+            "gold_performance_summary": pool.submit(performance.performance_summary, bars, companies, as_of),
+            "gold_best_worst_performers": pool.submit(performance.best_worst_performers, bars, companies, as_of),
+            "gold_cumulative_returns": pool.submit(prices.cumulative_returns, bars, companies),
+            "gold_volatility": pool.submit(prices.volatility, bars, companies),
+            "gold_drawdown": pool.submit(prices.drawdown, bars, companies),
+            "gold_monthly_volume": pool.submit(volume.monthly_volume, bars, companies),
+            "gold_volume_vs_price": pool.submit(volume.volume_vs_price, bars, companies),
+            "gold_sector_comparison": pool.submit(sectors.sector_comparison, bars, companies),
+            "gold_correlation": pool.submit(correlation.correlation, bars),
+        }
+    return {name: view.result() for name, view in pending.items()}
 
 
 def publish_views(warehouse: Warehouse, as_of: date | None = None, full_matrix: bool = False) -> dict[str, DataFrame]:

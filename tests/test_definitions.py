@@ -46,6 +46,11 @@ ORDERED_BY = {
 }
 
 
+def definition_of(name):
+    package, function = name.split(".")
+    return definition(package, RETURNED_ROWS.get(function, function))
+
+
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
@@ -66,9 +71,7 @@ def results(request, spark, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 def test_query_equals_its_definition(results, tables, name):
-    package, function = name.split(".")
-    expected = run_sql(definition(package, RETURNED_ROWS.get(function, function)), tables)
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(results[name].result(), run_sql(definition_of(name), tables))
 
 
 @pytest.mark.parametrize("name", ORDERED_BY)
