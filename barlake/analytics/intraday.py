@@ -3,33 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_of, seconds_since_midnight, slot_of
+from barlake.functions.dates import day_number, day_of, second_number, slot_of
 from barlake.functions.numeric import pct_change
-from barlake.operators.slices import SLICE_ROWS, Running, with_running
+from barlake.operators.skew import HOT_KEY_ROWS
+from barlake.operators.slices import Running, with_running
 
 # 2^14 registers give the sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def running_vwap(ticks: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def running_vwap(ticks: DataFrame, slice_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For every trade: the day's shares so far, their volume-weighted price, and the drop from the day's high.
 
     One ticker's day can be a large part of the feed. With more than `slice_rows` trades it is spread over tasks.
     """
-    timed = ticks.withColumns(
-        {
-            "day": F.to_date("traded_at"),
-            "time_of_day": seconds_since_midnight("traded_at"),
-            "value": F.col("price") * F.col("shares"),
-        }
-    )
-    aggregates = {
-        "running_shares": Running(F.sum, "shares"),
-        "running_value": Running(F.sum, "value"),
-        "peak": Running(F.max, "price"),
-    }
     running = with_running(
-        timed, aggregates, key=["ticker", "day"], order=["time_of_day", "tick_id"], slice_rows=slice_rows
+        ticks.withColumns({"day": day_number("traded_at"), "value": F.col("price") * F.col("shares")}),
+        {
+            "running_shares": Running(F.sum, "shares"),
+            "running_value": Running(F.sum, "value"),
+            "peak": Running(F.max, "price"),
+        },
+        key=["ticker", "day"],
+        order=["traded_at", "tick_id"],
+        position=second_number("traded_at"),
+        slice_rows=slice_rows,
     )
     return running.select(
         "tick_id",

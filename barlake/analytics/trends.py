@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_number
+from barlake.functions.dates import day_number, midnight_of
 from barlake.functions.numeric import pct_change, rounded
 from barlake.gold.prices import AVERAGE_BARS
 from barlake.operators import rolling, series
@@ -105,4 +105,4 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = AVERAGE_BARS) -
 
     columns = "ticker string, day int, close double" + "".join(f", {name} double" for name in names)
     smoothed = series.pack_closes(bars).mapInArrow(smooth, columns)
-    return smoothed.select("ticker", F.date_from_unix_date("day").cast("timestamp_ntz").alias("date"), "close", *names)
+    return smoothed.select("ticker", midnight_of("day").alias("date"), "close", *names)

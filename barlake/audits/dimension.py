@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.slices import SLICE_ROWS, Running, with_running
+from barlake.operators.skew import HOT_KEY_ROWS
+from barlake.operators.slices import Running, with_running
 from barlake.schemas import COMPANY_ATTRIBUTES
 
 
-def change_log(companies: DataFrame, updates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def change_log(companies: DataFrame, updates: DataFrame, slice_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per update and attribute that it changes, with the value just before and the one it brings.
 
     Repeated updates count once. A ticker with more than `slice_rows` updates is spread over several tasks.
@@ -20,6 +21,7 @@ def change_log(companies: DataFrame, updates: DataFrame, slice_rows: int = SLICE
         {"previous": Running(F.max, "state")},
         key=["ticker"],
         order=["update_id"],
+        position=F.col("update_id"),
         include_current=False,
         slice_rows=slice_rows,
     ).where("update_id IS NOT NULL")

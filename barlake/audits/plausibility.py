@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import day_of
 from barlake.functions.quality import without_nan
 from barlake.operators.rolling import by_date, so_far, with_returns
+from barlake.operators.skew import HOT_KEY_ROWS, join_salted
 from barlake.operators.versions import last_version
 from barlake.schemas import BAR_KEY, BAR_VALUES, FETCH_ORDER
 
@@ -56,20 +57,17 @@ def revision_rates(fetched: DataFrame) -> DataFrame:
     return counts.withColumn("revised_share", F.try_divide("revised_count", "refetched_count"))
 
 
-def ticks_outside_range(bars: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per bar with trades, how many of the `ticks` lie above its high or below its low. Repeats count once.
-
-    Trades are counted per price first, so the busiest ticker brings only its price levels to the join.
-    """
-    levels = ticks.distinct().groupBy("ticker", day_of("traded_at").alias("date"), "price").count()
+def ticks_outside_range(bars: DataFrame, ticks: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per bar with trades, how many of the `ticks` lie above its high or below its low. Repeats count once."""
     first_day = ticks.agg(day_of(F.min("traded_at"))).scalar()
-    traded = bars.where(F.col("date") >= first_day).select(*BAR_KEY, "high", "low").distinct()
-    return (
-        levels.join(traded, list(BAR_KEY))
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.sum("count").alias("tick_count"),
-            F.expr("sum(if(price > high, count, 0))").alias("above_high"),
-            F.expr("sum(if(price < low, count, 0))").alias("below_low"),
-        )
+    ranges = bars.where(F.col("date") >= first_day).select(*BAR_KEY, "high", "low").distinct()
+    trades = ticks.select("tick_id", "ticker", day_of("traded_at").alias("date"), "price")
+    compared = join_salted(trades, ranges, BAR_KEY, max_rows=hot_rows).selectExpr(
+        *BAR_KEY, "tick_id", "price > high AS above", "price < low AS below"
+    )
+    days = compared.distinct().groupBy(*BAR_KEY)
+    return days.agg(
+        F.count("*").alias("tick_count"),
+        F.count_if("above").alias("above_high"),
+        F.count_if("below").alias("below_low"),
     )

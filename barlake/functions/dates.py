@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import column
+_SECONDS_PER_DAY = 86_400
 
 
 def timestamp(value: date) -> Column:
@@ -13,30 +13,36 @@ def timestamp(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def second_number(time: Column | str) -> Column:
+    """Whole seconds since 1970-01-01. For a zone-less timestamp this is a division, and far cheaper than a cast."""
+    return F.unix_timestamp(time)
+
+
+def day_number(time: Column | str) -> Column:
+    """Days since 1970-01-01."""
+    return F.floor(second_number(time) / _SECONDS_PER_DAY).cast("int")
+
+
+def midnight_of(day: Column | str) -> Column:
+    """The start of the day with that `day_number`."""
+    return F.date_from_unix_date(day).cast("timestamp_ntz")
+
+
 def day_of(time: Column | str) -> Column:
     """Midnight of the same day."""
-    return column(time).cast("date").cast("timestamp_ntz")
+    return midnight_of(day_number(time))
 
 
 def month_of(time: Column | str) -> Column:
     """Midnight of the month's first day."""
-    return F.trunc(column(time).cast("date"), "month").cast("timestamp_ntz")
+    return F.trunc(F.date_from_unix_date(day_number(time)), "month").cast("timestamp_ntz")
 
 
 def slot_of(time: Column | str, minutes: int) -> Column:
     """The start of the slot that holds `time`, when days are cut into slots of `minutes` from midnight."""
-    minute = F.hour(time) * 60 + F.minute(time)
-    return day_of(time) + F.expr("INTERVAL 1 MINUTE") * (minute - minute % minutes)
-
-
-def seconds_since_midnight(time: Column | str) -> Column:
-    """The time of day in seconds, exact to the microsecond."""
-    return (column(time) - day_of(time)).cast("decimal(11, 6)")
-
-
-def day_number(time: Column | str) -> Column:
-    """Days since 1970-01-01."""
-    return F.unix_date(column(time).cast("date"))
+    second = second_number(time)
+    start = second - F.pmod(second, _SECONDS_PER_DAY) % (60 * minutes)
+    return timestamp(date(1970, 1, 1)) + F.expr("INTERVAL 1 SECOND") * start
 
 
 def days_before(as_of: date | None, days: int) -> Column:

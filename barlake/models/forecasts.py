@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import timestamp
 from barlake.models.features import RETURN_LIMIT, Scored, with_moves, with_trailing_means
-from barlake.operators.rolling import HIGH_VOLUME, SPIKE_BARS, by_date, last_bars, with_peak, with_volume_signal
+from barlake.operators.rolling import (
+    HIGH_VOLUME,
+    SPIKE_BARS,
+    by_date,
+    with_moving_deviations,
+    with_peak,
+    with_volume_signal,
+)
 from barlake.schemas import BAR_KEY
 from barlake.session import checkpoint
 
@@ -35,12 +42,10 @@ def volatility_forecast(bars: DataFrame, test_from: date, horizon: int = 20, loo
     """
     lengths = {"week": 5, "month": 22, "quarter": 66, "life": None}
     sized = with_trailing_means(with_moves(bars), **{name: ("abs(move)", length) for name, length in lengths.items()})
-    examples = sized.withColumns(
-        {
-            "actual": F.stddev_samp("daily_return").over(by_date().rowsBetween(1, horizon)),
-            "baseline": F.stddev_samp("daily_return").over(last_bars(lookback)),
-            "known_on": F.lead("date", horizon).over(by_date()),
-        }
+    frames = {"baseline": lookback, "realized": horizon}
+    scattered = with_moving_deviations(sized.where("position > 1"), frames, "daily_return")
+    examples = scattered.withColumns(
+        {"actual": F.lead("realized", horizon).over(by_date()), "known_on": F.lead("date", horizon).over(by_date())}
     ).where(F.col("position") > lookback)
     features = [f"ln({name} + {VOLATILITY_FLOOR})" for name in lengths]
     label = f"ln(least(actual, {RETURN_LIMIT}) + {VOLATILITY_FLOOR})"

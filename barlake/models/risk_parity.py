@@ -46,7 +46,7 @@ def risk_parity(
     """
     series = packed.informative(packed.pack_returns(bars, after), min_returns)
     listed = watchlists.select("watchlist_id", "ticker").distinct()
-    members = listed.join(series, "ticker")
+    members = packed.with_series(listed, series)
     oversized = listed.groupBy("watchlist_id").count().where(F.col("count") > max_task_members)
 
     ordinary = members.join(oversized, "watchlist_id", "left_anti")

@@ -9,6 +9,7 @@ from barlake.functions.numeric import clipped
 from barlake.models.features import RETURN_LIMIT, Scored
 from barlake.operators.calendar import broadcast_daily
 from barlake.operators.rolling import returns
+from barlake.operators.skew import broadcast_if_small
 from barlake.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def suggest_sectors(bars: DataFrame, companies: DataFrame, held_out: Column, min
         (F.sum("residual") / (F.count("*") + SHRINKAGE_TICKERS)).alias("sector_move")
     )
     likeness = F.expr("try_divide(sum(residual * sector_move), sqrt(sum(sector_move * sector_move)))")
-    compared = residuals.where("NOT trains").join(sector_moves, "date", "left")
+    compared = residuals.where("NOT trains").join(broadcast_if_small(sector_moves), "date", "left")
     candidates = compared.groupBy("ticker", "known_sector", "sector").agg(likeness.alias("likeness"))
     best = candidates.groupBy("ticker", "known_sector").agg(F.max(F.struct("likeness", "sector")).alias("best"))
 

@@ -7,7 +7,7 @@ shuffle as a single number. Questions about keys alone therefore need no distinc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_number
+from barlake.functions.dates import day_number, midnight_of
 
 _DAYS_PER_WORD = 64
 
@@ -27,8 +27,8 @@ def day_rows(sets: DataFrame) -> DataFrame:
     """The rows of `day_sets`, once for each of their days, with that `date`."""
     every_place = F.expr(f"explode(sequence(0, {_DAYS_PER_WORD - 1}))")
     places = sets.withColumn("place", every_place).where("getbit(day_bits, place) = 1")
-    day = F.date_from_unix_date((F.col("word") * _DAYS_PER_WORD + F.col("place")).cast("int"))
-    return places.withColumn("date", day.cast("timestamp_ntz")).drop("word", "day_bits", "place")
+    day = (F.col("word") * _DAYS_PER_WORD + F.col("place")).cast("int")
+    return places.withColumn("date", midnight_of(day)).drop("word", "day_bits", "place")
 
 
 def with_presence(rows: DataFrame, stored_days: DataFrame, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import column
+from barlake.operators.skew import broadcast_if_small
 
 _BANDS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
@@ -39,7 +40,7 @@ def medians(rows: DataFrame, value: str, name: str, *, by: str) -> DataFrame:
     total = F.sum("count").over(Window.partitionBy(by))
     bands = banded.groupBy(by, "_band").count().withColumns({"_before": _rows_before([by], "_band"), "_total": total})
     holds_middle = "_before <= _total DIV 2 AND _before + count >= (_total + 1) DIV 2"
-    middle = banded.join(bands.where(holds_middle).drop("count"), [by, "_band"])
+    middle = banded.join(broadcast_if_small(bands.where(holds_middle).drop("count")), [by, "_band"])
     ties = middle.groupBy(by, "_band", "_before", "_total", value).count()
     placed = ties.withColumn("_before", F.col("_before") + _rows_before([by, "_band"], value))
     return placed.where(holds_middle).groupBy(by).agg(F.avg(value).alias(name))

@@ -78,13 +78,13 @@ def with_moving_means(bars: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     return blocked.withColumns(means).select(*bars.columns, *lengths)
 
 
-def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    """Add, for each name in `lengths`, the sample standard deviation of the close over that many bars.
+def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int], value: str = "close") -> DataFrame:
+    """Add, for each name in `lengths`, the sample standard deviation of the non-null `value` over that many bars.
 
     Blocks are pooled by their means and variances. Unlike running sums of squares, that loses no digits
     to high prices and forgets an outlier entirely once it has left the frame.
     """
-    blocked, blocks = _with_blocks(bars, lengths, mean=F.avg("close"), variance=F.var_pop("close"))
+    blocked, blocks = _with_blocks(bars, lengths, mean=F.avg(value), variance=F.var_pop(value))
 
     def deviation(parts: list[str]) -> Column:
         offset = f"({{0}}_mean - {parts[0]}_mean)"
@@ -124,9 +124,8 @@ def _with_blocks(
     """
     newest, earlier, blocks = {"_position": F.row_number().over(by_date())}, {}, {}
     for name, length in lengths.items():
-        size = gcd(length, _BLOCK)
-        if length > size * _MAX_BLOCKS:
-            size = length
+        shared, own = gcd(*lengths.values(), _BLOCK), gcd(length, _BLOCK)
+        size = next(size for size in (shared, own, length) if length <= size * _MAX_BLOCKS)
         blocks[name] = [f"_block{size}_{back}" for back in range(0, length, size)]
         for index, block in enumerate(blocks[name]):
             earlier[f"{block}_bars"] = F.expr(f"greatest(least(_position - {index * size}, {size}), 0)")

@@ -11,13 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.session import checkpoint
-
-# A key with more rows than this is cut into slices of about this size.
-SLICE_ROWS = 250_000
-
-# The list of large keys is broadcast up to this length, some 30 MB. A longer one is joined by a shuffle.
-MAX_BROADCAST_KEYS = 500_000
+from barlake.operators.skew import HOT_KEY_ROWS, hot_keys
 
 
 class Running(NamedTuple):
@@ -36,20 +30,24 @@ def with_running(
     *,
     key: Sequence[str],
     order: Sequence[str],
+    position: Column,
     include_current: bool = True,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The distinct `rows`, with `aggregates` over the rows of their `key` so far.
 
-    The first column of `order` must be a number. Each aggregate needs a column of its own, outside `order`.
+    A key with more than `slice_rows` rows is cut into equal stretches of `position`, a number that never falls
+    along `order`. Each aggregate needs a column of its own, outside `order`.
     """
-    widths = checkpoint(_slice_widths(rows, key, order[0], slice_rows))
-    if large_keys := widths.count():
-        sized = rows.join(F.broadcast(widths) if large_keys <= MAX_BROADCAST_KEYS else widths, list(key), "left")
-        sliced = sized.withColumn("_slice", F.floor(F.col(order[0]) / F.col("_width"))).distinct()
-        prepared = sliced.unionByName(_opening_rows(sliced, key, aggregates), allowMissingColumns=True)
+    hot = hot_keys(rows, key, slice_rows, _extent=F.max(position).cast("double") - F.min(position))
+    if hot is None:
+        # No key is large even with its copies, so one shuffle can serve both the distinct and the window.
+        prepared = rows.repartition(*key).distinct().withColumns({"_slice": F.lit(0), "_opening": F.lit(None)})
     else:
-        prepared = rows.distinct().withColumns({"_slice": F.lit(0), "_opening": F.lit(None)})
+        # Ordinary keys have no width, which puts all their rows in the one slice numbered null.
+        width = (F.col("_extent") + 1) / F.col("_pieces")
+        sliced = rows.join(hot, list(key), "left").withColumn("_slice", F.floor(position / width)).distinct()
+        prepared = sliced.unionByName(_opening_rows(sliced, key, aggregates), allowMissingColumns=True)
 
     in_order = Window.partitionBy(*key, "_slice").orderBy(F.isnull("_opening"), *order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
@@ -57,16 +55,8 @@ def with_running(
     return running.where("_opening IS NULL").select(*rows.columns, *aggregates)
 
 
-def _slice_widths(rows: DataFrame, key: Sequence[str], position: str, slice_rows: int) -> DataFrame:
-    """The large keys, and how much of the range of `position` holds `slice_rows` of their rows on average."""
-    extent = F.max(position).cast("double") - F.min(position)
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("rows"), extent.alias("extent"))
-    width = F.greatest(F.col("extent") * slice_rows / F.col("rows"), F.lit(1.0))
-    return sizes.where(F.col("rows") > slice_rows).select(*key, width.alias("_width"))
-
-
 def _opening_rows(sliced: DataFrame, key: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    slices = sliced.where("_width IS NOT NULL").groupBy(*key, "_slice")
+    slices = sliced.where("_pieces IS NOT NULL").groupBy(*key, "_slice")
     totals = slices.agg(*(combine(column).alias(column) for combine, column in aggregates.values()))
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = {aggregate.column: aggregate.over(earlier) for aggregate in aggregates.values()}

@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Stateful streams turn adaptive execution off. The sinks' plain batch jobs need it to split hot keys and size files.
+SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 TICKER_BUCKETS = 16
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -61,8 +64,7 @@ class LiveTable:
         return self.shown(self.table.read())
 
     def _apply_adaptively(self, batch: DataFrame) -> None:
-        """Stateful streams turn adaptive execution off. The sink's plain batch jobs need it for skew and file sizes."""
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with _settings(batch.sparkSession, SINK_SETTINGS):
             self.apply(batch)
 
 
@@ -102,8 +104,8 @@ def ticker_bucket() -> Column:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` at hand for the duration of one batch."""
-    # Spark 4.1 cannot cache a batch that still carries the sort order of its stream's aggregation.
-    kept = rows.sortWithinPartitions(rows.columns[0]).persist()
+    # Rebalancing drops the sort order of the stream's aggregation, with which Spark 4.1 cannot cache a batch.
+    kept = rows.hint("rebalance").persist()
     try:
         yield kept
     finally:

@@ -94,9 +94,6 @@ def test_calendar_arithmetic_ignores_the_session_time_zone(spark):
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     # Clocks in that zone skipped this hour.
     time = dates.timestamp(datetime(2025, 3, 9, 2, 34, 59, 999999))
-    row = session.range(1).select(
-        dates.day_of(time), dates.month_of(time), dates.slot_of(time, 5), dates.seconds_since_midnight(time)
-    )
-    assert values(row) == [
-        (datetime(2025, 3, 9), datetime(2025, 3, 1), datetime(2025, 3, 9, 2, 30), Decimal("9299.999999"))
-    ]
+    row = session.range(1).select(dates.day_of(time), dates.month_of(time), dates.slot_of(time, 5))
+    assert values(row) == [(datetime(2025, 3, 9), datetime(2025, 3, 1), datetime(2025, 3, 9, 2, 30))]
+    assert values(session.range(1).select(dates.second_number(time) % 86_400)) == [9299]

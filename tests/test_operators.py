@@ -5,7 +5,6 @@ import statistics
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 
 from barlake.analytics import intraday, peers
 from barlake.audits.dimension import change_log
+from barlake.audits.plausibility import ticks_outside_range
 from barlake.dashboard.risk import watchlist_correlations
 from barlake.definitions import definition
 from barlake.gold.correlation import correlation_full
-from barlake.operators import rolling, slices
+from barlake.operators import rolling, series, skew
 from barlake.operators.components import component_roots
 from barlake.operators.correlation import pearson_matrix
 from barlake.operators.day_sets import day_count, day_sets, with_presence
@@ -132,15 +132,30 @@ SPLIT_UP = {
     "analytics.correlation_clusters": lambda data: peers.correlation_clusters(data.valid_rows(), block_size=3),
     "analytics.intraday_running_vwap": lambda data: intraday.running_vwap(data.ticks(), slice_rows=15),
     "audits.dimension_change_log": lambda data: change_log(data.companies(), data.company_updates(), slice_rows=5),
+    "audits.ticks_outside_bar_range": lambda data: ticks_outside_range(data.valid_rows(), data.ticks(), hot_rows=15),
 }
 
 
 @pytest.mark.parametrize("name", SPLIT_UP)
-def test_splitting_large_groups_changes_no_result(spark, odd_tables, name):
+def test_splitting_large_groups_changes_no_result(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(series, "MAX_COPIES_PER_TASK", 1)
     assert_same_rows(SPLIT_UP[name](Dataset(spark, odd_tables)), run_sql(definition(*name.split(".")), odd_tables))
 
 
+def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    many = session.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    one = session.range(2000).selectExpr("id AS key", "-id AS value")
+
+    joined = skew.join_salted(many, one, ["key"], "left", max_rows=20)
+
+    assert_same_rows(joined, many.join(one, "key", "left"))
+    assert max(values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")) < 600
+
+
 def test_too_many_large_keys_to_broadcast_are_joined_by_a_shuffle(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(slices, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     ticks = Dataset(spark, odd_tables).ticks()
     assert_same_rows(intraday.running_vwap(ticks, slice_rows=1), intraday.running_vwap(ticks))
