@@ -49,20 +49,7 @@ def split_adjusted(bars: DataFrame, gap_tolerance: float = 0.05, level_tolerance
     `split_ratio` is set on the first bar after a split. `adjustment_factor` is the product of all later
     ratios; prices are divided by it and volumes multiplied.
     """
-    open_is_plausible = F.expr("coalesce(open >= low, true) AND coalesce(open <= high, true)")
-    first_price = F.when(open_is_plausible, F.col("open")).otherwise(F.col("close"))
-    before = [F.lag("close", back).over(by_date()) for back in (1, 2, 3)]
-    after = [F.lead("close", ahead).over(by_date()) for ahead in (1, 2)]
-    around = bars.withColumns({"before": F.array(*before), "after": F.array(*after, "close")})
-    measured = around.withColumns({"gap": F.col("before")[0] / first_price, "shift": _level("before") / _level("after")})
-
-    ratios = [*map(float, SPLIT_RATIOS), *(1 / ratio for ratio in SPLIT_RATIOS)]
-    matches = " ".join(
-        f"WHEN abs(gap / {ratio}D - 1) <= {gap_tolerance} AND abs(shift / {ratio}D - 1) <= {level_tolerance} THEN {ratio}D"
-        for ratio in ratios
-    )
-    splits = measured.withColumn("split_ratio", F.expr(f"CASE WHEN gap BETWEEN 0.8 AND 1.25 THEN NULL {matches} END"))
-
+    splits = _with_steps(bars).withColumn("split_ratio", _matching_ratio(gap_tolerance, level_tolerance))
     shares = F.product(F.coalesce("split_ratio", F.lit(1.0)))
     whole_history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return splits.withColumn("adjustment_factor", shares.over(whole_history) / shares.over(so_far())).selectExpr(
@@ -76,6 +63,26 @@ def split_adjusted(bars: DataFrame, gap_tolerance: float = 0.05, level_tolerance
     )
 
 
+def _with_steps(bars: DataFrame) -> DataFrame:
+    """Add the old price over the new one: `gap` overnight, and `shift` between the levels around the bar."""
+    open_is_plausible = F.expr("coalesce(open >= low, true) AND coalesce(open <= high, true)")
+    first_price = F.when(open_is_plausible, F.col("open")).otherwise(F.col("close"))
+    before = [F.lag("close", back).over(by_date()) for back in (1, 2, 3)]
+    after = [F.lead("close", ahead).over(by_date()) for ahead in (1, 2)]
+    around = bars.withColumns({"before": F.array(*before), "after": F.array(*after, "close")})
+    return around.withColumns({"gap": F.col("before")[0] / first_price, "shift": _level("before") / _level("after")})
+
+
+def _matching_ratio(gap_tolerance: float, level_tolerance: float) -> Column:
+    """The split ratio that both `gap` and `shift` are near, if any. Ordinary nights are ruled out first."""
+    cases = (
+        f"WHEN abs(gap / {ratio}D - 1) <= {gap_tolerance} AND abs(shift / {ratio}D - 1) <= {level_tolerance} "
+        f"THEN {ratio}D"
+        for ratio in (*SPLIT_RATIOS, *(1 / ratio for ratio in SPLIT_RATIOS))
+    )
+    return F.expr(f"CASE WHEN gap BETWEEN 0.8 AND 1.25 THEN NULL {' '.join(cases)} END")
+
+
 def _level(closes: str) -> Column:
     """The median of an array of three closes, or its first if one is missing."""
     a, b, c = (f"{closes}[{index}]" for index in range(3))

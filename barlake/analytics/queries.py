@@ -10,97 +10,151 @@ from barlake.sources.dataset import Dataset
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close, volume and return per ticker and month."""
+    """Open, high, low, close, volume and return per ticker and month.
+
+    Long-range charts and month-end reports need a twentieth of the rows.
+    """
     return history.monthly_bars(Dataset(spark, data_dir).bars())
 
 
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A close for every trading day of a ticker's life, repeating the last valid one where needed."""
+    """A close for every trading day of a ticker's life, repeating the last valid one where needed.
+
+    Valuing a portfolio takes a price for every holding on every day.
+    """
     data = Dataset(spark, data_dir)
     return history.forward_filled(data.bars("close"), data.history())
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid bars restated for the splits that their prices reveal."""
+    """The valid bars restated for the splits that their prices reveal.
+
+    Unadjusted, a two-for-one split looks like a loss of half in every return and drawdown.
+    """
     return history.split_adjusted(Dataset(spark, data_dir).bars())
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which the 30-bar mean passes the 90-bar mean."""
+    """Days on which the 30-bar mean passes the 90-bar mean.
+
+    Such a crossing is the usual sign that a trend has turned.
+    """
     return trends.crossovers(Dataset(spark, data_dir).bars("close"))
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spell below a peak, from the peak through the trough to the recovery."""
+    """Every spell below a peak, from the peak through the trough to the recovery.
+
+    How long a loss lasted matters as much as how deep it went.
+    """
     return trends.drawdown_episodes(Dataset(spark, data_dir).bars("close"))
 
 
 def yearly_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 52-week range of the close at every bar, with new highs and lows flagged."""
+    """The 52-week range of the close at every bar, with new highs and lows flagged.
+
+    A close outside the past year's range is what screens for breakouts look for.
+    """
     return trends.yearly_high_low(Dataset(spark, data_dir).bars("close"))
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages of the close with spans of 30 and 90 bars."""
+    """Exponential averages of the close with spans of 30 and 90 bars.
+
+    They follow a turn sooner than plain means, and do not jump when an old bar leaves the frame.
+    """
     return trends.exponential_averages(Dataset(spark, data_dir).valid_rows())
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = MARKET_FUND) -> DataFrame:
-    """Beta, alpha and correlation against the market fund, per ticker and year."""
+    """Beta, alpha and correlation against the market fund, per ticker and year.
+
+    It separates what a ticker owes to the market from what is its own.
+    """
     return market.yearly_beta(Dataset(spark, data_dir).bars("close"), benchmark)
 
 
 def sector_chained_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A compounded equal-weight index per sector, with daily advancers and decliners."""
+    """A compounded equal-weight index per sector, with daily advancers and decliners.
+
+    Unlike a mean of prices, it does not jump when a ticker enters or leaves.
+    """
     data = Dataset(spark, data_dir)
     return market.sector_chained_index(data.bars("close"), data.companies())
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best and five worst returns of each day."""
+    """The five best and five worst returns of each day.
+
+    This is the list that opens a daily market report.
+    """
     data = Dataset(spark, data_dir)
     return market.top_movers(data.bars("close"), data.companies())
 
 
 def volume_spike_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-bar price moves after busy and after normal days, per sector."""
+    """Five-bar price moves after busy and after normal days, per sector.
+
+    It tests whether the high-volume signal says anything about what comes next.
+    """
     data = Dataset(spark, data_dir)
     return market.spike_follow_through(data.bars("close", "volume"), data.companies())
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traded value per month and currency, broken down by sector and industry."""
+    """Traded value per month and currency, broken down by sector and industry.
+
+    It shows where money changes hands, without ever adding up different currencies.
+    """
     data = Dataset(spark, data_dir)
     return market.turnover_rollup(data.bars("close", "volume"), data.companies())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tails of each sector's daily returns."""
+    """Estimated median and tails of each sector's daily returns.
+
+    The low percentiles are the sector's one-day value at risk.
+    """
     data = Dataset(spark, data_dir)
     return market.return_quantiles(data.bars("close"), data.companies())
 
 
 def intraday_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running volume, volume-weighted price and drawdown at every trade."""
+    """Running volume, volume-weighted price and drawdown at every trade.
+
+    The volume-weighted price so far is the yardstick for whether a trade was a good one.
+    """
     return intraday.running_vwap(Dataset(spark, data_dir).ticks())
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades and estimated distinct tickers per hour and per day."""
+    """Trades and estimated distinct tickers per hour and per day.
+
+    A sudden drop shows that part of the feed has gone quiet.
+    """
     return intraday.active_tickers(Dataset(spark, data_dir).ticks())
 
 
 def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's five most correlated tickers within its industry."""
+    """Each ticker's five most correlated tickers within its industry.
+
+    These are the candidates for a comparison or a hedge.
+    """
     data = Dataset(spark, data_dir)
     return peers.top_peers(data.valid_rows(), data.companies())
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of tickers connected by correlations of at least 0.8."""
+    """Groups of tickers connected by correlations of at least 0.8.
+
+    Holding several tickers of one group is a single bet.
+    """
     return peers.correlation_clusters(Dataset(spark, data_dir).valid_rows())
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, after: date = RECENT_AFTER) -> DataFrame:
-    """Pairs whose recent returns correlate by at least 0.85, found without comparing all pairs."""
+    """Pairs whose recent returns correlate by at least 0.85, found without comparing all pairs.
+
+    It finds near twins in a universe whose full correlation matrix is out of reach.
+    """
     return peers.near_twins(Dataset(spark, data_dir).valid_rows(), after)

@@ -1,6 +1,7 @@
 """Trend indicators of each ticker's close."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import day_number, midnight_of
 from barlake.functions.numeric import pct_change, rounded
 from barlake.gold.prices import AVERAGE_BARS
-from barlake.operators import rolling, series
+from barlake.operators import rolling
+from barlake.operators.matrices import in_chunks, padded
+from barlake.operators.series import pack_closes
 from barlake.schemas import BAR_KEY
 
 YEAR_DAYS = 364
@@ -92,10 +95,10 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = AVERAGE_BARS) -
     names = [f"ema_{span}" for span in spans]
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in series.in_chunks(batches):
-            closes, present = series.padded(batch["values"])
+        for batch in in_chunks(batches):
+            closes, present = padded(batch["values"])
             averages = np.repeat(closes.T[:, :, None], len(rates), axis=2)
-            for previous, current in zip(averages, averages[1:]):
+            for previous, current in pairwise(averages):
                 current[:] = previous + rates * (current - previous)
             tickers = batch["ticker"].take(np.nonzero(present)[0])
             smoothed = (averages[:, :, index].T[present] for index in range(len(rates)))
@@ -104,5 +107,5 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = AVERAGE_BARS) -
             )
 
     columns = "ticker string, day int, close double" + "".join(f", {name} double" for name in names)
-    smoothed = series.pack_closes(bars).mapInArrow(smooth, columns)
+    smoothed = pack_closes(bars).mapInArrow(smooth, columns)
     return smoothed.select("ticker", midnight_of("day").alias("date"), "close", *names)

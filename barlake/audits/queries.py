@@ -11,70 +11,109 @@ from barlake.sources.responses import skipped_tickers
 
 
 def skipped_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers that were asked for but came back without some or all of their columns."""
+    """Tickers that were asked for but came back without some or all of their columns.
+
+    A fetch goes on without them, so this is where misspelt or delisted names show up.
+    """
     return skipped_tickers(Dataset(spark, data_dir).responses())
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars and tickers per quality status."""
+    """Bars and tickers per quality status.
+
+    It tells which fault is the most common, and whether it is confined to a few tickers.
+    """
     return validity.validation_summary(Dataset(spark, data_dir).history())
 
 
 def invalid_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date, ticker and status of every invalid bar."""
+    """Date, ticker and status of every invalid bar.
+
+    This is the whole list to take up with the source; a load's log shows only its beginning.
+    """
     return validity.invalid_rows(Dataset(spark, data_dir).history())
 
 
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of invalid bars per day, with an alert above one tenth."""
+    """The share of invalid bars per day, with an alert above one tenth.
+
+    A few bad bars are normal. Many on one day mean that the source had a fault.
+    """
     return validity.daily_alerts(Dataset(spark, data_dir).history())
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tickers are listed, current, stale or without a valid bar."""
+    """Which tickers are listed, current, stale or without a valid bar.
+
+    The views drop such tickers silently, and this explains why one is missing.
+    """
     data = Dataset(spark, data_dir)
     return completeness.ticker_coverage(data.history(), data.companies())
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of trading days without a valid bar, per ticker."""
+    """Stretches of trading days without a valid bar, per ticker.
+
+    A return across a gap spans more than a day. Weekends and holidays are no gaps.
+    """
     return completeness.missing_day_gaps(Dataset(spark, data_dir).history())
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged bars that loading by the high-water mark would lose, per ticker."""
+    """Staged bars that loading by the high-water mark would lose, per ticker.
+
+    The evening job gives no sign of these. `plans.load_late_bars` takes them in.
+    """
     data = Dataset(spark, data_dir)
     return completeness.late_rows(data.history(), data.landing())
 
 
 def ticker_fetch_ranges(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    """The days to fetch next for each watched ticker."""
+    """The days to fetch next for each watched ticker.
+
+    With a mark of its own, a new or lagging ticker gets the history that the common mark would deny it.
+    """
     data = Dataset(spark, data_dir)
     return completeness.fetch_ranges(data.history(), data.watchlists(), run_date)
 
 
 def price_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Implausible moves of the close, sorted into one-day spikes and lasting shifts."""
+    """Implausible moves of the close, sorted into one-day spikes and lasting shifts.
+
+    Such bars pass validation but distort returns. A spike is a bad print, a shift often a split.
+    """
     return plausibility.price_jumps(Dataset(spark, data_dir).bars("close"))
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of five or more bars over which a ticker's close did not move."""
+    """Stretches of five or more bars over which a ticker's close did not move.
+
+    A stuck feed repeats its last price, which passes validation and understates volatility.
+    """
     return plausibility.frozen_prices(Dataset(spark, data_dir).bars("close"))
 
 
 def source_revision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each evening's run got other values for bars that had been fetched before."""
+    """How often each evening's run got other values for bars that had been fetched before.
+
+    The more the source revises, the less the first version in bronze can be trusted.
+    """
     return plausibility.revision_rates(Dataset(spark, data_dir).landing())
 
 
 def ticks_outside_bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live trades priced outside the stored high and low of their day."""
+    """Live trades priced outside the stored high and low of their day.
+
+    The two feeds describe the same trading, so a disagreement means that one of them is wrong.
+    """
     data = Dataset(spark, data_dir)
     return plausibility.ticks_outside_range(data.valid_rows(), data.ticks())
 
 
 def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attribute that a company update changes, with its old and new value."""
+    """Every attribute that a company update changes, with its old and new value.
+
+    The upsert keeps no history, so this explains why a ticker moved to another name or sector.
+    """
     data = Dataset(spark, data_dir)
     return dimension.change_log(data.companies(), data.company_updates())

@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from inspect import getdoc
+from inspect import getdoc, signature
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from barlake.plans import loads, views
 from barlake.plans.dimension import STARTER_TICKERS, load_dimension, starter_companies
 from barlake.plans.keys import DuplicateKeys
 from barlake.plans.refresh import RefreshFailed, refresh
-from barlake.ready_made import ready_made_queries
+from barlake.ready_made import Query, ready_made_queries
 from barlake.session import build_session
 from barlake.sources.download import download
 from barlake.sources.frames import frame_of
@@ -99,7 +99,9 @@ def _status(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(ready_made_queries()[options.name](build_session(options.master), options.tables), options)
+    query = ready_made_queries()[options.name]
+    arguments = dict(_query_argument(query, setting) for setting in options.set)
+    _deliver(query(build_session(options.master), options.tables, **arguments), options)
 
 
 def _list(options: Namespace) -> None:
@@ -108,6 +110,20 @@ def _list(options: Namespace) -> None:
         print(f"{name:42}{getdoc(query).splitlines()[0]}")
 
 
+def _query_argument(query: Query, setting: str) -> tuple[str, object]:
+    """The name and value of a NAME=VALUE setting, the value being of the same kind as the query's default."""
+    name, _, text = setting.partition("=")
+    defaults = {key: value.default for key, value in list(signature(query).parameters.items())[2:]}
+    match defaults.get(name, NotImplemented):
+        case date() as default:
+            return name, type(default).fromisoformat(text)
+        case (str(), *_):
+            return name, text.split(",")
+        case str() | None:
+            return name, text
+    raise SystemExit(f"{name} cannot be set here; the query's arguments are: {', '.join(defaults) or 'none'}")
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse)
 
@@ -177,5 +193,6 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     query.add_argument("tables", help="folder of input tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2025-06-30")
     command("list", _list)
     return parser

@@ -11,54 +11,81 @@ from barlake.sources.dataset import Dataset
 
 
 def performer_leaderboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Tickers that still trade, best 30-day return first."""
+    """Tickers that still trade, best 30-day return first.
+
+    The short form of the performers view, for the question of who did best last month.
+    """
     data = Dataset(spark, data_dir)
     return overview.leaderboard(data.valid_rows(), data.companies(), as_of)
 
 
 def period_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Mean return, Sharpe ratio and deepest drawdown of each ticker over the last 30, 90 and 180 days."""
+    """Mean return, Sharpe ratio and deepest drawdown of each ticker over the last 30, 90 and 180 days.
+
+    A return says little without the risk that was taken for it.
+    """
     data = Dataset(spark, data_dir)
     return overview.period_kpis(data.valid_rows(), data.companies(), as_of)
 
 
 def period_kpi_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Mean return, mean Sharpe ratio and deepest drawdown over all tickers, for each of the three periods."""
+    """Mean return, mean Sharpe ratio and deepest drawdown over all tickers, for each of the three periods.
+
+    These are the three numbers at the top of the overview page.
+    """
     return overview.kpi_cards(period_kpis(spark, data_dir, as_of))
 
 
 def period_cumulative_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every ticker's return curve from the start of each of the three periods."""
+    """Every ticker's return curve from the start of each of the three periods.
+
+    The overview's chart has to start afresh whenever another period is selected.
+    """
     data = Dataset(spark, data_dir)
     return overview.period_cumulative_returns(data.valid_rows(), data.companies(), as_of)
 
 
 def ranked_performance_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """A ranking by return for each of the three periods, with the deepest drawdown."""
+    """A ranking by return for each of the three periods, with the deepest drawdown.
+
+    All periods are in one table, so that selecting one is just a filter.
+    """
     data = Dataset(spark, data_dir)
     return overview.ranked_performance(data.valid_rows(), data.companies(), as_of)
 
 
 def ticker_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close, moving averages, drawdown and volume signal of every bar in one table."""
+    """Close, moving averages, drawdown and volume signal of every bar in one table.
+
+    The analysis page draws three charts per ticker, and this feeds all of them from one pass.
+    """
     data = Dataset(spark, data_dir)
     return analysis.deep_dive(data.bars("close", "volume"), data.companies())
 
 
 def last_ten_returns(spark: SparkSession, data_dir: str, ticker: str = DASHBOARD_TICKERS[0]) -> DataFrame:
-    """The ten newest daily returns of one ticker."""
+    """The ten newest daily returns of one ticker.
+
+    A quick look at one name, which reads only that ticker's bars.
+    """
     data = Dataset(spark, data_dir)
     return analysis.latest_returns(data.bars("close"), data.companies(), ticker)
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers ranked by how much their last 30 closes scatter."""
+    """Tickers ranked by how much their last 30 closes scatter.
+
+    The risk page lists the most restless prices first, with the longer horizons for comparison.
+    """
     data = Dataset(spark, data_dir)
     return risk.volatility_ranking(data.bars("close"), data.companies())
 
 
 def sector_period_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each sector's return over one month, three months and since New Year."""
+    """Each sector's return over one month, three months and since New Year.
+
+    It shows whether the leading sector changes with the horizon.
+    """
     data = Dataset(spark, data_dir)
     return risk.sector_period_returns(data.bars("close"), data.companies(), as_of)
 
@@ -66,16 +93,25 @@ def sector_period_returns(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def pair_correlation_lookup(
     spark: SparkSession, data_dir: str, one: str = DASHBOARD_TICKERS[0], other: str = DASHBOARD_TICKERS[1]
 ) -> DataFrame:
-    """The return correlation of two tickers, named in either order."""
+    """The return correlation of two tickers, named in either order.
+
+    It gives the value of the correlation view, but reads only the bars of the two.
+    """
     return risk.named_correlations(Dataset(spark, data_dir).bars("close"), [one, other])
 
 
 def correlation_heatmap(spark: SparkSession, data_dir: str, tickers: Sequence[str] = DASHBOARD_TICKERS) -> DataFrame:
-    """The correlation grid of the dashboard's tickers."""
+    """The correlation grid of the dashboard's tickers.
+
+    The grid keeps its shape when a ticker has no bars, so the display never shifts.
+    """
     return risk.correlation_heatmap(Dataset(spark, data_dir).bars("close"), tickers)
 
 
 def watchlist_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A correlation matrix for every watchlist, in long form."""
+    """A correlation matrix for every watchlist, in long form.
+
+    Its cost follows the lists, not the square of all tickers.
+    """
     data = Dataset(spark, data_dir)
     return risk.watchlist_correlations(data.valid_rows(), data.watchlists())

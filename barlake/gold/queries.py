@@ -11,70 +11,106 @@ from barlake.sources.dataset import Dataset
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentage change of every bar from the ticker's previous valid close."""
+    """Percentage change of every bar from the ticker's previous valid close.
+
+    Invalid days are skipped, so one bad bar does not spoil the return after it.
+    """
     data = Dataset(spark, data_dir)
     return prices.daily_returns(data.bars("close"), data.companies())
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean close over each ticker's last 30 and 90 bars."""
+    """Mean close over each ticker's last 30 and 90 bars.
+
+    The two means smooth out daily noise and show the short and the long trend.
+    """
     data = Dataset(spark, data_dir)
     return prices.moving_average(data.bars("close"), data.companies())
 
 
 def performance_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Latest price and the returns since New Year, over one month and over three months."""
+    """Latest price and the returns since New Year, over one month and over three months.
+
+    One line per company tells how it is doing, even if it has stopped trading.
+    """
     data = Dataset(spark, data_dir)
     return performance.performance_summary(data.valid_rows(), data.companies(), as_of)
 
 
 def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentage change of every bar from the ticker's first valid close."""
+    """Percentage change of every bar from the ticker's first valid close.
+
+    Starting every ticker at 0 lets cheap and dear shares be drawn on one chart.
+    """
     data = Dataset(spark, data_dir)
     return prices.cumulative_returns(data.bars("close"), data.companies())
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard deviation of the close over each ticker's last 30, 90 and 180 bars."""
+    """Standard deviation of the close over each ticker's last 30, 90 and 180 bars.
+
+    Three horizons side by side show whether a price has lately become calmer or wilder.
+    """
     data = Dataset(spark, data_dir)
     return prices.volatility(data.bars("close"), data.companies())
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far every bar closes below the ticker's peak so far."""
+    """How far every bar closes below the ticker's peak so far.
+
+    This is the loss of someone who bought at the worst moment.
+    """
     data = Dataset(spark, data_dir)
     return prices.drawdown(data.bars("close"), data.companies())
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and total volume per ticker and month."""
+    """Mean and total volume per ticker and month.
+
+    It shows how liquid a ticker is, and how that changes.
+    """
     data = Dataset(spark, data_dir)
     return volume.monthly_volume(data.bars("volume"), data.companies())
 
 
 def volume_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume beside its 30-bar mean, with a signal for unusually busy days."""
+    """Volume beside its 30-bar mean, with a signal for unusually busy days.
+
+    A price move on high volume usually has news behind it.
+    """
     data = Dataset(spark, data_dir)
     return volume.volume_vs_price(data.bars("close", "volume"), data.companies())
 
 
 def sector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean close per sector and day, and its change since the sector's first day."""
+    """Mean close per sector and day, and its change since the sector's first day.
+
+    It shows which parts of the market lead and which lag.
+    """
     data = Dataset(spark, data_dir)
     return sectors.sector_comparison(data.bars("close"), data.companies())
 
 
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return correlation of every two tickers that share a trading day."""
+    """Return correlation of every two tickers that share a trading day.
+
+    Tickers that move together do not diversify each other.
+    """
     return matrix.correlation(Dataset(spark, data_dir).valid_rows())
 
 
 def correlation_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole correlation matrix in long form, with both orders and the diagonal."""
+    """The whole correlation matrix in long form, with both orders and the diagonal.
+
+    Matrix displays need every cell, not just the upper triangle.
+    """
     return matrix.correlation_full(Dataset(spark, data_dir).valid_rows())
 
 
 def best_worst_performers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Tickers that still trade, ranked by 30-day return, with their 90-day and 180-day returns."""
+    """Tickers that still trade, ranked by 30-day return, with their 90-day and 180-day returns.
+
+    Stale tickers are left out, since an old price would pass for a current one.
+    """
     data = Dataset(spark, data_dir)
     return performance.best_worst_performers(data.valid_rows(), data.companies(), as_of)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators import series as packed
+from barlake.operators.matrices import aligned, in_chunks, lengths, standardized
+from barlake.operators.series import calendar_of, informative, pack_returns, total_of
 from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
 from barlake.session import checkpoint
 from barlake.sources.frames import empty_frame
@@ -28,23 +29,23 @@ def market_factor(bars: DataFrame, min_returns: int = 60, max_dense_days: int =
 
     Tickers need `min_returns` returns, not all equal. The sign makes the loadings' sum positive.
     """
-    series = checkpoint(packed.informative(packed.pack_returns(bars), min_returns))
-    calendar = packed.calendar_of(series)
+    series = checkpoint(informative(pack_returns(bars), min_returns))
+    calendar = calendar_of(series)
     if not len(calendar):
         return empty_frame(bars.sparkSession, struct_of(LOADINGS, explained_share=DOUBLE))
     eigenvalue, factor, total_variance = _leading_eigenpair(series, calendar, max_dense_days)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packed.in_chunks(batches):
+        for batch in in_chunks(batches):
             loadings = _scores(batch, calendar) @ factor / np.sqrt(eigenvalue)
-            counts = packed.lengths(batch["days"]).astype(np.int64)
+            counts = lengths(batch["days"]).astype(np.int64)
             yield pa.record_batch([batch["ticker"], counts, loadings], LOADINGS.names)
 
     return series.mapInArrow(project, LOADINGS).withColumn("explained_share", F.lit(eigenvalue / total_variance))
 
 
 def _scores(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
-    return packed.standardized(packed.aligned(batch, calendar)[0])
+    return standardized(aligned(batch, calendar)[0])
 
 
 def _leading_eigenpair(series: DataFrame, calendar: np.ndarray, max_dense_days: int) -> tuple[float, np.ndarray, float]:
@@ -59,7 +60,7 @@ def _leading_eigenpair(series: DataFrame, calendar: np.ndarray, max_dense_days:
         return np.column_stack([z.T @ (z if basis is None else z @ basis), z.sum(axis=0), (z**2).sum(axis=0)])
 
     for _ in range(_MAX_PASSES):
-        totals = packed.total_of(series, sums).reshape(days, -1)
+        totals = total_of(series, sums).reshape(days, -1)
         image, day_sums, day_squares = totals[:, :-2], totals[:, -2], totals[:, -1]
         values, vectors = np.linalg.eigh(image if basis is None else basis.T @ image)
         eigenvalue, leading = values[-1], vectors[:, -1]

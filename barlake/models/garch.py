@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.audits.plausibility import ORDINARY_RATIOS
-from barlake.operators import series as packed
+from barlake.operators.matrices import in_chunks, lengths, padded
+from barlake.operators.series import informative, pack_returns
 from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
 
 FITS = struct_of(
@@ -41,14 +42,14 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     Jumps of the size of splits and bad prints are no market moves and take no part in the fit.
     """
     ordinary = F.filter("values", lambda gain: (1 + gain).between(*ORDINARY_RATIOS))
-    series = packed.pack_returns(bars).select("ticker", ordinary.alias("values"))
-    return packed.informative(series, min_returns).mapInArrow(_fit_batches, FITS)
+    series = pack_returns(bars).select("ticker", ordinary.alias("values"))
+    return informative(series, min_returns).mapInArrow(_fit_batches, FITS)
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in packed.in_chunks(batches):
-        longest_first = batch.take(np.argsort(-packed.lengths(batch["values"])))
-        values, present = packed.padded(longest_first["values"])
+    for batch in in_chunks(batches):
+        longest_first = batch.take(np.argsort(-lengths(batch["values"])))
+        values, present = padded(longest_first["values"])
         count = present.sum(axis=1)
         mean = values.sum(axis=1) / count
         surprises = (values - mean[:, None]) ** 2 * present

@@ -17,7 +17,7 @@ _MAX_UNEXPLAINED, _MAX_STARTS = 0.5, 8
 
 
 def risk_profiles(bars: DataFrame, profiles: int = 5, min_returns: int = 60) -> DataFrame:
-    """The three features of each ticker with `min_returns` returns, and its `profile`, numbered by rising volatility."""
+    """The features of each ticker with `min_returns` returns, and its `profile`, numbered by rising volatility."""
     tickers = with_peak(with_moves(bars)).groupBy("ticker")
     described = tickers.agg(
         F.count("move").alias("count"),

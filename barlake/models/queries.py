@@ -11,47 +11,74 @@ from barlake.sources.dataset import Dataset
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's weight in the strongest common movement of all returns."""
+    """Each ticker's weight in the strongest common movement of all returns.
+
+    It shows how much of all movement is just the market, without relying on a benchmark.
+    """
     return factors.market_factor(Dataset(spark, data_dir).valid_rows())
 
 
 def watchlist_risk_parity(spark: SparkSession, data_dir: str, after: date = RECENT_AFTER) -> DataFrame:
-    """Equal-risk weights for every watchlist, from the returns after a given day."""
+    """Equal-risk weights for every watchlist, from the returns after a given day.
+
+    With equal amounts, the wildest member would decide how the whole list does.
+    """
     data = Dataset(spark, data_dir)
     return risk_parity.risk_parity(data.valid_rows(), data.watchlists(), after)
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers sorted into five groups of like return, volatility and drawdown."""
+    """Tickers sorted into five groups of like return, volatility and drawdown.
+
+    The groups compare tickers by how they behave rather than by what their company does.
+    """
     return profiles.risk_profiles(Dataset(spark, data_dir).bars("close"))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Predicted and actual volatility of the next 20 returns, for the bars from `test_from` on."""
+    """Predicted and actual volatility of the next 20 returns, for the bars from `test_from` on.
+
+    The volatility of the last 30 returns stands beside it as the baseline to beat.
+    """
     return forecasts.volatility_forecast(Dataset(spark, data_dir).bars("close"), test_from).rows
 
 
 def volume_spike_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance of a high-volume signal on the next bar, for the bars from `test_from` on."""
+    """The chance of a high-volume signal on the next bar, for the bars from `test_from` on.
+
+    Large orders are best placed on days that promise to be busy.
+    """
     return forecasts.volume_spike_forecast(Dataset(spark, data_dir).bars("close", "volume"), test_from).rows
 
 
 def return_direction_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance of a higher close on the next bar, for the bars from `test_from` on."""
+    """The chance of a higher close on the next bar, for the bars from `test_from` on.
+
+    Its score measures whether the dashboard's indicators say anything about tomorrow.
+    """
     return forecasts.direction_forecast(Dataset(spark, data_dir).bars("close", "volume"), test_from).rows
 
 
 def sector_classifier(spark: SparkSession, data_dir: str, hold_out_before: str = "G") -> DataFrame:
-    """A suggested sector for each ticker that has none, and for those that sort before `hold_out_before` as a test."""
+    """A suggested sector for each ticker that has none, and for those that sort before `hold_out_before` as a test.
+
+    Tickers without a sector are missing from every sector report.
+    """
     data = Dataset(spark, data_dir)
     return sectors.suggest_sectors(data.bars("close"), data.companies(), F.col("ticker") < hold_out_before).rows
 
 
 def conditional_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GARCH(1,1) parameters and tomorrow's volatility per ticker."""
+    """GARCH(1,1) parameters and tomorrow's volatility per ticker.
+
+    Wild days come in clusters, so tomorrow's risk depends on the last few.
+    """
     return garch.fit_garch(Dataset(spark, data_dir).valid_rows())
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each valid bar's return, opening gap, range and volume are."""
+    """How unusual each valid bar's return, opening gap, range and volume are.
+
+    It points to the errors and events that fixed validation rules cannot see.
+    """
     return anomalies.anomaly_scores(Dataset(spark, data_dir).bars())

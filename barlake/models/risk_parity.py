@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators import series as packed
+from barlake.operators.matrices import aligned, in_chunks
+from barlake.operators.series import calendar_of, informative, pack_returns, total_of, with_series
 from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
 from barlake.session import checkpoint
 
@@ -44,9 +45,9 @@ def risk_parity(
 
     The covariance spans the dates on which any such member has a return; a missing one counts as 0.
     """
-    series = packed.informative(packed.pack_returns(bars, after), min_returns)
+    series = informative(pack_returns(bars, after), min_returns)
     listed = watchlists.select("watchlist_id", "ticker").distinct()
-    members = packed.with_series(listed, series)
+    members = with_series(listed, series)
     oversized = listed.groupBy("watchlist_id").count().where(F.col("count") > max_task_members)
 
     ordinary = members.join(oversized, "watchlist_id", "left_anti")
@@ -63,18 +64,18 @@ def _solve_in_task(members: pa.Table) -> pa.Table:
 
 
 def _solve_across_tasks(members: DataFrame) -> DataFrame:
-    calendar = packed.calendar_of(members)
-    solution = _solve(lambda term: packed.total_of(members, lambda batch: term(_covariance_rows(batch, calendar))))
+    calendar = calendar_of(members)
+    solution = _solve(lambda term: total_of(members, lambda batch: term(_covariance_rows(batch, calendar))))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packed.in_chunks(batches):
+        for batch in in_chunks(batches):
             yield from _weights(batch, _covariance_rows(batch, calendar), *solution).to_batches()
 
     return members.mapInArrow(weigh, WEIGHTS)
 
 
 def _covariance_rows(members: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
-    filled = np.nan_to_num(packed.aligned(members, calendar)[0])
+    filled = np.nan_to_num(aligned(members, calendar)[0])
     return (filled - filled.mean(axis=1, keepdims=True)) / np.sqrt(filled.shape[1] - 1)
 
 

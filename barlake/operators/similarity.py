@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barlake.operators.series import aligned, in_chunks, standardized
+from barlake.operators.matrices import aligned, in_chunks, standardized
 
 # Moves beyond this many typical deviations are outliers.
 OUTLIER_DEVIATIONS = 6

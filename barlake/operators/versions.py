@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def distinct_bars(rows: DataFrame, *values: str) -> DataFrame:
-    """`ticker`, `date` and the `values` of bars whose repeats are exact copies, each bar once.
+    """The distinct rows of `ticker`, `date` and `values`: each bar once, where its repeats are exact copies.
 
     `dropDuplicates` would shuffle by ticker and date, and a window over the ticker once more. Here each task
-    folds its copies into one set per ticker, which holds at most a bar per calendar day however often the
-    ticker was stored. That takes one shuffle, and leaves the partitioning that windows and joins need.
+    folds its copies into one set per ticker, whose size the calendar bounds however often the ticker was
+    stored. That takes one shuffle, and leaves the partitioning that windows and joins need.
     """
     tickers = rows.groupBy("ticker").agg(F.collect_set(F.struct("date", *values)).alias("bars"))
     return tickers.select("ticker", F.inline("bars"))

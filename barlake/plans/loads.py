@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import timestamp
 from barlake.functions.quality import bar_status, is_valid, without_nan
-from barlake.operators.versions import first_version
+from barlake.operators.rolling import by_date
+from barlake.operators.versions import distinct_bars, first_version
 from barlake.plans.keys import DuplicateKeys, repeated_keys, with_stored_flag
 from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER, SILVER
 from barlake.sources.frames import empty_frame
@@ -161,20 +162,23 @@ def _land(warehouse: Warehouse, bars: DataFrame) -> Load:
 
 
 def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime, list_invalid: bool) -> Validation:
-    """Append `batch`, which shares no key with silver. One aggregation folds copies and spots other repeats."""
+    """Append `batch`, which shares no key with silver.
+
+    Each file holds whole tickers in date order, so that readers can skip to a ticker and pre-aggregate well.
+    """
     silver = warehouse.silver
-    batch = without_nan(batch).select(*BAR.names)
-    # The hash skips nulls, so it also has to be told where they are.
-    fingerprint = F.xxhash64(*BAR_VALUES, *map(F.isnull, BAR_VALUES))
-    disputed = F.min(fingerprint) != F.max(fingerprint)
-    bars = batch.groupBy(*BAR_KEY).agg(*(F.first(name).alias(name) for name in BAR_VALUES), disputed.alias("disputed"))
-    stamped = bars.withColumns({"load_date": timestamp(loaded_at), "status": bar_status()})
-    staged = silver.stage(
-        stamped.sortWithinPartitions(*BAR_KEY), valid=F.count_if(is_valid()), disputed=F.count_if("disputed")
+    versions = distinct_bars(without_nan(batch), *BAR_VALUES)
+    stamped = versions.withColumns(
+        {
+            "load_date": timestamp(loaded_at),
+            "status": bar_status(),
+            "repeats_key": F.col("date") == F.lag("date").over(by_date()),
+        }
     )
-    if staged.seen["disputed"]:
+    staged = silver.stage(stamped, valid=F.count_if(is_valid()), repeats=F.count_if("repeats_key"))
+    if staged.seen["repeats"]:
         silver.discard(staged)
-        raise DuplicateKeys(silver, repeated_keys(batch.distinct()))
+        raise DuplicateKeys(silver, repeated_keys(versions))
 
     result = Validation(silver.append(staged), staged.row_count, staged.seen["valid"])
     log.info("silver: appended %d valid and %d invalid rows", result.valid_count, result.invalid_count)

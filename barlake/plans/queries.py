@@ -27,14 +27,20 @@ log = logging.getLogger(__name__)
 
 
 def wide_to_long(spark: SparkSession, data_dir: str, tickers: Iterable[str] = WIDE_FILE_TICKERS) -> DataFrame:
-    """The saved wide price file as one row per ticker and day."""
+    """The saved wide price file as one row per ticker and day.
+
+    Price sources deliver five columns per ticker, while every later step works on one bar per row.
+    """
     return wide.wide_to_long(wide.read_wide(spark, Dataset(spark, data_dir).path("wide_prices")), tickers)
 
 
 def fetch_to_landing(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
-    """Land the bars that the raw responses add to the history. Returns landing."""
+    """Land the bars that the raw responses add to the history. Returns landing.
+
+    Only finished days are taken, so a bar that is still changing never reaches the append-only history.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _open(data, root)
     loads.fetch(warehouse, data.responses(), run_at.date())
@@ -44,7 +50,10 @@ def fetch_to_landing(
 def first_run_backfill(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
-    """Fill an empty warehouse with two years of bars from the raw responses. Returns silver."""
+    """Fill an empty warehouse with two years of bars from the raw responses. Returns silver.
+
+    Missing tables count as a first run, so a new warehouse needs no setup of its own.
+    """
     warehouse = _warehouse(spark, root)
     loads.fetch(warehouse, Dataset(spark, data_dir).responses(), run_at.date())
     loads.load_bronze(warehouse)
@@ -53,7 +62,10 @@ def first_run_backfill(
 
 
 def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append the staged rows beyond the history's high-water mark. Returns the appended rows."""
+    """Append the staged rows beyond the history's high-water mark. Returns the appended rows.
+
+    Bronze keeps bars as they came, faults and repeats included, so that later layers can always be rebuilt.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _open(data, root)
     warehouse.landing.adopt(data.path("landing_prices"))
@@ -61,7 +73,10 @@ def load_bronze(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def load_bronze_insert_ignore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append the staged bars whose ticker and date are new, late ones included. Returns the inserted rows."""
+    """Append the staged bars whose ticker and date are new, late ones included. Returns the inserted rows.
+
+    Unlike the load by high-water mark, this also fills old holes and brings in a new ticker's past.
+    """
     data = Dataset(spark, data_dir)
     return loads.insert_new_bars(_open(data, root), data.landing()).rows
 
@@ -69,7 +84,10 @@ def load_bronze_insert_ignore(spark: SparkSession, data_dir: str, root: str | No
 def load_silver(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = HISTORY_RUN
 ) -> DataFrame:
-    """Validate the whole history into silver. Returns silver."""
+    """Validate the whole history into silver. Returns silver.
+
+    Bad bars get a status instead of being deleted, so it stays visible what the source really sent.
+    """
     warehouse = _open(Dataset(spark, data_dir), root)
     loads.load_silver(warehouse, run_at)
     return warehouse.silver.read()
@@ -81,7 +99,10 @@ def load_silver_incremental(
     root: str | None = None,
     runs: Iterable[tuple[datetime, date | None]] = ((datetime(2025, 7, 1, 22), date(2025, 6, 30)), (HISTORY_RUN, None)),
 ) -> DataFrame:
-    """Load silver in `runs`, each given by its time and the first day that it does not see. Returns silver."""
+    """Load silver in `runs`, each given by its time and the first day that it does not see. Returns silver.
+
+    Each run validates only the days after the stored ones, and `load_date` tells which run brought a row.
+    """
     warehouse = _open(Dataset(spark, data_dir), root)
     for run_at, before in runs:
         loads.load_silver(warehouse, run_at, before)
@@ -91,7 +112,10 @@ def load_silver_incremental(
 def load_late_bars(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
-    """Load the history, then every staged bar that it lacks, late ones included. Returns what silver gained."""
+    """Load the history, then every staged bar that it lacks, late ones included. Returns what silver gained.
+
+    This carries late bars all the way to the views, where the evening job would pass them over.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _open(data, root)
     loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
@@ -99,14 +123,20 @@ def load_late_bars(
 
 
 def load_dimensions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Upsert the company updates into the stored company list. Returns the dimension."""
+    """Upsert the company updates into the stored company list. Returns the dimension.
+
+    The last update of a ticker overwrites all its attributes, so the views show current names and sectors.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse(spark, root).start_from(companies=data.find("dim_ticker"))
     return load_dimension(warehouse, data.company_updates()).rows
 
 
 def silver_key_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Offer the staged rows to the history under the rule of unique keys. Returns the keys that break it."""
+    """Offer the staged rows to the history under the rule of unique keys. Returns the keys that break it.
+
+    A doubled bar would distort every window after it, so one conflict is enough to refuse the whole batch.
+    """
     data = Dataset(spark, data_dir)
     target = _open(data, root).bronze
     try:
@@ -118,7 +148,10 @@ def silver_key_check(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def publish_gold_views(spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Store silver and publish the gold views over it. Returns each view's row count."""
+    """Store silver and publish the gold views over it. Returns each view's row count.
+
+    The counts serve as a health check. The correlation view is too large for that and gets a null.
+    """
     warehouse = _open_with_companies(Dataset(spark, data_dir), root)
     loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
     return views.row_counts(spark, views.publish_views(warehouse, as_of))
@@ -127,7 +160,10 @@ def publish_gold_views(spark: SparkSession, data_dir: str, root: str | None = No
 def full_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
-    """Run every step from raw responses to published views. Returns the performance summary."""
+    """Run every step from raw responses to published views. Returns the performance summary.
+
+    This is the evening job. It stops at the first step that fails, and running it twice changes nothing.
+    """
     data = Dataset(spark, data_dir)
     refresh(_open_with_companies(data, root), data.responses(), data.company_updates(), run_at)
     return spark.table("gold_performance_summary")
@@ -136,19 +172,28 @@ def full_refresh(
 def resume_after_stop(
     spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
 ) -> DataFrame:
-    """A recovery drill: stop a refresh while silver is being written, then run it twice. Returns layer counts."""
+    """A recovery drill: stop a refresh while silver is being written, then run it twice. Returns layer counts.
+
+    The counts equal those of one undisturbed refresh, which shows that no row was lost or stored twice.
+    """
     data = Dataset(spark, data_dir)
     return recovery_drill(_open_with_companies(data, root), data.responses(), data.company_updates(), run_at)
 
 
 def scheduled_runs_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the staged rows evening by evening. Returns what each run added."""
+    """Load the staged rows evening by evening. Returns what each run added.
+
+    After an outage, this leaves the warehouse as the missed evening runs would have.
+    """
     data = Dataset(spark, data_dir)
     return backlog.catch_up(_open(data, root), data.landing())
 
 
 def merge_revised_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge late and corrected staged bars into a copy of the history. Returns the inserts and updates."""
+    """Merge late and corrected staged bars into a copy of the history. Returns the inserts and updates.
+
+    Sources revise their bars, but bronze never changes a stored one. The copy is where corrections land.
+    """
     data = Dataset(spark, data_dir)
     target = revisions.corrected_history(spark, root or working_folder(spark, "corrected"))
     return revisions.merge_revisions(target, data.landing(), data.history())
@@ -157,7 +202,10 @@ def merge_revised_bars(spark: SparkSession, data_dir: str, root: str | None = No
 def refresh_stored_gold(
     spark: SparkSession, data_dir: str, root: str | None = None, new_from: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Store the metrics of the bars before `new_from`, then add the later ones. Returns the added rows."""
+    """Store the metrics of the bars before `new_from`, then add the later ones. Returns the added rows.
+
+    For readers who cannot wait for a view to go through the whole history on every read.
+    """
     bars = Dataset(spark, data_dir).valid_rows()
     metrics = StoredMetrics(spark, root or working_folder(spark, "metrics"))
     metrics.extend(bars.where(F.col("date") < timestamp(new_from)))

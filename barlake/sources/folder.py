@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+DATA = "data"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it."""
@@ -12,6 +14,7 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._to_path(str(path))).toString()
+        self._made: set[str] = set()
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -42,8 +45,21 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def remove(self, name: str) -> None:
-        self._files.delete(self._at(name), True)
+    def new_data_folder(self) -> str:
+        """An unused name for Spark to write to."""
+        name = f"{DATA}/{uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder from this object's `new_data_folder`, or one inside it. Any other is left alone."""
+        if data_folder_of(name) in self._made:
+            self._files.delete(self._at(name), True)
 
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
+
+
+def data_folder_of(name: str) -> str:
+    """The name from `new_data_folder` that `name` is or lies in."""
+    return "/".join(name.split("/")[:2])

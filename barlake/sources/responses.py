@@ -52,10 +52,11 @@ def response_bars(responses: DataFrame, days: FetchRange) -> DataFrame:
         F.filter(F.transform(_requested(), positions), complete).alias("places"),
         F.filter("frame", wanted).alias("entries"),
     )
+    own_cells = (F.try_element_at("cells", metric).alias(metric.lower()) for metric in METRICS)
     cells = (
         located.select(*FETCH_ORDER, "places", F.inline("entries"))
         .select(*FETCH_ORDER, "date", "cells", F.inline("places"))
-        .select(*FETCH_ORDER, *BAR_KEY, *(F.try_element_at("cells", metric).alias(metric.lower()) for metric in METRICS))
+        .select(*FETCH_ORDER, *BAR_KEY, *own_cells)
     )
     return last_version(cells_to_bars(cells), BAR_KEY, FETCH_ORDER).select(*BAR.names)
 

@@ -80,7 +80,8 @@ return_pairs AS NOT MATERIALIZED (
 ),
 correlations AS (
     SELECT ticker_a, ticker_b, count(*) AS common_days,
-           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y)::DECIMAL(38, 8), 4)::DOUBLE END AS correlation
+           CASE WHEN min(x) < max(x) AND min(y) < max(y)
+                THEN round(corr(x, y)::DECIMAL(38, 8), 4)::DOUBLE END AS correlation
     FROM return_pairs
     GROUP BY ALL
 ),

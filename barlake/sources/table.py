@@ -6,17 +6,18 @@ table's folders in `_versions`. Stored files are never changed. A table has one
 """
 
 import json
+import time
+from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.functions.dates import timestamp
-from barlake.sources.folder import Folder
+from barlake.sources.folder import DATA, Folder, data_folder_of
 from barlake.sources.frames import empty_frame
 
 
@@ -79,8 +80,8 @@ class VersionedFolders:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be deleted once no job is running."""
-        used = {part.folder.split("/")[1] for part in self._parts() if not part.adopted}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        used = {data_folder_of(part.folder) for part in self._parts()}
+        return [f"{self.path}/{DATA}/{name}" for name in self._folder.names(DATA) if f"{DATA}/{name}" not in used]
 
     def _location(self, part: Part) -> str:
         return part.folder if part.adopted else f"{self.path}/{part.folder}"
@@ -133,7 +134,7 @@ class Table(VersionedFolders):
 
     def stage(self, rows: DataFrame, **aggregates: Column) -> Staged:
         """Write `rows` out of readers' sight. `aggregates` may use columns beyond the schema and cost no pass."""
-        version, folder = self.version(), _new_folder()
+        version, folder = self.version(), self._folder.new_data_folder()
         aggregates["row_count"] = F.count("*")
         if "date" in self.schema.names:
             aggregates["last_date"] = F.max("date")
@@ -159,18 +160,23 @@ class Table(VersionedFolders):
 
     def discard(self, staged: Staged) -> None:
         """Remove the files that `stage` has just written."""
-        self._folder.remove(staged.part.folder)
+        self._folder.remove_if_own(staged.part.folder)
 
 
 class PartitionedTable(VersionedFolders):
     """A table that is rewritten only where it changes.
 
-    `partition` must take a small, bounded number of values, such as days, months or hash buckets.
+    `partition` must take a small, bounded number of values, such as days, months or hash buckets. A long-running
+    writer removes the folders that it wrote and replaced itself, after `grace_seconds` for readers to finish.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column, grace_seconds: float = 6 * 3600
+    ):
         super().__init__(spark, path, schema)
         self._partition = partition.cast("string")
+        self._grace_seconds = grace_seconds
+        self._expiring: deque[tuple[float, Part]] = deque()
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -185,20 +191,24 @@ class PartitionedTable(VersionedFolders):
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, if_any: Column | None = None) -> None:
         """Drop the stored `partitions` and add `rows`, in one step. With `if_any`, only if some row meets it."""
-        version, folder = self.version(), _new_folder()
+        version, folder = self.version(), self._folder.new_data_folder()
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         spread = rows.to(self.schema).withColumn("part", self._partition).hint("rebalance", "part")
         spread.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = [name for name in self._folder.names(folder) if name.startswith("part=")]
         added = [Part(f"{folder}/{name}", partition=name.removeprefix("part=")) for name in written]
         if if_any is not None and self._read(added).where(if_any).isEmpty():
-            self._folder.remove(folder)
-        else:
-            self._commit(version, [part for part in self._parts() if part.partition not in partitions] + added)
-
-
-def _new_folder() -> str:
-    return f"data/{uuid4().hex}"
+            self._folder.remove_if_own(folder)
+            return
+        stored = self._parts()
+        self._commit(version, [part for part in stored if part.partition not in partitions] + added)
+        self._retire([part for part in stored if part.partition in partitions])
+
+    def _retire(self, replaced: list[Part]) -> None:
+        now = time.monotonic()
+        self._expiring.extend((now + self._grace_seconds, part) for part in replaced)
+        while self._expiring and self._expiring[0][0] <= now:
+            self._folder.remove_if_own(self._expiring.popleft()[1].folder)
 
 
 def _version_file(version: int) -> str:

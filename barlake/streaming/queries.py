@@ -15,57 +15,86 @@ from barlake.streaming import bars, ingest, spikes, ticks
 
 
 def landing_to_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Validated bars from arriving landing rows, one per ticker and date."""
+    """Validated bars from arriving landing rows, one per ticker and date.
+
+    Bars are usable as soon as they arrive, and no high-water mark turns late ones away.
+    """
     landing = Dataset(spark, data_dir).stream("landing_prices")
     return ingest.silver(landing, folder or working_folder(spark, "silver")).catch_up()
 
 
 def quality_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Counts of arriving landing rows by run day and status."""
+    """Counts of arriving landing rows by run day and status.
+
+    An alert can fire on these while a bad run is still arriving.
+    """
     landing = Dataset(spark, data_dir).stream("landing_prices")
     return ingest.quality_counts(landing, folder or working_folder(spark, "quality")).catch_up()
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The company list under a stream of updates that may repeat or overtake each other."""
+    """The company list under a stream of updates that may repeat or overtake each other.
+
+    Each row remembers its update, so an older one that arrives late cannot undo it.
+    """
     data = Dataset(spark, data_dir)
     folder = folder or working_folder(spark, "dimension")
     return ingest.dimension(data.stream("ticker_updates"), data.companies(), folder).catch_up()
 
 
 def latest_drawdown(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Latest close, peak, drawdown and cumulative return per ticker."""
+    """Latest close, peak, drawdown and cumulative return per ticker.
+
+    A monitor can read the current figures without going through the history.
+    """
     history = Dataset(spark, data_dir).stream("bronze_prices")
     return bars.latest_drawdown(history, folder or working_folder(spark, "drawdown")).catch_up()
 
 
 def sector_monthly_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Volume per month and sector."""
+    """Volume per month and sector.
+
+    The totals stay right when a bar comes weeks late or for a second time.
+    """
     data = Dataset(spark, data_dir)
     folder = folder or working_folder(spark, "sector-volume")
     return bars.sector_monthly_volume(data.stream("bronze_prices"), data.companies(), folder).catch_up()
 
 
 def volume_spikes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The high-volume signals that stand after all late bars."""
+    """The high-volume signals that stand after all late bars.
+
+    A late bar changes the averages after it, so signals are raised, corrected and withdrawn.
+    """
     history = Dataset(spark, data_dir).stream("bronze_prices")
     return spikes.volume_spikes(history, folder or working_folder(spark, "spikes")).catch_up()
 
 
-def ticks_to_daily_bars(spark: SparkSession, data_dir: str, folder: str | None = None, today: date = AS_OF) -> DataFrame:
-    """Daily bars from the trades of the days before `today`."""
+def ticks_to_daily_bars(
+    spark: SparkSession, data_dir: str, folder: str | None = None, today: date = AS_OF
+) -> DataFrame:
+    """Daily bars from the trades of the days before `today`.
+
+    They have the landing schema, so the live feed can stand in for the daily source.
+    """
     feed = Dataset(spark, data_dir).stream("intraday_ticks")
     return ticks.daily_bars(feed, folder or working_folder(spark, "daily-bars"), today).catch_up()
 
 
 def five_minute_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Five-minute bars with their volume-weighted price."""
+    """Five-minute bars with their volume-weighted price.
+
+    Intraday charts can read these instead of single trades.
+    """
     feed = Dataset(spark, data_dir).stream("intraday_ticks")
     return ticks.intraday_bars(feed, folder or working_folder(spark, "intraday-bars")).catch_up()
 
 
 def price_move_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The first trade per ticker and day that is more than five percent off the previous close."""
+    """The first trade per ticker and day that is more than five percent off the previous close.
+
+    One alert a day is enough, however many trades follow it.
+    """
     data = Dataset(spark, data_dir)
     folder = folder or working_folder(spark, "alerts")
     return ticks.price_move_alerts(data.stream("intraday_ticks"), data.valid_rows(), folder).catch_up()

@@ -59,19 +59,19 @@ def price_move_alerts(
 
 
 class PreviousCloses:
-    """Looks up closes for a stream. It reads the history again only for a day earlier than all before."""
+    """Looks up closes for a stream. It reads the history again only when trades of a further day arrive."""
 
     def __init__(self, bars: DataFrame):
         self._bars = bars
-        self._first_day = datetime.max
+        self._first_day, self._last_day = datetime.max, datetime.min
         self._recent: DataFrame | None = None
 
     def on(self, days: list[datetime]) -> DataFrame:
         """Per ticker and each of `days`, the `prev_close` of its last bar before that day, however old."""
-        if min(days) < self._first_day:
-            closes = closes_since(self._bars, timestamp(min(days) - timedelta(days=1)))
+        if min(days) < self._first_day or max(days) > self._last_day:
+            self._first_day, self._last_day = min(days), max(*days, self._last_day)
+            closes = closes_since(self._bars, timestamp(self._first_day - timedelta(days=1)))
             self._recent = checkpoint(closes.withColumn("until", F.lead("date").over(by_date())))
-            self._first_day = min(days)
         served = F.filter(
             F.array(*map(timestamp, days)), lambda day: (day > F.col("date")) & (day <= F.coalesce("until", day))
         )

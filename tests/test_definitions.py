@@ -62,7 +62,10 @@ def results(request, spark, tables):
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
     def run(name):
-        return QUERIES[name](spark.newSession(), tables).toArrow()
+        session = spark.newSession()
+        # No result may depend on the time zone. In this one, some days have no midnight.
+        session.conf.set("spark.sql.session.timeZone", "Africa/Cairo")
+        return QUERIES[name](session, tables).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}

@@ -151,7 +151,8 @@ def test_merges_report_changes_and_rewrite_only_the_fetched_months(spark, tmp_pa
     history = frame(spark, [bar("A", 1, 1.0), bar("A", 1, 1.0), bar("A", 40, 2.0, high=NAN), bar("A", 41, 3.0)])
 
     def merge(*bars):
-        changes = merge_revisions(target, frame(spark, [fetched(row, 1, day(50)) for row in bars], FETCHED_BAR), history)
+        batch = frame(spark, [fetched(row, 1, day(50)) for row in bars], FETCHED_BAR)
+        changes = merge_revisions(target, batch, history)
         return values(changes, "date", "close", "action", "old_close")
 
     assert merge(bar("A", 40, 2.0, high=None), bar("A", 42, 4.0)) == [(day(42), 4, "insert", None)]

@@ -127,3 +127,21 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, odd_tables, capsys
     assert "audits.validation_summary" in capsys.readouterr().out
     assert cli.main(["query", "audits.validation_summary", odd_tables]) == 0
     assert "invalid_high_low" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "setting", "shown"),
+    [
+        ("dashboard.last_ten_returns", "ticker=DOUBLING", "|100.0 "),
+        ("dashboard.correlation_heatmap", "tickers=TWIN,HALVES", "|ticker|twin"),
+        ("audits.ticker_fetch_ranges", "run_date=2030-01-02", "2030-01-01"),
+    ],
+)
+def test_a_query_takes_its_arguments_from_the_command_line(spark, odd_tables, capsys, name, setting, shown):
+    assert cli.main(["query", name, odd_tables, "--set", setting]) == 0
+    assert shown in capsys.readouterr().out
+
+
+def test_an_unknown_query_argument_is_refused(odd_tables):
+    with pytest.raises(SystemExit, match="arguments are: as_of"):
+        cli.main(["query", "dashboard.period_kpis", odd_tables, "--set", "day=1"])
