@@ -125,7 +125,7 @@ def _query_argument(query: Query, setting: str) -> tuple[str, object]:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse)
+    return Warehouse(build_session(options.master), options.warehouse, options.buckets)
 
 
 def _responses(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -158,6 +158,7 @@ def _parser() -> ArgumentParser:
         ArgumentParser(add_help=False) for _ in range(8)
     )
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
+    warehouse.add_argument("--buckets", type=int, help="bucket a new silver table by ticker")
     run_at.add_argument("--run-at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     tickers.add_argument("--tickers", nargs="+", default=STARTER_TICKERS, help="default: the starter list")
     origin = source.add_mutually_exclusive_group(required=True)

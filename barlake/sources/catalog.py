@@ -13,9 +13,10 @@ def register(table: Table, name: str) -> DataFrame:
     """Enter `table` in the catalog as `name` and return a DataFrame that follows its changes."""
     table.create()
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
+    layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if (buckets := table.buckets()) else ""
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, part INT) USING parquet PARTITIONED BY (part) "
-        f"LOCATION {quoted(table.path)}"
+        f"{layout} LOCATION {quoted(table.path)}"
     )
     synchronize(table, name)
     return table.spark.table(name).drop("part")

@@ -7,16 +7,18 @@ table's folders in `_versions`. Stored files are never changed. A table has one
 
 import json
 import time
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.functions.dates import timestamp
+from barlake.schemas import BAR_KEY
 from barlake.sources.folder import DATA, Folder, data_folder_of
 from barlake.sources.frames import empty_frame
 
@@ -28,6 +30,7 @@ class Part:
     folder: str
     last_date: str | None = None
     partition: str | None = None
+    buckets: int | None = None
     adopted: bool = False
 
     def reaches_past(self, mark: datetime | None) -> bool:
@@ -50,12 +53,11 @@ class Staged:
 class VersionedFolders:
     """The folders that make up a table with a fixed schema. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, on_change: Callable[[], None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema.toNullable()
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._on_change = on_change
         self._latest_seen = 0
 
     def version(self) -> int:
@@ -99,12 +101,29 @@ class VersionedFolders:
     def _commit(self, base_version: int, parts: list[Part]) -> None:
         """Raises FileExistsError if the table has changed since `base_version`."""
         self._folder.create_text(_version_file(base_version + 1), json.dumps([asdict(part) for part in parts]))
-        if self._on_change and parts:
-            self._on_change()
 
 
 class Table(VersionedFolders):
-    """A table that grows by whole batches or is replaced in full. A batch is staged, checked and then committed."""
+    """A table that grows by whole batches or is replaced in full. A batch is staged, checked and then committed.
+
+    With `buckets`, a new table is bucketed by ticker. `on_change` is called after every change of its rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        buckets: int | None = None,
+        on_change: Callable[[], None] | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self._first_buckets = buckets
+        self._on_change = on_change
+
+    def buckets(self) -> int | None:
+        """The number of buckets by ticker, if any. The first batch settles it for all later ones."""
+        return next((part.buckets for part in self._parts()), self._first_buckets)
 
     def mark(self) -> datetime | None:
         """The high-water mark: the latest `date` in the table, or None if it has no rows. No data is read."""
@@ -140,10 +159,11 @@ class Table(VersionedFolders):
             aggregates["last_date"] = F.max("date")
         observation = Observation()
         observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-        observed.to(self.schema).write.parquet(f"{self.path}/{folder}")
+        buckets = self.buckets()
+        _write(observed.to(self.schema), f"{self.path}/{folder}", buckets)
         seen = observation.get
         last_date = seen.pop("last_date", None)
-        return Staged(version, Part(folder, last_date and last_date.isoformat()), seen)
+        return Staged(version, Part(folder, last_date and last_date.isoformat(), buckets=buckets), seen)
 
     def append(self, staged: Staged) -> DataFrame:
         """Add staged rows to the table and return them as stored. Without rows, nothing changes."""
@@ -162,6 +182,11 @@ class Table(VersionedFolders):
         """Remove the files that `stage` has just written."""
         self._folder.remove_if_own(staged.part.folder)
 
+    def _commit(self, base_version: int, parts: list[Part]) -> None:
+        super()._commit(base_version, parts)
+        if self._on_change and parts:
+            self._on_change()
+
 
 class PartitionedTable(VersionedFolders):
     """A table that is rewritten only where it changes.
@@ -182,6 +207,11 @@ class PartitionedTable(VersionedFolders):
         """The partitions that hold rows."""
         return {part.partition for part in self._parts()}
 
+    def crowded_partitions(self, max_folders: int = 32) -> set[str]:
+        """The partitions that have been added to so often that they should be rewritten in one piece."""
+        folders = Counter(part.partition for part in self._parts())
+        return {partition for partition, count in folders.items() if count > max_folders}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
@@ -211,5 +241,15 @@ class PartitionedTable(VersionedFolders):
             self._folder.remove_if_own(self._expiring.popleft()[1].folder)
 
 
+def _write(rows: DataFrame, path: str, buckets: int | None) -> None:
+    if not buckets:
+        rows.write.parquet(path)
+        return
+    # Spark writes buckets only through the catalog. The table is external, so dropping it keeps the files.
+    name = f"barlake_batch_{uuid4().hex}"
+    rows.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY).saveAsTable(name, "parquet", path=path)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"

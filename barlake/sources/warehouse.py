@@ -22,14 +22,18 @@ TABLE_NAMES = {
 
 
 class Warehouse:
-    """Landing holds the last fetch, bronze every bar as it came, silver each bar once with its status."""
+    """Landing holds the last fetch, bronze every bar as it came, silver each bar once with its status.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A new warehouse may split silver into `buckets` by ticker, which spares the gold views their shuffle of
+    the bars. Every load then writes a file per bucket, so this pays only for a large universe.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.landing = Table(spark, f"{self.root}/landing", schemas.BAR)
         self.bronze = Table(spark, f"{self.root}/bronze", schemas.BAR)
-        self.silver = Table(spark, f"{self.root}/silver", schemas.SILVER, on_change=self.synchronize)
+        self.silver = Table(spark, f"{self.root}/silver", schemas.SILVER, buckets, on_change=self.synchronize)
         self.dimension = Table(spark, f"{self.root}/dimension", schemas.COMPANY, on_change=self.synchronize)
 
         # Named after the root, so that warehouses sharing a catalog stay apart.

@@ -1,15 +1,16 @@
 """The warehouse's loads as streams: silver, its quality counts and the company dimension."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_of, month_of
 from barlake.functions.quality import with_status
-from barlake.operators.versions import first_version, last_version
+from barlake.operators.versions import last_version
 from barlake.schemas import BAR, BAR_KEY, COMPANY, FETCH_ORDER
-from barlake.streaming.live_table import LiveTable, merging, ticker_bucket, upserting
+from barlake.sources.table import PartitionedTable
+from barlake.streaming.live_table import LiveTable, keep_first, merging, ticker_bucket, upserting
 
 
 def silver(landing: DataFrame, folder: str) -> LiveTable:
@@ -17,13 +18,10 @@ def silver(landing: DataFrame, folder: str) -> LiveTable:
 
     The table itself remembers which version that is, so the stream keeps no state.
     """
-    job = merging(
-        with_status(landing).select(*BAR.names, *FETCH_ORDER, "status"),
-        folder,
-        F.to_date(month_of("date")),
-        lambda stored, batch: first_version(batch.unionByName(stored), BAR_KEY, FETCH_ORDER),
-    )
-    return replace(job, shown=lambda rows: rows.drop("fetched_at"))
+    validated = with_status(landing).select(*BAR.names, *FETCH_ORDER, "status")
+    table = PartitionedTable(landing.sparkSession, f"{folder}/table", validated.schema, F.to_date(month_of("date")))
+    insert = partial(keep_first, table, key=BAR_KEY, order=FETCH_ORDER)
+    return LiveTable(folder, validated, table, insert, shown=lambda rows: rows.drop("fetched_at"))
 
 
 def quality_counts(landing: DataFrame, folder: str) -> LiveTable:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.operators.versions import overlay
+from barlake.operators.versions import first_version, overlay
+from barlake.session import is_local
 from barlake.sources.table import PartitionedTable
 
 # Used unless the session says otherwise. State that no watermark trims belongs on disk, not on the heap.
@@ -52,7 +53,7 @@ class LiveTable:
         writer = writer.foreachBatch(lambda batch, _: self._apply_adaptively(batch))
         spark = self.stream.sparkSession
         # A starting query copies the session's settings, so the session can have its own back right away.
-        with _settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
+        with _settings(spark, _state_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -96,6 +97,25 @@ def upsert_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -
     return merge_into(table, batch, partial(overlay, key=key))
 
 
+def keep_first(table: PartitionedTable, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    """Keep the row that is lowest in `order` for each `key`, all or nothing.
+
+    New keys are simply appended. A partition is rewritten only if a stored row in it has been overtaken by an
+    earlier one, or if it has become crowded with small folders.
+    """
+    firsts = first_version(batch, key, order)
+    if not table.partitions():
+        table.replace_partitions((), firsts)
+        return
+    with cached(firsts) as offered:
+        stored = table.read_partitions(table.partitions_of(offered)).join(offered, list(key), "left_semi")
+        rivals = stored.select(*key, F.struct(*order).alias("rival"))
+        wins = F.isnull("rival") | (F.struct(*order) < F.col("rival"))
+        with cached(offered.join(rivals, list(key), "left").where(wins)) as winners:
+            rewritten = table.partitions_of(winners.where("rival IS NOT NULL")) | table.crowded_partitions()
+            table.replace_partitions(rewritten, overlay(table.read_partitions(rewritten), winners.drop("rival"), key))
+
+
 def ticker_bucket() -> Column:
     """The partition of tables with one row per ticker."""
     return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS))
@@ -112,6 +132,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         kept.unpersist()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition opens its own state store, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the duration of a block."""

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import day_of, slot_of, timestamp
 from barlake.functions.quality import valid_ticks
 from barlake.operators.rolling import by_date, closes_since
-from barlake.operators.versions import first_version
 from barlake.schemas import BAR_KEY, DOUBLE, LONG, TEXT, TIME, struct_of
 from barlake.session import checkpoint
 from barlake.sources.table import PartitionedTable
-from barlake.streaming.live_table import LiveTable, merge_into, upserting
+from barlake.streaming.live_table import LiveTable, keep_first, upserting
 
 TRADE_ORDER = ("traded_at", "tick_id")
 
@@ -53,7 +52,7 @@ def price_move_alerts(
         if days:
             compared = batch.join(previous_closes.on(days), list(BAR_KEY))
             moved = compared.where(~(F.col("price") / F.col("prev_close")).between(*quiet)).select(*ALERTS.names)
-            merge_into(alerts, moved, lambda stored, new: first_version(new.union(stored), BAR_KEY, TRADE_ORDER))
+            keep_first(alerts, moved, BAR_KEY, TRADE_ORDER)
 
     return LiveTable(folder, valid_ticks(raw_ticks).withColumn("date", day_of("traded_at")), alerts, apply)
 

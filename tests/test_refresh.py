@@ -4,12 +4,16 @@ import pandas as pd
 import pytest
 
 from barlake import cli
+from barlake.gold import prices
 from barlake.plans import loads, views
 from barlake.plans.dimension import load_dimension
 from barlake.plans.refresh import RefreshFailed, refresh
 from barlake.schemas import COMPANY, COMPANY_UPDATE, RESPONSE
+from barlake.sources.dataset import Dataset
 from barlake.sources.responses import METRICS
+from barlake.sources.warehouse import Warehouse
 from tests.builders import bar, closes, company, day, frame, response, values, write_parquet
+from tests.comparing import assert_same_rows
 
 RESPONSES = [response(1, closes("A", [10, 11, 12]) + closes("B", [10, 8, 9]))]
 UPDATES = [company("A", update_id=1), company("B", update_id=2)]
@@ -62,6 +66,25 @@ def test_views_follow_later_loads_without_being_published_again(spark, warehouse
     assert shown() == [("Energy", None), ("Energy", 10), ("Energy", 100)]
 
 
+@pytest.mark.parametrize("buckets", [5, None])
+def test_only_bucketed_silver_spares_the_views_their_shuffle(spark, odd_tables, tmp_path, capsys, buckets):
+    data = Dataset(spark, odd_tables)
+    first = Warehouse(spark, str(tmp_path), buckets).start_from(data.path("bronze_prices"), data.path("dim_ticker"))
+    loads.load_silver(first, day(1), before=day(1))
+    reopened = Warehouse(spark, str(tmp_path))
+    views.publish_views(reopened)
+    loads.load_silver(reopened, day(300))
+
+    view = spark.table("gold_moving_average")
+    view.explain()
+    above_the_bars = capsys.readouterr().out.partition("silver_stock_prices")[0]
+    assert "Window" in above_the_bars
+    assert above_the_bars.count("Exchange") == (0 if buckets else 1)
+    view.where("ticker = 'TWIN'").explain("formatted")
+    assert ("SelectedBucketsCount: 1 out of 5" in capsys.readouterr().out) == bool(buckets)
+    assert_same_rows(view, prices.moving_average(data.bars(), data.companies()))
+
+
 def test_views_are_published_all_or_none(spark):
     session = spark.newSession()
     session.range(1).createOrReplaceTempView("older")

@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from barlake.defaults import AS_OF
 from barlake.definitions import definition
-from barlake.schemas import BAR, TICK
+from barlake.schemas import BAR, FETCHED_BAR, TICK
 from barlake.sources.dataset import TABLES, Dataset
 from barlake.streaming import bars, ingest, queries, spikes, ticks
 from barlake.streaming.live_table import STATE_SETTINGS
 from tests import odd_rows
-from tests.builders import bar, day, tick, values, write_parquet
+from tests.builders import bar, day, fetched, tick, values, write_parquet
 from tests.comparing import assert_same_rows, run_sql
 
 # Each job's streamed table, and how to build it from that stream, the fixed tables and its folder.
@@ -67,6 +67,20 @@ def test_shuffled_batches_and_a_replay_give_the_same_table(spark, odd_tables, tm
     assert all(session.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_silver_rewrites_a_month_only_for_an_earlier_version(spark, tmp_path):
+    def arrive(fetch_id, rows):
+        versions = [fetched(row, fetch_id, day(100 + fetch_id)) for row in rows]
+        write_parquet(tmp_path / "landing_prices.parquet" / f"{fetch_id}.parquet", versions, FETCHED_BAR)
+        return queries.landing_to_silver(spark, str(tmp_path), str(tmp_path / "job"))
+
+    first_files = set(arrive(5, [bar("A", 1), bar("A", 40)]).inputFiles())
+    assert first_files < set(arrive(6, [bar("A", 1), bar("B", 1), bar("B", 40)]).inputFiles())
+
+    silver = arrive(4, [bar("A", 40)])
+    assert values(silver, "ticker", "fetch_id") == [("A", 4), ("A", 5), ("B", 6), ("B", 6)]
+    assert len(first_files & set(silver.inputFiles())) == 1
+
+
 def test_a_late_bar_withdraws_a_signal_months_later(spark, tmp_path):
     def arrive(name, rows):
         write_parquet(tmp_path / "bronze_prices.parquet" / f"{name}.parquet", rows, BAR)
