@@ -10,7 +10,7 @@ from barlake.functions.numeric import pct_change, pearson, rounded, varies
 from barlake.gold.companies import with_company, with_sector
 from barlake.operators.calendar import broadcast_daily
 from barlake.operators.ranking import medians
-from barlake.operators.rolling import by_date, returns, with_volume_signal
+from barlake.operators.rolling import by_date, returns, with_index_level, with_volume_signal
 from barlake.session import checkpoint
 
 PERCENTILES = (1, 5, 50, 95, 99)
@@ -41,8 +41,7 @@ def sector_chained_index(bars: DataFrame, companies: DataFrame) -> DataFrame:
         F.count_if(gain < 0).alias("decliners"),
         F.avg(gain).alias("mean_return"),
     )
-    so_far = Window.partitionBy("sector").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return breadth.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
+    return with_index_level(breadth, "sector")
 
 
 def top_movers(bars: DataFrame, companies: DataFrame, places: int = 5) -> DataFrame:

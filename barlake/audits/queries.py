@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.audits import completeness, dimension, plausibility, validity
 from barlake.defaults import AS_OF
 from barlake.sources.dataset import Dataset
-from barlake.sources.responses import skipped_tickers
+from barlake.sources.responses import blank_tickers, skipped_tickers
 
 
 def skipped_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,14 @@ def skipped_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return skipped_tickers(Dataset(spark, data_dir).responses())
 
 
+def blank_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that came back with all their columns, but without a single close.
+
+    They are neither skipped nor landed, so nothing else shows that the source has stopped pricing them.
+    """
+    return blank_tickers(Dataset(spark, data_dir).responses())
+
+
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars and tickers per quality status.
 

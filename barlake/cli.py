@@ -10,6 +10,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame
 
 from barlake import schemas
+from barlake.audits.reconciliation import reconcile
 from barlake.plans import loads, views
 from barlake.plans.dimension import STARTER_TICKERS, load_dimension, starter_companies
 from barlake.plans.keys import DuplicateKeys
@@ -97,6 +98,13 @@ def _status(options: Namespace) -> None:
     _deliver(_warehouse(options).summary(), options)
 
 
+def _verify(options: Namespace) -> None:
+    """Show the dates on which silver does not agree with bronze."""
+    warehouse = _warehouse(options)
+    days = reconcile(warehouse.bronze.read(), warehouse.silver.read())
+    _deliver(days.where("NOT agrees").orderBy("date"), options)
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = ready_made_queries()[options.name]
@@ -191,6 +199,7 @@ def _parser() -> ArgumentParser:
     command("gold", _gold, warehouse, as_of, output)
     command("sql", _sql, warehouse, as_of, output).add_argument("statement")
     command("status", _status, warehouse, output)
+    command("verify", _verify, warehouse, output)
     query = command("query", _query, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     query.add_argument("tables", help="folder of input tables")

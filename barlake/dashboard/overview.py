@@ -12,6 +12,7 @@ from barlake.gold.companies import with_company
 from barlake.gold.performance import PERIOD_DAYS, best_worst_performers, close_as_of
 from barlake.operators import rolling
 from barlake.operators.ranking import with_rank
+from barlake.operators.series import pack_returns, unpacked, with_series
 from barlake.session import checkpoint
 
 
@@ -105,6 +106,14 @@ def ranked_performance(
     )
 
 
+def watchlist_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Per watchlist and date, the mean return of the members that have one, compounded into an index from 100."""
+    members = with_series(watchlists.select("watchlist_id", "ticker").distinct(), pack_returns(bars))
+    days = unpacked(members, "daily_return").groupBy("watchlist_id", "date")
+    means = days.agg(F.count("*").alias("ticker_count"), F.avg("daily_return").alias("mean_return"))
+    return rolling.with_index_level(means, "watchlist_id")
+
+
 def _with_period_peaks(closes: DataFrame, cutoffs: dict[int, Column]) -> DataFrame:
     """Add `peak_<days>`, the highest close so far after each cutoff; null up to the cutoff."""
     return closes.withColumns(

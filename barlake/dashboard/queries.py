@@ -54,6 +54,15 @@ def ranked_performance_table(spark: SparkSession, data_dir: str, as_of: date = A
     return overview.ranked_performance(data.valid_rows(), data.companies(), as_of)
 
 
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weight index of every watchlist, day by day.
+
+    It shows how a list as a whole has done, beside the curves of its members.
+    """
+    data = Dataset(spark, data_dir)
+    return overview.watchlist_performance(data.valid_rows(), data.watchlists())
+
+
 def ticker_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close, moving averages, drawdown and volume signal of every bar in one table.
 

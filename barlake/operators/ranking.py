@@ -3,6 +3,7 @@
 Values are cut into narrow bands on a logarithmic scale. Counting the rows per band tells how many come
 before each band, so sorting is only needed within a band, and there over distinct values: a tie of any
 size is a single row. The range of a double bounds the number of bands; real data fills a few thousand.
+Only these counts meet in one task, which is what Spark's warning about an unpartitioned window refers to.
 """
 
 from collections.abc import Sequence

@@ -69,6 +69,12 @@ def with_first_close(bars: DataFrame) -> DataFrame:
     return bars.withColumn("first_close", F.first("close").over(so_far()))
 
 
+def with_index_level(days: DataFrame, group: str) -> DataFrame:
+    """Add `index_level` to one row per `group` and date: 100, compounded by each `mean_return` so far."""
+    up_to_today = Window.partitionBy(group).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(up_to_today))
+
+
 def with_moving_means(bars: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     """Add, for each name in `lengths`, the mean close over that many bars."""
     blocked, blocks = _with_blocks(bars, lengths, total=F.sum("close"))

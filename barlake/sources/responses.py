@@ -38,20 +38,10 @@ def response_bars(responses: DataFrame, days: FetchRange) -> DataFrame:
     Header positions are looked up once per response, and days are filtered before they fan out.
     """
 
-    def positions(ticker: Column) -> Column:
-        return F.struct(ticker.alias("ticker"), *(_position(metric, ticker).alias(metric) for metric in METRICS))
-
-    def complete(place: Column) -> Column:
-        return F.least(*(place[metric] for metric in METRICS)) > 0
-
     def wanted(entry: Column) -> Column:
         return (entry["date"] >= timestamp(days.start)) & (entry["date"] < timestamp(days.end))
 
-    located = responses.select(
-        *FETCH_ORDER,
-        F.filter(F.transform(_requested(), positions), complete).alias("places"),
-        F.filter("frame", wanted).alias("entries"),
-    )
+    located = responses.select(*FETCH_ORDER, _places().alias("places"), F.filter("frame", wanted).alias("entries"))
     own_cells = (F.try_element_at("cells", metric).alias(metric.lower()) for metric in METRICS)
     cells = (
         located.select(*FETCH_ORDER, "places", F.inline("entries"))
@@ -72,6 +62,32 @@ def skipped_tickers(responses: DataFrame) -> DataFrame:
     return answered.select("fetch_id", F.inline(F.transform(_requested(), lacking))).where("missing_metrics != ''")
 
 
+def blank_tickers(responses: DataFrame) -> DataFrame:
+    """The requested tickers that a response has all columns for, but no close on any of its `day_count` days."""
+
+    def is_blank(place: Column) -> Column:
+        def lacks_close(entry: Column) -> Column:
+            close = F.try_element_at(entry["cells"], place["Close"])
+            return F.isnull(close) | F.isnan(close)
+
+        return F.forall("frame", lacks_close)
+
+    answered = responses.withColumn("day_count", F.size("frame").cast("bigint")).where("day_count > 0")
+    return answered.select("fetch_id", F.explode(F.filter(_places(), is_blank)["ticker"]).alias("ticker"), "day_count")
+
+
+def _places() -> Column:
+    """The requested tickers that have all their columns, each with the header position of every metric."""
+
+    def positions(ticker: Column) -> Column:
+        return F.struct(ticker.alias("ticker"), *(_position(metric, ticker).alias(metric) for metric in METRICS))
+
+    def complete(place: Column) -> Column:
+        return F.least(*(place[metric] for metric in METRICS)) > 0
+
+    return F.filter(F.transform(_requested(), positions), complete)
+
+
 def _requested() -> Column:
     return F.array_distinct(F.array_compact("requested"))
 

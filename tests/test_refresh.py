@@ -107,6 +107,7 @@ def test_each_step_runs_alone_from_the_command_line(warehouse, tmp_path, capsys)
         ["dimension", "--companies", updates],
         ["sql", leaders, "--as-of", "2025-01-20", "--output", str(tmp_path / "leaders")],
         ["status"],
+        ["verify"],
     ]
     for name, *arguments in commands:
         assert cli.main([name, warehouse.root, *arguments]) == 0

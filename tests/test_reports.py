@@ -6,9 +6,10 @@ import pytest
 
 from barlake.analytics import history, market, trends
 from barlake.audits import completeness, plausibility
+from barlake.audits.reconciliation import reconcile
 from barlake.dashboard import overview, risk
 from barlake.gold import correlation, performance, prices, sectors, volume
-from barlake.schemas import COMPANY, FETCHED_BAR
+from barlake.schemas import COMPANY, FETCHED_BAR, SILVER
 from tests.builders import NAN, bar, by_day, closes, company, day, fetched, frame, values
 
 
@@ -98,6 +99,20 @@ def test_gaps_and_fills_follow_the_trading_calendar(spark):
     assert values(filled, "date", "close") == [(day(2), 1), (day(3), 1), (day(6), 1), (day(7), 2)]
 
 
+def test_reconciling_finds_missing_changed_doubled_and_misjudged_rows(spark):
+    bronze = [bar("A", number, high=NAN) for number in (1, 1, 2, 3, 4, 5)]
+    changes = [(1, {}), (3, {"volume": 1}), (4, {}), (4, {}), (4, {}), (5, {"status": "invalid_null"}), (6, {})]
+    silver = [bar("A", number, high=None, status="valid") | change for number, change in changes]
+    assert values(reconcile(frame(spark, bronze), frame(spark, silver, SILVER))) == [
+        (day(1), 1, 1, True),
+        (day(2), 1, 0, False),
+        (day(3), 1, 1, False),
+        (day(4), 1, 3, False),
+        (day(5), 1, 1, False),
+        (day(6), 0, 1, False),
+    ]
+
+
 def test_jumps_are_told_apart_by_the_next_bar(spark):
     jumps = plausibility.price_jumps(frame(spark, closes("A", [10, 18, 100, 18, 18, 5])))
     assert by_day(jumps, "kind") == ["spike", "shift", "unconfirmed"]

@@ -8,7 +8,7 @@ import pytest
 from barlake.schemas import BAR, BAR_VALUES, DOUBLE, RESPONSE, TEXT, TIME, struct_of
 from barlake.sources.download import download
 from barlake.sources.frames import frame_of
-from barlake.sources.responses import FetchRange, fetch_range, response_bars, skipped_tickers
+from barlake.sources.responses import FetchRange, blank_tickers, fetch_range, response_bars, skipped_tickers
 from barlake.sources.wide import read_wide, wide_to_long
 from tests.builders import NAN, bar, closes, day, frame, response, values
 
@@ -84,6 +84,12 @@ def test_skipped_tickers_name_their_missing_metrics(spark):
     ]
 
 
+def test_a_ticker_is_blank_only_without_any_close(spark):
+    bars = [bar("BLANK", 1, NAN), bar("BLANK", 2, None), bar("PATCHY", 2), bar("UNASKED", 1, NAN)]
+    answer = response(1, bars, requested=["BLANK", "PATCHY", "GONE"])
+    assert values(blank_tickers(frame(spark, [answer], RESPONSE))) == [(1, "BLANK", 2)]
+
+
 def ticker_list(spark, names):
     return frame_of(spark, zip(names), struct_of(ticker=TEXT))
 
