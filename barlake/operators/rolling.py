@@ -5,7 +5,7 @@ ticker was stored. All operators here use the same partitioning and order: chain
 shuffle and one sort.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from math import gcd
 
@@ -23,6 +23,8 @@ SPIKE_FACTOR, SPIKE_BARS = 1.5, 30
 # to _MAX_BLOCKS frames of at most _BLOCK bars, which earlier rows have already aggregated.
 _BLOCK, _MAX_BLOCKS = 30, 24
 
+_HALF_WORD = 2**32
+
 
 def by_date() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -78,10 +80,12 @@ def with_index_level(days: DataFrame, group: str) -> DataFrame:
 def with_moving_means(bars: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     """Add, for each name in `lengths`, the mean close over that many bars."""
     blocked, blocks = _with_blocks(bars, lengths, total=F.sum("close"))
-    means = {
-        name: F.expr(f"({_add(blocks[name], '{0}_total')}) / ({_add(blocks[name], '{0}_bars')})") for name in lengths
-    }
-    return blocked.withColumns(means).select(*bars.columns, *lengths)
+
+    def mean(frame: list[str]) -> Column:
+        total, count = (_sum(f"{block}_{part}" for block in frame) for part in ("total", "bars"))
+        return F.expr(f"{total} / {count}")
+
+    return blocked.select(*bars.columns, *(mean(blocks[name]).alias(name) for name in lengths))
 
 
 def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int], value: str = "close") -> DataFrame:
@@ -92,14 +96,14 @@ def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int], value: s
     """
     blocked, blocks = _with_blocks(bars, lengths, mean=F.avg(value), variance=F.var_pop(value))
 
-    def deviation(parts: list[str]) -> Column:
-        offset = f"({{0}}_mean - {parts[0]}_mean)"
-        count = _add(parts, "{0}_bars")
-        drift = _add(parts, f"{{0}}_bars * {offset}")
-        squares = _add(parts, f"{{0}}_bars * ({{0}}_variance + {offset} * {offset})")
-        return F.expr(f"sqrt(try_divide(greatest({squares} - ({drift}) * ({drift}) / ({count}), 0), {count} - 1))")
+    def deviation(frame: list[str]) -> Column:
+        offsets = {block: f"({block}_mean - {frame[0]}_mean)" for block in frame}
+        count = _sum(f"{block}_bars" for block in frame)
+        drift = _sum(f"{block}_bars * {offset}" for block, offset in offsets.items())
+        squares = _sum(f"{block}_bars * ({block}_variance + {offset} * {offset})" for block, offset in offsets.items())
+        return F.expr(f"sqrt(try_divide(greatest({squares} - {drift} * {drift} / {count}, 0), {count} - 1))")
 
-    return blocked.withColumns({name: deviation(blocks[name]) for name in lengths}).select(*bars.columns, *lengths)
+    return blocked.select(*bars.columns, *(deviation(blocks[name]).alias(name) for name in lengths))
 
 
 def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float = SPIKE_FACTOR) -> DataFrame:
@@ -109,15 +113,28 @@ def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float
     volume exactly on the threshold is never a signal.
     """
     ratio = Fraction(str(factor))
-    running = {"_total": F.sum(F.coalesce("volume", F.lit(0))), "_known": F.count("volume")}
+    # The two halves of a volume are summed apart, so that no total can overflow. Joining them again takes slow
+    # decimals only in a frame with an absurdly large volume.
+    running = {
+        "_upper": F.expr(f"sum(coalesce(volume DIV {_HALF_WORD}, 0))"),
+        "_lower": F.expr(f"sum(coalesce(volume % {_HALF_WORD}, 0))"),
+        "_known": F.count("volume"),
+    }
     framed = bars.withColumns({name: value.over(so_far()) for name, value in running.items()}).withColumns(
         {name: F.col(name) - F.lag(name, length, 0).over(by_date()) for name in running}
     )
-    high = F.expr(f"volume * _known * {ratio.denominator} > _total * {ratio.numerator}")
+
+    def figures(kind: str) -> Column:
+        total = f"(CAST(_upper AS {kind}) * {_HALF_WORD} + _lower)"
+        high = F.expr(f"CAST(volume AS {kind}) * (_known * {ratio.denominator}) > {total} * {ratio.numerator}")
+        return F.struct(whole_mean(F.expr(total), "_known").alias("mean"), high.alias("high"))
+
+    ordinary = F.col("_upper") < 2**30 // (length * max(ratio.numerator, ratio.denominator)) - length
+    result = F.when(ordinary, figures("BIGINT")).otherwise(figures("DECIMAL(19, 0)"))
     return framed.select(
         *bars.columns,
-        whole_mean("_total", "_known").alias(f"avg_volume_{length}d"),
-        F.when(high, HIGH_VOLUME).otherwise(NORMAL_VOLUME).alias("volume_signal"),
+        result["mean"].alias(f"avg_volume_{length}d"),
+        F.when(result["high"], HIGH_VOLUME).otherwise(NORMAL_VOLUME).alias("volume_signal"),
     )
 
 
@@ -144,5 +161,5 @@ def _with_blocks(
     return bars.withColumns(newest).withColumns(earlier), blocks
 
 
-def _add(blocks: list[str], term: str) -> str:
-    return " + ".join(term.format(block) for block in blocks)
+def _sum(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"

@@ -43,7 +43,9 @@ def join_salted(
     if hot is None:
         return many.join(one, list(key), how)
     pieces = F.coalesce("_pieces", F.lit(1))
-    own_piece, every_piece = F.pmod(F.hash(*many.columns), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    # Hashing the partition in spreads even exact copies, and a repeated task still deals them the same way.
+    own_piece = F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = many.join(hot, list(key), "left").select(*many.columns, own_piece.alias("_salt"))
     repeated = one.join(hot, list(key), "left").select(*one.columns, every_piece.alias("_salt"))
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from barlake.operators.versions import last_version
 from barlake.schemas import BAR, BAR_KEY, COMPANY, FETCH_ORDER
 from barlake.sources.table import PartitionedTable
 from barlake.streaming.live_table import LiveTable, keep_first, merging, ticker_bucket, upserting
+from barlake.streaming.repeats import without_repeats
 
 
 def silver(landing: DataFrame, folder: str) -> LiveTable:
@@ -26,7 +27,7 @@ def silver(landing: DataFrame, folder: str) -> LiveTable:
 
 def quality_counts(landing: DataFrame, folder: str) -> LiveTable:
     """Arrived rows per run day and status. A bar counts once per fetch."""
-    distinct = with_status(landing).select(*BAR_KEY, *FETCH_ORDER, "status").dropDuplicates(["fetch_id", *BAR_KEY])
+    distinct = without_repeats(with_status(landing).select(*BAR_KEY, *FETCH_ORDER, "status"), ["fetch_id", *BAR_KEY])
     counts = distinct.groupBy(day_of("fetched_at").alias("run_day"), "status").agg(F.count("*").alias("row_count"))
     return upserting(counts, folder, F.year("run_day"), ["run_day", "status"])
 

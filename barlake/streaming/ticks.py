@@ -6,13 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_of, slot_of, timestamp
+from barlake.functions.dates import day_of, days_before, slot_of, timestamp
 from barlake.functions.quality import valid_ticks
 from barlake.operators.rolling import by_date, closes_since
 from barlake.schemas import BAR_KEY, DOUBLE, LONG, TEXT, TIME, struct_of
 from barlake.session import checkpoint
 from barlake.sources.table import PartitionedTable
 from barlake.streaming.live_table import LiveTable, keep_first, upserting
+from barlake.streaming.repeats import without_repeats
 
 TRADE_ORDER = ("traded_at", "tick_id")
 
@@ -22,14 +23,14 @@ QUIET_RATIOS = (0.95, 1.05)
 ALERTS = struct_of(ticker=TEXT, date=TIME, tick_id=LONG, traded_at=TIME, price=DOUBLE, prev_close=DOUBLE)
 
 
-def daily_bars(raw_ticks: DataFrame, folder: str, today: date) -> LiveTable:
+def daily_bars(raw_ticks: DataFrame, folder: str, today: date | None = None) -> LiveTable:
     """One bar per ticker and finished day, in the landing schema.
 
-    The bars of `today` are held back from readers but keep building, so they are whole tomorrow.
+    The bars of `today`, by default the day of reading, are held back but keep building, so they are whole tomorrow.
     """
     bars = _distinct_trades_by(raw_ticks, day_of("traded_at").alias("date"), "ticker").agg(*_bar_values())
     job = upserting(bars, folder, F.to_date("date"), BAR_KEY)
-    return replace(job, shown=lambda rows: rows.where(F.col("date") < timestamp(today)))
+    return replace(job, shown=lambda rows: rows.where(F.col("date") < days_before(today, 0)))
 
 
 def intraday_bars(raw_ticks: DataFrame, folder: str, minutes: int = 5) -> LiveTable:
@@ -79,7 +80,7 @@ class PreviousCloses:
 
 def _distinct_trades_by(raw_ticks: DataFrame, *key: Column | str) -> GroupedData:
     """Repeats are dropped by `tick_id`, which spreads the busiest ticker evenly, and tasks then pre-aggregate."""
-    return valid_ticks(raw_ticks).dropDuplicates(["tick_id"]).groupBy(*key)
+    return without_repeats(valid_ticks(raw_ticks), ["tick_id"]).groupBy(*key)
 
 
 def _bar_values() -> list[Column]:

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -58,6 +58,14 @@ def test_unknown_volumes_fill_the_frame_but_not_the_mean(spark):
     assert values(signals.where("volume_signal = 'high_volume'"), "volume") == [301, 600]
 
 
+def test_the_largest_volumes_neither_overflow_nor_lose_a_share(spark):
+    volumes = [2**63 - 1, 2**63 - 2, 1, 3 * 2**61 + 1, 2**61, 3 * 2**61, 7, 8]
+    bars = frame(spark, [bar("A", number, volume=volume) for number, volume in enumerate(volumes)])
+    signals = rolling.with_volume_signal(bars, length=2)
+    assert by_day(signals, "avg_volume_2d")[1:] == [(earlier + later + 1) // 2 for earlier, later in pairwise(volumes)]
+    assert values(signals.where("volume_signal = 'high_volume'"), "volume") == [3 * 2**61 + 1]
+
+
 def test_day_sets_hold_days_across_words_and_before_1970(spark):
     numbers = [*range(-20_160, -20_020), *range(130)]
     stored = day_sets(frame(spark, [bar("A", number) for number in numbers[::3] * 2]))
@@ -99,7 +107,7 @@ def test_medians_are_exact_for_odd_and_even_counts(spark):
 def test_components_follow_long_chains_rings_and_hubs(spark):
     chain = random.Random(0).sample(range(100), 100)
     edges = [
-        *zip(chain, chain[1:]),
+        *pairwise(chain),
         *((299, leaf) for leaf in range(200, 299)),
         *combinations(range(300, 305), 2),
         (400, 400),
