@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import similarity
-from barlake.operators.components import component_roots
+from barlake.operators.components import component_roots, stars
 from barlake.operators.correlation import BLOCK_SIZE, Tile, map_tiles
 from barlake.operators.series import informative, pack_returns
 from barlake.session import checkpoint
@@ -56,9 +56,7 @@ def correlation_clusters(
     def spanning_links(tile: Tile) -> dict[str, pa.Array]:
         """At most one link per ticker that connects what the tile connects, even if all its pairs are linked."""
         i, j = np.nonzero((tile.common_days >= min_days) & (tile.correlation >= threshold) & tile.once())
-        roots = _lowest_connected(len(tile.tickers), tile.rows[i], tile.columns[j])
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return {"node": tile.tickers.take(linked), "root": tile.tickers.take(roots[linked])}
+        return stars(tile.tickers, tile.rows[i], tile.columns[j])
 
     series = informative(pack_returns(bars), min_days)
     roots = component_roots(map_tiles(series, spanning_links, "node string, root string", block_size=block_size))
@@ -94,13 +92,3 @@ def near_twins(
     return found.groupBy("ticker_a", "ticker_b").agg(
         F.max("common_days").alias("common_days"), F.max("correlation").alias("correlation")
     )
-
-
-def _lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of `nodes`, the lowest node that the edges from `a` to `b` connect it to."""
-    roots = np.arange(nodes)
-    while not np.array_equal(roots[a], roots[b]):
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots

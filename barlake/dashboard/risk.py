@@ -70,7 +70,11 @@ def watchlist_correlations(bars: DataFrame, watchlists: DataFrame, block_size: i
     """The full correlation matrix of every watchlist in long form: n members give n² rows, with or without bars."""
     members = watchlists.select(F.col("watchlist_id").alias("group"), "ticker").distinct()
     pairs = map_tiles(
-        pack_returns(bars), lambda tile: tile.pairs(tile.once(with_self=True)), members=members, block_size=block_size
+        pack_returns(bars),
+        lambda tile: tile.pairs(tile.once(with_self=True)),
+        members=members,
+        popular_members=True,
+        block_size=block_size,
     )
     with_ones = pairs.withColumn("correlation", F.expr("if(ticker_a = ticker_b, 1D, correlation)"))
     return mirrored(with_ones).withColumnRenamed("group", "watchlist_id")

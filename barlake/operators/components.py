@@ -4,6 +4,11 @@ The number of passes grows with the logarithm of a component's size, not with th
 and no pass adds edges. Hubs are met by partial aggregation and joins only, never gathered in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +20,32 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Roots themselves and nodes without edges get no row.
     """
-    links = checkpoint(_pointing_down(edges))
+    distinct = _pointing_down(edges)
+    links = checkpoint(distinct.mapInArrow(_stars_of_partition, distinct.schema).distinct())
     while not _only_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
     return links
 
 
+def stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> dict[str, pa.Array]:
+    """Within a task: a link from each `node` to the `root` of its component, for edges between positions in `nodes`."""
+    roots = np.arange(len(nodes))
+    while not np.array_equal(roots[a], roots[b]):
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return {"node": nodes.take(linked), "root": nodes.take(roots[linked])}
+
+
+def _stars_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorten the chains that happen to lie within one partition, which saves whole passes."""
+    if partition := list(batches):
+        ends = pa.Table.from_batches(partition).columns
+        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+        yield pa.record_batch(stars(nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)))
+
+
 def _pointing_down(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where("a != b")
     return proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()

@@ -104,7 +104,10 @@ def test_medians_are_exact_for_odd_and_even_counts(spark):
     assert dict(values(result)) == {count: statistics.median(members) for count, members in groups.items()}
 
 
-def test_components_follow_long_chains_rings_and_hubs(spark):
+@pytest.mark.parametrize("in_one_partition", [True, False])
+def test_components_follow_long_chains_rings_and_hubs(spark, in_one_partition):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", in_one_partition)
     chain = random.Random(0).sample(range(100), 100)
     edges = [
         *pairwise(chain),
@@ -112,7 +115,7 @@ def test_components_follow_long_chains_rings_and_hubs(spark):
         *combinations(range(300, 305), 2),
         (400, 400),
     ]
-    roots = component_roots(frame_of(spark, edges, struct_of(a=LONG, b=LONG)))
+    roots = component_roots(frame_of(session, edges, struct_of(a=LONG, b=LONG)))
     members = [*range(1, 100), *range(201, 300), *range(301, 305)]
     assert values(roots) == [(node, node // 100 * 100) for node in members]
 
@@ -132,7 +135,7 @@ def test_tile_correlations_equal_pairwise_ones(matrix):
 
 
 SPLIT_UP = {
-    "gold.correlation_full": lambda data: correlation_full(data.valid_rows(), block_size=3),
+    "gold.correlation_full": lambda data: correlation_full(data.valid_rows(), block_size=8),
     "dashboard.watchlist_correlation_matrix": lambda data: watchlist_correlations(
         data.valid_rows(), data.watchlists(), block_size=2
     ),
