@@ -24,6 +24,19 @@ def suggest_sectors(bars: DataFrame, companies: DataFrame, held_out: Column, min
     With the market's move taken out, what the training tickers of a sector have in common is the sector's
     own move. A ticker goes to the sector whose move its remaining returns follow most closely.
     """
+    labels = companies.selectExpr("ticker", "sector AS known_sector")
+    labelled = _residuals(bars, min_returns).join(labels, "ticker", "left")
+    residuals = checkpoint(labelled.withColumn("trains", F.isnotnull("known_sector") & ~held_out))
+    training = residuals.where("trains").withColumnRenamed("known_sector", "sector")
+    rows = checkpoint(_closest_sectors(residuals.where("NOT trains"), training))
+
+    accuracy = rows.selectExpr("avg(int(known_sector = predicted_sector))").first()[0]
+    log.info("sector classifier: held-out accuracy %s", accuracy)
+    return Scored(rows, {"accuracy": accuracy})
+
+
+def _residuals(bars: DataFrame, min_returns: int) -> DataFrame:
+    """What is left of each ticker's standardized returns after its share of the market's move."""
     ticker = Window.partitionBy("ticker")
     move = clipped("daily_return", RETURN_LIMIT)
     standard = F.try_divide(move - F.avg(move).over(ticker), F.stddev_samp(move).over(ticker))
@@ -32,26 +45,20 @@ def suggest_sectors(bars: DataFrame, companies: DataFrame, held_out: Column, min
 
     market = scores.groupBy("date").agg(F.avg("z").alias("market"))
     beta = F.try_divide(F.sum(F.expr("z * market")).over(ticker), F.sum(F.expr("market * market")).over(ticker))
-    residuals = checkpoint(
-        scores.join(broadcast_daily(market), "date")
-        .withColumn("residual", F.col("z") - F.coalesce(beta, F.lit(0.0)) * F.col("market"))
-        .join(companies.selectExpr("ticker", "sector AS known_sector"), "ticker", "left")
-        .select("ticker", "date", "residual", "known_sector", (F.isnotnull("known_sector") & ~held_out).alias("trains"))
-    )
+    residual = F.col("z") - F.coalesce(beta, F.lit(0.0)) * F.col("market")
+    return scores.join(broadcast_daily(market), "date").select("ticker", "date", residual.alias("residual"))
 
-    training = residuals.where("trains").withColumnRenamed("known_sector", "sector")
+
+def _closest_sectors(residuals: DataFrame, training: DataFrame) -> DataFrame:
+    """Each ticker's `predicted_sector`. One that shares no moving day with any sector gets the most common."""
     sector_moves = training.groupBy("sector", "date").agg(
         (F.sum("residual") / (F.count("*") + SHRINKAGE_TICKERS)).alias("sector_move")
     )
     likeness = F.expr("try_divide(sum(residual * sector_move), sqrt(sum(sector_move * sector_move)))")
-    compared = residuals.where("NOT trains").join(broadcast_if_small(sector_moves), "date", "left")
+    compared = residuals.join(broadcast_if_small(sector_moves), "date", "left")
     candidates = compared.groupBy("ticker", "known_sector", "sector").agg(likeness.alias("likeness"))
     best = candidates.groupBy("ticker", "known_sector").agg(F.max(F.struct("likeness", "sector")).alias("best"))
 
     most_common = training.agg(F.mode("sector", deterministic=True)).scalar()
     choice = F.when(F.isnull("best.likeness"), most_common).otherwise(F.col("best.sector"))
-    rows = checkpoint(best.select("ticker", "known_sector", choice.alias("predicted_sector")))
-
-    accuracy = rows.selectExpr("avg(int(known_sector = predicted_sector))").first()[0]
-    log.info("sector classifier: held-out accuracy %s", accuracy)
-    return Scored(rows, {"accuracy": accuracy})
+    return best.select("ticker", "known_sector", choice.alias("predicted_sector"))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a later aggregation its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,8 @@
 
 import random
 import statistics
+import subprocess
+import sys
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from barlake.analytics import intraday, peers
@@ -134,6 +137,11 @@ def test_tile_correlations_equal_pairwise_ones(matrix):
         assert correlations[i, j] == pytest.approx(expected, abs=5.001e-5, nan_ok=True)
 
 
+def test_kernels_reach_an_executor_that_lacks_the_package(tmp_path):
+    unpack = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'barlake' not in sys.modules"
+    subprocess.run([sys.executable, "-c", unpack], input=cloudpickle.dumps(pearson_matrix), cwd=tmp_path, check=True)
+
+
 SPLIT_UP = {
     "gold.correlation_full": lambda data: correlation_full(data.valid_rows(), block_size=8),
     "dashboard.watchlist_correlation_matrix": lambda data: watchlist_correlations(
