@@ -1,7 +1,7 @@
 """Forecasts for every bar from one MLlib model pooled over all tickers.
 
 A model learns from the examples whose outcome was known before `test_from`, and predicts the examples
-dated from then on.
+dated from then on. With `pending`, that includes each ticker's newest bars, whose outcome is still null.
 """
 
 import logging
@@ -34,7 +34,9 @@ log = logging.getLogger(__name__)
 VOLATILITY_FLOOR = 0.001
 
 
-def volatility_forecast(bars: DataFrame, test_from: date, horizon: int = 20, lookback: int = 30) -> Scored:
+def volatility_forecast(
+    bars: DataFrame, test_from: date, horizon: int = 20, lookback: int = 30, pending: bool = False
+) -> Scored:
     """Forecast the standard deviation of the next `horizon` returns; that of the last `lookback` is the baseline.
 
     Log volatility is regressed on its averages over a week, a month, a quarter and the ticker's life
@@ -49,7 +51,7 @@ def volatility_forecast(bars: DataFrame, test_from: date, horizon: int = 20, loo
     ).where(F.col("position") > lookback)
     features = [f"ln({name} + {VOLATILITY_FLOOR})" for name in lengths]
     label = f"ln(least(actual, {RETURN_LIMIT}) + {VOLATILITY_FLOOR})"
-    train, test = _split(examples, features, label, ["actual", "baseline"], test_from)
+    train, test = _split(examples, features, label, ["actual", "baseline"], test_from, pending)
 
     if train.agg(F.min("label") < F.max("label")).first()[0]:
         log_volatility = _fit(LinearRegression(solver="normal", regParam=1e-4), train)
@@ -66,7 +68,7 @@ def volatility_forecast(bars: DataFrame, test_from: date, horizon: int = 20, loo
     return Scored(rows, scores)
 
 
-def volume_spike_forecast(bars: DataFrame, test_from: date) -> Scored:
+def volume_spike_forecast(bars: DataFrame, test_from: date, pending: bool = False) -> Scored:
     """The probability that a ticker's next bar raises the high-volume signal.
 
     Volume is persistent, so the features set recent volumes against the 29 bars that will stay in the mean.
@@ -90,10 +92,10 @@ def volume_spike_forecast(bars: DataFrame, test_from: date) -> Scored:
         f"abs(move) / (usual_move + {VOLATILITY_FLOOR})",
         "staying IS NULL",
     ]
-    return _classify(examples, features, "next_is_spike", test_from)
+    return _classify(examples, features, "next_is_spike", test_from, pending)
 
 
-def direction_forecast(bars: DataFrame, test_from: date, lookback: int = 30) -> Scored:
+def direction_forecast(bars: DataFrame, test_from: date, lookback: int = 30, pending: bool = False) -> Scored:
     """The probability that a ticker's next close is higher, for bars with `lookback` earlier ones.
 
     Prices are close to unpredictable, so expect probabilities near one half; the score tells how near.
@@ -117,18 +119,18 @@ def direction_forecast(bars: DataFrame, test_from: date, lookback: int = 30) ->
         "ln(try_divide(volume, usual_volume))",
         "still_share",
     ]
-    return _classify(examples, features, "next_is_up", test_from)
+    return _classify(examples, features, "next_is_up", test_from, pending)
 
 
 def _split(
-    examples: DataFrame, features: Sequence[str], label: str, shown: Sequence[str], test_from: date
+    examples: DataFrame, features: Sequence[str], label: str, shown: Sequence[str], test_from: date, pending: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test examples with `features` and `label`. An unknown feature is 0, and none passes ±10."""
     values = F.array(*(F.expr(f"least(greatest(coalesce(double({feature}), 0), -10), 10)") for feature in features))
-    complete = examples.where("known_on IS NOT NULL").select(
+    wanted = examples.where(F.isnotnull("known_on") | F.lit(pending)).select(
         *BAR_KEY, *shown, "known_on", values.alias("features"), F.expr(f"double({label})").alias("label")
     )
-    stored, split = checkpoint(complete), timestamp(test_from)
+    stored, split = checkpoint(wanted), timestamp(test_from)
     return stored.where(F.col("known_on") < split), stored.where(F.col("date") >= split)
 
 
@@ -139,9 +141,9 @@ def _fit(estimator: LinearRegression | LogisticRegression, train: DataFrame) ->
     return sum(terms, F.lit(model.intercept))
 
 
-def _classify(examples: DataFrame, features: Sequence[str], outcome: str, test_from: date) -> Scored:
+def _classify(examples: DataFrame, features: Sequence[str], outcome: str, test_from: date, pending: bool) -> Scored:
     """Logistic regression for the boolean `outcome`. Without both outcomes to learn from, a smoothed base rate."""
-    train, test = _split(examples, features, outcome, [outcome], test_from)
+    train, test = _split(examples, features, outcome, [outcome], test_from, pending)
     count, positives = train.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < count:
         probability = 1 / (1 + F.exp(-_fit(LogisticRegression(regParam=1e-4, tol=1e-4), train)))

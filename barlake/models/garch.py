@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.audits.plausibility import ORDINARY_RATIOS
+from barlake.functions.dates import midnight_of
 from barlake.operators.matrices import in_chunks, lengths, padded
 from barlake.operators.series import informative, pack_returns
-from barlake.schemas import DOUBLE, LONG, TEXT, struct_of
+from barlake.schemas import DOUBLE, LONG, TEXT, TIME, struct_of
 
 FITS = struct_of(
     ticker=TEXT,
+    last_date=TIME,
     return_count=LONG,
     mean_return=DOUBLE,
     omega=DOUBLE,
@@ -37,12 +39,13 @@ _LOGIT_LIMIT, _SEARCH_STEPS = 8.0, 14
 
 
 def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
-    """The model and next-day volatility of each ticker with `min_returns` returns, not all equal.
+    """The model of each ticker with `min_returns` returns, not all equal, and its volatility after `last_date`.
 
     Jumps of the size of splits and bad prints are no market moves and take no part in the fit.
     """
     ordinary = F.filter("values", lambda gain: (1 + gain).between(*ORDINARY_RATIOS))
-    series = pack_returns(bars).select("ticker", ordinary.alias("values"))
+    last_date = midnight_of(F.array_max("days"))
+    series = pack_returns(bars).select("ticker", last_date.alias("last_date"), ordinary.alias("values"))
     return informative(series, min_returns).mapInArrow(_fit_batches, FITS)
 
 
@@ -61,8 +64,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alpha, beta, misfit, next_variance = (result[:, 0] for result in (*_parameters(point), *_run(days, point)))
         log_likelihood = -(misfit + count * np.log(2 * np.pi * variance)) / 2
         omega, volatilities = variance * (1 - alpha - beta), np.sqrt([variance, variance * next_variance])
-        fit = [longest_first["ticker"], count, mean, omega, alpha, beta, *volatilities, log_likelihood]
-        yield pa.record_batch(fit, FITS.names)
+        fit = [count, mean, omega, alpha, beta, *volatilities, log_likelihood]
+        yield pa.record_batch([longest_first["ticker"], longest_first["last_date"], *fit], FITS.names)
 
 
 def _search(days: list[np.ndarray]) -> np.ndarray:

@@ -52,11 +52,12 @@ def volume_spike_forecast(spark: SparkSession, data_dir: str, test_from: date =
 
 
 def return_direction_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance of a higher close on the next bar, for the bars from `test_from` on.
+    """The chance of a higher close on the next bar, for the bars from `test_from` through each ticker's latest.
 
     Its score measures whether the dashboard's indicators say anything about tomorrow.
     """
-    return forecasts.direction_forecast(Dataset(spark, data_dir).bars("close", "volume"), test_from).rows
+    bars = Dataset(spark, data_dir).bars("close", "volume")
+    return forecasts.direction_forecast(bars, test_from, pending=True).rows
 
 
 def sector_classifier(spark: SparkSession, data_dir: str, hold_out_before: str = "G") -> DataFrame:

@@ -106,6 +106,7 @@ def responses() -> list[dict]:
         lacking | {"header": [name.replace("Close", "Adj Close") for name in lacking["header"]]},
         response(7, walk("BRYVOQ", recent), noon, frame=ragged),
         response(8, [], noon, requested=["ABSENT"]),
+        response(9, [bar("OQARON", recent[4], NAN), bar("OQARON", recent[5], None)], noon),
     ]
 
 

@@ -73,8 +73,10 @@ def results(request, spark, tables):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_equals_its_definition(results, tables, name):
-    assert_same_rows(results[name].result(), run_sql(definition_of(name), tables))
+def test_query_equals_its_definition(results, tables, empty_tables, name):
+    rows = results[name].result()
+    assert_same_rows(rows, run_sql(definition_of(name), tables))
+    assert rows.num_rows or tables == empty_tables, "the tables give this query nothing to find"
 
 
 @pytest.mark.parametrize("name", ORDERED_BY)

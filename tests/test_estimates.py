@@ -176,8 +176,9 @@ def test_the_volume_forecast_tells_spikes_from_normal_days(data):
 def test_the_direction_forecast_learns_a_planted_reversal(spark):
     noise = np.random.default_rng(0).normal(100, 1, (3, 300))
     bars = [row for number, prices in enumerate(noise) for row in closes(f"T{number}", prices, first_day=-200)]
-    result = forecasts.direction_forecast(frame(spark, bars + closes("YOUNG", [1, 2])), TEST_FROM)
-    assert result.rows.count() == 3 * 98
+    result = forecasts.direction_forecast(frame(spark, bars + closes("YOUNG", [1, 2])), TEST_FROM, pending=True)
+    assert result.rows.where("next_is_up IS NOT NULL").count() == 3 * 98
+    assert values(result.rows.where("next_is_up IS NULL AND probability > 0"), "date") == [day(99)] * 3
     assert result.scores["area_under_roc"] > 0.75
 
 
@@ -232,7 +233,7 @@ def test_garch_recovers_planted_parameters(spark):
 
     (fit,) = garch.fit_garch(frame(spark, bars)).collect()
 
-    assert (fit["ticker"], fit["return_count"]) == ("A", len(gains))
+    assert fit[:3] == ("A", day(len(with_split)), len(gains))
     assert (fit["alpha"], fit["beta"]) == pytest.approx((alpha, beta), abs=0.03)
     variance, log_likelihood = fit["long_run_volatility"] ** 2, 0.0
     for surprise in (np.array(gains) - fit["mean_return"]) ** 2:
