@@ -1,11 +1,8 @@
 """What a raw `history` lacks: tickers, days, and bars that came too late to be loaded."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import timestamp
 from barlake.functions.quality import is_valid, with_status
 from barlake.operators.calendar import broadcast_daily, trading_days
 from barlake.operators.day_sets import day_count, day_sets, with_presence
@@ -13,7 +10,6 @@ from barlake.operators.rolling import by_date
 from barlake.operators.versions import distinct_bars
 from barlake.schemas import BAR_KEY
 from barlake.session import checkpoint
-from barlake.sources.responses import fetch_range
 
 
 def ticker_coverage(history: DataFrame, companies: DataFrame) -> DataFrame:
@@ -60,12 +56,3 @@ def late_rows(history: DataFrame, staged: DataFrame) -> DataFrame:
     )
     known = history.select("ticker", F.lit(False).alias("new_ticker")).distinct()
     return tickers.join(known, "ticker", "left").fillna({"new_ticker": True})
-
-
-def fetch_ranges(history: DataFrame, watchlists: DataFrame, run_date: date) -> DataFrame:
-    """Each watched ticker's own high-water mark and the days to fetch for it, `end_date` excluded."""
-    first_start, end = map(timestamp, fetch_range(None, run_date))
-    marks = history.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    start = F.coalesce(F.expr("last_date + INTERVAL 1 DAY"), first_start)
-    watched = watchlists.select("ticker").distinct().join(marks, "ticker", "left")
-    return watched.withColumns({"start_date": start, "end_date": end, "needs_fetch": start < end})

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_of
-from barlake.functions.quality import without_nan
+from barlake.functions.quality import ORDINARY_RATIOS, without_nan
 from barlake.operators.rolling import by_date, so_far, with_returns
 from barlake.operators.skew import HOT_KEY_ROWS, join_salted
 from barlake.operators.versions import last_version
 from barlake.schemas import BAR_KEY, BAR_VALUES, FETCH_ORDER
 
-# The ratios of successive closes that count as ordinary, both ends included.
-ORDINARY_RATIOS = (0.55, 1.8)
-
 
 def price_jumps(bars: DataFrame, ordinary: tuple[float, float] = ORDINARY_RATIOS) -> DataFrame:
     """Closes far from the one before: a "spike" if the next bar is back, a "shift" if not, else "unconfirmed"."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.audits import completeness, dimension, plausibility, validity
 from barlake.defaults import AS_OF
 from barlake.sources.dataset import Dataset
-from barlake.sources.responses import blank_tickers, skipped_tickers
+from barlake.sources.responses import blank_tickers, fetch_ranges, skipped_tickers
 
 
 def skipped_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def ticker_fetch_ranges(spark: SparkSession, data_dir: str, run_date: date = AS_
     With a mark of its own, a new or lagging ticker gets the history that the common mark would deny it.
     """
     data = Dataset(spark, data_dir)
-    return completeness.fetch_ranges(data.history(), data.watchlists(), run_date)
+    return fetch_ranges(data.history(), data.watchlists(), run_date)
 
 
 def price_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per date: the distinct bars of `bronze`, the rows of `silver`, and whether the two agree in every value.
 
     Each side shrinks to a count and a checksum per day, so the layers are never joined row by row. The status is
-    judged afresh, which also finds the days that were loaded under other rules.
+    worked out afresh, which also finds the days that were loaded under other rules.
     """
     expected = _daily_checksums(with_status(distinct_bars(without_nan(bronze), *BAR_VALUES)), "bronze")
     days = expected.join(_daily_checksums(silver, "silver"), "date", "full").fillna(0)

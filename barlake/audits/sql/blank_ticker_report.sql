@@ -1,5 +1,5 @@
 SELECT fetch_id, ticker, count(*) AS day_count
-FROM judged
+FROM validated
 WHERE origin = 'fetched'
 GROUP BY fetch_id, ticker
 HAVING count(close) = 0

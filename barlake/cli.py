@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from inspect import getdoc, signature
 from pkgutil import resolve_name
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from barlake import schemas
 from barlake.audits.reconciliation import reconcile
 from barlake.plans import loads, views
+from barlake.plans.backfill import backfill
 from barlake.plans.dimension import STARTER_TICKERS, load_dimension, starter_companies
 from barlake.plans.keys import DuplicateKeys
 from barlake.plans.refresh import RefreshFailed, refresh
@@ -73,6 +74,12 @@ def _late_bars(options: Namespace) -> None:
     loads.load_late_bars(warehouse, warehouse.spark.read.parquet(options.file), options.run_at)
 
 
+def _backfill(options: Namespace) -> None:
+    """Download the missing history of new and lagging tickers into bronze and silver."""
+    warehouse = _warehouse(options)
+    backfill(warehouse, _tickers(warehouse, options), options.source, options.run_at)
+
+
 def _dimension(options: Namespace) -> None:
     """Upsert company rows into the dimension."""
     warehouse = _warehouse(options)
@@ -136,16 +143,17 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.buckets)
 
 
+def _tickers(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    if options.watchlists:
+        return warehouse.spark.read.parquet(options.watchlists)
+    return frame_of(warehouse.spark, zip(options.tickers), schemas.struct_of(ticker=schemas.TEXT))
+
+
 def _responses(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    spark = warehouse.spark
     if options.responses:
-        return spark.read.schema(schemas.RESPONSE).parquet(options.responses)
-    if options.watchlists:
-        tickers = spark.read.parquet(options.watchlists)
-    else:
-        tickers = frame_of(spark, zip(options.tickers), schemas.struct_of(ticker=schemas.TEXT))
+        return warehouse.spark.read.schema(schemas.RESPONSE).parquet(options.responses)
     days = fetch_range(warehouse.bronze.mark(), options.run_at.date())
-    return download(tickers, days, resolve_name(options.source), options.run_at)
+    return download(_tickers(warehouse, options), days, options.source, options.run_at)
 
 
 def _company_updates(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -161,48 +169,57 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
-def _parser() -> ArgumentParser:
-    warehouse, run_at, tickers, source, file, companies, as_of, output = (
-        ArgumentParser(add_help=False) for _ in range(8)
-    )
-    warehouse.add_argument("warehouse", help="root folder of the warehouse")
-    warehouse.add_argument("--buckets", type=int, help="bucket a new silver table by ticker")
-    run_at.add_argument("--run-at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    tickers.add_argument("--tickers", nargs="+", default=STARTER_TICKERS, help="default: the starter list")
-    origin = source.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--responses", metavar="PATH", help="Parquet table of saved raw responses")
-    origin.add_argument("--source", metavar="MODULE:FUNCTION", help="function that asks the price source")
-    source.add_argument("--watchlists", metavar="PATH", help="Parquet table whose tickers replace --tickers")
-    file.add_argument("file", help="file or folder to read")
-    companies.add_argument("--companies", metavar="PATH", help="Parquet table of updates; default: the starter list")
-    as_of.add_argument("--as-of", type=date.fromisoformat, help="day that periods end on; default: today")
-    output.add_argument("--output", metavar="PATH", help="write the whole result to this new folder")
-    output.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"), help="format of --output")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+# The arguments that commands can take.
+_ARGUMENTS = {
+    "warehouse": {"help": "root folder of the warehouse"},
+    "file": {"help": "file or folder to read"},
+    "statement": {"help": "Spark SQL text"},
+    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the list command"},
+    "tables": {"help": "folder of input tables"},
+    "source": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the price source"},
+    "--source": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the price source"},
+    "--responses": {"metavar": "PATH", "help": "Parquet table of saved raw responses"},
+    "--tickers": {"nargs": "+", "default": STARTER_TICKERS, "help": "default: the starter list"},
+    "--watchlists": {"metavar": "PATH", "help": "Parquet table whose tickers replace --tickers"},
+    "--companies": {"metavar": "PATH", "help": "Parquet table of updates; default: the starter list"},
+    "--buckets": {"type": int, "help": "bucket a new silver table by ticker"},
+    "--run-at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "default: now"},
+    "--as-of": {"type": date.fromisoformat, "metavar": "DAY", "help": "day that periods end on; default: today"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as as_of=2025-06-30"},
+    "--output": {"metavar": "PATH", "help": "write the whole result to this new folder"},
+    "--format": {"default": "parquet", "choices": ("parquet", "csv", "json"), "help": "format of --output"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print without --output"},
+}
+
+_ORIGIN = ("--responses", "--source")
+_OUTPUT = ("--output", "--format", "--show")
+
+_COMMANDS = {
+    "refresh": (_refresh, "warehouse", *_ORIGIN, "--tickers", "--watchlists", "--companies", "--buckets", "--run-at"),
+    "fetch": (_fetch, "warehouse", *_ORIGIN, "--tickers", "--watchlists", "--run-at"),
+    "fetch-wide": (_fetch_wide, "warehouse", "file", "--tickers", "--run-at"),
+    "bronze": (_bronze, "warehouse"),
+    "silver": (_silver, "warehouse", "--buckets", "--run-at"),
+    "dimension": (_dimension, "warehouse", "--companies"),
+    "gold": (_gold, "warehouse", "--as-of", *_OUTPUT),
+    "late-bars": (_late_bars, "warehouse", "file", "--buckets", "--run-at"),
+    "backfill": (_backfill, "warehouse", "source", "--tickers", "--watchlists", "--run-at"),
+    "sql": (_sql, "warehouse", "statement", "--as-of", *_OUTPUT),
+    "status": (_status, "warehouse", *_OUTPUT),
+    "verify": (_verify, "warehouse", *_OUTPUT),
+    "query": (_query, "name", "tables", "--set", *_OUTPUT),
+    "list": (_list,),
+}
 
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="barlake", description="Daily price bars on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[*]; default: as spark-submit decides")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        added.set_defaults(run=run)
-        return added
-
-    command("refresh", _refresh, warehouse, source, tickers, companies, run_at)
-    command("fetch", _fetch, warehouse, source, tickers, run_at)
-    command("fetch-wide", _fetch_wide, warehouse, file, tickers, run_at)
-    command("bronze", _bronze, warehouse)
-    command("silver", _silver, warehouse, run_at)
-    command("late-bars", _late_bars, warehouse, file, run_at)
-    command("dimension", _dimension, warehouse, companies)
-    command("gold", _gold, warehouse, as_of, output)
-    command("sql", _sql, warehouse, as_of, output).add_argument("statement")
-    command("status", _status, warehouse, output)
-    command("verify", _verify, warehouse, output)
-    query = command("query", _query, output)
-    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
-    query.add_argument("tables", help="folder of input tables")
-    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2025-06-30")
-    command("list", _list)
+    for name, (run, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        origin = command.add_mutually_exclusive_group(required=True) if _ORIGIN[0] in arguments else None
+        for argument in arguments:
+            (origin if argument in _ORIGIN else command).add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(run=run, run_at=datetime.now(), buckets=None)
     return parser

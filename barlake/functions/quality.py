@@ -17,6 +17,9 @@ FAULTS = {
     "invalid_volume": "volume <= 0",
 }
 
+# The ratios of successive closes that count as ordinary, both ends included. Others are suspect but valid.
+ORDINARY_RATIOS = (0.55, 1.8)
+
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN prices into null. Spark orders NaN above every number, which would fool the rules."""

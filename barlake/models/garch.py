@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.audits.plausibility import ORDINARY_RATIOS
 from barlake.functions.dates import midnight_of
+from barlake.functions.quality import ORDINARY_RATIOS
 from barlake.operators.matrices import in_chunks, lengths, padded
 from barlake.operators.series import informative, pack_returns
 from barlake.schemas import DOUBLE, LONG, TEXT, TIME, struct_of

@@ -7,7 +7,6 @@ or `Metric_TICKER` on one.
 
 from collections.abc import Callable
 from datetime import date, datetime
-from math import ceil
 
 import pandas as pd
 import pyarrow as pa
@@ -15,41 +14,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barlake.functions.dates import timestamp
+from barlake.operators.calendar import broadcast_daily
 from barlake.schemas import RESPONSE
 from barlake.session import checkpoint
-from barlake.sources.frames import empty_frame
 from barlake.sources.responses import FetchRange
 
 PriceSource = Callable[[list[str], date, date], pd.DataFrame]
 
 
 def download(
-    tickers: DataFrame,
-    days: FetchRange,
+    tickers: DataFrame, days: FetchRange, source: PriceSource, fetched_at: datetime, **limits: int
+) -> DataFrame:
+    """Like `download_ranges`, with the same `days` for every `ticker`."""
+    ranges = tickers.withColumn("start_date", timestamp(days.start))
+    return download_ranges(ranges, days.end, source, fetched_at, **limits)
+
+
+def download_ranges(
+    ranges: DataFrame,
+    end: datetime,
     source: PriceSource,
     fetched_at: datetime,
     tickers_per_request: int = 50,
     parallel_requests: int = 16,
 ) -> DataFrame:
-    """The raw responses of `source` for each distinct `ticker`, in requests of about `tickers_per_request`.
+    """The raw responses of `source` for each `ticker`, from its `start_date` to before `end`.
 
-    The responses are kept in the shared folder, so that reading them again never asks the source again.
-    A failing request is retried with its task, and fails the job if it keeps failing.
+    Tickers that start on the same day share requests of about `tickers_per_request`. The responses are kept in
+    the shared folder, so reading them again never asks the source again. A failing request is retried with its
+    task, and fails the job if it keeps failing.
     """
-    wanted = tickers.select("ticker").distinct()
-    requests = ceil(wanted.count() / tickers_per_request) if days.start < days.end else 0
-    if not requests:
-        return empty_frame(tickers.sparkSession, RESPONSE)
-    schema, start, end = to_arrow_schema(RESPONSE), days.start.date(), days.end.date()
+    wanted = ranges.select("ticker", "start_date").where(F.col("start_date") < timestamp(end)).distinct()
+    requests = wanted.groupBy("start_date").agg(F.ceil(F.count("*") / tickers_per_request).alias("requests"))
+    fetch_id = F.xxhash64("start_date", F.pmod(F.xxhash64("ticker"), F.col("requests")))
+    numbered = wanted.join(broadcast_daily(requests), "start_date").withColumn("fetch_id", fetch_id)
+    schema = to_arrow_schema(RESPONSE)
 
     def ask(key: tuple[pa.Scalar, ...], request: pa.Table) -> pa.Table:
         requested = sorted(request["ticker"].to_pylist())
+        answer = source(requested, request["start_date"][0].as_py().date(), end.date())
         response = {"fetch_id": key[0].as_py(), "fetched_at": fetched_at, "requested": requested}
-        return pa.Table.from_pylist([{**response, **_contents(source(requested, start, end))}], schema)
+        return pa.Table.from_pylist([response | _contents(answer)], schema)
 
-    numbered = wanted.withColumn("request", F.pmod(F.xxhash64("ticker"), requests))
-    spread = numbered.repartition(min(requests, parallel_requests), "request")
-    return checkpoint(spread.groupBy("request").applyInArrow(ask, RESPONSE))
+    spread = numbered.repartition(parallel_requests, "fetch_id")
+    return checkpoint(spread.groupBy("fetch_id").applyInArrow(ask, RESPONSE))
 
 
 def _contents(answer: pd.DataFrame) -> dict[str, list]:

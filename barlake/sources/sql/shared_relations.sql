@@ -18,7 +18,7 @@ raw_rows AS NOT MATERIALIZED (
         WHERE list_has_all(header, [m || '_' || ticker FOR m IN ['Open', 'High', 'Low', 'Close', 'Volume']])
     )
 ),
-judged AS NOT MATERIALIZED (
+validated AS NOT MATERIALIZED (
     SELECT *,
            CASE WHEN open IS NULL OR close IS NULL THEN 'invalid_null'
                 WHEN least(open, close) <= 0 THEN 'invalid_price'
@@ -35,13 +35,13 @@ judged AS NOT MATERIALIZED (
     )
 ),
 history AS (
-    SELECT DISTINCT date, ticker, open, high, low, close, volume, status FROM judged WHERE origin = 'history'
+    SELECT DISTINCT date, ticker, open, high, low, close, volume, status FROM validated WHERE origin = 'history'
 ),
 mark AS (SELECT max(date) AS last_stored FROM bronze_prices),
-staged AS (SELECT * EXCLUDE (origin) FROM judged WHERE origin = 'staged'),
+staged AS (SELECT * EXCLUDE (origin) FROM validated WHERE origin = 'staged'),
 fetched AS (
     SELECT date, ticker, open, high, low, close, volume, status
-    FROM judged
+    FROM validated
     WHERE origin = 'fetched' AND close IS NOT NULL AND date < '2025-08-19'
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ),

@@ -5,7 +5,7 @@ import pytest
 
 from barlake import cli
 from barlake.gold import prices
-from barlake.plans import loads, views
+from barlake.plans import loads, queries, views
 from barlake.plans.dimension import load_dimension
 from barlake.plans.refresh import RefreshFailed, refresh
 from barlake.schemas import COMPANY, COMPANY_UPDATE, RESPONSE
@@ -134,6 +134,21 @@ def test_the_first_refresh_downloads_two_years_of_the_starter_list(warehouse):
     assert warehouse.spark.table("gold_drawdown").count() == 9 * 729
 
 
+def test_a_backfill_completes_new_and_lagging_tickers_without_moving_the_mark(spark, warehouse):
+    warehouse.bronze.append(warehouse.bronze.stage(frame(spark, [bar("CURRENT", 10), bar("LAGGING", 7)])))
+    tickers = ["--tickers", "CURRENT", "LAGGING", "NEW"]
+
+    assert cli.main(["backfill", warehouse.root, f"{__name__}:FLAT_SOURCE", *tickers, "--run-at", "2025-01-20"]) == 0
+
+    assert values(warehouse.bars().groupBy("ticker").count()) == [("CURRENT", 1), ("LAGGING", 4), ("NEW", 721)]
+    assert warehouse.bronze.mark() == day(10)
+
+
+def test_a_folder_without_a_history_is_a_first_run(spark, tmp_path):
+    write_parquet(tmp_path / "fetch_responses.parquet", RESPONSES, RESPONSE)
+    assert queries.fetch_to_landing(spark, str(tmp_path)).count() == 6
+
+
 def test_a_wide_file_is_landed_from_the_command_line(warehouse, tmp_path):
     path = tmp_path / "wide.csv"
     path.write_text("date,open_a,high_a,low_a,close_a,volume_a\n2025-01-02,1,1,1,1,1\n2025-01-19,2,2,2,2,2\n")

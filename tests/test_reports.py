@@ -99,7 +99,7 @@ def test_gaps_and_fills_follow_the_trading_calendar(spark):
     assert values(filled, "date", "close") == [(day(2), 1), (day(3), 1), (day(6), 1), (day(7), 2)]
 
 
-def test_reconciling_finds_missing_changed_doubled_and_misjudged_rows(spark):
+def test_reconciling_finds_missing_changed_doubled_and_mislabelled_rows(spark):
     bronze = [bar("A", number, high=NAN) for number in (1, 1, 2, 3, 4, 5)]
     changes = [(1, {}), (3, {"volume": 1}), (4, {}), (4, {}), (4, {}), (5, {"status": "invalid_null"}), (6, {})]
     silver = [bar("A", number, high=None, status="valid") | change for number, change in changes]
