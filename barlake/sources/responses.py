@@ -52,9 +52,10 @@ def response_bars(responses: DataFrame, days: FetchRange) -> DataFrame:
 
     located = responses.select(*FETCH_ORDER, _places().alias("places"), F.filter("frame", wanted).alias("entries"))
     own_cells = (F.try_element_at("cells", metric).alias(metric.lower()) for metric in METRICS)
+    # A plain inline would make Spark build both arrays twice. The null rows of an outer one have no close.
     cells = (
-        located.select(*FETCH_ORDER, "places", F.inline("entries"))
-        .select(*FETCH_ORDER, "date", "cells", F.inline("places"))
+        located.select(*FETCH_ORDER, "places", F.inline_outer("entries"))
+        .select(*FETCH_ORDER, "date", "cells", F.inline_outer("places"))
         .select(*FETCH_ORDER, *BAR_KEY, *own_cells)
     )
     return last_version(cells_to_bars(cells), BAR_KEY, FETCH_ORDER).select(*BAR.names)

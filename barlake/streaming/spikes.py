@@ -45,7 +45,9 @@ class _SpikeTracker:
 
     def _restate(self, arrivals: DataFrame, first_month: str) -> None:
         """Replace the signals of each arrived ticker `since` its earliest arrived month."""
-        months = self.volumes.partitions_of(self._months_in_reach(arrivals))
+        months = self.volumes.partitions()
+        if min(months) < first_month:
+            months = self.volumes.partitions_of(self._months_in_reach(arrivals))
         # Shuffling whole months moves a twentieth of the rows that the window's own shuffle would.
         in_reach = self.volumes.read_partitions(months).repartition("ticker").join(arrivals, "ticker")
         measured = with_volume_signal(_by_day(in_reach, "since"))
