@@ -7,6 +7,7 @@ A long token is a secret if the first explains it much better than the second.
 import re
 import string
 from collections.abc import Iterator
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.batches import once_per_worker, over_texts, text_bytes, text_chunks
 from barlake.llm.training import draw
+from barlake.sources.frames import frame_of
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -100,7 +102,8 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 200, random_tokens: in
     """Training samples (`text`, `label`) for those who have none: 1 for random strings, 0 for identifiers.
 
     The identifiers are made of the words of up to `max_documents` of `docs` and of words common in code, in the
-    usual styles. The random strings are digests of a counter, in the usual encodings of keys.
+    usual styles. Rulers and table borders count as ordinary too. The random strings are digests of a counter, in the
+    usual encodings of keys.
     """
     spark = docs.sparkSession
     prose = draw(docs.select("doc_id", "text"), max_documents).repartition(_SAMPLE_PARTITIONS)
@@ -128,7 +131,9 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 200, random_tokens: in
         ) AS text""",
         "1 AS label",
     )
-    return identifiers.union(keys)
+    motifs = [*_ALPHABET.decode(), *map("".join, permutations("+/_-", 2)), "+----", "+--------"]
+    rulers = frame_of(spark, [(motif * 40, 0) for motif in motifs], keys.schema).coalesce(1)
+    return identifiers.union(rulers).union(keys)
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
