@@ -136,8 +136,8 @@ class NoticeFinder:
                 offset = max(last + 1 - before, 0)
                 window = joined[offset : last + 1 + after]
                 for edits, pattern in enumerate(self._patterns[number]):
-                    if matches := list(pattern.finditer(window, overlapped=True)):
-                        yield from (_Place(edits, offset + m.start() + 1, offset + m.end() - 1, number) for m in matches)
+                    if spans := [match.span() for match in pattern.finditer(window, overlapped=True)]:
+                        yield from (_Place(edits, offset + start + 1, offset + end - 1, number) for start, end in spans)
                         break
 
 

@@ -79,8 +79,8 @@ def encode_passages(texts: list[bytes]) -> Bags:
     words = split_words(texts)
     counts = np.bincount(words.text, minlength=len(texts))
     sizes = np.maximum(-(-counts // PASSAGE_WORDS), 1)
-    passage = (np.cumsum(sizes) - sizes)[words.text] + positions_within(counts) * sizes[words.text] // counts[words.text]
-    total = int(sizes.sum())
+    first, total = np.cumsum(sizes) - sizes, int(sizes.sum())
+    passage = first[words.text] + positions_within(counts) * sizes[words.text] // counts[words.text]
 
     def shares(owner: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
         table = np.bincount(owner * width + values, minlength=total * width).reshape(total, width)

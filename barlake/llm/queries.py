@@ -14,7 +14,7 @@ from barlake.llm.exact_dedup import VERDICT, mark_exact_duplicates
 from barlake.llm.licenses import COMMON_NOTICES, find_license_notices
 from barlake.llm.packing import cut_into_pieces, pack
 from barlake.llm.quality import fit_quality_model, score_quality
-from barlake.llm.secret_scan import find_secrets, fit_secret_model, labelled_tokens
+from barlake.llm.secret_scan import KNOWN_SHAPES, find_secrets, fit_secret_model, labelled_tokens
 from barlake.llm.sentence_pieces import decode_ids, encode_texts
 from barlake.llm.simhash import near_duplicate_components
 from barlake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -76,7 +76,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
         "array_join(array_sort(array_distinct(notices.label)), ',') AS labels",
         "coalesce(array_max(transform(notices, notice -> 1 - notice.edits / length(notice.phrase))), 0D) AS score",
-        "array_join(transform(notices, notice -> concat_ws(':', notice.label, notice.start, notice.end)), ',') AS spans",
+        "array_join(transform(notices, own -> concat_ws(':', own.label, own.start, own.end)), ',') AS spans",
     )
 
 
@@ -94,7 +94,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     known_shapes = listed.format("filter(spans, span -> span.kind != 'random')")
     return find_secrets(docs, fit_secret_model(labelled_tokens(docs))).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) n_{kind}" for kind in ("assign", "access", "hex")),
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KNOWN_SHAPES),
         f"sha2({known_shapes}, 256) AS base_sha256",
         f"{listed.format('spans')} AS spans",
     )

@@ -19,7 +19,8 @@ from barlake.llm.batches import once_per_worker, over_texts, text_bytes, text_ch
 from barlake.llm.training import draw
 from barlake.sources.frames import frame_of
 
-KINDS = ("assign", "access", "hex", "random")
+KNOWN_SHAPES = ("assign", "access", "hex")
+KINDS = (*KNOWN_SHAPES, "random")
 
 # The known shapes: a value of six or more characters assigned to a telling name, an access key id, a long hex string.
 _ASSIGNMENT = re.compile(
@@ -107,7 +108,8 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 200, random_tokens: in
     """
     spark = docs.sparkSession
     prose = draw(docs.select("doc_id", "text"), max_documents).repartition(_SAMPLE_PARTITIONS)
-    words = prose.select(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w+/])[a-z]++(?![\w+/])"), 0).alias("words"))
+    letters_only = F.lit(r"(?<![\w+/])[a-z]++(?![\w+/])")
+    words = prose.select(F.regexp_extract_all(F.lower("text"), letters_only, 0).alias("words"))
     in_some_order = F.transform(
         F.lit(_CODE_WORDS.split()), lambda word: F.struct(F.xxhash64(word, "id"), word.alias("word"))
     )

@@ -37,7 +37,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     several labels gets the highest. The sample depends on the ids alone, not on how the rows are partitioned.
     """
     usable = labels.selectExpr("doc_id", "try_cast(label AS int) label").where("doc_id IS NOT NULL AND label IN (0, 1)")
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') text").join(F.broadcast(draw(usable, max_documents)), "doc_id")
+    chosen = F.broadcast(draw(usable, max_documents))
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(chosen, "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
     # No single text may crowd out the rest.
     fitting = distinct.where(F.octet_length("text") <= max_bytes // 4)

@@ -55,7 +55,8 @@ def test_the_index_keeps_its_recall_at_every_size(rows):
 def test_pairs_around_the_threshold_are_recalled_and_none_below_it_is_linked(spark, size, offset):
     vectors, topics = clustered(size, 900, 0.14, offset), np.arange(900) % 2
     expected = true_links(vectors, topics).sum(axis=1)
-    found = np.array(values(embedding_components(table(spark, vectors, topics), 0.98, "topic"), "vec_id", "n_links"))[:, 1]
+    components = embedding_components(table(spark, vectors, topics), 0.98, "topic")
+    found = np.array(values(components, "vec_id", "n_links"))[:, 1]
     assert (found <= expected).all()
     assert found.sum() >= 0.99 * expected.sum() > 1000
 

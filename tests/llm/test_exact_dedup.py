@@ -31,7 +31,8 @@ def test_filters_are_stored_and_merged_without_loss(case):
 
 @pytest.mark.parametrize("fan_out_bits", [1, 7])
 def test_one_merge_or_several_find_the_repeated_fingerprints(spark, fan_out_bits):
-    rows = spark.range(0, 900, numPartitions=7).selectExpr("pmod(xxhash64(if(id % 3 = 0, 0, id % 500)), 4096) fingerprint")
+    fingerprint = "pmod(xxhash64(if(id % 3 = 0, 0, id % 500)), 4096) AS fingerprint"
+    rows = spark.range(0, 900, numPartitions=7).selectExpr(fingerprint)
     expected = values(rows.groupBy("fingerprint").count().where("count > 1"))
     assert values(repeated_fingerprints(rows, 12, fan_out_bits)) == expected
 

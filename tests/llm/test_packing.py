@@ -48,9 +48,9 @@ def gapless_fills(placed):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_the_plan_over_counts_equals_best_fit_over_pieces(lengths):
     placed = [
-        (run.first_sequence + slot // run.per_sequence, run.first_offset + slot % run.per_sequence * run.length, run.length)
-        for run in plan_best_fit(Counter(lengths), 24)
-        for slot in range(run.slots)
+        (first_sequence + slot // each, first_offset + slot % each * length, length)
+        for length, _, slots, first_sequence, each, first_offset in plan_best_fit(Counter(lengths), 24)
+        for slot in range(slots)
     ]
     assert Counter(length for *_, length in placed) == Counter(lengths)
     assert gapless_fills(placed) == best_fit_decreasing(lengths, 24)

@@ -26,7 +26,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {number: prose(number, 60 + 20 * number) for number in range(60)}
     texts |= {number: prose(number).replace(" ", "### ") for number in range(60, 90)}
     marks = {number: int(number < 60) for number in texts if number % 2}
-    texts |= {100: texts[1], 101: texts[2].replace(" ", "  ", 3), 102: f"{prose(102, 200)} password: hunter2-madeup end"}
+    texts |= {100: texts[1], 101: texts[2].replace(" ", "  ", 3)}
+    texts[102] = f"{prose(102, 200)} password: hunter2-madeup end"
 
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, texts, marks), str(tmp_path / "stages"))
 

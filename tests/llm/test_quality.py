@@ -51,7 +51,8 @@ def test_a_texts_passages_do_not_depend_on_its_neighbours():
 
 def test_held_out_documents_are_classified(spark, model):
     unseen = documents(spark, [(number, text_of(number)) for number in range(1000, 1200)])
-    right = [(score > 0.5) == (doc_id % 3 > 0) for doc_id, score in values(score_quality(unseen, model), "doc_id", "score")]
+    scores = values(score_quality(unseen, model), "doc_id", "score")
+    right = [(score > 0.5) == (doc_id % 3 > 0) for doc_id, score in scores]
     assert np.mean(right) >= 0.98
 
 

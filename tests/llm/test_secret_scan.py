@@ -26,7 +26,8 @@ def model(spark):
 
 
 def test_known_shapes_equal_their_plain_patterns(model):
-    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "é🙂", "abc", "AKIA", "EXAMPLE0", "0123456789ab", "\n", "."]
+    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "é🙂", "\n", "."]
+    parts += ["abc", "AKIA", "EXAMPLE0", "0123456789ab"]
     chance = random.Random(0)
     for _ in range(3000):
         text = "".join(chance.choices(parts, k=25))
@@ -36,11 +37,13 @@ def test_known_shapes_equal_their_plain_patterns(model):
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
         ]
-        found = [(span.start, KINDS.index(span.kind), span.end) for span in model.spans(text, 1) if span.kind != "random"]
-        assert found == sorted(expected)
+        known = [span for span in model.spans(text, 1) if span.kind != "random"]
+        assert [(span.start, KINDS.index(span.kind), span.end) for span in known] == sorted(expected)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_uppercase + "234567"])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_uppercase + "234567"]
+)
 def test_unseen_random_strings_are_found(model, alphabet):
     chance = random.Random(alphabet)
     found = [bool(model.spans("".join(chance.choices(alphabet, k=32)), 1)) for _ in range(300)]

@@ -18,15 +18,16 @@ MASK = 2**64 - 1
 
 
 def plain_simhash(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    lowered = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def components(fingerprints, distance):
-    links = [(a, b) for a, b in combinations(fingerprints, 2) if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance]
-    return smallest_reachable(fingerprints, links)
+def components(prints, distance):
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return smallest_reachable(prints, links)
 
 
 def test_fingerprints_follow_the_definition():

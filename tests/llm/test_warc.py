@@ -40,15 +40,15 @@ def converted(arcs, folder, **options):
 @pytest.mark.parametrize("version", [1, 2])
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_declared_lengths_decide_where_records_end(spark, version, pack):
-    looks_like_a_record = b"\n" + record("http://inner/", b"x", version) + b"\x00\xff"
+    like_a_record = b"\n" + record("http://inner/", b"x", version) + b"\x00\xff"
     parts = [
         file_header(version),
-        record("http://a.example/with space", HTTP + looks_like_a_record, version, media_type="text/html; charset=x"),
+        record("http://a.example/with space", HTTP + like_a_record, version, media_type="text/html; charset=x"),
         record("dns:a.example", b"192.0.2.7", version, date="199611041421", media_type="text/dns"),
     ]
     found = read_arc(files(spark, b"".join(map(pack, parts)))).where("record_type != 'warcinfo'")
     assert values(found, "offset", "version", "record_type", "url", "captured_at", "payload") == [
-        (len(parts[0]), version, "response", "http://a.example/with space", "1996-11-04T14:21:03Z", looks_like_a_record),
+        (len(parts[0]), version, "response", "http://a.example/with space", "1996-11-04T14:21:03Z", like_a_record),
         (len(parts[0] + parts[1]), version, "resource", "dns:a.example", "1996-11-04T14:21:00Z", b"192.0.2.7"),
     ]
 
