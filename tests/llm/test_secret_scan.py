@@ -32,7 +32,7 @@ def test_known_shapes_equal_their_plain_patterns(model):
     for _ in range(3000):
         text = "".join(chance.choices(parts, k=25))
         expected = [
-            (match.start(), KINDS.index(kind), match.end())
+            (match.start(group), KINDS.index(kind), match.end())
             for kind, (pattern, group, least) in SHAPES.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
