@@ -25,6 +25,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def extent(self) -> str:
+        """The number and total size of the files here, which tells whether files have been added since."""
+        summary = self._files.getContentSummary(self._to_path(self.path))
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+
+    def is_flat(self) -> bool:
+        """Whether this is a folder, not a file, and has no folders in it."""
+        return self._files.getContentSummary(self._to_path(self.path)).getDirectoryCount() == 1
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -9,7 +9,7 @@ import json
 import time
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from uuid import uuid4
 
@@ -25,13 +25,17 @@ from barlake.sources.frames import empty_frame
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. Its latest date lets incremental reads pass it over without opening it."""
+    """One folder of a table. Its latest date lets incremental reads pass it over without opening it.
+
+    Others may add to an `adopted` folder, so its date holds only while the folder has the recorded `extent`.
+    """
 
     folder: str
     last_date: str | None = None
     partition: str | None = None
     buckets: int | None = None
     adopted: bool = False
+    extent: str | None = None
 
     def reaches_past(self, mark: datetime | None) -> bool:
         return self.last_date is not None and (mark is None or datetime.fromisoformat(self.last_date) > mark)
@@ -98,6 +102,10 @@ class VersionedFolders:
         listed = json.loads(self._folder.read_text(_version_file(version))) if version else []
         return [Part(**part) for part in listed]
 
+    def _partitions_in(self, folder: str) -> list[Part]:
+        written = [name for name in self._folder.names(folder) if name.startswith("part=")]
+        return [Part(f"{folder}/{name}", partition=name.removeprefix("part=")) for name in written]
+
     def _commit(self, base_version: int, parts: list[Part]) -> None:
         """Raises FileExistsError if the table has changed since `base_version`."""
         self._folder.create_text(_version_file(base_version + 1), json.dumps([asdict(part) for part in parts]))
@@ -120,13 +128,14 @@ class Table(VersionedFolders):
         super().__init__(spark, path, schema)
         self._first_buckets = buckets
         self._on_change = on_change
+        self._last_dates: dict[tuple[str, str], str | None] = {}
 
     def buckets(self) -> int | None:
         """The number of buckets by ticker, if any. The first batch settles it for all later ones."""
         return next((part.buckets for part in self._parts()), self._first_buckets)
 
     def mark(self) -> datetime | None:
-        """The high-water mark: the latest `date` in the table, or None if it has no rows. No data is read."""
+        """The high-water mark: the latest `date` in the table, or None if it has no rows."""
         return max((datetime.fromisoformat(part.last_date) for part in self._parts() if part.last_date), default=None)
 
     def has_rows_after(self, mark: datetime | None) -> bool:
@@ -144,12 +153,18 @@ class Table(VersionedFolders):
     def adopt(self, path: str, last_date: datetime | None = None) -> None:
         """Make existing Parquet data the table's content where it lies. It is neither copied nor ever changed.
 
-        Its `last_date` is looked up unless the caller knows it.
+        Its `last_date` is looked up unless the caller knows it. Files that are added later count, and move the mark.
         """
-        version, location = self.version(), Folder(self.spark, path).path
-        if last_date is None and "date" in self.schema.names:
-            last_date = self._read([Part(location, adopted=True)]).agg(F.max("date")).first()[0]
-        self._commit(version, [Part(location, last_date and last_date.isoformat(), adopted=True)])
+        version, folder = self.version(), Folder(self.spark, path)
+        known = {"last_date": last_date.isoformat(), "extent": folder.extent()} if last_date else {}
+        self._commit(version, [self._up_to_date(Part(folder.path, adopted=True, **known))])
+
+    def make_flat(self) -> None:
+        """Replace adopted data by a copy if it is a single file or has folders in it, which no catalog can point at."""
+        for part in self._parts():
+            if part.adopted and not Folder(self.spark, part.folder).is_flat():
+                copy = self.stage(self._read([part]))
+                self._commit(copy.version, [copy.part if own.folder == part.folder else own for own in self._parts()])
 
     def stage(self, rows: DataFrame, **aggregates: Column) -> Staged:
         """Write `rows` out of readers' sight. `aggregates` may use columns beyond the schema and cost no pass."""
@@ -165,6 +180,9 @@ class Table(VersionedFolders):
         last_date = seen.pop("last_date", None)
         return Staged(version, Part(folder, last_date and last_date.isoformat(), buckets=buckets), seen)
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._read([staged.part])
+
     def append(self, staged: Staged) -> DataFrame:
         """Add staged rows to the table and return them as stored. Without rows, nothing changes."""
         if not staged.row_count:
@@ -182,6 +200,43 @@ class Table(VersionedFolders):
         """Remove the files that `stage` has just written."""
         self._folder.remove_if_own(staged.part.folder)
 
+    def regroup(
+        self, locations: Collection[str], rows: DataFrame, approve: Callable[[DataFrame], Mapping[str, datetime]]
+    ) -> None:
+        """Put `rows` in the place of the folders at `locations`, in a folder for each value of their column `part`.
+
+        `approve` gets the rows as they were written. It returns the last date of each part, or raises to refuse them.
+        """
+        version, folder, buckets = self.version(), self._folder.new_data_folder(), self.buckets()
+        try:
+            _write(rows, f"{self.path}/{folder}", buckets, "part")
+            written = self._partitions_in(folder)
+            last_dates = approve(self._read(written))
+        except Exception:
+            self._folder.remove_if_own(folder)
+            raise
+        added = [replace(part, last_date=last_dates[part.partition].isoformat(), buckets=buckets) for part in written]
+        self._commit(version, [part for part in self._parts() if self._location(part) not in locations] + added)
+
+    def locations_by_partition(self) -> dict[str | None, list[str]]:
+        """The current folders by the part that `regroup` gave them; under None, those that loads have added."""
+        found = {}
+        for part in self._parts():
+            found.setdefault(part.partition, []).append(self._location(part))
+        return found
+
+    def _parts(self) -> list[Part]:
+        return [self._up_to_date(part) if part.adopted else part for part in super()._parts()]
+
+    def _up_to_date(self, adopted: Part) -> Part:
+        extent = Folder(self.spark, adopted.folder).extent()
+        if extent == adopted.extent or "date" not in self.schema.names:
+            return adopted
+        if (adopted.folder, extent) not in self._last_dates:
+            last_date = self._read([adopted]).agg(F.max("date")).first()[0]
+            self._last_dates[adopted.folder, extent] = last_date and last_date.isoformat()
+        return replace(adopted, last_date=self._last_dates[adopted.folder, extent], extent=extent)
+
     def _commit(self, base_version: int, parts: list[Part]) -> None:
         super()._commit(base_version, parts)
         if self._on_change and parts:
@@ -225,11 +280,24 @@ class PartitionedTable(VersionedFolders):
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         spread = rows.to(self.schema).withColumn("part", self._partition).hint("rebalance", "part")
         spread.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        written = [name for name in self._folder.names(folder) if name.startswith("part=")]
-        added = [Part(f"{folder}/{name}", partition=name.removeprefix("part=")) for name in written]
-        if if_any is not None and self._read(added).where(if_any).isEmpty():
+        added = self._partitions_in(folder)
+        changes_nothing = version and not added and not partitions
+        if changes_nothing or (if_any is not None and self._read(added).where(if_any).isEmpty()):
             self._folder.remove_if_own(folder)
             return
+        self._exchange(version, partitions, added)
+
+    def write_partition(self, partition: str, rows: DataFrame) -> str:
+        """Make `rows`, which all belong to `partition`, its whole content without a shuffle. Returns their folder."""
+        version, part = self.version(), Part(self._folder.new_data_folder(), partition=partition)
+        rows.to(self.schema).write.parquet(self._location(part))
+        self._exchange(version, {partition}, [part])
+        return self._location(part)
+
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        self._exchange(self.version(), partitions, [])
+
+    def _exchange(self, version: int, partitions: Collection[str], added: list[Part]) -> None:
         stored = self._parts()
         self._commit(version, [part for part in stored if part.partition not in partitions] + added)
         self._retire([part for part in stored if part.partition in partitions])
@@ -241,13 +309,14 @@ class PartitionedTable(VersionedFolders):
             self._folder.remove_if_own(self._expiring.popleft()[1].folder)
 
 
-def _write(rows: DataFrame, path: str, buckets: int | None) -> None:
+def _write(rows: DataFrame, path: str, buckets: int | None, *partition: str) -> None:
+    writer = rows.write.partitionBy(*partition)
     if not buckets:
-        rows.write.parquet(path)
+        writer.parquet(path)
         return
     # Spark writes buckets only through the catalog. The table is external, so dropping it keeps the files.
     name = f"barlake_batch_{uuid4().hex}"
-    rows.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY).saveAsTable(name, "parquet", path=path)
+    writer.bucketBy(buckets, "ticker").sortBy(*BAR_KEY).saveAsTable(name, "parquet", path=path)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 

@@ -7,11 +7,9 @@ from barlake.functions.dates import month_of
 from barlake.functions.numeric import pct_change, rounded, whole_mean
 from barlake.functions.quality import valid_rows
 from barlake.gold.companies import with_company
-from barlake.schemas import LONG, TEXT, TIME, struct_of
-from barlake.sources.table import PartitionedTable
-from barlake.streaming.live_table import LiveTable, ticker_bucket, upsert_into, upserting
-
-SECTOR_VOLUMES = struct_of(month=TIME, sector=TEXT, bar_count=LONG, total_volume=LONG, avg_daily_volume=LONG)
+from barlake.schemas import BAR_KEY
+from barlake.streaming.live_table import LiveTable, ticker_bucket, upserting
+from barlake.streaming.repeats import without_repeats
 
 
 def latest_drawdown(raw_bars: DataFrame, folder: str) -> LiveTable:
@@ -34,33 +32,13 @@ def latest_drawdown(raw_bars: DataFrame, folder: str) -> LiveTable:
 def sector_monthly_volume(raw_bars: DataFrame, companies: DataFrame, folder: str) -> LiveTable:
     """Bars and volume per month and sector, with no repeat counted again however late it comes.
 
-    The state is a set of at most 31 bars per ticker and month. Unlike a streaming `dropDuplicates`, that folds
-    copies before the shuffle. Each batch stores the changed ticker-months and sums up the months they lie in.
+    The totals are running sums over the bars not seen before, so a batch reads nothing of earlier ones.
     """
-    bars = F.collect_set(F.struct(F.dayofmonth("date").alias("day"), "volume"))
-    volumes = F.array_compact(bars["volume"])
-    months = valid_rows(raw_bars).groupBy("ticker", month_of("date").alias("month"))
-    changes = months.agg(
-        F.size(bars).alias("bars"),
-        F.size(volumes).alias("volumes"),
-        F.aggregate(volumes, F.lit(0).cast("bigint"), lambda total, volume: total + volume).alias("volume"),
-    )
-    spark = raw_bars.sparkSession
-    tickers = PartitionedTable(spark, f"{folder}/tickers", changes.schema, F.to_date("month"))
-    sectors = PartitionedTable(spark, f"{folder}/table", SECTOR_VOLUMES, F.year("month"))
-
-    def apply(batch: DataFrame) -> None:
-        touched = upsert_into(tickers, batch, ["ticker", "month"])
-        upsert_into(sectors, _sector_totals(tickers.read_partitions(touched), companies), ["month", "sector"])
-
-    return LiveTable(folder, changes, sectors, apply)
-
-
-def _sector_totals(ticker_months: DataFrame, companies: DataFrame) -> DataFrame:
-    total, known = F.sum("volume"), F.sum("volumes")
-    sectors = with_company(ticker_months, companies, "sector").groupBy("month", "sector")
-    return sectors.agg(
-        F.sum("bars").alias("bar_count"),
-        F.when(known > 0, total).alias("total_volume"),
-        whole_mean(total, known).alias("avg_daily_volume"),
+    bars = without_repeats(valid_rows(raw_bars).select(*BAR_KEY, "volume"), BAR_KEY)
+    sectors = with_company(bars, companies, "sector").groupBy(month_of("date").alias("month"), "sector")
+    totals = sectors.agg(
+        F.count("*").alias("bar_count"),
+        F.sum("volume").alias("total_volume"),
+        whole_mean(F.sum("volume"), F.count("volume")).alias("avg_daily_volume"),
     )
+    return upserting(totals, folder, F.year("month"), ["month", "sector"])

@@ -9,8 +9,9 @@ from barlake.functions.dates import day_of, month_of
 from barlake.functions.quality import with_status
 from barlake.operators.versions import last_version
 from barlake.schemas import BAR, BAR_KEY, COMPANY, FETCH_ORDER
+from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
-from barlake.streaming.live_table import LiveTable, keep_first, merging, ticker_bucket, upserting
+from barlake.streaming.live_table import LiveTable, keep_first, ticker_bucket, upserting
 from barlake.streaming.repeats import without_repeats
 
 
@@ -34,12 +35,9 @@ def quality_counts(landing: DataFrame, folder: str) -> LiveTable:
 
 def dimension(updates: DataFrame, companies: DataFrame, folder: str) -> LiveTable:
     """The `companies` it began with, overwritten by each ticker's highest update so far."""
-    job = merging(
-        updates.select(*COMPANY.names, F.col("update_id").alias("last_update_id")),
-        folder,
-        ticker_bucket(),
-        lambda stored, batch: last_version(batch.unionByName(stored), ["ticker"], ["last_update_id"]),
-    )
-    if not job.table.version():
-        job.table.replace_partitions((), companies.withColumn("last_update_id", F.lit(None).cast("bigint")))
-    return job
+    rows = updates.select(*COMPANY.names, F.col("update_id").alias("last_update_id"))
+    key, order = ["ticker"], ["last_update_id"]
+    table = KeyedTable(updates.sparkSession, f"{folder}/table", rows.schema, ticker_bucket(), key, order)
+    if not table.version():
+        table.upsert(companies.withColumn("last_update_id", F.lit(None).cast("bigint")))
+    return LiveTable(folder, rows, table, lambda batch: table.upsert(last_version(batch, key, order)))

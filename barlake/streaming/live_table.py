@@ -7,14 +7,13 @@ applied twice, so a restart neither loses nor repeats a row.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.versions import first_version, overlay
-from barlake.session import is_local
+from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
 
 # Used unless the session says otherwise. State that no watermark trims belongs on disk, not on the heap.
@@ -31,8 +30,6 @@ SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.force
 
 TICKER_BUCKETS = 16
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -53,7 +50,7 @@ class LiveTable:
         writer = writer.foreachBatch(lambda batch, _: self._apply_adaptively(batch))
         spark = self.stream.sparkSession
         # A starting query copies the session's settings, so the session can have its own back right away.
-        with _settings(spark, _state_settings(spark)):
+        with _settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -69,32 +66,10 @@ class LiveTable:
             self.apply(batch)
 
 
-def merging(stream: DataFrame, folder: str, partition: Column, merge: Merge) -> LiveTable:
-    """A table whose touched partitions become `merge(stored, batch)` with every batch."""
-    table = PartitionedTable(stream.sparkSession, f"{folder}/table", stream.schema, partition)
-    return LiveTable(folder, stream, table, lambda batch: merge_into(table, batch, merge))
-
-
 def upserting(aggregates: DataFrame, folder: str, partition: Column, key: Sequence[str]) -> LiveTable:
-    """A table with the latest value of each `key` of a streaming aggregation."""
-    return merging(aggregates, folder, partition, partial(overlay, key=key))
-
-
-def merge_into(table: PartitionedTable, batch: DataFrame, merge: Merge) -> set[str]:
-    """Rewrite the partitions that `batch` touches as `merge(stored, batch)`, all or nothing, and return them."""
-    if not table.partitions():
-        table.replace_partitions((), merge(table.read(), batch))
-        return table.partitions()
-    with cached(batch) as rows:
-        touched = table.partitions_of(rows)
-        if touched:
-            table.replace_partitions(touched, merge(table.read_partitions(touched), rows))
-    return touched
-
-
-def upsert_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> set[str]:
-    """Let the rows of `batch` replace the stored ones with the same `key`. Returns the touched partitions."""
-    return merge_into(table, batch, partial(overlay, key=key))
+    """A table with the latest value of each `key` of a streaming aggregation. A batch writes only its changed rows."""
+    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema, partition, key)
+    return LiveTable(folder, aggregates, table, table.upsert)
 
 
 def keep_first(table: PartitionedTable, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
@@ -132,14 +107,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         kept.unpersist()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Every shuffle partition opens its own state store, and one machine has no use for Spark's 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the duration of a block."""

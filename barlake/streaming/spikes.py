@@ -1,22 +1,29 @@
 """High-volume signals from a stream of raw bars, corrected when late bars change an average.
 
-A late bar can reach anywhere into a ticker's past, so all volumes are kept, one row per ticker and month.
-Their counts tell which months a batch has to look at; for the bars of a new day, the last three.
+A late bar can reach anywhere into a ticker's past, so all volumes are kept, by ticker and month. A batch appends its
+volumes, reads back only as many months as fill its tickers' frames (for the bars of a new day, three), and writes
+only the signals that changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barlake.functions.dates import month_of
+from barlake.functions.dates import day_number, month_of
 from barlake.functions.quality import valid_rows
 from barlake.operators.rolling import HIGH_VOLUME, SPIKE_BARS, with_volume_signal
 from barlake.schemas import BAR_KEY, LONG, TEXT, TIME, struct_of
+from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
-from barlake.streaming.live_table import LiveTable, cached
+from barlake.streaming.live_table import LiveTable, cached, ticker_bucket
 
-VOLUMES = struct_of(ticker=TEXT, month=TIME, bar_count=LONG, bars=ArrayType(struct_of(date=TIME, volume=LONG)))
+VOLUMES = struct_of(ticker=TEXT, month=TIME, bars=ArrayType(struct_of(date=TIME, volume=LONG)))
 SIGNALS = struct_of(ticker=TEXT, date=TIME, volume=LONG, avg_volume_30d=LONG)
+FIRST_MONTHS = struct_of(ticker=TEXT, first_month=TIME, earliness=LONG)
+
+_FIRST_LOOK_BACK = 2
 
 
 def volume_spikes(raw_bars: DataFrame, folder: str) -> LiveTable:
@@ -28,49 +35,56 @@ def volume_spikes(raw_bars: DataFrame, folder: str) -> LiveTable:
 class _SpikeTracker:
     def __init__(self, spark: SparkSession, folder: str):
         self.volumes = PartitionedTable(spark, f"{folder}/volumes", VOLUMES, F.to_date("month"))
-        self.signals = PartitionedTable(spark, f"{folder}/table", SIGNALS, F.to_date(month_of("date")))
+        self.firsts = KeyedTable(spark, f"{folder}/firsts", FIRST_MONTHS, ticker_bucket(), ["ticker"], ["earliness"])
+        self.signals = KeyedTable(spark, f"{folder}/table", SIGNALS, F.to_date(month_of("date")), BAR_KEY)
 
     def apply(self, batch: DataFrame) -> None:
-        """Store the batch's volumes, then restate the signals that they affect. Either step can be repeated."""
+        """Store the batch's volumes, then restate the signals that they affect. Every step can be repeated."""
         with cached(_by_month(batch)) as arrived:
             months = self.volumes.partitions_of(arrived)
             if months:
-                self._store(arrived, months)
-                self._restate(arrived.groupBy("ticker").agg(F.min("month").alias("since")), min(months))
+                arrivals = arrived.groupBy("ticker").agg(F.min("month").alias("since"))
+                self._store(arrived, arrivals)
+                self._restate(arrivals, min(months))
 
-    def _store(self, arrived: DataFrame, months: set[str]) -> None:
-        if months & self.volumes.partitions():
-            arrived = _by_month(_by_day(arrived.unionByName(self.volumes.read_partitions(months))))
-        self.volumes.replace_partitions(months, arrived)
+    def _store(self, arrived: DataFrame, arrivals: DataFrame) -> None:
+        if crowded := self.volumes.crowded_partitions():
+            self.volumes.replace_partitions(crowded, _by_month(self._bars(crowded)))
+        self.volumes.replace_partitions((), arrived)
+        self.firsts.upsert(arrivals.withColumns({"first_month": F.col("since"), "earliness": -day_number("since")}))
 
     def _restate(self, arrivals: DataFrame, first_month: str) -> None:
-        """Replace the signals of each arrived ticker `since` its earliest arrived month."""
-        months = self.volumes.partitions()
-        if min(months) < first_month:
-            months = self.volumes.partitions_of(self._months_in_reach(arrivals))
-        # Shuffling whole months moves a twentieth of the rows that the window's own shuffle would.
-        in_reach = self.volumes.read_partitions(months).repartition("ticker").join(arrivals, "ticker")
-        measured = with_volume_signal(_by_day(in_reach, "since"))
+        """Raise, correct and withdraw the signals of each arrived ticker `since` its earliest arrived month."""
+        months = self._months_in_reach(arrivals, first_month)
+        measured = with_volume_signal(self._bars(months, arrivals))
         raised = measured.where((F.col("date") >= F.col("since")) & (F.col("volume_signal") == HIGH_VOLUME))
 
-        changed = {month for month in months if month >= first_month}
-        standing = self.signals.read_partitions(changed).join(arrivals, "ticker", "left")
-        kept = standing.where("since IS NULL OR date < since")
-        self.signals.replace_partitions(changed, raised.select(*SIGNALS.names).union(kept.select(*SIGNALS.names)))
-
-    def _months_in_reach(self, arrivals: DataFrame) -> DataFrame:
-        """Per arrived ticker: its months from the arrival on, and enough earlier ones to fill a frame."""
-        earlier_bars = F.when(F.col("month") < F.col("since"), F.col("bar_count")).otherwise(0)
-        nearer = Window.partitionBy("ticker").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-        counted = self.volumes.read().join(arrivals, "ticker").withColumn("found", F.sum(earlier_bars).over(nearer))
-        return counted.where(F.coalesce("found", F.lit(0)) < SPIKE_BARS - 1)
+        stored = self.signals.read_partitions({own for own in months if own >= first_month}, arrivals.select("ticker"))
+        standing = stored.join(arrivals, "ticker").where("date >= since").selectExpr(*BAR_KEY, "avg_volume_30d AS was")
+        compared = raised.join(standing, list(BAR_KEY), "full")
+        self.signals.upsert(compared.where("avg_volume_30d IS DISTINCT FROM was"), deleted=F.isnull("avg_volume_30d"))
+
+    def _months_in_reach(self, arrivals: DataFrame, first_month: str) -> list[str]:
+        """The months from `first_month` on, and as many earlier ones as give each ticker a full frame or all it has."""
+        months, back = sorted(self.volumes.partitions()), _FIRST_LOOK_BACK
+        while (start := months.index(first_month) - back) > 0:
+            earlier = self._bars(months[start:], arrivals).groupBy("ticker").agg(F.expr("count_if(date < since) bars"))
+            short = earlier.where(F.col("bars") < SPIKE_BARS - 1).select("ticker")
+            firsts = self.firsts.read_partitions(self.firsts.partitions(), among=short)
+            if firsts.where(F.to_date("first_month") < F.lit(months[start]).cast("date")).isEmpty():
+                return months[start:]
+            back *= 2
+        return months
+
+    def _bars(self, months: Collection[str], arrivals: DataFrame | None = None) -> DataFrame:
+        """The distinct stored bars of `months`; with `arrivals`, those of its tickers, with its columns."""
+        # Shuffling whole months moves a twentieth of the rows that the window's own shuffle would.
+        stored = self.volumes.read_partitions(months)
+        chosen = (stored if arrivals is None else stored.join(arrivals, "ticker")).repartition("ticker")
+        return chosen.select("*", F.inline("bars")).drop("month", "bars").distinct()
 
 
 def _by_month(bars: DataFrame) -> DataFrame:
     """Each ticker's month as a set of at most 31 bars. Repeats fold away before the shuffle."""
     months = bars.groupBy("ticker", month_of("date").alias("month"))
-    return months.agg(F.collect_set(F.struct("date", "volume")).alias("bars")).withColumn("bar_count", F.size("bars"))
-
-
-def _by_day(months: DataFrame, *kept: str) -> DataFrame:
-    return months.select("ticker", *kept, F.inline("bars"))
+    return months.agg(F.collect_set(F.struct("date", "volume")).alias("bars"))

@@ -1,18 +1,19 @@
 """Bars and alerts from the live feed of raw trades."""
 
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_of, days_before, slot_of, timestamp
+from barlake.functions.dates import day_of, slot_of, timestamp
 from barlake.functions.quality import valid_ticks
 from barlake.operators.rolling import by_date, closes_since
-from barlake.schemas import BAR_KEY, DOUBLE, LONG, TEXT, TIME, struct_of
+from barlake.operators.skew import HOT_KEY_ROWS, join_salted
+from barlake.schemas import BAR, BAR_KEY, DOUBLE, LONG, TEXT, TIME, struct_of
 from barlake.session import checkpoint
+from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
-from barlake.streaming.live_table import LiveTable, keep_first, upserting
+from barlake.streaming.live_table import LiveTable, cached, keep_first, upserting
 from barlake.streaming.repeats import without_repeats
 
 TRADE_ORDER = ("traded_at", "tick_id")
@@ -26,11 +27,31 @@ ALERTS = struct_of(ticker=TEXT, date=TIME, tick_id=LONG, traded_at=TIME, price=D
 def daily_bars(raw_ticks: DataFrame, folder: str, today: date | None = None) -> LiveTable:
     """One bar per ticker and finished day, in the landing schema.
 
-    The bars of `today`, by default the day of reading, are held back but keep building, so they are whole tomorrow.
+    The table never holds a bar of `today`, by default the current day, or a later one. Such bars keep building in a
+    side table, and move over when the job is next set up or gets a batch after their day has ended.
     """
     bars = _distinct_trades_by(raw_ticks, day_of("traded_at").alias("date"), "ticker").agg(*_bar_values())
-    job = upserting(bars, folder, F.to_date("date"), BAR_KEY)
-    return replace(job, shown=lambda rows: rows.where(F.col("date") < days_before(today, 0)))
+    finished, building = (
+        KeyedTable(raw_ticks.sparkSession, f"{folder}/{name}", BAR, F.to_date("date"), BAR_KEY)
+        for name in ("table", "building")
+    )
+
+    def close_ended_days() -> Column:
+        """Also tells which bars are still open."""
+        current = f"{today or date.today():%Y-%m-%d}"
+        if ended := {day for day in building.partitions() if day < current}:
+            finished.upsert(building.read_partitions(ended))
+            building.drop_partitions(ended)
+        return F.col("date") >= timestamp(date.fromisoformat(current))
+
+    def apply(batch: DataFrame) -> None:
+        is_open = close_ended_days()
+        with cached(batch) as changed:
+            finished.upsert(changed.where(~is_open))
+            building.upsert(changed.where(is_open))
+
+    close_ended_days()
+    return LiveTable(folder, bars, finished, apply)
 
 
 def intraday_bars(raw_ticks: DataFrame, folder: str, minutes: int = 5) -> LiveTable:
@@ -51,13 +72,19 @@ def price_move_alerts(
     def apply(batch: DataFrame) -> None:
         days = [row["date"] for row in batch.select("date").distinct().collect()]
         if days:
-            compared = batch.join(previous_closes.on(days), list(BAR_KEY))
-            moved = compared.where(~(F.col("price") / F.col("prev_close")).between(*quiet)).select(*ALERTS.names)
-            keep_first(alerts, moved, BAR_KEY, TRADE_ORDER)
+            keep_first(alerts, price_moves(batch, previous_closes.on(days), quiet), BAR_KEY, TRADE_ORDER)
 
     return LiveTable(folder, valid_ticks(raw_ticks).withColumn("date", day_of("traded_at")), alerts, apply)
 
 
+def price_moves(
+    trades: DataFrame, closes: DataFrame, quiet: tuple[float, float], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The `trades` outside the `quiet` band around their day's `prev_close`. A busy ticker is spread over tasks."""
+    compared = join_salted(trades, closes, BAR_KEY, max_rows=hot_rows)
+    return compared.where(~(F.col("price") / F.col("prev_close")).between(*quiet)).select(*ALERTS.names)
+
+
 class PreviousCloses:
     """Looks up closes for a stream. It reads the history again only when trades of a further day arrive."""
 

@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake.defaults import AS_OF
 from barlake.definitions import definition
+from barlake.functions.dates import timestamp
 from barlake.schemas import BAR, FETCHED_BAR, TICK
 from barlake.sources.dataset import TABLES, Dataset
 from barlake.streaming import bars, ingest, queries, spikes, ticks
 from barlake.streaming.live_table import STATE_SETTINGS
 from tests import odd_rows
-from tests.builders import bar, day, fetched, tick, values, write_parquet
+from tests.builders import bar, company, day, fetched, frame, tick, values, write_parquet
 from tests.comparing import assert_same_rows, run_sql
 
 # Each job's streamed table, and how to build it from that stream, the fixed tables and its folder.
@@ -94,10 +96,67 @@ def test_a_late_bar_withdraws_a_signal_months_later(spark, tmp_path):
     ]
 
 
-def test_the_current_day_is_held_back_until_it_is_over(spark, tmp_path):
-    def arrive(name, trades, today):
-        write_parquet(tmp_path / "intraday_ticks.parquet" / f"{name}.parquet", trades, TICK)
-        return values(queries.ticks_to_daily_bars(spark, str(tmp_path), str(tmp_path / "job"), today))
+def test_the_current_day_stays_out_of_the_stored_table_until_it_is_over(spark, tmp_path):
+    def stored_after(trades, today):
+        write_parquet(tmp_path / "intraday_ticks.parquet" / f"{today.day}.parquet", trades, TICK)
+        returned = values(queries.ticks_to_daily_bars(spark, str(tmp_path), str(tmp_path / "job"), today))
+        on_disk = [row for path in (tmp_path / "job/table").rglob("*.parquet") for row in pq.read_table(path)["date"]]
+        assert all(date.as_py() < today for date in on_disk)
+        return returned
 
-    assert arrive("morning", [tick(1, "A", day(1, 10), 5.0)], today=day(1)) == []
-    assert arrive("afternoon", [tick(2, "A", day(1, 15), 4.0)], today=day(2)) == [(day(1), "A", 5, 5, 4, 4, 2)]
+    assert stored_after([tick(1, "A", day(1, 10), 5.0), tick(3, "B", day(2))], today=day(1)) == []
+    assert stored_after([tick(2, "A", day(1, 15), 4.0)], today=day(2)) == [(day(1), "A", 5, 5, 4, 4, 2)]
+    assert stored_after([], today=day(3)) == [(day(1), "A", 5, 5, 4, 4, 2), (day(2), "B", 10, 10, 10, 10, 1)]
+
+
+def first_and_later_rows(table):
+    """Much history for 300 tickers, and then a little news about 5 of them."""
+    tickers = [f"T{number}" for number in range(300)]
+    if table == "ticker_updates":
+        updates = [company(ticker, update_id=number) for number, ticker in enumerate(tickers + tickers[:5])]
+        return updates[:300], updates[300:]
+    if table == "intraday_ticks":
+        trades = [tick(number, ticker, day(1, 10)) for number, ticker in enumerate(tickers + tickers[:5])]
+        return trades[:300], trades[300:]
+    history = [bar(ticker, number, volume=10**number) for ticker in tickers for number in (1, 2)]
+    return history, [bar(ticker, 3, volume=1000) for ticker in tickers[:5]]
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"landing_to_silver", "quality_counts", "price_move_alerts"}))
+def test_a_small_batch_writes_only_its_own_rows_and_leaves_older_files_in_place(spark, tmp_path, name):
+    table = JOBS[name][0]
+    write_parquet(tmp_path / "dim_ticker.parquet", [company(f"T{n}", str(n)) for n in range(300)], TABLES["dim_ticker"])
+
+    def arrive(number, rows):
+        write_parquet(tmp_path / f"{table}.parquet" / f"{number}.parquet", rows, TABLES[table])
+        current = getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "job")).inputFiles()
+        return set(current), sum(pq.read_metadata(path).num_rows for path in (tmp_path / "job").rglob("*.parquet"))
+
+    (older, rows_before), (newer, rows_after) = (arrive(*batch) for batch in enumerate(first_and_later_rows(table)))
+    assert older < newer and 0 < rows_after - rows_before <= 15
+
+
+def test_a_new_days_signals_need_only_the_last_months(spark, tmp_path):
+    def arrive(name, rows):
+        write_parquet(tmp_path / "bronze_prices.parquet" / f"{name}.parquet", rows, BAR)
+        return values(queries.volume_spikes(spark, str(tmp_path), str(tmp_path / "job")), "ticker")
+
+    arrive("history", [bar("A", number) for number in range(1, 200)] + [bar("YOUNG", 199)])
+    # Spoiling the files of January to April, on purpose, proves that they are not opened.
+    for path in (tmp_path / "job" / "volumes").glob("data/*/part=2025-0[1-4]-01/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert arrive("today", [bar("A", 200, volume=900), bar("YOUNG", 200, volume=900)]) == ["A", "YOUNG"]
+
+
+def test_the_alerts_spread_a_busy_ticker_over_tasks_without_adaptive_help(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    trades = [tick(number, "BUSY" if number % 3 else f"T{number}", day(1, 10), 20.0) for number in range(3000)]
+    dated = frame(session, trades, TICK).withColumn("date", timestamp(day(1)))
+    closes = dated.selectExpr("ticker", "date", "10D AS prev_close").distinct()
+
+    moves = ticks.price_moves(dated, closes, ticks.QUIET_RATIOS, hot_rows=20)
+
+    per_task = values(moves.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 3000 and max(per_task) < 700
