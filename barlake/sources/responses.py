@@ -50,8 +50,8 @@ def response_bars(responses: DataFrame, days: FetchRange) -> DataFrame:
     def wanted(entry: Column) -> Column:
         return (entry["date"] >= timestamp(days.start)) & (entry["date"] < timestamp(days.end))
 
-    located = responses.select(*FETCH_ORDER, _places().alias("places"), F.filter("frame", wanted).alias("entries"))
-    own_cells = (F.try_element_at("cells", metric).alias(metric.lower()) for metric in METRICS)
+    located = responses.select(*FETCH_ORDER, _complete().alias("places"), F.filter("frame", wanted).alias("entries"))
+    own_cells = (_cell(F.col("cells"), F.col("positions"), metric).alias(metric.lower()) for metric in METRICS)
     # A plain inline would make Spark build both arrays twice. The null rows of an outer one have no close.
     cells = (
         located.select(*FETCH_ORDER, "places", F.inline_outer("entries"))
@@ -63,13 +63,9 @@ def response_bars(responses: DataFrame, days: FetchRange) -> DataFrame:
 
 def skipped_tickers(responses: DataFrame) -> DataFrame:
     """The requested tickers that a non-empty response lacks columns for, and which metrics those are."""
-
-    def lacking(ticker: Column) -> Column:
-        absent = (F.when(_position(metric, ticker) == 0, metric) for metric in METRICS)
-        return F.struct(ticker.alias("ticker"), F.concat_ws(",", *absent).alias("missing_metrics"))
-
-    answered = responses.where(F.size("frame.date") > 0)
-    return answered.select("fetch_id", F.inline(F.transform(_requested(), lacking))).where("missing_metrics != ''")
+    places = responses.where(F.size("frame.date") > 0).select("fetch_id", F.inline(_places()))
+    missing = F.concat_ws(",", *(F.when(~F.array_contains("metrics", metric), metric) for metric in METRICS))
+    return places.select("fetch_id", "ticker", missing.alias("missing_metrics")).where("missing_metrics != ''")
 
 
 def blank_tickers(responses: DataFrame) -> DataFrame:
@@ -77,32 +73,45 @@ def blank_tickers(responses: DataFrame) -> DataFrame:
 
     def is_blank(place: Column) -> Column:
         def lacks_close(entry: Column) -> Column:
-            close = F.try_element_at(entry["cells"], place["Close"])
+            close = _cell(entry["cells"], place["positions"], "Close")
             return F.isnull(close) | F.isnan(close)
 
         return F.forall("frame", lacks_close)
 
     answered = responses.withColumn("day_count", F.size("frame").cast("bigint")).where("day_count > 0")
-    return answered.select("fetch_id", F.explode(F.filter(_places(), is_blank)["ticker"]).alias("ticker"), "day_count")
+    blank = F.filter(_complete(), is_blank)["ticker"]
+    return answered.select("fetch_id", F.explode(blank).alias("ticker"), "day_count")
 
 
 def _places() -> Column:
-    """The requested tickers that have all their columns, each with the header position of every metric."""
-
-    def positions(ticker: Column) -> Column:
-        return F.struct(ticker.alias("ticker"), *(_position(metric, ticker).alias(metric) for metric in METRICS))
+    """Each requested `ticker`, with the `metrics` that the header has for it, sorted, and their `positions`.
 
-    def complete(place: Column) -> Column:
-        return F.least(*(place[metric] for metric in METRICS)) > 0
-
-    return F.filter(F.transform(_requested(), positions), complete)
+    Requests and header names are sorted together once, which puts a ticker's columns right after its request.
+    Searching the header for each name instead would take time in the square of a response's width.
+    """
+    requested = "array_distinct(array_compact(requested))"
+    requests = f"transform({requested}, name -> (name AS ticker, '' AS metric, 0 AS position))"
+    columns = f"""filter(
+        transform(coalesce(header, array()), (name, at) -> (
+            substring(name, nullif(instr(name, '_'), 0) + 1) AS ticker,
+            substring_index(name, '_', 1) AS metric,
+            at AS position)),
+        column -> column.ticker IS NOT NULL AND column.metric IN {METRICS})"""
+    following = ", ".join(f"get(sorted, at + {step})" for step in range(1, len(METRICS) + 1))
+    own = f"filter(array({following}), column -> column.ticker = entry.ticker)"
+    matched = f"transform(sorted, (entry, at) -> if(entry.metric = '', (entry.ticker AS ticker, {own} AS own), NULL))"
+    # The outer transform binds the sorted entries to a name, so that they are computed once.
+    return F.expr(
+        f"""transform(
+            array_compact(transform(array(sort_array(concat({requests}, {columns}))), sorted -> {matched})[0]),
+            place -> (place.ticker AS ticker, place.own.metric AS metrics, place.own.position AS positions))"""
+    )
 
 
-def _requested() -> Column:
-    return F.array_distinct(F.array_compact("requested"))
+def _complete() -> Column:
+    """The `_places` of the tickers that have all their columns."""
+    return F.filter(_places(), lambda place: F.size(place["positions"]) == len(METRICS))
 
 
-def _position(metric: str, ticker: Column) -> Column:
-    """Where the header names a ticker's metric, counted from 1; 0 if it does not."""
-    found = F.array_position("header", F.concat(F.lit(f"{metric}_"), ticker))
-    return F.coalesce(found.cast("int"), F.lit(0))
+def _cell(cells: Column, positions: Column, metric: str) -> Column:
+    return F.get(cells, F.get(positions, sorted(METRICS).index(metric)))

@@ -1,5 +1,6 @@
 """Wide files, raw responses and downloads."""
 
+import time
 from datetime import date, datetime
 
 import pandas as pd
@@ -121,3 +122,16 @@ def test_download_passes_on_empty_answers_and_failures(spark):
     assert download(tickers, FetchRange(day(5), day(5)), broken, day(40)).isEmpty()
     with pytest.raises(Exception, match="the source is down"):
         download(tickers, JANUARY, broken, day(40))
+
+
+def test_a_very_wide_response_is_unpacked_in_about_linear_time(spark):
+    def seconds(width):
+        bars = [bar(f"T_{number}", 1, float(number + 1)) for number in range(width)]
+        answers = frame(spark, [response(1, bars)], RESPONSE)
+        started = time.perf_counter()
+        found = values(response_bars(answers, JANUARY), "ticker", "close")
+        assert found == sorted((row["ticker"], row["close"]) for row in bars)
+        return time.perf_counter() - started
+
+    # Sixteen times the width would take 256 times as long if the header were searched for every name.
+    assert 32 * seconds(1000) > seconds(16_000)
