@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import day_number, day_of, second_number, slot_of
+from barlake.functions.dates import day_number, day_of, slot_of
 from barlake.functions.numeric import pct_change
 from barlake.operators.skew import HOT_KEY_ROWS
 from barlake.operators.slices import Running, with_running
@@ -26,7 +26,6 @@ def running_vwap(ticks: DataFrame, slice_rows: int = HOT_KEY_ROWS) -> DataFrame:
         },
         key=["ticker", "day"],
         order=["traded_at", "tick_id"],
-        position=second_number("traded_at"),
         slice_rows=slice_rows,
     )
     return running.select(

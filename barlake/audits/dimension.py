@@ -21,7 +21,6 @@ def change_log(companies: DataFrame, updates: DataFrame, slice_rows: int = HOT_K
         {"previous": Running(F.max, "state")},
         key=["ticker"],
         order=["update_id"],
-        position=F.col("update_id"),
         include_current=False,
         slice_rows=slice_rows,
     ).where("update_id IS NOT NULL")

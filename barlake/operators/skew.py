@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.session import checkpoint
@@ -17,19 +17,19 @@ HOT_KEY_ROWS = 250_000
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute narrow `rows` now, and mark them for broadcast only if their count allows it."""
     computed = checkpoint(rows)
-    return _hinted(computed, computed.count())
+    return hinted(computed, computed.count())
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int, **aggregates: Column) -> DataFrame | None:
-    """The keys with more than `max_rows` rows, with the `_pieces` they need and any `aggregates`; None if none is.
+def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than `max_rows` rows, with the `_pieces` they need; None if none is.
 
     Tasks count their own rows first, so this shuffles little. The result is ready to be joined to `rows`.
     """
     pieces = F.ceil(F.count("*") / max_rows).alias("_pieces")
-    sizes = rows.groupBy(*key).agg(pieces, *(value.alias(name) for name, value in aggregates.items()))
+    sizes = rows.groupBy(*key).agg(pieces)
     hot = checkpoint(sizes.where("_pieces > 1"))
     count = hot.count()
-    return _hinted(hot, count) if count else None
+    return hinted(hot, count) if count else None
 
 
 def join_salted(
@@ -51,5 +51,6 @@ def join_salted(
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _hinted(rows: DataFrame, count: int) -> DataFrame:
+def hinted(rows: DataFrame, count: int) -> DataFrame:
+    """`rows`, marked for broadcast if the `count` of their narrow items allows it."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -1,8 +1,8 @@
 """Running aggregates over keys that may be too large for one task.
 
-A large key is cut into consecutive slices. Every slice gets an opening row that sums up all earlier slices,
-like the balance brought forward on a statement. A window over the slice alone then gives the same values as
-one over the whole key. Keys of ordinary size stay in one piece.
+A large key is cut into consecutive slices of about equally many rows. Every slice gets an opening row that sums up
+all earlier slices, like the balance brought forward on a statement. A window over the slice alone then gives the
+same values as one over the whole key. Keys of ordinary size stay in one piece.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.operators.skew import HOT_KEY_ROWS, hot_keys
+from barlake.operators.skew import HOT_KEY_ROWS, hinted, hot_keys
+from barlake.session import checkpoint
+
+_SAMPLED_PER_SLICE = 32
 
 
 class Running(NamedTuple):
@@ -30,23 +33,20 @@ def with_running(
     *,
     key: Sequence[str],
     order: Sequence[str],
-    position: Column,
     include_current: bool = True,
     slice_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The distinct `rows`, with `aggregates` over the rows of their `key` so far.
 
-    A key with more than `slice_rows` rows is cut into equal stretches of `position`, a number that never falls
-    along `order`. Each aggregate needs a column of its own, outside `order`.
+    A key with more than `slice_rows` rows is cut into slices of about that many, wherever in `order` its rows lie.
+    Each aggregate needs a column of its own, outside `order`.
     """
-    hot = hot_keys(rows, key, slice_rows, _extent=F.max(position).cast("double") - F.min(position))
+    hot = hot_keys(rows, key, slice_rows)
     if hot is None:
         # No key is large even with its copies, so one shuffle can serve both the distinct and the window.
         prepared = rows.repartition(*key).distinct().withColumns({"_slice": F.lit(0), "_opening": F.lit(None)})
     else:
-        # Ordinary keys have no width, which puts all their rows in the one slice numbered null.
-        width = (F.col("_extent") + 1) / F.col("_pieces")
-        sliced = rows.join(hot, list(key), "left").withColumn("_slice", F.floor(position / width)).distinct()
+        sliced = with_slices(rows, hot, key, order, slice_rows).distinct()
         prepared = sliced.unionByName(_opening_rows(sliced, key, aggregates), allowMissingColumns=True)
 
     in_order = Window.partitionBy(*key, "_slice").orderBy(F.isnull("_opening"), *order)
@@ -55,8 +55,29 @@ def with_running(
     return running.where("_opening IS NULL").select(*rows.columns, *aggregates)
 
 
+def with_slices(rows: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Add `_slice`, which rises along `order` about every `size` distinct rows of a `hot` key; null for other keys.
+
+    The bounds are quantiles of a sample drawn by hash, so a repeated task finds the same ones.
+    """
+    place, stride = F.struct(*order), max(size // _SAMPLED_PER_SLICE, 1)
+    drawn = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0).join(hot, list(key), "left_semi")
+    sample = drawn.select(*key, place.alias("place")).distinct()
+    numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(*key).orderBy("place")))
+    quantiles = numbered.where(F.col("number") % (size // stride) == 0).groupBy(*key)
+    bounds = checkpoint(quantiles.agg(F.sort_array(F.collect_list("place")).alias("_bounds")))
+    total, most = bounds.selectExpr("coalesce(sum(size(_bounds)), 0)", "coalesce(max(size(_bounds)), 0)").first()
+
+    # A binary search for the number of bounds before the row, one plain column per step.
+    sliced = rows.join(hinted(bounds, total), list(key), "left").withColumn("_slice", F.when(F.isnotnull("_bounds"), 0))
+    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
+        bound = F.get("_bounds", F.col("_slice") + (step - 1))
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(bound < place, step).otherwise(0))
+    return sliced.drop("_bounds")
+
+
 def _opening_rows(sliced: DataFrame, key: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    slices = sliced.where("_pieces IS NOT NULL").groupBy(*key, "_slice")
+    slices = sliced.where("_slice IS NOT NULL").groupBy(*key, "_slice")
     totals = slices.agg(*(combine(column).alias(column) for combine, column in aggregates.values()))
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = {aggregate.column: aggregate.over(earlier) for aggregate in aggregates.values()}

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark import cloudpickle
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlake.analytics import intraday, peers
@@ -25,6 +26,7 @@ from barlake.operators.components import component_roots
 from barlake.operators.correlation import pearson_matrix
 from barlake.operators.day_sets import day_count, day_sets, with_presence
 from barlake.operators.ranking import medians, with_rank
+from barlake.operators.slices import Running, with_running, with_slices
 from barlake.operators.versions import distinct_bars, overlay
 from barlake.schemas import BAR_VALUES, DOUBLE, LONG, TEXT, struct_of
 from barlake.sources.dataset import Dataset
@@ -161,6 +163,21 @@ def test_splitting_large_groups_changes_no_result(spark, odd_tables, monkeypatch
     assert_same_rows(SPLIT_UP[name](Dataset(spark, odd_tables)), run_sql(definition(*name.split(".")), odd_tables))
 
 
+@pytest.mark.parametrize(
+    ("time", "number"), [("0", "if(id = 7, 1000000000000000000, id)"), ("if(id < 9990, 5, id)", "hash(id)")]
+)
+def test_slices_have_about_equal_sizes_despite_a_far_off_id_or_a_burst(spark, time, number):
+    rows = spark.range(10_050).selectExpr("id < 10000 AS key", f"{time} AS time", f"{number} AS number", "1L AS one")
+    order = ["time", "number"]
+
+    sliced = with_slices(rows, skew.hot_keys(rows, ["key"], 100), ["key"], order, 100)
+    assert max(values(sliced.groupBy("key", "_slice").count(), "count")) <= 200
+
+    running = with_running(rows, {"place": Running(F.sum, "one")}, key=["key"], order=order, slice_rows=100)
+    in_one_task = F.count("*").over(Window.partitionBy("key").orderBy(*order))
+    assert_same_rows(running, rows.withColumn("place", in_one_task))
+
+
 def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
