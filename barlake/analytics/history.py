@@ -1,16 +1,18 @@
-"""The history in other shapes: by month, without gaps, and restated for splits."""
+"""The history in other shapes: by month, without gaps, restated for splits and cleared of bad prints."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import month_of
 from barlake.functions.numeric import pct_change
+from barlake.functions.quality import ORDINARY_RATIOS
 from barlake.operators.calendar import broadcast_daily
 from barlake.operators.rolling import by_date, so_far
 from barlake.schemas import BAR_KEY, PRICES
 
 # New shares per old share in the splits that occur in practice. Their inverses are the reverse splits.
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
+GAP_TOLERANCE, LEVEL_TOLERANCE = 0.05, 0.18
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def forward_filled(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return trading.selectExpr(*BAR_KEY, "close", "source_date", "source_date < date AS filled")
 
 
-def split_adjusted(bars: DataFrame, gap_tolerance: float = 0.05, level_tolerance: float = 0.18) -> DataFrame:
+def split_adjusted(
+    bars: DataFrame, gap_tolerance: float = GAP_TOLERANCE, level_tolerance: float = LEVEL_TOLERANCE
+) -> DataFrame:
     """Every bar in terms of today's shares, so that returns and drawdowns run smoothly across splits.
 
     Without a feed of corporate actions, splits are read from the prices. A split happens overnight and
@@ -63,6 +67,31 @@ def split_adjusted(bars: DataFrame, gap_tolerance: float = 0.05, level_tolerance
     )
 
 
+def repaired_closes(bars: DataFrame) -> DataFrame:
+    """`ticker`, `date` and a `close` that moves only as the holder's wealth does, for figures that average tickers.
+
+    A bad print is a close far outside the middle of the five around it, and is bridged with the nearest middle one.
+    Splits are taken out as in `split_adjusted`. Any jump beyond `ORDINARY_RATIOS` that is left is taken for a change
+    of unit, such as a split in an unusual ratio, and taken out whole; that also hides a true crash of this size.
+    `repaired` marks the bars on which one of the three happened. Closes are in terms of the ticker's first shares.
+    """
+    around = F.sort_array(F.collect_list("close").over(by_date().rowsBetween(-2, 2)))
+    middle = F.expr("least(greatest(close, around[int((size(around) - 1) / 2)]), around[int(size(around) / 2)])")
+    bridge = F.when(~(F.col("close") / middle).between(*ORDINARY_RATIOS), middle)
+    marked = bars.withColumn("around", around).withColumn("bridge", bridge)
+    bridged = marked.withColumns({price: F.coalesce("bridge", price) for price in PRICES})
+
+    split = _matching_ratio(GAP_TOLERANCE, LEVEL_TOLERANCE)
+    step = F.col("close") / F.col("before")[0]
+    unit_change = F.when(~(step * F.coalesce("split", F.lit(1.0))).between(*ORDINARY_RATIOS), 1 / step)
+    rescaled = _with_steps(bridged).withColumn("split", split).withColumn("ratio", F.coalesce(unit_change, "split"))
+    return rescaled.select(
+        *BAR_KEY,
+        (F.col("close") * F.product(F.coalesce("ratio", F.lit(1.0))).over(so_far())).alias("close"),
+        F.coalesce("bridge", "ratio").isNotNull().alias("repaired"),
+    )
+
+
 def _with_steps(bars: DataFrame) -> DataFrame:
     """Add the old price over the new one: `gap` overnight, and `shift` between the levels around the bar."""
     open_is_plausible = F.expr("coalesce(open >= low, true) AND coalesce(open <= high, true)")

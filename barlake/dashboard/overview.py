@@ -1,4 +1,7 @@
-"""The overview page: key figures and rankings for a selectable period. Repeated bars do no harm here."""
+"""The overview page: key figures and rankings for a selectable period.
+
+Repeated bars do no harm here, except in the two figures across tickers, which repair the closes first.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,13 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.analytics.history import repaired_closes
 from barlake.functions.dates import days_before
 from barlake.functions.numeric import change, pct_change, rounded, varies
 from barlake.gold.companies import with_company
 from barlake.gold.performance import PERIOD_DAYS, best_worst_performers, close_as_of
 from barlake.operators import rolling
 from barlake.operators.ranking import with_rank
-from barlake.operators.series import pack_returns, unpacked, with_series
+from barlake.operators.series import with_series
 from barlake.session import checkpoint
 
 
@@ -48,14 +52,28 @@ def period_kpis(
     return wide.select("ticker", F.inline("periods")).where("max_drawdown_pct IS NOT NULL")
 
 
-def kpi_cards(kpis: DataFrame) -> DataFrame:
-    """The page's headline per period, from `period_kpis`: means over the tickers, and the deepest drawdown of any."""
-    return kpis.groupBy("period_days").agg(
+def kpi_cards(
+    bars: DataFrame, companies: DataFrame, as_of: date | None = None, periods: Sequence[int] = PERIOD_DAYS
+) -> DataFrame:
+    """The page's headline per period: the means of the tickers' `period_kpis`, and the deepest drawdown of any.
+
+    One bad print would decide all three, so they are taken from `repaired_closes`; `repaired_bars` counts the repairs.
+    """
+    closes = repaired_closes(bars).withColumn("next_date", F.lead("date").over(rolling.by_date()))
+    recent = checkpoint(closes.where(F.coalesce("next_date", "date") > days_before(as_of, max(periods))))
+    tickers = period_kpis(recent, companies, as_of, periods).groupBy("period_days")
+
+    def repairs(days: int) -> Column:
+        return F.count_if((F.col("date") > days_before(as_of, days)) & (F.col("date") <= days_before(as_of, 0)))
+
+    by_period = F.map_from_arrays(F.lit(list(periods)), F.array(*map(repairs, periods)))
+    repaired = with_company(recent.where("repaired"), companies).agg(by_period).scalar()
+    return tickers.agg(
         F.count("*").alias("ticker_count"),
         F.avg("avg_return_pct").alias("avg_return_pct"),
         F.avg("sharpe").alias("avg_sharpe"),
         F.min("max_drawdown_pct").alias("max_drawdown_pct"),
-    )
+    ).withColumn("repaired_bars", F.element_at(repaired, F.col("period_days")))
 
 
 def period_cumulative_returns(
@@ -107,10 +125,19 @@ def ranked_performance(
 
 
 def watchlist_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Per watchlist and date, the mean return of the members that have one, compounded into an index from 100."""
-    members = with_series(watchlists.select("watchlist_id", "ticker").distinct(), pack_returns(bars))
-    days = unpacked(members, "daily_return").groupBy("watchlist_id", "date")
-    means = days.agg(F.count("*").alias("ticker_count"), F.avg("daily_return").alias("mean_return"))
+    """Per watchlist and date, the mean return of the members that have one, compounded into an index from 100.
+
+    The returns are those of `repaired_closes`, and `repaired_bars` counts the members whose bar was repaired.
+    """
+    gains = rolling.with_returns(repaired_closes(bars)).where("prev_close IS NOT NULL").groupBy("ticker")
+    series = gains.agg(F.collect_list(F.struct("date", "daily_return", "repaired")).alias("days"))
+    members = with_series(watchlists.select("watchlist_id", "ticker").distinct(), series)
+    days = members.select("watchlist_id", F.inline("days")).groupBy("watchlist_id", "date")
+    means = days.agg(
+        F.count("*").alias("ticker_count"),
+        F.count_if("repaired").alias("repaired_bars"),
+        F.avg("daily_return").alias("mean_return"),
+    )
     return rolling.with_index_level(means, "watchlist_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.dashboard import analysis, overview, risk
 from barlake.defaults import AS_OF, DASHBOARD_TICKERS
+from barlake.schemas import PRICES
 from barlake.sources.dataset import Dataset
 
 
@@ -31,9 +32,10 @@ def period_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 def period_kpi_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Mean return, mean Sharpe ratio and deepest drawdown over all tickers, for each of the three periods.
 
-    These are the three numbers at the top of the overview page.
+    These are the three numbers at the top of the overview page. Splits and bad prints are taken out, and counted.
     """
-    return overview.kpi_cards(period_kpis(spark, data_dir, as_of))
+    data = Dataset(spark, data_dir)
+    return overview.kpi_cards(data.bars(*PRICES), data.companies(), as_of)
 
 
 def period_cumulative_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -57,10 +59,10 @@ def ranked_performance_table(spark: SparkSession, data_dir: str, as_of: date = A
 def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weight index of every watchlist, day by day.
 
-    It shows how a list as a whole has done, beside the curves of its members.
+    It shows how a list as a whole has done, beside the curves of its members. Splits and bad prints do not move it.
     """
     data = Dataset(spark, data_dir)
-    return overview.watchlist_performance(data.valid_rows(), data.watchlists())
+    return overview.watchlist_performance(data.bars(*PRICES), data.watchlists())
 
 
 def ticker_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def sector_period_returns(spark: SparkSession, data_dir: str, as_of: date = AS_O
     It shows whether the leading sector changes with the horizon.
     """
     data = Dataset(spark, data_dir)
-    return risk.sector_period_returns(data.bars("close"), data.companies(), as_of)
+    return risk.sector_period_returns(data.valid_rows(), data.companies(), as_of)
 
 
 def pair_correlation_lookup(

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import period_starts
 from barlake.functions.numeric import pearson, rounded
 from barlake.gold.companies import with_company
 from barlake.gold.performance import period_returns
@@ -16,6 +17,7 @@ from barlake.operators.correlation import BLOCK_SIZE, map_tiles, mirrored
 from barlake.operators.ranking import with_rank
 from barlake.operators.rolling import returns
 from barlake.operators.series import pack_returns
+from barlake.operators.versions import distinct_bars
 from barlake.session import checkpoint
 from barlake.sources.frames import frame_of
 
@@ -36,8 +38,15 @@ def volatility_ranking(bars: DataFrame, companies: DataFrame, lengths: Sequence[
 
 
 def sector_period_returns(bars: DataFrame, companies: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The change of each sector's mean close over one month, three months and the year to date."""
-    sectors = sector_levels(bars, companies).groupBy("sector").agg(*period_returns("level", as_of))
+    """The change of each sector's mean close over one month, three months and the year to date.
+
+    Repeated bars do no harm. Those before the longest period only tell which sectors exist, so each task folds
+    them into one empty row per ticker before the shuffle.
+    """
+    start = F.least(*period_starts(as_of).values())
+    recent = {name: F.when(F.col("date") >= start, F.col(name)) for name in ("date", "close")}
+    levels = sector_levels(distinct_bars(bars.withColumns(recent), "close"), companies)
+    sectors = levels.groupBy("sector").agg(*period_returns("level", as_of))
     return sectors.select("sector", "one_month_return_pct", "three_month_return_pct", "ytd_return_pct")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import midnight_of
 from barlake.functions.quality import ORDINARY_RATIOS
 from barlake.operators.matrices import in_chunks, lengths, padded
-from barlake.operators.series import informative, pack_returns
+from barlake.operators.series import as_returns, pack_closes
 from barlake.schemas import DOUBLE, LONG, TEXT, TIME, struct_of
 
 FITS = struct_of(
@@ -30,53 +30,87 @@ FITS = struct_of(
     long_run_volatility=DOUBLE,
     next_day_volatility=DOUBLE,
     log_likelihood=DOUBLE,
+    excluded_returns=LONG,
+    fit_status=TEXT,
 )
 
 # A search point holds the logits of alpha + beta and of alpha's share in it, so every point is stationary.
 _START_POINTS = np.array(list(product((-2.0, 0.5, 2.0, 3.0, 4.5), (-5.0, -3.0, -2.0, 0.0))))
 _NEIGHBOURS = np.array(list(product((0.0, -1.0, 1.0), repeat=2)))
-_LOGIT_LIMIT, _SEARCH_STEPS = 8.0, 14
+_LOGIT_LIMIT = 8.0
+
+# The search ends where no neighbour this close lowers the misfit, twice the negative log-likelihood, by this much.
+_FINEST_REACH, _LEAST_GAIN = 2e-3, 1e-5
 
 
 def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
-    """The model of each ticker with `min_returns` returns, not all equal, and its volatility after `last_date`.
+    """A row for every ticker with a bar: its model, and its volatility on the day after `last_date`.
 
-    Jumps of the size of splits and bad prints are no market moves and take no part in the fit.
+    Jumps of the size of splits and bad prints are no market moves. They take no part in the fit and are counted in
+    `excluded_returns`. `fit_status` is "converged", or says why there was nothing to search for: "too_few_returns"
+    (under `min_returns`) or "no_variation". Such a ticker gets a constant variance, with alpha and beta 0, and
+    null for what its returns cannot tell.
     """
     ordinary = F.filter("values", lambda gain: (1 + gain).between(*ORDINARY_RATIOS))
-    last_date = midnight_of(F.array_max("days"))
-    series = pack_returns(bars).select("ticker", last_date.alias("last_date"), ordinary.alias("values"))
-    return informative(series, min_returns).mapInArrow(_fit_batches, FITS)
-
-
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches):
-        longest_first = batch.take(np.argsort(-lengths(batch["values"])))
-        values, present = padded(longest_first["values"])
-        count = present.sum(axis=1)
-        mean = values.sum(axis=1) / count
-        surprises = (values - mean[:, None]) ** 2 * present
-        variance = surprises.sum(axis=1) / count
-
-        relative = surprises / variance[:, None]
-        days = [day[:active, None].copy() for day, active in zip(relative.T, present.sum(axis=0), strict=True)]
-        point = _search(days)[:, None]
-        alpha, beta, misfit, next_variance = (result[:, 0] for result in (*_parameters(point), *_run(days, point)))
-        log_likelihood = -(misfit + count * np.log(2 * np.pi * variance)) / 2
-        omega, volatilities = variance * (1 - alpha - beta), np.sqrt([variance, variance * next_variance])
-        fit = [count, mean, omega, alpha, beta, *volatilities, log_likelihood]
-        yield pa.record_batch([longest_first["ticker"], longest_first["last_date"], *fit], FITS.names)
-
-
-def _search(days: list[np.ndarray]) -> np.ndarray:
-    """Each ticker's best point: move to the best neighbour, and look closer whenever none is better."""
-    tickers = np.arange(len(days[0]))
-    misfit, _ = _run(days, np.tile(_START_POINTS, (len(tickers), 1, 1)))
-    best, reach = _START_POINTS[misfit.argmin(axis=1)], np.full(len(tickers), 0.75)
-    for _ in range(_SEARCH_STEPS):
-        trials = np.clip(best[:, None] + reach[:, None, None] * _NEIGHBOURS, -_LOGIT_LIMIT, _LOGIT_LIMIT)
-        choice = _run(days, trials)[0].argmin(axis=1)
-        best, reach = trials[tickers, choice], np.where(choice == 0, reach / 2, reach)
+    series = as_returns(pack_closes(bars).withColumn("last_date", midnight_of(F.array_max("days")))).select(
+        "ticker",
+        "last_date",
+        ordinary.alias("values"),
+        (F.size("values") - F.size(ordinary)).cast("bigint").alias("excluded_returns"),
+    )
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            yield _fits(batch.take(np.argsort(-lengths(batch["values"]))), min_returns)
+
+    return series.mapInArrow(fit, FITS)
+
+
+def _fits(longest_first: pa.RecordBatch, min_returns: int) -> pa.RecordBatch:
+    values, present = padded(longest_first["values"])
+    count = present.sum(axis=1)
+    varies = ((values != values[:, :1]) & present).any(axis=1)
+    mean = values.sum(axis=1) / np.where(count > 0, count, np.nan)
+    surprises = np.where(present & varies[:, None], values - mean[:, None], 0) ** 2
+    variance = surprises.sum(axis=1) / np.where(count > 1, count, np.nan)
+
+    searched = varies & (count >= min_returns)
+    alpha, beta, misfit, next_variance = results = np.stack(np.broadcast_arrays(0.0, 0.0, count, 1.0))
+    if searched.any():
+        relative, own = surprises[searched] / variance[searched, None], present[searched]
+        point = _search(relative, own)[:, None]
+        results[:, searched] = np.squeeze([*_parameters(point), *_run(_days(relative, own), point)], axis=2)
+
+    log_likelihood = -(misfit + count * np.log(2 * np.pi * np.where(varies, variance, np.nan))) / 2
+    figures = mean, variance * (1 - alpha - beta), alpha, beta, *np.sqrt([variance, variance * next_variance])
+    status = np.select([searched, count < min_returns], ["converged", "too_few_returns"], "no_variation")
+    fit = [count, *(pa.array(figure, from_pandas=True) for figure in (*figures, log_likelihood))]
+    ticker, last_date, _, excluded = longest_first.columns
+    return pa.record_batch([ticker, last_date, *fit, excluded, status], FITS.names)
+
+
+def _days(relative: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
+    return [day[:active, None] for day, active in zip(relative.T.copy(), present.sum(axis=0), strict=True) if active]
+
+
+def _search(relative: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each ticker's best point: move to the best neighbour, and look closer whenever none is better.
+
+    A further trial repeats the way made so far, which follows a long ridge in few steps. Every move gains
+    `_LEAST_GAIN` within bounded parameters, so the search ends without a limit on its steps.
+    """
+    misfit, _ = _run(_days(relative, present), np.tile(_START_POINTS, (len(relative), 1, 1)))
+    best, reach = _START_POINTS[misfit.argmin(axis=1)], np.full(len(relative), 0.75)
+    way = np.zeros_like(best)
+    while len(active := np.flatnonzero(reach >= _FINEST_REACH)):
+        steps = np.concatenate([reach[active, None, None] * _NEIGHBOURS, way[active, None]], axis=1)
+        trials = np.clip(best[active, None] + steps, -_LOGIT_LIMIT, _LOGIT_LIMIT)
+        misfit, _ = _run(_days(relative[active], present[active]), trials)
+        misfit[:, 0] -= _LEAST_GAIN
+        choice = misfit.argmin(axis=1)
+        chosen, moved = trials[np.arange(len(active)), choice], choice > 0
+        way[active] = (way[active] + chosen - best[active]) * moved[:, None]
+        best[active], reach[active] = chosen, np.where(moved, reach[active], reach[active] / 2)
     return best
 
 

@@ -30,9 +30,7 @@ class HashTables:
     @classmethod
     def sized(cls, tickers: int, similarity: float, recall: float, bucket_size: int) -> "HashTables":
         """Buckets of about `bucket_size`, in which two series of cosine `similarity` meet with chance `recall`."""
-        if tickers <= bucket_size:
-            return cls(tables=1, planes=0)
-        planes = ceil(log2(tickers / bucket_size))
+        planes = ceil(log2(max(tickers / bucket_size, 2)))
         meet_in_one = (1 - acos(similarity) / pi) ** planes
         return cls(ceil(log(1 - recall) / log(1 - meet_in_one)), planes)
 

@@ -72,6 +72,43 @@ bars AS (
         WINDOW past AS (PARTITION BY ticker ORDER BY date)
     )
 ),
+bridged_bars AS (
+    SELECT ticker, date, bridge, coalesce(bridge, close) AS close,
+           coalesce(bridge, if(open < low OR open > high, close, open)) AS first_price
+    FROM (
+        SELECT *, least(greatest(close, around[(len(around) + 1) // 2]), around[len(around) // 2 + 1]) AS middle,
+               if(close / middle BETWEEN 0.55 AND 1.8, NULL, middle) AS bridge
+        FROM (
+            SELECT *, list_sort(list(close) OVER (
+                PARTITION BY ticker ORDER BY date ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS around
+            FROM history WHERE status = 'valid'
+        )
+    )
+),
+rescaled_bars AS (
+    SELECT *,
+           [r FOR r IN flatten([[n, 1 / n]
+                                FOR n IN [1.5, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50]::DOUBLE[]])
+            IF abs(gap / r - 1) <= 0.05 AND abs(shift / r - 1) <= 0.18][1] AS split,
+           if(step * coalesce(split, 1) BETWEEN 0.55 AND 1.8, split, 1 / step) AS ratio
+    FROM (
+        SELECT *, close / lag(close) OVER past AS step, lag(close) OVER past / first_price AS gap,
+               if(count(*) OVER earlier = 3, median(close) OVER earlier, lag(close) OVER past)
+               / if(count(*) OVER later = 3, median(close) OVER later, lead(close) OVER past) AS shift
+        FROM bridged_bars
+        WINDOW past AS (PARTITION BY ticker ORDER BY date), earlier AS (past ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+               later AS (past ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    )
+),
+repaired_bars AS (
+    SELECT *, (close - lag(close) OVER past) / lag(close) OVER past AS daily_return
+    FROM (
+        SELECT ticker, date, close * product(coalesce(ratio, 1)) OVER (PARTITION BY ticker ORDER BY date) AS close,
+               coalesce(bridge, ratio) IS NOT NULL AS repaired
+        FROM rescaled_bars
+    )
+    WINDOW past AS (PARTITION BY ticker ORDER BY date)
+),
 listed_bars AS (SELECT * FROM bars JOIN dim_ticker USING (ticker)),
 daily_returns AS (SELECT ticker, date, daily_return FROM bars WHERE bar_number > 1),
 return_pairs AS NOT MATERIALIZED (

@@ -229,10 +229,14 @@ def test_garch_recovers_planted_parameters(spark):
         gains.append(shock * variance**0.5)
         variance = omega + alpha * gains[-1] ** 2 + beta * variance
     with_split = np.cumprod([100.0, 0.25, *(1 + np.array(gains))])
-    bars = closes("A", with_split) + closes("FLAT", [5] * 200) + closes("YOUNG", [1, 1.1, 1.05])
+    bars = closes("A", with_split) + closes("FLAT", [5] * 200) + closes("YOUNG", [1, 1.1, 0.99]) + closes("NEW", [1])
 
-    (fit,) = garch.fit_garch(frame(spark, bars)).collect()
+    fit, flat, new, young = fits = sorted(garch.fit_garch(frame(spark, bars)).collect())
 
+    assert [row["fit_status"] for row in fits] == ["converged", "no_variation", "too_few_returns", "too_few_returns"]
+    assert [row["excluded_returns"] for row in fits] == [1, 0, 0, 0]
+    assert [row["next_day_volatility"] for row in (flat, new, young)] == [0, None, pytest.approx(0.1)]
+    assert new["last_date"] == day(1)
     assert fit[:3] == ("A", day(len(with_split)), len(gains))
     assert (fit["alpha"], fit["beta"]) == pytest.approx((alpha, beta), abs=0.03)
     variance, log_likelihood = fit["long_run_volatility"] ** 2, 0.0
@@ -242,6 +246,18 @@ def test_garch_recovers_planted_parameters(spark):
     assert (fit["next_day_volatility"], fit["log_likelihood"]) == pytest.approx((variance**0.5, log_likelihood))
 
 
+def test_a_finer_garch_search_moves_no_forecast(spark, sample_tables, monkeypatch):
+    bars = Dataset(spark, sample_tables).valid_rows()
+
+    def forecasts():
+        return dict(values(garch.fit_garch(bars).where("fit_status = 'converged'"), "ticker", "next_day_volatility"))
+
+    usual = forecasts()
+    monkeypatch.setattr(garch, "_FINEST_REACH", 1e-5)
+    monkeypatch.setattr(garch, "_LEAST_GAIN", 1e-8)
+    assert usual == pytest.approx(forecasts(), rel=2e-3)
+
+
 def test_planted_anomalies_stand_out_but_a_market_crash_does_not(spark):
     chance = np.random.default_rng(0)
     gains, volumes = chance.normal(0, 0.01, (40, 120)), chance.integers(900, 1100, (40, 120))
