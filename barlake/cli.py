@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from barlake import schemas
 from barlake.audits.reconciliation import reconcile
+from barlake.gold.statements import view_statements
 from barlake.plans import loads, views
 from barlake.plans.backfill import backfill
+from barlake.plans.compaction import RowsDiffer, compact
 from barlake.plans.dimension import STARTER_TICKERS, load_dimension, starter_companies
 from barlake.plans.keys import DuplicateKeys
 from barlake.plans.refresh import RefreshFailed, refresh
@@ -21,7 +23,7 @@ from barlake.session import build_session
 from barlake.sources.download import download
 from barlake.sources.frames import frame_of
 from barlake.sources.responses import fetch_range
-from barlake.sources.warehouse import Warehouse
+from barlake.sources.warehouse import TABLE_NAMES, Warehouse
 from barlake.sources.wide import read_wide
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("barlake").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RefreshFailed, DuplicateKeys):
+    except (RefreshFailed, DuplicateKeys, RowsDiffer):
         log.exception("the command failed")
         return 1
     return 0
@@ -43,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: Namespace) -> None:
     """Run fetch, bronze, silver, dimension and gold in order, stopping at the first failure."""
     warehouse = _warehouse(options)
-    refresh(warehouse, _responses(warehouse, options), _company_updates(warehouse, options), options.run_at)
+    responses, updates = _responses(warehouse, options), _company_updates(warehouse, options)
+    refresh(warehouse, responses, updates, options.run_at, options.full_matrix)
 
 
 def _fetch(options: Namespace) -> None:
@@ -87,17 +90,33 @@ def _dimension(options: Namespace) -> None:
 
 
 def _gold(options: Namespace) -> None:
-    """Publish the gold views and show their row counts."""
+    """Publish the layers and the gold views in the catalog, and show the views' row counts."""
     warehouse = _warehouse(options)
-    _deliver(views.row_counts(warehouse.spark, views.publish_views(warehouse, options.as_of)), options)
+    _deliver(views.row_counts(warehouse, views.publish_views(warehouse, options.as_of, options.full_matrix)), options)
 
 
 def _sql(options: Namespace) -> None:
     """Run a SQL statement over the gold views and the four layers."""
     warehouse = _warehouse(options)
-    views.publish_layers(warehouse)
-    views.publish_views(warehouse, options.as_of, full_matrix=True)
-    _deliver(warehouse.spark.sql(options.statement), options)
+    # A session of its own, with temporary views, leaves what other readers see as it is.
+    session = warehouse.spark.newSession()
+    for layer, table in Warehouse(session, warehouse.root).layers().items():
+        table.read().createTempView(TABLE_NAMES[layer])
+    for name, statement in view_statements(TABLE_NAMES["silver"], TABLE_NAMES["dimension"], options.as_of).items():
+        session.sql(statement).createTempView(name)
+    _deliver(session.sql(options.statement), options)
+
+
+def _report(options: Namespace) -> None:
+    """Show the invalid rows of all loads, or the tickers that fetches left out."""
+    warehouse = _warehouse(options)
+    reports = {"invalid-rows": warehouse.invalid_rows, "skipped-tickers": warehouse.skipped_tickers}
+    _deliver(reports[options.report].read(), options)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite the small files that loads have left in silver into a few per month."""
+    compact(_warehouse(options).silver)
 
 
 def _status(options: Namespace) -> None:
@@ -140,7 +159,7 @@ def _query_argument(query: Query, setting: str) -> tuple[str, object]:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse, options.buckets)
+    return Warehouse(build_session(options.master), options.warehouse, options.buckets, options.database)
 
 
 def _tickers(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -175,6 +194,7 @@ _ARGUMENTS = {
     "file": {"help": "file or folder to read"},
     "statement": {"help": "Spark SQL text"},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the list command"},
+    "report": {"choices": ("invalid-rows", "skipped-tickers")},
     "tables": {"help": "folder of input tables"},
     "source": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the price source"},
     "--source": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the price source"},
@@ -183,6 +203,8 @@ _ARGUMENTS = {
     "--watchlists": {"metavar": "PATH", "help": "Parquet table whose tickers replace --tickers"},
     "--companies": {"metavar": "PATH", "help": "Parquet table of updates; default: the starter list"},
     "--buckets": {"type": int, "help": "bucket a new silver table by ticker"},
+    "--database": {"metavar": "NAME", "help": "catalog database to publish in; the warehouse remembers it"},
+    "--full-matrix": {"action": "store_true", "help": "also publish gold_correlation_full"},
     "--run-at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "default: now"},
     "--as-of": {"type": date.fromisoformat, "metavar": "DAY", "help": "day that periods end on; default: today"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as as_of=2025-06-30"},
@@ -192,19 +214,23 @@ _ARGUMENTS = {
 }
 
 _ORIGIN = ("--responses", "--source")
+_FETCHING = (*_ORIGIN, "--tickers", "--watchlists", "--run-at")
+_PUBLISHING = ("--database", "--full-matrix")
 _OUTPUT = ("--output", "--format", "--show")
 
 _COMMANDS = {
-    "refresh": (_refresh, "warehouse", *_ORIGIN, "--tickers", "--watchlists", "--companies", "--buckets", "--run-at"),
-    "fetch": (_fetch, "warehouse", *_ORIGIN, "--tickers", "--watchlists", "--run-at"),
+    "refresh": (_refresh, "warehouse", *_FETCHING, "--companies", "--buckets", *_PUBLISHING),
+    "fetch": (_fetch, "warehouse", *_FETCHING),
     "fetch-wide": (_fetch_wide, "warehouse", "file", "--tickers", "--run-at"),
     "bronze": (_bronze, "warehouse"),
     "silver": (_silver, "warehouse", "--buckets", "--run-at"),
     "dimension": (_dimension, "warehouse", "--companies"),
-    "gold": (_gold, "warehouse", "--as-of", *_OUTPUT),
+    "gold": (_gold, "warehouse", "--as-of", *_PUBLISHING, *_OUTPUT),
     "late-bars": (_late_bars, "warehouse", "file", "--buckets", "--run-at"),
     "backfill": (_backfill, "warehouse", "source", "--tickers", "--watchlists", "--run-at"),
     "sql": (_sql, "warehouse", "statement", "--as-of", *_OUTPUT),
+    "report": (_report, "warehouse", "report", *_OUTPUT),
+    "compact": (_compact, "warehouse"),
     "status": (_status, "warehouse", *_OUTPUT),
     "verify": (_verify, "warehouse", *_OUTPUT),
     "query": (_query, "name", "tables", "--set", *_OUTPUT),
@@ -221,5 +247,5 @@ def _parser() -> ArgumentParser:
         origin = command.add_mutually_exclusive_group(required=True) if _ORIGIN[0] in arguments else None
         for argument in arguments:
             (origin if argument in _ORIGIN else command).add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, run_at=datetime.now(), buckets=None)
+        command.set_defaults(run=run, run_at=datetime.now(), buckets=None, database=None)
     return parser

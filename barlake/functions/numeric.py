@@ -23,6 +23,13 @@ def rounded(value: Column | str, decimals: int = 2) -> Column:
     return F.when(clear_cut, without_negative_zero).otherwise(F.round(F.round(value, 8), decimals))
 
 
+def rounded_sql(value: str, decimals: int = 2) -> str:
+    """`rounded` as SQL text, for views."""
+    scaled = f"({value}) * 1e{decimals}"
+    clear_cut = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e11"
+    return f"if({clear_cut}, rint({scaled}) / 1e{decimals} + 0D, round(round({value}, 8), {decimals}))"
+
+
 def change(value: Column | str, base: Column | str) -> Column:
     """The change from a positive `base` to `value`, as a fraction."""
     return (column(value) - column(base)) / column(base)
@@ -40,6 +47,11 @@ def whole_mean(total: Column | str, count: Column | str) -> Column:
     return F.when(count > 0, F.call_function("div", total, count) + carry)
 
 
+def whole_mean_sql(total: str, count: str) -> str:
+    """`whole_mean` as SQL text."""
+    return f"if({count} > 0, {total} DIV {count} + bigint({total} % {count} * 2 >= {count}), NULL)"
+
+
 def clipped(value: Column | str, limit: float) -> Column:
     """`value` held within ±`limit`; null stays null."""
     value = column(value)

@@ -1,5 +1,5 @@
 """The eleven analytics views.
 
-Every function takes valid `bars`, one row per ticker and date, and returns a lazy DataFrame. Where it
-takes `companies`, tickers without a company row are left out.
+Every function takes valid `bars`, one row per ticker and date, and returns a DataFrame. Where it takes
+`companies`, tickers without a company row are left out. `statements` has the same views as SQL, for the catalog.
 """

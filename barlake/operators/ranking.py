@@ -1,9 +1,8 @@
 """Exact ranks and medians that never sort a whole group in one task.
 
 Values are cut into narrow bands on a logarithmic scale. Counting the rows per band tells how many come
-before each band, so sorting is only needed within a band, and there over distinct values: a tie of any
-size is a single row. The range of a double bounds the number of bands; real data fills a few thousand.
-Only these counts meet in one task, which is what Spark's warning about an unpartitioned window refers to.
+before each band, so sorting is only needed within a band. There are at most 50,000 bands; real data fills a few
+thousand. Only these counts meet in one task, which is what Spark's warning about an unpartitioned window refers to.
 """
 
 from collections.abc import Sequence
@@ -16,20 +15,36 @@ from barlake.functions.numeric import column
 from barlake.operators.skew import broadcast_if_small
 
 _BANDS_PER_DOUBLING = 256
-_SMALLEST_EXPONENT = -1075
+_EXPONENT_LIMIT = 48
 
 
 def with_rank(
-    rows: DataFrame, value: Column | str, name: str, *, by: Sequence[str] = (), nulls_first: bool = False
+    rows: DataFrame,
+    value: Column | str,
+    name: str,
+    *,
+    by: Sequence[str] = (),
+    nulls_first: bool = False,
+    then_by: str | None = None,
 ) -> DataFrame:
-    """Add the rank of `value` within `by`, highest first. Ties share a rank and leave gaps."""
+    """Add the rank of `value`, highest first, within each of the few, non-null groups of `by`.
+
+    Ties share a rank and leave gaps, unless the text column `then_by` orders them.
+    """
+    order, band = ["_order"], _band("_order")
+    if then_by:
+        # Zero is the one value that a large share of real returns have. Its band is divided by first character.
+        order.append(then_by)
+        band += F.when(F.col("_order") == 0, F.least(F.ascii(then_by), F.lit(128)) / 256).otherwise(0)
     keyed = rows.withColumn("_order", F.coalesce(-column(value), F.lit(-inf if nulls_first else inf)))
-    ties = keyed.groupBy(*by, "_order").count().withColumn("_band", _band("_order"))
-    bands = ties.groupBy(*by, "_band").agg(F.sum("count").alias("count"))
-    offsets = bands.select(*by, "_band", _rows_before(by, "_band").alias("_offset"))
-    within = ties.withColumn("_within", _rows_before([*by, "_band"], "_order"))
-    ranks = within.join(offsets, [*by, "_band"]).select(*by, "_order", F.expr("_offset + _within + 1").alias(name))
-    return keyed.join(ranks, [*by, "_order"], "left").select(*rows.columns, name)
+    banded = keyed.withColumn("_band", band)
+    one_tie = F.lit(not then_by) & (F.min("_order") == F.max("_order"))
+    bands = banded.groupBy(*by, "_band").agg(F.count("*").alias("count"), one_tie.alias("_tied"))
+    offsets = bands.select(*by, "_band", "_tied", _rows_before(by, "_band").alias("_offset"))
+    # A band that is one tie needs no sorting, so its rows may go to any task.
+    within = Window.partitionBy(*by, "_band", F.when(F.col("_tied"), F.hash(*rows.columns))).orderBy(*order)
+    placed = banded.join(F.broadcast(offsets), [*by, "_band"], "left")
+    return placed.select(*rows.columns, (F.col("_offset") + F.rank().over(within)).alias(name))
 
 
 def medians(rows: DataFrame, value: str, name: str, *, by: str) -> DataFrame:
@@ -47,10 +62,14 @@ def medians(rows: DataFrame, value: str, name: str, *, by: str) -> DataFrame:
     return placed.where(holds_middle).groupBy(by).agg(F.avg(value).alias(name))
 
 
+def band_sql(value: str) -> str:
+    """A whole number that never falls as `value` rises, and is 0 for zero alone."""
+    exponent = f"least(greatest(log2(abs({value})), -{_EXPONENT_LIMIT}), {_EXPONENT_LIMIT})"
+    return f"signum({value}) * (1 + rint(({exponent} + {_EXPONENT_LIMIT}) * {_BANDS_PER_DOUBLING})) + 0D"
+
+
 def _band(value: str) -> Column:
-    """A number that never falls as `value` rises."""
-    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+    return F.expr(band_sql(value))
 
 
 def _rows_before(group: Sequence[str], order: str) -> Column:

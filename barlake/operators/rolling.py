@@ -2,7 +2,7 @@
 
 The input has one row per ticker and date, so the calendar bounds a window's partition however often a
 ticker was stored. All operators here use the same partitioning and order: chained, they share one
-shuffle and one sort.
+shuffle and one sort. The longer computations are stated as `Steps` of SQL, which catalog views use too.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,7 +12,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import change, whole_mean
+from barlake.functions.numeric import change, whole_mean_sql
 
 HIGH_VOLUME, NORMAL_VOLUME = "high_volume", "normal_volume"
 
@@ -25,6 +25,12 @@ _BLOCK, _MAX_BLOCKS = 30, 24
 
 _HALF_WORD = 2**32
 
+BY_DATE = "PARTITION BY ticker ORDER BY date"
+SO_FAR = f"{BY_DATE} ROWS UNBOUNDED PRECEDING"
+
+# SQL expressions by column name. Each step may use the columns of those before it, and the last holds the results.
+Steps = list[dict[str, str]]
+
 
 def by_date() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -36,11 +42,6 @@ def so_far() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, 0)
 
 
-def last_bars(count: int) -> WindowSpec:
-    """A ticker's last `count` bars, the current one included, or the fewer there are."""
-    return by_date().rowsBetween(1 - count, 0)
-
-
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add `prev_close` and the fraction `daily_return`, both null on a ticker's first bar."""
     lagged = bars.withColumn("prev_close", F.lag("close").over(by_date()))
@@ -78,36 +79,51 @@ def with_index_level(days: DataFrame, group: str) -> DataFrame:
 
 
 def with_moving_means(bars: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    """Add, for each name in `lengths`, the mean close over that many bars."""
-    blocked, blocks = _with_blocks(bars, lengths, total=F.sum("close"))
+    """Add the `moving_means`."""
+    return _with_results(bars, moving_means(lengths))
+
+
+def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int], value: str = "close") -> DataFrame:
+    """Add the `moving_deviations`."""
+    return _with_results(bars, moving_deviations(lengths, value))
+
+
+def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Add the two columns of `volume_signal`."""
+    return _with_results(bars, volume_signal(length, factor))
+
+
+def moving_means(lengths: Mapping[str, int]) -> Steps:
+    """For each name in `lengths`, the mean close over that many bars."""
+    steps, blocks = _blocks(lengths, total="sum(close)")
 
-    def mean(frame: list[str]) -> Column:
+    def mean(frame: list[str]) -> str:
         total, count = (_sum(f"{block}_{part}" for block in frame) for part in ("total", "bars"))
-        return F.expr(f"{total} / {count}")
+        return f"{total} / {count}"
 
-    return blocked.select(*bars.columns, *(mean(blocks[name]).alias(name) for name in lengths))
+    return [*steps, {name: mean(blocks[name]) for name in lengths}]
 
 
-def with_moving_deviations(bars: DataFrame, lengths: Mapping[str, int], value: str = "close") -> DataFrame:
-    """Add, for each name in `lengths`, the sample standard deviation of the non-null `value` over that many bars.
+def moving_deviations(lengths: Mapping[str, int], value: str = "close") -> Steps:
+    """For each name in `lengths`, the sample standard deviation of the non-null `value` over that many bars.
 
     Blocks are pooled by their means and variances. Unlike running sums of squares, that loses no digits
     to high prices and forgets an outlier entirely once it has left the frame.
     """
-    blocked, blocks = _with_blocks(bars, lengths, mean=F.avg(value), variance=F.var_pop(value))
+    steps, blocks = _blocks(lengths, mean=f"avg({value})", variance=f"var_pop({value})")
 
-    def deviation(frame: list[str]) -> Column:
+    def deviation(frame: list[str]) -> str:
         offsets = {block: f"({block}_mean - {frame[0]}_mean)" for block in frame}
         count = _sum(f"{block}_bars" for block in frame)
         drift = _sum(f"{block}_bars * {offset}" for block, offset in offsets.items())
         squares = _sum(f"{block}_bars * ({block}_variance + {offset} * {offset})" for block, offset in offsets.items())
-        return F.expr(f"sqrt(try_divide(greatest({squares} - {drift} * {drift} / {count}, 0), {count} - 1))")
+        return f"sqrt(try_divide(greatest({squares} - {drift} * {drift} / {count}, 0), {count} - 1))"
 
-    return blocked.select(*bars.columns, *(deviation(blocks[name]).alias(name) for name in lengths))
+    return [*steps, {name: deviation(blocks[name]) for name in lengths}]
 
 
-def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Add `avg_volume_<length>d`, and `volume_signal` for volumes strictly above `factor` times that mean.
+def volume_signal(length: int = SPIKE_BARS, factor: float = SPIKE_FACTOR) -> Steps:
+    """`avg_volume_<length>d`, and `volume_signal` for volumes strictly above `factor` times that mean.
 
     Null volumes count among the bars but not in the mean. All of it is whole-number arithmetic, so a
     volume exactly on the threshold is never a signal.
@@ -116,49 +132,56 @@ def with_volume_signal(bars: DataFrame, length: int = SPIKE_BARS, factor: float
     # The two halves of a volume are summed apart, so that no total can overflow. Joining them again takes slow
     # decimals only in a frame with an absurdly large volume.
     running = {
-        "_upper": F.expr(f"sum(coalesce(volume DIV {_HALF_WORD}, 0))"),
-        "_lower": F.expr(f"sum(coalesce(volume % {_HALF_WORD}, 0))"),
-        "_known": F.count("volume"),
+        "_upper": f"sum(coalesce(volume DIV {_HALF_WORD}, 0))",
+        "_lower": f"sum(coalesce(volume % {_HALF_WORD}, 0))",
+        "_known": "count(volume)",
     }
-    framed = bars.withColumns({name: value.over(so_far()) for name, value in running.items()}).withColumns(
-        {name: F.col(name) - F.lag(name, length, 0).over(by_date()) for name in running}
-    )
 
-    def figures(kind: str) -> Column:
+    def figures(kind: str) -> tuple[str, str]:
         total = f"(CAST(_upper AS {kind}) * {_HALF_WORD} + _lower)"
-        high = F.expr(f"CAST(volume AS {kind}) * (_known * {ratio.denominator}) > {total} * {ratio.numerator}")
-        return F.struct(whole_mean(F.expr(total), "_known").alias("mean"), high.alias("high"))
+        high = f"CAST(volume AS {kind}) * (_known * {ratio.denominator}) > {total} * {ratio.numerator}"
+        return whole_mean_sql(total, "_known"), high
+
+    ordinary = f"_upper < {2**30 // (length * max(ratio.numerator, ratio.denominator)) - length}"
+    mean, high = (f"if({ordinary}, {fast}, {wide})" for fast, wide in zip(figures("BIGINT"), figures("DECIMAL(19, 0)")))
+    return [
+        {f"{name}_so_far": f"{total} OVER ({SO_FAR})" for name, total in running.items()},
+        {name: f"{name}_so_far - lag({name}_so_far, {length}, 0) OVER ({BY_DATE})" for name in running},
+        {f"avg_volume_{length}d": mean, "volume_signal": f"if({high}, '{HIGH_VOLUME}', '{NORMAL_VOLUME}')"},
+    ]
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """The items of a SELECT list for one step."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
 
-    ordinary = F.col("_upper") < 2**30 // (length * max(ratio.numerator, ratio.denominator)) - length
-    result = F.when(ordinary, figures("BIGINT")).otherwise(figures("DECIMAL(19, 0)"))
-    return framed.select(
-        *bars.columns,
-        result["mean"].alias(f"avg_volume_{length}d"),
-        F.when(result["high"], HIGH_VOLUME).otherwise(NORMAL_VOLUME).alias("volume_signal"),
-    )
+def _with_results(bars: DataFrame, steps: Steps) -> DataFrame:
+    rows = bars
+    for step in steps[:-1]:
+        rows = rows.selectExpr("*", *named(step))
+    return rows.selectExpr(*bars.columns, *named(steps[-1]))
 
 
-def _with_blocks(
-    bars: DataFrame, lengths: Mapping[str, int], **aggregates: Column
-) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Cut each frame into adjoining blocks, and add the columns `<block>_bars` and `<block>_<aggregate>`.
+def _blocks(lengths: Mapping[str, int], **aggregates: str) -> tuple[Steps, dict[str, list[str]]]:
+    """Cut each frame into adjoining blocks, with the columns `<block>_bars` and `<block>_<aggregate>`.
 
     Also returns the blocks of each frame, newest first. A block before the first bar is all zeros.
     """
-    newest, earlier, blocks = {"_position": F.row_number().over(by_date())}, {}, {}
+    newest, earlier, blocks = {"_position": f"row_number() OVER ({BY_DATE})"}, {}, {}
     for name, length in lengths.items():
         shared, own = gcd(*lengths.values(), _BLOCK), gcd(length, _BLOCK)
         size = next(size for size in (shared, own, length) if length <= size * _MAX_BLOCKS)
         blocks[name] = [f"_block{size}_{back}" for back in range(0, length, size)]
         for index, block in enumerate(blocks[name]):
-            earlier[f"{block}_bars"] = F.expr(f"greatest(least(_position - {index * size}, {size}), 0)")
+            earlier[f"{block}_bars"] = f"greatest(least(_position - {index * size}, {size}), 0)"
             for suffix, aggregate in aggregates.items():
                 if index == 0:
-                    newest[f"{block}_{suffix}"] = aggregate.over(last_bars(size))
+                    newest[f"{block}_{suffix}"] = f"{aggregate} OVER ({BY_DATE} ROWS {size - 1} PRECEDING)"
                 else:
                     source = f"{blocks[name][0]}_{suffix}"
-                    earlier[f"{block}_{suffix}"] = F.lag(source, index * size, 0.0).over(by_date())
-    return bars.withColumns(newest).withColumns(earlier), blocks
+                    earlier[f"{block}_{suffix}"] = f"lag({source}, {index * size}, 0D) OVER ({BY_DATE})"
+    return [newest, earlier], blocks
 
 
 def _sum(terms: Iterable[str]) -> str:

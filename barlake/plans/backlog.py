@@ -1,14 +1,15 @@
 """Catching up on evening runs that fetched but never loaded."""
 
-from datetime import datetime, time
-from uuid import uuid4
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from barlake.functions.quality import is_valid, with_status
 from barlake.operators.versions import last_version
 from barlake.plans.loads import load_bronze, load_silver
 from barlake.schemas import BAR_KEY, FETCH_ORDER, LONG, TIME, struct_of
+from barlake.sources.folder import Folder
 from barlake.sources.frames import frame_of
 from barlake.sources.table import Table
 from barlake.sources.warehouse import Warehouse
@@ -17,30 +18,57 @@ RUN_LOG = struct_of(run_day=TIME, batch_rows=LONG, appended_rows=LONG, valid_row
 
 
 def catch_up(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
-    """Replay one run per calendar day of `fetched_at`, oldest first, and return their entries in the run log.
+    """Replay one run per calendar day of `fetched_at`, oldest first, and return the stored run log.
 
-    A run lands the day's last version of each bar and loads bronze and silver as it would have that
-    evening. After a stop, call this again: the runs already loaded lie behind the mark and add nothing.
+    A run lands the day's last version of each bar, loads bronze and silver as it would have that evening, and
+    enters itself in the log. After a stop, call this again: logged days are skipped and an unfinished run is
+    completed, so the tables and the log end up as if nothing had happened.
     """
-    spark = warehouse.spark
+    spark, landing = warehouse.spark, warehouse.landing
+    run_log, backlog = Table(spark, f"{warehouse.root}/run_log", RUN_LOG), Folder(spark, f"{warehouse.root}/backlog")
+    logged = [row["run_day"].date() for row in run_log.read().collect()]
+    waiting = fetched.withColumn("run_day", F.to_date("fetched_at")).where(~F.col("run_day").isin(logged))
+
     # The backlog is read and shuffled once. Each run then lands its own folder of it.
-    staging = f"{warehouse.root}/backlog/{uuid4().hex}"
-    batches = last_version(fetched.withColumn("run_day", F.to_date("fetched_at")), ("run_day", *BAR_KEY), FETCH_ORDER)
-    batches.write.partitionBy("run_day").parquet(staging)
-    days = spark.read.schema(batches.schema).parquet(staging).groupBy("run_day")
-    schedule = sorted(days.agg(F.max("fetched_at").alias("run_at"), F.max("date"), F.count("*")).collect())
-
-    if schedule:
-        # Bring silver level with bronze first, so that each run validates just its own rows.
-        load_silver(warehouse, schedule[0]["run_at"], list_invalid=False)
-
-    entries = []
-    for run_day, run_at, last_date, batch_rows in schedule:
-        warehouse.landing.adopt(f"{staging}/run_day={run_day}", last_date)
-        appended_rows = load_bronze(warehouse).row_count
-        valid_rows = load_silver(warehouse, run_at, list_invalid=False).valid_count
-        midnight = datetime.combine(run_day, time.min)
-        entries.append((midnight, batch_rows, appended_rows, valid_rows, warehouse.bronze.mark()))
-
-    run_log = Table(spark, f"{warehouse.root}/run_log", RUN_LOG)
-    return run_log.append(run_log.stage(frame_of(spark, entries, RUN_LOG)))
+    name = backlog.new_data_folder()
+    staging = f"{backlog.path}/{name}"
+    try:
+        last_version(waiting, ("run_day", *BAR_KEY), FETCH_ORDER).write.partitionBy("run_day").parquet(staging)
+        schedule = _schedule(spark.read.schema(waiting.schema).parquet(staging))
+        if schedule:
+            # Bring silver level with bronze first, so that each run validates just its own rows.
+            load_silver(warehouse, schedule[0].run_at)
+        for run in schedule:
+            entry = _replay(warehouse, run, f"{staging}/run_day={run.run_day}", _first_mark(warehouse, run.run_day))
+            run_log.append(run_log.stage(frame_of(spark, [entry], RUN_LOG)))
+    finally:
+        if any(location.startswith(staging) for location in landing.locations()):
+            landing.replace(landing.stage(landing.read()))
+        backlog.remove_if_own(name)
+    return run_log.read()
+
+
+def _schedule(batches: DataFrame) -> list[Row]:
+    """The runs in order, each with its time and the number of its rows, and of its valid ones, by date."""
+    last_fetch = F.max("fetched_at").alias("fetched_at")
+    dates = with_status(batches).groupBy("run_day", "date")
+    counted = dates.agg(last_fetch, F.count("*").alias("bars"), F.count_if(is_valid()).alias("valid"))
+    runs = counted.groupBy("run_day").agg(last_fetch, F.collect_list(F.struct("date", "bars", "valid")).alias("days"))
+    return sorted(runs.withColumnRenamed("fetched_at", "run_at").collect())
+
+
+def _first_mark(warehouse: Warehouse, run_day: date) -> datetime:
+    """Bronze's mark when the run was first begun. A run that is taken up again may already have moved it."""
+    note = f"run_log/_begun/{run_day}"
+    if not warehouse.folder.exists(note):
+        warehouse.folder.create_text(note, (warehouse.bronze.mark() or datetime.min).isoformat())
+    return datetime.fromisoformat(warehouse.folder.read_text(note))
+
+
+def _replay(warehouse: Warehouse, run: Row, batch_folder: str, mark: datetime) -> tuple:
+    warehouse.landing.adopt(batch_folder, max(day.date for day in run.days))
+    load_bronze(warehouse)
+    load_silver(warehouse, run.run_at)
+    new = [day for day in run.days if day.date > mark]
+    counts = sum(day.bars for day in run.days), sum(day.bars for day in new), sum(day.valid for day in new)
+    return datetime.combine(run.run_day, time.min), *counts, warehouse.bronze.mark()

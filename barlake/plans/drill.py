@@ -23,16 +23,27 @@ def recovery_drill(
     warehouse: Warehouse, responses: DataFrame, company_updates: DataFrame, run_at: datetime
 ) -> DataFrame:
     """Stop a refresh while it writes silver, restart it, and run it once more. Returns the layers' counts."""
-    spark = warehouse.spark
-    doomed = Warehouse(spark, warehouse.root)
-    doomed.silver = _StoppingTable(spark, warehouse.silver.path, warehouse.silver.schema)
+    if stop_in_silver(warehouse, responses, company_updates, run_at):
+        log.info("drill: stopped while writing silver, restarting")
+    else:
+        log.warning("drill: silver had nothing to load, so there was no write to stop")
+    for _ in ("restart", "repeat"):
+        refresh(_reopened(warehouse), responses, company_updates, run_at)
+    return warehouse.summary()
+
+
+def stop_in_silver(warehouse: Warehouse, responses: DataFrame, company_updates: DataFrame, run_at: datetime) -> bool:
+    """Run a refresh that stops between writing silver's files and committing them. False if it wrote none."""
+    doomed = _reopened(warehouse)
+    doomed.silver = _StoppingTable(warehouse.spark, warehouse.silver.path, warehouse.silver.schema)
     try:
         refresh(doomed, responses, company_updates, run_at)
     except RefreshFailed as failure:
-        if not isinstance(failure.__cause__, InterruptedError):
-            raise
-        log.info("drill: %s, restarting", failure)
+        if isinstance(failure.__cause__, InterruptedError):
+            return True
+        raise
+    return False
 
-    for _ in ("restart", "repeat"):
-        refresh(Warehouse(spark, warehouse.root), responses, company_updates, run_at)
-    return warehouse.summary()
+
+def _reopened(warehouse: Warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.silver.buckets(), warehouse.database)

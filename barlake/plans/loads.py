@@ -1,7 +1,8 @@
 """The load steps from raw responses to silver.
 
 Each step finds its position from the stored tables, writes all or nothing, and may be run again at any
-time. Counts are observed during the write, so reporting them takes no further pass.
+time. Counts are observed during the write, so reporting them takes no further pass. Invalid rows and
+skipped tickers go to the warehouse's reports in full, and the log tells their number and place.
 """
 
 import logging
@@ -9,25 +10,23 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import timestamp
+from barlake.functions.dates import days_before, timestamp
 from barlake.functions.quality import bar_status, is_valid, without_nan
 from barlake.operators.rolling import by_date
 from barlake.operators.versions import distinct_bars, first_version
 from barlake.plans.keys import DuplicateKeys, repeated_keys, with_stored_flag
-from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER, SILVER
+from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER, SILVER, SKIPPED_TICKER
 from barlake.sources.frames import empty_frame
 from barlake.sources.responses import fetch_range, response_bars, skipped_tickers
+from barlake.sources.table import PartitionedTable
 from barlake.sources.warehouse import Warehouse
 from barlake.sources.wide import wide_to_long
 
 log = logging.getLogger(__name__)
 
-# Log lines show this many rows of a finding. The whole finding is a DataFrame in the step's result.
-LOGGED_ROWS = 20
-
 
 @dataclass(frozen=True)
 class Load:
@@ -69,14 +68,15 @@ class Validation(Load):
 
 def fetch(warehouse: Warehouse, responses: DataFrame, run_date: date) -> Fetch:
     """Replace landing with the bars in `responses` for the finished days that bronze lacks."""
-    days, skipped = fetch_range(warehouse.bronze.mark(), run_date), skipped_tickers(responses)
+    days = fetch_range(warehouse.bronze.mark(), run_date)
     if days.start >= days.end:
         log.info("fetch: bronze has every finished day, landing stays as it is")
-        return Fetch(empty_frame(warehouse.spark, BAR), 0, skipped)
+        return Fetch(empty_frame(warehouse.spark, BAR), 0, empty_frame(warehouse.spark, SKIPPED_TICKER))
     log.info("fetch: taking the days from %s to before %s", days.start.date(), days.end.date())
-    _log_rows("fetch: tickers left out for missing columns", skipped)
+    skipped = skipped_tickers(responses).withColumn("run_day", days_before(run_date, 0))
+    stored = _report(warehouse.skipped_tickers, f"{run_date:%Y-%m-%d}", skipped, "fetch: %d tickers lack columns")
     landed = _land(warehouse, response_bars(responses, days))
-    return Fetch(landed.rows, landed.row_count, skipped)
+    return Fetch(landed.rows, landed.row_count, stored)
 
 
 def fetch_wide(warehouse: Warehouse, wide: DataFrame, tickers: Iterable[str], run_date: date) -> Load:
@@ -117,9 +117,7 @@ def insert_new_bars(warehouse: Warehouse, batch: DataFrame) -> Insert:
     return result
 
 
-def load_silver(
-    warehouse: Warehouse, loaded_at: datetime, before: date | None = None, list_invalid: bool = True
-) -> Validation:
+def load_silver(warehouse: Warehouse, loaded_at: datetime, before: date | None = None) -> Validation:
     """Validate the bronze rows after silver's high-water mark and append them, flagged but never dropped.
 
     `before` holds back the rows from that day on, to load a long history in stages. Copies load once.
@@ -133,7 +131,7 @@ def load_silver(
     batch = warehouse.bronze.read_after(mark)
     if before:
         batch = batch.where(F.col("date") < timestamp(before))
-    return _append_validated(warehouse, batch, loaded_at, list_invalid)
+    return _append_validated(warehouse, batch, loaded_at)
 
 
 def load_late_bars(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime) -> Validation:
@@ -147,7 +145,7 @@ def load_late_bars(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime)
     mark = silver.mark()
     since = mark and min(mark, first_date or mark)
     lacking = with_stored_flag(warehouse.bronze.read_from(since), silver.read_from(since)).where("NOT already_stored")
-    return _append_validated(warehouse, lacking, loaded_at, list_invalid=True)
+    return _append_validated(warehouse, lacking, loaded_at)
 
 
 def _land(warehouse: Warehouse, bars: DataFrame) -> Load:
@@ -161,7 +159,7 @@ def _land(warehouse: Warehouse, bars: DataFrame) -> Load:
     return Load(landed, staged.row_count)
 
 
-def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime, list_invalid: bool) -> Validation:
+def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime) -> Validation:
     """Append `batch`, which shares no key with silver.
 
     Each file holds whole tickers in date order, so that readers can skip to a ticker and pre-aggregate well.
@@ -180,15 +178,21 @@ def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetim
         silver.discard(staged)
         raise DuplicateKeys(silver, repeated_keys(versions))
 
+    # The report comes first. After a stop between the two, the next load has the same number and replaces it.
+    load = staged.version + 1
+    if staged.seen["valid"] < staged.row_count or str(load) in warehouse.invalid_rows.partitions():
+        invalid = silver.read_staged(staged).where(~is_valid()).withColumn("load", F.lit(load))
+        _report(warehouse.invalid_rows, str(load), invalid, "silver: %d rows are invalid")
+
     result = Validation(silver.append(staged), staged.row_count, staged.seen["valid"])
     log.info("silver: appended %d valid and %d invalid rows", result.valid_count, result.invalid_count)
-    if list_invalid and result.invalid_count:
-        _log_rows("silver: invalid rows", result.invalid_rows)
     return result
 
 
-def _log_rows(title: str, finding: DataFrame) -> None:
-    rows = finding.take(LOGGED_ROWS + 1)
-    if rows:
-        lines = "".join("\n  " + " ".join(map(str, row)) for row in rows[:LOGGED_ROWS])
-        log.warning("%s (%s):%s%s", title, ", ".join(finding.columns), lines, "\n  ..." * (len(rows) > LOGGED_ROWS))
+def _report(report: PartitionedTable, partition: str, finding: DataFrame, message: str) -> DataFrame:
+    """Store the whole `finding` as one partition of a `report`, log its size and place, and return it as stored."""
+    counted = Observation()
+    place = report.write_partition(partition, finding.observe(counted, F.count("*").alias("rows")))
+    if counted.get["rows"]:
+        log.warning(f"{message}, all listed in %s", counted.get["rows"], place)
+    return report.read_partitions({partition})

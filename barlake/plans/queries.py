@@ -1,7 +1,7 @@
 """The load jobs, run on a folder of input tables.
 
 The input is never changed. Each job keeps its tables under `root`, or else in a new folder inside the
-cluster's shared folder.
+cluster's shared folder. Jobs that publish do so in `database`, or else in one named after the root.
 """
 
 import logging
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from barlake.defaults import AS_OF, HISTORY_RUN, REFRESH_RUN, WIDE_FILE_TICKERS
 from barlake.functions.dates import timestamp
-from barlake.plans import backlog, keys, loads, revisions, views
+from barlake.plans import backlog, compaction, keys, loads, revisions, views
 from barlake.plans.dimension import load_dimension
 from barlake.plans.drill import recovery_drill
 from barlake.plans.refresh import refresh
+from barlake.plans.restatement import RestatedMetrics
 from barlake.plans.stored_metrics import StoredMetrics
-from barlake.session import working_folder
+from barlake.session import checkpoint, working_folder
 from barlake.sources import wide
 from barlake.sources.dataset import Dataset
-from barlake.sources.warehouse import Warehouse
+from barlake.sources.frames import frame_of
+from barlake.sources.warehouse import TABLE_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +120,7 @@ def load_late_bars(
     """
     data = Dataset(spark, data_dir)
     warehouse = _open(data, root)
-    loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
+    loads.load_silver(warehouse, HISTORY_RUN)
     return loads.load_late_bars(warehouse, data.landing(), run_at).rows
 
 
@@ -147,26 +149,64 @@ def silver_key_check(spark: SparkSession, data_dir: str, root: str | None = None
     return keys.key_conflicts(target, data.landing().limit(0))
 
 
-def publish_gold_views(spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def publish_gold_views(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF, database: str | None = None
+) -> DataFrame:
     """Store silver and publish the gold views over it. Returns each view's row count.
 
     The counts serve as a health check. The correlation view is too large for that and gets a null.
     """
-    warehouse = _open_with_companies(Dataset(spark, data_dir), root)
-    loads.load_silver(warehouse, HISTORY_RUN, list_invalid=False)
-    return views.row_counts(spark, views.publish_views(warehouse, as_of))
+    warehouse = _open_with_companies(Dataset(spark, data_dir), root, database)
+    loads.load_silver(warehouse, HISTORY_RUN)
+    return views.row_counts(warehouse, views.publish_views(warehouse, as_of))
+
+
+def publish_shared_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    database: str | None = None,
+    as_of: date = AS_OF,
+    run_at: datetime = REFRESH_RUN,
+) -> DataFrame:
+    """Publish the layers and all twelve views, then load the next fetch. Returns what another session saw of each.
+
+    That reader knows only the names. It counts before and after the load, with nothing published in between.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = _open_with_companies(data, root, database)
+    loads.load_silver(warehouse, HISTORY_RUN)
+    names = [*TABLE_NAMES.values(), *views.publish_views(warehouse, as_of, full_matrix=True)]
+    reader = spark.newSession()
+
+    def reading() -> DataFrame:
+        seen = views.census(reader, warehouse.database, names)
+        return frame_of(spark, seen.collect(), seen.schema)
+
+    before = reading().selectExpr("object_name", "row_count AS rows_before")
+    loads.fetch(warehouse, data.responses(), run_at.date())
+    loads.load_bronze(warehouse)
+    loads.load_silver(warehouse, run_at)
+    load_dimension(warehouse, data.company_updates())
+    both = reading().join(before, "object_name")
+    return both.selectExpr("object_name", "kind", "column_names", "rows_before", "row_count rows_after", "latest_date")
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_at: datetime = REFRESH_RUN,
+    database: str | None = None,
 ) -> DataFrame:
     """Run every step from raw responses to published views. Returns the performance summary.
 
     This is the evening job. It stops at the first step that fails, and running it twice changes nothing.
     """
     data = Dataset(spark, data_dir)
-    refresh(_open_with_companies(data, root), data.responses(), data.company_updates(), run_at)
-    return spark.table("gold_performance_summary")
+    warehouse = _open_with_companies(data, root, database)
+    refresh(warehouse, data.responses(), data.company_updates(), run_at)
+    return warehouse.published("gold_performance_summary")
 
 
 def resume_after_stop(
@@ -181,7 +221,7 @@ def resume_after_stop(
 
 
 def scheduled_runs_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the staged rows evening by evening. Returns what each run added.
+    """Load the staged rows evening by evening. Returns the log of what each run added.
 
     After an outage, this leaves the warehouse as the missed evening runs would have.
     """
@@ -212,14 +252,42 @@ def refresh_stored_gold(
     return metrics.extend(bars).drop("close")
 
 
-def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
-    return Warehouse(spark, root or working_folder(spark, "warehouse"))
+def restate_gold_after_revisions(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_at: datetime = REFRESH_RUN
+) -> DataFrame:
+    """Merge late and corrected staged bars into silver and restate the stored metrics. Returns the changed rows.
+
+    One corrected close can alter years of published figures, and their readers need to know which.
+    """
+    data = Dataset(spark, data_dir)
+    metrics = RestatedMetrics(spark, root or working_folder(spark, "restated")).start_from(data.history(), HISTORY_RUN)
+    metrics.merge(data.landing(), run_at)
+    return metrics.restate()
+
+
+def compact_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill silver run by run, then compact it. Returns each month's rows, and its files before and after.
+
+    Every load adds files that hold a single day. Left alone, they make opening files the main cost of a read.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = _open(data, root)
+    loads.load_silver(warehouse, HISTORY_RUN)
+    backlog.catch_up(warehouse, data.landing())
+    before = checkpoint(compaction.files_by_month(warehouse.silver.read()).selectExpr("month", "files AS files_before"))
+    compaction.compact(warehouse.silver)
+    after = compaction.files_by_month(warehouse.silver.read()).join(before, "month")
+    return after.withColumn("files_after", F.col("files")).drop("files")
+
+
+def _warehouse(spark: SparkSession, root: str | None, database: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or working_folder(spark, "warehouse"), database=database)
 
 
-def _open(data: Dataset, root: str | None) -> Warehouse:
+def _open(data: Dataset, root: str | None, database: str | None = None) -> Warehouse:
     """A warehouse that starts from the folder's history, if it has one."""
-    return _warehouse(data.spark, root).start_from(history=data.find("bronze_prices"))
+    return _warehouse(data.spark, root, database).start_from(history=data.find("bronze_prices"))
 
 
-def _open_with_companies(data: Dataset, root: str | None) -> Warehouse:
-    return _open(data, root).start_from(companies=data.find("dim_ticker"))
+def _open_with_companies(data: Dataset, root: str | None, database: str | None = None) -> Warehouse:
+    return _open(data, root, database).start_from(companies=data.find("dim_ticker"))

@@ -33,10 +33,12 @@ class Refresh:
     bronze: loads.Load
     silver: loads.Validation
     dimension: Upsert
-    views: dict[str, DataFrame]
+    views: list[str]
 
 
-def refresh(warehouse: Warehouse, responses: DataFrame, company_updates: DataFrame, run_at: datetime) -> Refresh:
+def refresh(
+    warehouse: Warehouse, responses: DataFrame, company_updates: DataFrame, run_at: datetime, full_matrix: bool = False
+) -> Refresh:
     """Bring every layer up to date and publish the views as of `run_at`. Raises RefreshFailed."""
     started = time.monotonic()
     with _step("fetch"):
@@ -48,7 +50,7 @@ def refresh(warehouse: Warehouse, responses: DataFrame, company_updates: DataFra
     with _step("dimension"):
         dimension = load_dimension(warehouse, company_updates)
     with _step("gold"):
-        views = publish_views(warehouse, run_at.date())
+        views = publish_views(warehouse, run_at.date(), full_matrix)
     log.info("refresh: finished after %.1f s", time.monotonic() - started)
     return Refresh(fetched, bronze, silver, dimension, views)
 

@@ -1,7 +1,7 @@
-"""Publishing the gold views in a Spark session."""
+"""Publishing the gold views in the catalog, where every session that shares it can read them by name."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -9,75 +9,72 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.quality import is_valid
-from barlake.gold import correlation, performance, prices, sectors, volume
+from barlake.gold.statements import FULL_MATRIX, PAIR_VIEWS, view_statements
+from barlake.sources.catalog import PART
 from barlake.sources.warehouse import TABLE_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def gold_views(bars: DataFrame, companies: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
-    """The eleven views by name. Defining one is mostly waiting for the JVM, so they are defined side by side."""
-    with ThreadPoolExecutor(4) as pool:
-        pending = {
-            "gold_daily_returns": pool.submit(prices.daily_returns, bars, companies),
-            "gold_moving_average": pool.submit(prices.moving_average, bars, companies),
-            "gold_performance_summary": pool.submit(performance.performance_summary, bars, companies, as_of),
-            "gold_best_worst_performers": pool.submit(performance.best_worst_performers, bars, companies, as_of),
-            "gold_cumulative_returns": pool.submit(prices.cumulative_returns, bars, companies),
-            "gold_volatility": pool.submit(prices.volatility, bars, companies),
-            "gold_drawdown": pool.submit(prices.drawdown, bars, companies),
-            "gold_monthly_volume": pool.submit(volume.monthly_volume, bars, companies),
-            "gold_volume_vs_price": pool.submit(volume.volume_vs_price, bars, companies),
-            "gold_sector_comparison": pool.submit(sectors.sector_comparison, bars, companies),
-            "gold_correlation": pool.submit(correlation.correlation, bars),
-        }
-    return {name: view.result() for name, view in pending.items()}
-
-
-def publish_views(warehouse: Warehouse, as_of: date | None = None, full_matrix: bool = False) -> dict[str, DataFrame]:
-    """Create or replace the gold views in the warehouse's session, all or none, and return them.
+def publish_views(warehouse: Warehouse, as_of: date | None = None, full_matrix: bool = False) -> list[str]:
+    """Publish the layers and the gold views in the warehouse's database, all views or none, and name the views.
 
     They store nothing, and every read sees silver and the dimension as they are then. Without `as_of`,
     periods end on the day of reading. `full_matrix` adds `gold_correlation_full` for matrix displays.
     """
-    silver, companies = warehouse.live_tables()
-    bars = silver.where(is_valid())
-    views = gold_views(bars, companies, as_of)
-    if full_matrix:
-        views["gold_correlation_full"] = correlation.correlation_full(bars)
-    replace_views(warehouse.spark, views)
-    log.info("gold: published %d views", len(views))
-    return views
+    warehouse.publish_tables()
+    silver, companies = (warehouse.catalog_name(TABLE_NAMES[layer]) for layer in ("silver", "dimension"))
+    views = view_statements(silver, companies, as_of)
+    if not full_matrix:
+        del views[FULL_MATRIX]
+    replace_views(warehouse.spark, {warehouse.catalog_name(name): statement for name, statement in views.items()})
+    log.info("gold: published %d views in the database %s", len(views), warehouse.database)
+    return list(views)
+
+
+def replace_views(spark: SparkSession, statements: Mapping[str, str]) -> None:
+    """Create or replace a view for each of `statements`. If one fails, all go back to what they were."""
+    replaced: dict[str, str] = {}
+
+    def replace(name: str) -> None:
+        if spark.catalog.tableExists(name):
+            previous = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+            undo = previous.replace("CREATE VIEW", "CREATE OR REPLACE VIEW", 1)
+        else:
+            undo = f"DROP VIEW {name}"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statements[name]}")
+        replaced[name] = undo
 
-
-def publish_layers(warehouse: Warehouse) -> None:
-    """Make the four layers, as they are stored now, available to SQL under their table names."""
-    replace_views(warehouse.spark, {TABLE_NAMES[layer]: table.read() for layer, table in warehouse.layers().items()})
-
-
-def replace_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
-    """Register all `views`. If one fails, those before it go back to what they were."""
-    replaced: dict[str, DataFrame | None] = {}
     try:
-        for name, view in views.items():
-            previous = spark.table(name) if spark.catalog.tableExists(name) else None
-            view.createOrReplaceTempView(name)
-            replaced[name] = previous
+        # Defining a view is all analysis, which several threads can do side by side.
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(replace, statements))
     except BaseException:
-        for name, previous in replaced.items():
-            if previous is None:
-                spark.catalog.dropTempView(name)
-            else:
-                previous.createOrReplaceTempView(name)
+        for undo in replaced.values():
+            spark.sql(undo)
         raise
 
 
-def row_counts(spark: SparkSession, names: Iterable[str], unread: Collection[str] = ("gold_correlation",)) -> DataFrame:
-    """`view_name` and `row_count` of each view. The `unread` ones, too large for a health check, get null."""
+def census(reader: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """What a `reader` that knows only names finds under each: its kind, columns, rows and latest date.
+
+    The views of all pairs are too large for a health check, and their `row_count` is null.
+    """
+
+    def entry(name: str) -> DataFrame:
+        rows = reader.table(f"{database}.{name}").drop(PART)
+        is_view = reader.catalog.getTable(f"{database}.{name}").tableType == "VIEW"
+        return (rows.limit(0) if name in PAIR_VIEWS else rows).agg(
+            F.lit(name).alias("object_name"),
+            F.lit("view" if is_view else "table").alias("kind"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.when(F.lit(name not in PAIR_VIEWS), F.count("*")).alias("row_count"),
+            (F.max("date") if "date" in rows.columns else F.lit(None).cast("timestamp_ntz")).alias("latest_date"),
+        )
+
+    return reduce(DataFrame.union, map(entry, names))
 
-    def count(name: str) -> DataFrame:
-        rows = spark.sql("SELECT bigint(NULL)") if name in unread else spark.table(name).groupBy().count()
-        return rows.select(F.lit(name), "*").toDF("view_name", "row_count")
 
-    return reduce(DataFrame.union, map(count, names))
+def row_counts(warehouse: Warehouse, views: Iterable[str]) -> DataFrame:
+    """`view_name` and `row_count` of each of the published `views`, as `census` counts them."""
+    return census(warehouse.spark, warehouse.database, views).selectExpr("object_name AS view_name", "row_count")

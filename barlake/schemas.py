@@ -31,6 +31,10 @@ BAR = struct_of(date=TIME, ticker=TEXT, open=DOUBLE, high=DOUBLE, low=DOUBLE, cl
 FETCHED_BAR = struct_of(BAR, fetch_id=LONG, fetched_at=TIME)
 SILVER = struct_of(BAR, load_date=TIME, status=TEXT)
 
+# The stored reports. `load` is the version of silver that a load made.
+INVALID_ROW = struct_of(date=TIME, ticker=TEXT, status=TEXT, load_date=TIME, load=LONG)
+SKIPPED_TICKER = struct_of(fetch_id=LONG, ticker=TEXT, missing_metrics=TEXT, run_day=TIME)
+
 COMPANY = struct_of(ticker=TEXT, company_name=TEXT, sector=TEXT, industry=TEXT, currency=TEXT)
 COMPANY_UPDATE = struct_of(COMPANY, update_id=LONG)
 WATCHLIST_MEMBER = struct_of(watchlist_id=LONG, ticker=TEXT)

@@ -1,41 +1,65 @@
 """Stored tables as external tables of the Spark catalog.
 
-Each folder of a table is one catalog partition. Spark looks partitions up whenever it plans a query, so
-views over such a table see later loads without being defined again.
+Each folder of a table is one catalog partition. Spark looks partitions up whenever it plans a query, so every
+session that shares the catalog sees later loads, in the table and in views over it.
 """
 
-from pyspark.sql import DataFrame
+from hashlib import sha256
+from uuid import uuid4
 
 from barlake.sources.table import Table
 
+# The partition column, which serves storage only.
+PART = "part"
 
-def register(table: Table, name: str) -> DataFrame:
-    """Enter `table` in the catalog as `name` and return a DataFrame that follows its changes."""
-    table.create()
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
-    layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if (buckets := table.buckets()) else ""
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, part INT) USING parquet PARTITIONED BY (part) "
-        f"{layout} LOCATION {quoted(table.path)}"
-    )
-    synchronize(table, name)
-    return table.spark.table(name).drop("part")
 
+def synchronize(table: Table, name: str, replaced_whole: bool) -> None:
+    """Make the catalog table `name` show the current folders of `table`, creating it if need be.
 
-def synchronize(table: Table, name: str) -> None:
-    """Point the catalog table `name`, if there is one, at the current folders of `table`."""
+    An append, or the new content of a table that is only ever `replaced_whole`, is one step. After a compaction the
+    entry is exchanged, so a reader may miss it for a moment but never sees a row twice or not at all.
+    """
     spark = table.spark
+    table.make_flat()
+    wanted = {"all" if replaced_whole else sha256(path.encode()).hexdigest()[:16]: path for path in table.locations()}
     if not spark.catalog.tableExists(name):
+        _create(table, name, wanted)
         return
-    locations = table.locations()
-    if not locations:
-        return
-    # Appends only add folders, and a table that is replaced in full has just the first.
-    partitions = " ".join(f"PARTITION (part = {i}) LOCATION {quoted(path)}" for i, path in enumerate(locations))
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-    spark.sql(f"ALTER TABLE {name} PARTITION (part = 0) SET LOCATION {quoted(locations[0])}")
+    if spark.catalog.getTable(name).description != _description(table):
+        raise ValueError(f"the catalog has a table {name} that does not belong to {table.path}")
+    shown = {row[0].removeprefix(f"{PART}=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if shown - set(wanted):
+        _create(table, name, wanted)
+    elif replaced_whole and shown:
+        spark.sql(f"ALTER TABLE {name} PARTITION ({PART} = 'all') SET LOCATION {quoted(wanted['all'])}")
+    else:
+        _add_partitions(table, name, {key: path for key, path in wanted.items() if key not in shown})
 
 
 def quoted(text: str) -> str:
     """`text` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _create(table: Table, name: str, partitions: dict[str, str]) -> None:
+    """Build the entry under another name, so that it appears complete. Dropping an external table keeps its files."""
+    spark, draft = table.spark, f"{name}_{uuid4().hex}"
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
+    layout = f"CLUSTERED BY (ticker) INTO {buckets} BUCKETS" if (buckets := table.buckets()) else ""
+    spark.sql(
+        f"CREATE TABLE {draft} ({columns}, {PART} STRING) USING parquet PARTITIONED BY ({PART}) {layout} "
+        f"LOCATION {quoted(table.path)} COMMENT {quoted(_description(table))}"
+    )
+    _add_partitions(table, draft, partitions)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def _add_partitions(table: Table, name: str, partitions: dict[str, str]) -> None:
+    if partitions:
+        listed = " ".join(f"PARTITION ({PART} = '{key}') LOCATION {quoted(path)}" for key, path in partitions.items())
+        table.spark.sql(f"ALTER TABLE {name} ADD {listed}")
+
+
+def _description(table: Table) -> str:
+    return f"Kept by barlake at {table.path}"

@@ -1,16 +1,18 @@
 """The four stored layers under one root folder."""
 
-from functools import reduce
+import re
+from functools import partial, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.functions.quality import is_valid
 from barlake.sources import catalog
 from barlake.sources.folder import Folder
-from barlake.sources.table import Table
+from barlake.sources.table import PartitionedTable, Table
 
 # The name under which SQL knows each layer.
 TABLE_NAMES = {
@@ -20,28 +22,41 @@ TABLE_NAMES = {
     "dimension": "dim_ticker",
 }
 
+# Holds an empty file for each database in which the warehouse has been published.
+_PUBLISHED = "_published"
+
 
 class Warehouse:
     """Landing holds the last fetch, bronze every bar as it came, silver each bar once with its status.
 
     A new warehouse may split silver into `buckets` by ticker, which spares the gold views their shuffle of
     the bars. Every load then writes a file per bucket, so this pays only for a large universe.
+
+    `database` is where the catalog gets the tables and views. A warehouse remembers where it has been published;
+    one that never was given a name takes one from its root, so that warehouses sharing a catalog stay apart.
+
+    Beside the layers lie two reports: `invalid_rows` by load of silver, and `skipped_tickers` by day of fetching.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, database: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root).path
-        self.landing = Table(spark, f"{self.root}/landing", schemas.BAR)
-        self.bronze = Table(spark, f"{self.root}/bronze", schemas.BAR)
-        self.silver = Table(spark, f"{self.root}/silver", schemas.SILVER, buckets, on_change=self.synchronize)
-        self.dimension = Table(spark, f"{self.root}/dimension", schemas.COMPANY, on_change=self.synchronize)
-
-        # Named after the root, so that warehouses sharing a catalog stay apart.
-        self.database = f"barlake_{sha256(self.root.encode()).hexdigest()[:16]}"
-        self._catalog_tables = {
-            f"{self.database}.{TABLE_NAMES['silver']}": self.silver,
-            f"{self.database}.{TABLE_NAMES['dimension']}": self.dimension,
-        }
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
+        self.landing = self._layer("landing", schemas.BAR)
+        self.bronze = self._layer("bronze", schemas.BAR)
+        self.silver = self._layer("silver", schemas.SILVER, buckets)
+        self.dimension = self._layer("dimension", schemas.COMPANY)
+
+        reports = f"{self.root}/reports"
+        self.invalid_rows = PartitionedTable(spark, f"{reports}/invalid_rows", schemas.INVALID_ROW, F.col("load"))
+        self.skipped_tickers = PartitionedTable(
+            spark, f"{reports}/skipped_tickers", schemas.SKIPPED_TICKER, F.to_date("run_day")
+        )
+
+        own_name = f"barlake_{sha256(self.root.encode()).hexdigest()[:16]}"
+        self.database = database or next(iter(self.folder.names(_PUBLISHED)), own_name)
+        if not re.fullmatch(r"[A-Za-z_]\w*", self.database, re.ASCII):
+            raise ValueError(f"{self.database!r} is not a plain database name")
 
     def layers(self) -> dict[str, Table]:
         return {"landing": self.landing, "bronze": self.bronze, "silver": self.silver, "dimension": self.dimension}
@@ -64,26 +79,39 @@ class Warehouse:
     def companies(self) -> DataFrame:
         return self.dimension.read()
 
-    def live_tables(self) -> tuple[DataFrame, DataFrame]:
-        """Silver and the dimension as catalog tables, which follow later loads."""
-        location = catalog.quoted(f"{self.root}/catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
-        silver, dimension = (catalog.register(table, name) for name, table in self._catalog_tables.items())
-        return silver, dimension
+    def catalog_name(self, name: str) -> str:
+        """The full name of one of the warehouse's tables or views."""
+        return f"{self.database}.{name}"
 
-    def synchronize(self) -> None:
-        """Let the catalog tables, if there are any, see what has been stored since.
+    def published(self, name: str) -> DataFrame:
+        """One of the warehouse's tables or views, as the catalog has it."""
+        return self.spark.table(self.catalog_name(name)).drop(catalog.PART)
 
-        Every load does this itself. Only a reader with a catalog of its own needs to call it.
-        """
-        if self.spark.catalog.databaseExists(self.database):
-            for name, table in self._catalog_tables.items():
-                catalog.synchronize(table, name)
+    def publish_tables(self) -> None:
+        """Enter the four layers in the catalog under `TABLE_NAMES`. From then on, every load keeps them current."""
+        location = catalog.quoted(f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        for layer, table in self.layers().items():
+            table.create()
+            self._show(layer, self.database)
+        if not self.folder.exists(f"{_PUBLISHED}/{self.database}"):
+            self.folder.create_text(f"{_PUBLISHED}/{self.database}", "")
 
     def summary(self) -> DataFrame:
         """Rows, tickers and the latest date of each layer, counted from the stored files."""
         return reduce(DataFrame.union, (_counts(layer, table.read()) for layer, table in self.layers().items()))
 
+    def _layer(self, layer: str, schema: StructType, buckets: int | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{layer}", schema, buckets, on_change=partial(self._changed, layer))
+
+    def _changed(self, layer: str) -> None:
+        for database in filter(self.spark.catalog.databaseExists, self.folder.names(_PUBLISHED)):
+            self._show(layer, database)
+
+    def _show(self, layer: str, database: str) -> None:
+        replaced_whole = layer in ("landing", "dimension")
+        catalog.synchronize(self.layers()[layer], f"{database}.{TABLE_NAMES[layer]}", replaced_whole)
+
 
 def _counts(layer: str, rows: DataFrame) -> DataFrame:
     latest = F.max("date") if "date" in rows.columns else F.lit(None).cast("timestamp_ntz")

@@ -2,14 +2,16 @@
 
 import pytest
 
-from barlake.plans import keys, loads
+from barlake import plans
+from barlake.plans import keys, loads, queries
 from barlake.plans.backlog import catch_up
 from barlake.plans.dimension import STARTER_TICKERS, load_dimension, starter_companies
+from barlake.plans.drill import recovery_drill
 from barlake.plans.revisions import corrected_history, merge_revisions
 from barlake.plans.stored_metrics import StoredMetrics, bar_metrics
 from barlake.schemas import COMPANY_UPDATE, FETCHED_BAR, RESPONSE
 from barlake.sources.dataset import Dataset
-from tests.builders import NAN, bar, closes, company, day, fetched, frame, response, values
+from tests.builders import NAN, bar, closes, company, day, fetched, frame, response, values, write_parquet
 from tests.comparing import assert_same_rows
 
 EVENING = day(40, 22)
@@ -28,8 +30,33 @@ def test_fetch_replaces_landing_with_the_days_that_bronze_lacks(spark, warehouse
 
     assert values(warehouse.landing.read(), "ticker", "close") == [("A", 3), ("A", 4)]
     assert result.row_count == 2
-    assert values(result.skipped_tickers, "ticker") == ["GONE"]
-    assert "GONE Open,High,Low,Close,Volume" in caplog.text
+    assert values(result.skipped_tickers, "ticker", "missing_metrics") == [("GONE", "Open,High,Low,Close,Volume")]
+    assert f"1 tickers lack columns, all listed in {warehouse.skipped_tickers.locations()[0]}" in caplog.text
+
+
+def test_the_stored_reports_hold_every_finding_once(spark, warehouse):
+    gone = sorted(f"GONE{number}" for number in range(45))
+    answer = response(1, [bar("A", number, volume=0) for number in range(1, 36)], requested=["A", *gone])
+    responses, no_updates = frame(spark, [answer], RESPONSE), frame(spark, [], COMPANY_UPDATE)
+
+    recovery_drill(warehouse, responses, no_updates, EVENING)
+
+    assert values(warehouse.skipped_tickers.read(), "ticker") == gone
+    assert values(warehouse.invalid_rows.read(), "date") == [day(number) for number in range(1, 36)]
+
+
+def test_files_added_to_an_adopted_history_move_the_mark(spark, tmp_path):
+    tables, root = tmp_path / "tables", str(tmp_path / "root")
+    write_parquet(tables / "bronze_prices.parquet" / "first.parquet", closes("A", [1, 2, 3]))
+    assert queries.load_silver(spark, str(tables), root).count() == 3
+
+    write_parquet(tables / "bronze_prices.parquet" / "later.parquet", closes("A", [4, 5], first_day=4))
+    staged = [fetched(row, 1, day(9)) for row in closes("A", [40, 50, 6], first_day=4)]
+    write_parquet(tables / "landing_prices.parquet", staged, FETCHED_BAR)
+
+    assert queries.load_silver(spark, str(tables), root).count() == 5
+    assert values(queries.load_bronze(spark, str(tables), root), "close") == [6]
+    assert values(queries.load_silver(spark, str(tables), root), "close") == [1, 2, 3, 4, 5, 6]
 
 
 @pytest.mark.parametrize("run_day", [3, 30])
@@ -71,7 +98,8 @@ def test_silver_flags_and_reports_invalid_rows_but_keeps_them(warehouse, caplog)
     assert values(warehouse.silver.read(), "status", "load_date") == [("invalid_volume", EVENING), ("valid", EVENING)]
     assert (result.valid_count, result.invalid_count) == (1, 1)
     assert values(result.invalid_rows) == [(day(2), "A", "invalid_volume")]
-    assert "2025-01-02 00:00:00 A invalid_volume" in caplog.text
+    assert values(warehouse.invalid_rows.read(), "date", "ticker", "status") == values(result.invalid_rows)
+    assert f"1 rows are invalid, all listed in {warehouse.invalid_rows.locations()[0]}" in caplog.text
 
     version = warehouse.silver.version()
     assert loads.load_silver(warehouse, day(41)).row_count == 0
@@ -130,17 +158,32 @@ def test_the_highest_update_overwrites_all_attributes_and_nothing_is_deleted(spa
     assert warehouse.dimension.version() == version
 
 
-def test_a_restarted_catch_up_stores_no_row_twice(spark, warehouse):
+@pytest.mark.parametrize(
+    ("step", "calls"), [("load_bronze", 1), ("load_silver", 2), ("_first_mark", 2), ("load_bronze", 2)]
+)
+def test_a_stopped_catch_up_ends_like_an_undisturbed_one(spark, warehouse, monkeypatch, step, calls):
     store(warehouse.bronze, [bar("A", 1)])
     backlog = [
         fetched(bar("A", 2), 1, day(3, 22)),
         fetched(bar("LOST", 2), 2, day(4, 22)),
         fetched(bar("A", 3, volume=0), 2, day(4, 22)),
     ]
-    catch_up(warehouse, frame(spark, backlog[:1], FETCHED_BAR))
-    runs = catch_up(warehouse, frame(spark, backlog, FETCHED_BAR))
-
-    assert values(runs) == [(day(3), 1, 0, 0, day(2)), (day(4), 2, 1, 0, day(3))]
+    original, remaining = getattr(plans.backlog, step), iter(range(calls - 1, -1, -1))
+
+    def stopping(*arguments):
+        result = original(*arguments)
+        if next(remaining, True) == 0:
+            raise InterruptedError
+        return result
+
+    monkeypatch.setattr(plans.backlog, step, stopping)
+    with pytest.raises(InterruptedError):
+        catch_up(warehouse, frame(spark, backlog, FETCHED_BAR))
+
+    for _ in ("restart", "repeat"):
+        runs = catch_up(warehouse, frame(spark, backlog, FETCHED_BAR))
+        assert values(runs) == [(day(3), 1, 1, 1, day(2)), (day(4), 2, 1, 0, day(3))]
+    assert warehouse.folder.names("backlog/data") == []
     for layer in (warehouse.bronze, warehouse.silver):
         assert values(layer.read(), "ticker", "date") == [("A", day(1)), ("A", day(2)), ("A", day(3))]
     assert values(warehouse.landing.read(), "ticker") == ["A", "LOST"]

@@ -2,11 +2,13 @@
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from barlake import cli
 from barlake.gold import prices
 from barlake.plans import loads, queries, views
 from barlake.plans.dimension import load_dimension
+from barlake.plans.drill import recovery_drill, stop_in_silver
 from barlake.plans.refresh import RefreshFailed, refresh
 from barlake.schemas import COMPANY, COMPANY_UPDATE, RESPONSE
 from barlake.sources.dataset import Dataset
@@ -32,7 +34,8 @@ def test_a_refresh_fills_every_layer_and_a_second_one_changes_nothing(spark, war
     result = run_refresh(warehouse)
     assert [step.row_count for step in (result.fetched, result.bronze, result.silver, result.dimension)] == [6, 6, 6, 2]
     assert len(result.views) == 11
-    assert values(spark.table("gold_performance_summary"), "ticker", "ytd_return_pct") == [("A", 20), ("B", -10)]
+    summary = warehouse.published("gold_performance_summary")
+    assert values(summary, "ticker", "ytd_return_pct") == [("A", 20), ("B", -10)]
 
     before = versions(warehouse)
     run_refresh(warehouse)
@@ -48,15 +51,16 @@ def test_a_failing_step_keeps_earlier_writes_and_stops_later_ones(spark, warehou
     assert counts == {"landing": 4, "bronze": 6, "silver": 0, "dimension": 0}
 
 
-def test_views_follow_later_loads_without_being_published_again(spark, warehouse, tmp_path):
+def test_another_session_sees_later_loads_without_a_new_publication(spark, warehouse, tmp_path):
     warehouse.start_from(
         history=write_parquet(tmp_path / "history.parquet", closes("A", [10, 11, 22])),
         companies=write_parquet(tmp_path / "companies.parquet", [company("A")], COMPANY),
     )
     views.publish_views(warehouse)
+    reader = spark.newSession()
 
     def shown():
-        return values(spark.sql("SELECT sector, daily_return_pct FROM gold_daily_returns"))
+        return values(reader.sql(f"SELECT sector, daily_return_pct FROM {warehouse.database}.gold_daily_returns"))
 
     assert shown() == []
     loads.load_silver(warehouse, day(9), before=day(3))
@@ -75,7 +79,7 @@ def test_only_bucketed_silver_spares_the_views_their_shuffle(spark, odd_tables,
     views.publish_views(reopened)
     loads.load_silver(reopened, day(300))
 
-    view = spark.table("gold_moving_average")
+    view = reopened.published("gold_moving_average")
     view.explain()
     above_the_bars = capsys.readouterr().out.partition("silver_stock_prices")[0]
     assert "Window" in above_the_bars
@@ -85,13 +89,26 @@ def test_only_bucketed_silver_spares_the_views_their_shuffle(spark, odd_tables,
     assert_same_rows(view, prices.moving_average(data.bars(), data.companies()))
 
 
-def test_views_are_published_all_or_none(spark):
-    session = spark.newSession()
-    session.range(1).createOrReplaceTempView("older")
-    with pytest.raises(Exception, match="not a name"):
-        views.replace_views(session, dict.fromkeys(["older", "newer", "not a name"], session.range(5)))
-    assert session.table("older").count() == 1
-    assert not session.catalog.tableExists("newer")
+def test_views_are_published_all_or_none(spark, warehouse):
+    warehouse.publish_tables()
+    older, newer, broken = map(warehouse.catalog_name, ["older", "newer", "broken"])
+    views.replace_views(spark, {older: "SELECT 1 AS number"})
+    with pytest.raises(AnalysisException, match="unknown"):
+        views.replace_views(spark, {older: "SELECT 2 AS other", newer: "SELECT 2 AS n", broken: "SELECT unknown"})
+    assert values(spark.table(older), "number") == [1]
+    assert not spark.catalog.tableExists(newer)
+
+
+def test_the_drill_really_stops_between_bronze_and_silver(spark, warehouse):
+    inputs = frame(spark, RESPONSES, RESPONSE), frame(spark, UPDATES, COMPANY_UPDATE), day(20, 22)
+    assert stop_in_silver(warehouse, *inputs)
+    assert dict(values(warehouse.summary(), "layer", "row_count")) == dict(landing=6, bronze=6, silver=0, dimension=0)
+    assert len(warehouse.silver.unused_folders()) == 1
+
+    counts = recovery_drill(warehouse, *inputs)
+    assert dict(values(counts, "layer", "row_count")) == dict(landing=6, bronze=6, silver=6, dimension=2)
+    assert len(warehouse.silver.unused_folders()) == 2
+    assert not stop_in_silver(warehouse, *inputs)
 
 
 def test_each_step_runs_alone_from_the_command_line(warehouse, tmp_path, capsys):
@@ -105,6 +122,9 @@ def test_each_step_runs_alone_from_the_command_line(warehouse, tmp_path, capsys)
         ["silver"],
         ["late-bars", late],
         ["dimension", "--companies", updates],
+        ["gold", "--database", "from_the_command_line", "--full-matrix"],
+        ["compact"],
+        ["report", "invalid-rows"],
         ["sql", leaders, "--as-of", "2025-01-20", "--output", str(tmp_path / "leaders")],
         ["status"],
         ["verify"],
@@ -113,6 +133,7 @@ def test_each_step_runs_alone_from_the_command_line(warehouse, tmp_path, capsys)
         assert cli.main([name, warehouse.root, *arguments]) == 0
 
     assert values(warehouse.spark.read.parquet(str(tmp_path / "leaders"))) == [("A", None, 1), ("B", 100, 2)]
+    assert warehouse.spark.table("from_the_command_line.gold_correlation_full").count() == 4
     assert "|silver   |7 " in capsys.readouterr().out
 
 
@@ -131,7 +152,7 @@ FLAT_SOURCE = flat_source()
 
 def test_the_first_refresh_downloads_two_years_of_the_starter_list(warehouse):
     assert cli.main(["refresh", warehouse.root, "--source", f"{__name__}:FLAT_SOURCE"]) == 0
-    assert warehouse.spark.table("gold_drawdown").count() == 9 * 729
+    assert warehouse.published("gold_drawdown").count() == 9 * 729
 
 
 def test_a_backfill_completes_new_and_lagging_tickers_without_moving_the_mark(spark, warehouse):
