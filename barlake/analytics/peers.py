@@ -58,9 +58,10 @@ def correlation_clusters(
         i, j = np.nonzero((tile.common_days >= min_days) & (tile.correlation >= threshold) & tile.once())
         return stars(tile.tickers, tile.rows[i], tile.columns[j])
 
-    series = informative(pack_returns(bars), min_days)
+    tickers = checkpoint(pack_returns(bars))
+    series = informative(tickers, min_days)
     roots = component_roots(map_tiles(series, spanning_links, "node string, root string", block_size=block_size))
-    members = bars.select("ticker").distinct().join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
+    members = tickers.select("ticker").join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
     named = members.select("ticker", F.coalesce("root", "ticker").alias("cluster_id"))
     followers = roots.groupBy(F.col("root").alias("cluster_id")).count()
     return named.join(followers, "cluster_id", "left").selectExpr(

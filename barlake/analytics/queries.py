@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.analytics import history, intraday, market, peers, trends
+from barlake.analytics import backtests, history, intraday, market, peers, trends
 from barlake.defaults import MARKET_FUND, RECENT_AFTER
 from barlake.sources.dataset import Dataset
 
@@ -158,3 +158,19 @@ def approx_correlated_pairs(spark: SparkSession, data_dir: str, after: date = RE
     It finds near twins in a universe whose full correlation matrix is out of reach.
     """
     return peers.near_twins(Dataset(spark, data_dir).valid_rows(), after)
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how each fifth of the tickers by 30-day return did in the month after.
+
+    A ranking of the best performers is worth reading only if they tend to go on that way.
+    """
+    return backtests.momentum(Dataset(spark, data_dir).bars("close"))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's one-day 99% value at risk from the 250 returns before it, and how often losses have exceeded it.
+
+    A breach rate far above one in a hundred shows a ticker whose past understates its risk.
+    """
+    return backtests.value_at_risk(Dataset(spark, data_dir).valid_rows())

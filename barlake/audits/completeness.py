@@ -48,11 +48,12 @@ def missing_day_gaps(history: DataFrame) -> DataFrame:
 
 def late_rows(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Per ticker, the `staged` bars that the history lacks but whose date its high-water mark has passed."""
-    behind_mark = staged.where(F.col("date") <= history.agg(F.max("date")).scalar())
-    checked = with_presence(behind_mark.select(*BAR_KEY).distinct(), day_sets(history), "stored")
+    stored_days = checkpoint(day_sets(history, last=F.max("date")))
+    behind_mark = staged.where(F.col("date") <= stored_days.agg(F.max("last")).scalar())
+    checked = with_presence(behind_mark.select(*BAR_KEY).distinct(), stored_days, "stored")
     lost = checked.where("NOT stored").groupBy("ticker")
     tickers = lost.agg(
         F.count("*").alias("lost_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    known = history.select("ticker", F.lit(False).alias("new_ticker")).distinct()
+    known = stored_days.select("ticker", F.lit(False).alias("new_ticker")).distinct()
     return tickers.join(known, "ticker", "left").fillna({"new_ticker": True})

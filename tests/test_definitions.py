@@ -29,12 +29,15 @@ RETURNED_ROWS = {
     "scheduled_runs_catch_up": "run_log",
     "merge_revised_bars": "revisions",
     "refresh_stored_gold": "added_metrics",
+    "publish_shared_warehouse": "published_objects",
+    "restate_gold_after_revisions": "restated_metrics",
 }
 
-# Estimates and models, whose values are checked by brute force or on held-out rows in their own test modules.
+# Estimates, models and file counts, which are checked by brute force or on held-out rows in their own test modules.
 WITHOUT_SQL = [
     *(name for name in QUERIES if name.startswith(("models.", "analytics.approx_"))),
     "analytics.split_adjusted_history",
+    "plans.compact_silver",
 ]
 
 ORDERED_BY = {

@@ -3,6 +3,7 @@
 import pytest
 
 from barlake.ready_made import ready_made_queries
+from barlake.sources.dataset import Dataset
 
 QUERIES = ready_made_queries()
 
@@ -49,6 +50,7 @@ def test_bars_and_companies_are_each_shuffled_once(plan_of, name):
         "analytics.drawdown_episodes",
         "analytics.yearly_high_low",
         "analytics.exponential_moving_averages",
+        "analytics.value_at_risk_backtest",
         "audits.price_jump_report",
         "audits.frozen_price_runs",
         "models.conditional_volatility_fit",
@@ -65,6 +67,22 @@ def test_named_tickers_are_filtered_in_the_scan(plan_of, name):
     assert scans and all("ZORVAQ" in scan.partition("PushedFilters")[2] for scan in scans)
 
 
+@pytest.mark.parametrize(
+    "name", ["gold.correlation", "gold.correlation_full", "analytics.correlation_clusters", "audits.late_rows_audit"]
+)
+def test_the_history_is_read_once(spark, odd_tables, monkeypatch, name):
+    history, read = Dataset(spark, odd_tables).history(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Dataset, "history", lambda _: history.mapInArrow(counted, history.schema))
+    QUERIES[name](spark, odd_tables).collect()
+    assert read.value == history.count()
+
+
 def test_top_movers_are_cut_down_before_the_shuffle(plan_of):
     assert "5, Partial" in plan_of("analytics.daily_top_movers")
 
