@@ -1,5 +1,6 @@
 """Running Python kernels over whole texts, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
@@ -15,6 +16,8 @@ Built = TypeVar("Built")
 
 # A kernel gets about this much text at once, or one longer text alone. Its working memory is a multiple of that.
 KERNEL_BYTES = 1 << 19
+# Kernels that work on distinct words get more, since the share of these falls with the amount of text.
+WORD_KERNEL_BYTES = 8 << 20
 
 
 def text_bytes() -> Column:
@@ -22,12 +25,12 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def over_texts(kernel: Callable[[list[bytes]], Sequence], result: pa.DataType) -> Column:
-    """A column of what `kernel` returns for each row's `text_bytes`."""
+def over_texts(kernel: Callable[[list[bytes]], Sequence], result: pa.DataType, size: int = KERNEL_BYTES) -> Column:
+    """A column of what `kernel` returns for each row's `text_bytes`, given about `size` bytes at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_chunks(texts):
+            for part in text_chunks(texts, size):
                 yield pa.array(kernel(texts[part].to_pylist()), result)
 
     return F.arrow_udf(apply, from_arrow_type(result))(text_bytes())
@@ -43,6 +46,8 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments
     def built() -> Built:
         held = shared.value
         if "built" not in held:
+            # What an earlier job built in this worker may be large, and held only by reference cycles.
+            gc.collect()
             held["built"] = build(*held["arguments"])
         return held["built"]
 
@@ -55,9 +60,20 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of `texts` of about `KERNEL_BYTES` each."""
-    return chunks(pc.binary_length(texts).to_numpy(), KERNEL_BYTES)
+def text_chunks(texts: pa.Array, size: int = KERNEL_BYTES) -> Iterator[slice]:
+    """Slices of `texts` of about `size` bytes each."""
+    return chunks(pc.binary_length(texts).to_numpy(), size)
+
+
+def once_each(values: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """`function` of `values`, computed only for the distinct ones."""
+    distinct = values.dictionary_encode()
+    return function(distinct.dictionary).take(distinct.indices)
+
+
+def joined_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.BinaryArray]) -> list[bytes]:
+    """For each list of `words`, their encodings end to end. `encode` gets each distinct word once."""
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, once_each(words.flatten(), encode)), b"").to_pylist()
 
 
 def positions_within(sizes: np.ndarray) -> np.ndarray:

@@ -52,19 +52,27 @@ class PieceModel:
         self.has_bytes = bool(self._byte_ids)
         self.longest = max(map(len, self._ids))
         self.prefixes = {text[:end] for text in self._ids for end in range(1, len(text))}
+        self.keeps_words_apart = not any(SPACE in text.lstrip(SPACE) for text in self._ids)
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
 
-    def gain(self, before: str, piece: str) -> float | None:
-        """What `piece` adds to the score of a path that ends in `before`; None if it cannot follow.
+    def best_ending(self, endings: list[tuple[str, str, float]]) -> tuple[int, float]:
+        """Which of the ways to a boundary is best, and its score.
 
-        A unigram model scores each piece. A BPE model has no path scores, but its encoding is the one path on which
-        every two neighbours, merged on their own, stay as they are. Allowing only those steps gives exactly its ids.
+        A way is the text since an earlier boundary, with the last piece and the score of the path to that one. They
+        come longest first, down to a single character. A unigram model adds up the scores of pieces. A BPE model has
+        no path scores, but its encoding is the one path on which every two neighbours, merged on their own, stay as
+        they are. Allowing only those steps gives exactly its ids.
         """
-        if len(piece) > 1 and piece not in self._ids:
-            return None
+        last = len(endings) - 1
+        pieces = [place for place, (piece, _, _) in enumerate(endings) if piece in self._ids or place == last]
         if self._type == _UNIGRAM:
-            return self._scores.get(piece, self._unknown_score)
-        return 0.0 if self._merged(before + piece)[-1] == piece else None
+            totals = [endings[place][2] + self._scores.get(endings[place][0], self._unknown_score) for place in pieces]
+            return pieces[totals.index(max(totals))], max(totals)
+        for place in pieces[:-1]:
+            piece, before, _ = endings[place]
+            if self._merged(before + piece)[-1] == piece:
+                return place, 0.0
+        return last, 0.0
 
     def ids(self, piece: str) -> list[int]:
         """The id of a piece, or what stands for a character that the model lacks."""

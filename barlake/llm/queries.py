@@ -15,7 +15,7 @@ from barlake.llm.licenses import COMMON_NOTICES, find_license_notices
 from barlake.llm.packing import cut_into_pieces, pack
 from barlake.llm.quality import fit_quality_model, score_quality
 from barlake.llm.secret_scan import KNOWN_SHAPES, find_secrets, fit_secret_model, labelled_tokens
-from barlake.llm.sentence_pieces import decode_ids, encode_texts
+from barlake.llm.sentence_pieces import PieceCodec
 from barlake.llm.simhash import near_duplicate_components
 from barlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from barlake.llm.training import held_out, training_labels
@@ -109,11 +109,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model_path = _vocabulary(tokenizer_dir, PIECE_MODEL)
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_path)
-    return decode_ids(encoded, model_path).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded = coalesce(text, '') AS round_trip"
-    )
+    codec = PieceCodec(spark, _vocabulary(tokenizer_dir, PIECE_MODEL))
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trip")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,52 +7,67 @@ meeting point can no longer change, and are committed.
 
 from array import array
 from collections.abc import Iterable, Iterator
-from pathlib import Path as FilePath
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.batches import KERNEL_BYTES, chunks, once_per_worker, over_texts
-from barlake.llm.piece_model import PieceModel
+from barlake.llm.batches import KERNEL_BYTES, WORD_KERNEL_BYTES, chunks, joined_by_word, once_per_worker, over_texts
+from barlake.llm.piece_model import SPACE, PieceModel
 
+_ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 _REMEMBERED_STEPS = 400_000
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """`docs` with the `ids` of each whole `text`, as SentencePiece gives them, without start or end markers.
+class PieceCodec:
+    """Encodes and decodes with the model file at `model_path`, which is read here and sent to each executor once."""
 
-    A null or empty text has no ids. Of equally good unigram paths, the one whose last piece is longest wins. Every
-    row is answered by itself, also a repeated one. A column `ids` is replaced and all others are kept, with their
-    nulls. An empty table gives an empty result.
-    """
-    encoder = once_per_worker(docs.sparkSession, lambda data: StreamingEncoder(PieceModel(data)), _read(model_path))
+    def __init__(self, spark: SparkSession, model_path: str):
+        data = Path(model_path).read_bytes()
+        # An unsupported model fails here, before any task starts.
+        PieceModel(data)
+        self._coders = once_per_worker(spark, _coders, data)
 
-    def encode(texts: list[bytes]) -> list[np.ndarray]:
-        return [encoder().encode(text.decode(errors="replace")) for text in texts]
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """`docs` with the `ids` of each whole `text`, as SentencePiece gives them, without start or end markers.
 
-    return docs.withColumn("ids", over_texts(encode, pa.list_(pa.int32())))
+        With `verify`, the ids are also decoded on the spot, and `round_trip` tells whether that gave the text back.
 
+        A null or empty text has no ids. Of equally good unigram paths, the one whose last piece is longest wins.
+        Every row is answered by itself, also a repeated one. Columns with the new names are replaced and all others
+        are kept, with their nulls. An empty table gives an empty result.
+        """
+        coders = self._coders
 
-def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
-    """`rows` with the text of their `ids` as `decoded`, replacing a column of that name.
+        def encode(raw: list[bytes]) -> pa.Array:
+            texts = [text.decode(errors="replace") for text in raw]
+            ids = pa.array(coders().encoder.encode(texts), pa.list_(pa.int32()))
+            decoded = coders().decoder.decode(ids) if verify else pa.nulls(len(ids), pa.string())
+            return pa.StructArray.from_arrays([ids, pc.equal(decoded, pa.array(texts))], type=_ENCODED)
 
-    Null or no ids give an empty text. Control ids give nothing, an id that is null or out of range counts as
-    unknown, and bytes that are not UTF-8 become U+FFFD. Decoding undoes encoding up to the model's normalisation;
-    in particular U+2581, the mark for a space, comes back as a space.
-    """
-    decoder = once_per_worker(rows.sparkSession, lambda data: _Decoder(PieceModel(data)), _read(model_path))
+        encoded = over_texts(encode, _ENCODED, WORD_KERNEL_BYTES)
+        return docs.withColumns({name: encoded[name] for name in _ENCODED.names if verify or name == "ids"})
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the text of their `ids` as `decoded`, replacing a column of that name.
+
+        Null or no ids give an empty text. Control ids give nothing, an id that is null or out of range counts as
+        unknown, and bytes that are not UTF-8 become U+FFFD. Decoding undoes encoding up to the model's
+        normalisation; in particular U+2581, the mark for a space, comes back as a space.
+        """
+        coders = self._coders
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            for part in chunks(ids.value_lengths().to_numpy(), KERNEL_BYTES):
-                yield decoder().decode(ids[part])
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in batches:
+                for part in chunks(ids.value_lengths().to_numpy(), KERNEL_BYTES):
+                    yield coders().decoder.decode(ids[part])
 
-    ids = F.coalesce("ids", F.array()).cast("array<int>")
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
+        ids = F.coalesce("ids", F.array()).cast("array<int>")
+        return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
 
 
 class _Path(NamedTuple):
@@ -72,15 +87,21 @@ class _Path(NamedTuple):
 
 
 # A window is a dictionary. Under this key it has its open boundaries, each as the text since then and its path.
-# Under a character it has the step for that character, once taken: the next window, and the ids to commit.
+# Under a character, or the end of the text, it has that step once it was taken: the next window and the ids to commit.
 _OPEN = None
+_END = ""
+
+_SPACE = SPACE.encode()
+# No UTF-8 text holds this byte.
+_CUT = b"\xff"
 
 
 class StreamingEncoder:
     """Encodes streams of characters.
 
     After a commit, the window depends on the uncommitted characters alone. Steps are therefore remembered, and in
-    ordinary text nearly every character costs one lookup.
+    ordinary text nearly every character costs one lookup. If no piece reaches from one word into the next, all paths
+    meet at each word's end, and a word that many texts share is streamed once.
     """
 
     def __init__(self, model: PieceModel):
@@ -89,47 +110,61 @@ class StreamingEncoder:
         self._windows = [self._start]
         self._steps = 0
 
-    def encode(self, text: str) -> np.ndarray:
-        ids = np.frombuffer(b"".join(self.stream([self._model.normalize(text)])), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        normalized = (self._model.normalize(text).encode() for text in texts)
+        if self._model.keeps_words_apart:
+            normalized = (text.replace(_SPACE, _CUT + _SPACE).replace(_SPACE + _CUT, _SPACE) for text in normalized)
+        words = pc.split_pattern(pa.array(normalized, pa.large_binary()), _CUT)
+        encoded = [np.frombuffer(ids, np.int32) for ids in joined_by_word(words, self._encode_words)]
         if self._model.has_bytes:
-            return ids
+            return encoded
         # Without bytes to fall back on, a run of unknown characters is one unknown id.
-        return ids[(ids != self._model.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+        return [ids[(ids != self._model.unknown_id) | (np.diff(ids, prepend=-1) != 0)] for ids in encoded]
 
     def stream(self, normalized: Iterable[str]) -> Iterator[array]:
         """The ids that are final after each part of a normalised text, and at its end the rest."""
         window = self._start
         for part in normalized:
-            committed = bytearray()
-            for character in part:
-                window, ids = window.get(character) or self._step(window, character)
-                committed += ids
+            window, committed = self._read(window, part)
             yield array("i", committed)
-        yield array("i", self._ids(window[_OPEN][-1][1]))
+        yield array("i", self._read(window, [_END])[1])
 
-    def _step(self, window: dict, character: str) -> tuple[dict, bytes]:
-        grown = [(text + character, path) for text, path in window[_OPEN]]
-        best = None
-        for piece, before in grown:
-            gain = self._model.gain(before.piece, piece)
-            if gain is not None and (best is None or before.score + gain > best.score):
-                best = _Path(before.end + len(piece), piece, before.score + gain, before)
-        still_open = [boundary for boundary in grown if boundary[0] in self._model.prefixes] + [("", best)]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array([self._read(self._start, (*text, _END))[1] for text in texts], pa.binary())
 
+    def _read(self, window: dict, characters: Iterable[str]) -> tuple[dict, bytes]:
+        committed = []
+        for character in characters:
+            window, ids = window.get(character) or self._step(window, character)
+            if ids:
+                committed.append(ids)
+        return window, b"".join(committed)
+
+    def _step(self, window: dict, character: str) -> tuple[dict, bytes]:
+        _, path = window[_OPEN][-1]
         # Paths can stay apart through a long run of one character. Looking for their meeting point only as the run
         # doubles, and not remembering such steps, keeps that case linear.
-        usual = best.end <= 4 * self._model.longest
-        meeting = _meeting_point([path for _, path in still_open]) if usual or best.end.bit_count() == 1 else None
-        if meeting and meeting.end:
-            following, ids = self._start, self._ids(meeting)
-            for pending in "".join(best.pieces(meeting.end)):
-                following, more = following.get(pending) or self._step(following, pending)
-                ids += more
+        usual = path.end < 4 * self._model.longest
+        if character == _END:
+            step = self._start, self._ids(path)
         else:
-            following, ids = {_OPEN: still_open}, b""
+            step = self._advance(window, character, may_commit=usual or path.end.bit_count() == 1)
         if usual:
-            self._remember(window, character, (following, ids))
-        return following, ids
+            self._remember(window, character, step)
+        return step
+
+    def _advance(self, window: dict, character: str, may_commit: bool) -> tuple[dict, bytes]:
+        grown = [(text + character, path) for text, path in window[_OPEN]]
+        place, score = self._model.best_ending([(piece, before.piece, before.score) for piece, before in grown])
+        piece, before = grown[place]
+        best = _Path(before.end + len(piece), piece, score, before)
+        still_open = [boundary for boundary in grown if boundary[0] in self._model.prefixes] + [("", best)]
+
+        if not may_commit or not (meeting := _meeting_point([path for _, path in still_open])).end:
+            return {_OPEN: still_open}, b""
+        following, more = self._read(self._start, "".join(best.pieces(meeting.end)))
+        return following, self._ids(meeting) + more
 
     def _remember(self, window: dict, character: str, step: tuple[dict, bytes]) -> None:
         if self._steps >= _REMEMBERED_STEPS:
@@ -173,8 +208,11 @@ class _Decoder:
         return pa.array(texts, pa.string())
 
 
-def _read(model_path: str) -> bytes:
-    """The model file, checked here so that an unsupported one fails before any task starts."""
-    data = FilePath(model_path).read_bytes()
-    PieceModel(data)
-    return data
+class _Coders(NamedTuple):
+    encoder: StreamingEncoder
+    decoder: _Decoder
+
+
+def _coders(data: bytes) -> _Coders:
+    model = PieceModel(data)
+    return _Coders(StreamingEncoder(model), _Decoder(model))

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from barlake.llm import sentence_pieces
 from barlake.llm.piece_model import PieceModel
-from barlake.llm.sentence_pieces import StreamingEncoder, decode_ids, encode_texts
+from barlake.llm.sentence_pieces import PieceCodec, StreamingEncoder
 from tests.builders import values
 from tests.llm.corpus import ODD_ROWS, in_order, prose, vocabulary
 
@@ -35,6 +35,15 @@ def both(data):
     return StreamingEncoder(PieceModel(data)), SentencePieceProcessor(model_proto=data)
 
 
+def assert_same_ids(encoder, library, *texts):
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [library.encode(text) for text in texts]
+
+
+def there_and_back(docs, model_path):
+    codec = PieceCodec(docs.sparkSession, model_path)
+    return codec.decode(codec.encode(docs))
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return vocabulary("piece_bpe_32k.model")
@@ -55,13 +64,13 @@ def unigram():
 @given(st.text(max_size=40) | st.text(" -=aein\nt▁🙂", max_size=120))
 @EXAMPLES
 def test_bpe_ids_equal_the_librarys(bpe, text):
-    assert bpe[0].encode(text).tolist() == bpe[1].encode(text)
+    assert_same_ids(*bpe, text, text[::-1], text)
 
 
 @given(st.text("aabc x", max_size=80))
 @EXAMPLES
 def test_unigram_ids_equal_the_librarys_also_in_ties_and_unknown_characters(unigram, text):
-    assert unigram[0].encode(text).tolist() == unigram[1].encode(text)
+    assert_same_ids(*unigram, text, text[::-1], text)
 
 
 def test_ids_are_committed_while_the_text_still_arrives(bpe):
@@ -74,18 +83,17 @@ def test_ids_are_committed_while_the_text_still_arrives(bpe):
 
 def test_paths_that_never_meet_still_give_the_best_ids():
     encoder, library = both(unigram_model({"▁": -1, "a": -3, "aa": -4}))
-    for length in (20_000, 20_001):
-        assert encoder.encode("a" * length + " a").tolist() == library.encode("a" * length + " a")
+    assert_same_ids(encoder, library, "a" * 20_000 + " a", "a" * 20_001)
 
 
 def test_forgetting_steps_changes_no_ids(model_path, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "_REMEMBERED_STEPS", 20)
     encoder, library = both(Path(model_path).read_bytes())
-    assert encoder.encode(prose(5, 400)).tolist() == library.encode(prose(5, 400))
+    assert_same_ids(encoder, library, prose(5, 400))
 
 
 def test_odd_rows_get_the_librarys_ids_and_come_back_unchanged(odd_docs, model_path, bpe):
-    both_ways = decode_ids(encode_texts(odd_docs, model_path), model_path)
+    both_ways = there_and_back(odd_docs, model_path)
     assert both_ways.columns == [*odd_docs.columns, "ids", "decoded"]
     expected = [(doc_id, bpe[1].encode(text or ""), text or "") for doc_id, text in ODD_ROWS]
     assert values(both_ways, "doc_id", "ids", "decoded") == in_order(expected)
@@ -94,11 +102,11 @@ def test_odd_rows_get_the_librarys_ids_and_come_back_unchanged(odd_docs, model_p
 def test_odd_ids_are_decoded(spark, model_path, bpe):
     hello, lone_byte = bpe[1].encode("Hello"), bpe[1].piece_to_id("<0xFF>")
     rows = [(1, None), (2, []), (3, [1, *hello, 2]), (4, [*hello, None, -1, 10**6]), (5, [lone_byte])]
-    decoded = decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model_path)
+    decoded = PieceCodec(spark, model_path).decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"))
     assert values(decoded, "doc_id", "decoded") == [(1, ""), (2, ""), (3, "Hello"), (4, "Hello" + " ⁇ " * 3), (5, "�")]
 
 
 def test_no_documents_give_no_rows_and_an_unsupported_model_is_refused(no_docs, model_path):
-    assert decode_ids(encode_texts(no_docs, model_path), model_path).isEmpty()
+    assert there_and_back(no_docs, model_path).isEmpty()
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel(unigram_model({"a": 0}, piece_type=4))
