@@ -6,7 +6,7 @@ corpus. Pieces then take their planned slots by their rank among the pieces of t
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,23 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
 
-from barlake.llm.batches import once_per_worker, text_bytes, text_chunks
+from barlake.llm.batches import WORD_KERNEL_BYTES, once_per_worker, text_bytes, text_chunks
 from barlake.llm.groups import slice_rows
+from barlake.llm.token_ids import TOKEN, TokenEncoder
 from barlake.session import checkpoint
 from barlake.sources.frames import frame_of
 
-# Token ids are stored end to end as little-endian unsigned 32-bit numbers.
-TOKEN = np.dtype("<u4")
-
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = "It's  two\twords,\r\n\x0b12 34\x0c... ?! end "
+_PIECES_PER_BATCH = 128
 
 
 class SlotRun(NamedTuple):
@@ -56,7 +50,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     holding `end_id`. Every row gives its own pieces, also a repeated one or one without an id. Other columns are
     ignored, and an empty table gives no pieces.
     """
-    encoder = once_per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = once_per_worker(docs.sparkSession, TokenEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     end = np.array([end_id], TOKEN).tobytes()
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -66,10 +60,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_chunks(batch["text"]):
-                encoded = zip(batch["doc_id"][part].to_pylist(), encoder().encode(batch["text"][part].to_pylist()))
-                rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + end)]
-                yield pa.record_batch(list(zip(*rows)), schema=_PIECE)
+            for part in text_chunks(batch["text"], WORD_KERNEL_BYTES):
+                encoded = zip(batch["doc_id"][part].to_pylist(), encoder().encode(batch["text"][part]))
+                rows = (row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + end))
+                while some := list(islice(rows, _PIECES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), schema=_PIECE)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECE))
@@ -150,48 +145,3 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
 
 def _longs(*names: str) -> StructType:
     return StructType([StructField(name, LongType()) for name in names])
-
-
-class _Encoder:
-    """Encodes texts as bytes of `TOKEN`.
-
-    A tokenizer that drops white space encodes every word by itself, so its words are encoded once and remembered.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
-        self._drops_space = np.array_equal(by_word, self._ids(_SPACING_PROBE))
-        if self._drops_space:
-            self._tokenizer.add_special_tokens(["\n"])
-            self._separator = self._tokenizer.token_to_id("\n")
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._drops_space:
-            return [self._ids(text.decode(errors="replace")).tobytes() for text in texts]
-        known = self._known
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        # Frequent words turn up early, so a full memory keeps what it has.
-        full = len(known) > _REMEMBERED_WORDS
-        for word in new:
-            if full or len(word) > _REMEMBERED_WORD_BYTES:
-                del known[word]
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(b"\n".join([*words, b""]).decode(errors="replace"))
-        data, start = ids.tobytes(), 0
-        ends = np.flatnonzero(ids == self._separator) * TOKEN.itemsize
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self._known[word] = data[start:end]
-            start = end + TOKEN.itemsize
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)

@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barlake.llm import packing
-from barlake.llm.packing import TOKEN, assemble_sequences, cut_into_pieces, pack, plan_best_fit
+from barlake.llm.packing import assemble_sequences, cut_into_pieces, pack, plan_best_fit
+from barlake.llm.token_ids import TOKEN, TokenEncoder
 from barlake.schemas import LONG, struct_of
 from barlake.sources.frames import frame_of
 from tests.builders import values
@@ -86,8 +87,7 @@ def test_a_piece_that_cannot_fit_gets_no_slot(spark):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_hold_the_tokenizers_ids_of_the_whole_text(odd_docs, monkeypatch, name):
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 50)
+def test_pieces_hold_the_tokenizers_ids_of_the_whole_text(odd_docs, name):
     tokenizer, expected = Tokenizer.from_file(vocabulary(name)), []
     for doc_id, text in ODD_ROWS:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN)
@@ -96,6 +96,16 @@ def test_pieces_hold_the_tokenizers_ids_of_the_whole_text(odd_docs, monkeypatch,
     assert values(cut_into_pieces(odd_docs, vocabulary(name), 4096, end_id=1)) == in_order(expected)
 
 
+def test_encoding_word_by_word_changes_no_id():
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    encoder, chance = TokenEncoder(tokenizer.to_str()), random.Random(0)
+    parts = [*map(chr, range(0x180)), *"   \n.,!aeS" * 30, "'s", "'LL", "\u0301", "Σ", "\u2003", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(20_000)]
+    expected = [np.array(own.ids, TOKEN).tobytes() for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder._by_word and encoder.encode(pa.array(texts, pa.binary())) == expected
+    assert encoder.encode(pa.array([b"not\xff utf-8"])) == encoder.encode(pa.array(["not\ufffd utf-8".encode()]))
+
+
 def test_only_a_document_longer_than_the_capacity_is_cut(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b c d")])
     pieces = cut_into_pieces(docs, vocabulary("word_bpe_49k.json"), 4, end_id=1)
