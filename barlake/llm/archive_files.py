@@ -1,6 +1,5 @@
 """Web archive files, in which every record is a gzip member of its own. Spark does all reading and writing."""
 
-import gzip
 import io
 import re
 import zlib
@@ -31,7 +30,7 @@ def parse_files(files: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict
             for path, content in zip(batch["path"], batch["content"]):
                 stream = io.BufferedReader(pa.BufferReader(content.as_buffer() if content.is_valid else b""))
                 compressed = stream.peek(2).startswith(b"\x1f\x8b")
-                yield from parse(path.as_py(), gzip.GzipFile(fileobj=stream) if compressed else stream)
+                yield from parse(path.as_py(), io.BufferedReader(_Inflated(stream)) if compressed else stream)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _batched(records(batches), lambda record: len(record["payload"]) + 200):
@@ -80,6 +79,30 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return content[:end], content[end:]
 
 
+class _Inflated(io.RawIOBase):
+    """The content of a series of gzip members. On small members this is twice as fast as the gzip module."""
+
+    def __init__(self, compressed: BinaryIO):
+        self._compressed, self._unread = compressed, b""
+        self._member = zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while data := self._unread or self._compressed.read(io.DEFAULT_BUFFER_SIZE):
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP_WINDOW)
+            content = self._member.decompress(data, len(target))
+            self._unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            if content:
+                target[: len(content)] = content
+                return len(content)
+        if not self._member.eof:
+            raise EOFError("the archive ends within a gzip member")
+        return 0
+
+
 def _batched(items: Iterable, size: Callable) -> Iterator[list]:
     some, total = [], 0
     for item in items:

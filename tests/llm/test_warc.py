@@ -6,7 +6,7 @@ import zlib
 from base64 import b32encode
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from barlake.llm.arc import read_arc
@@ -61,6 +61,11 @@ def test_damage_is_kept_and_marked(spark, tmp_path):
     assert values(records.where("warc_headers LIKE '%WARC-Truncated%'"), "url", "payload") == [("http://a/", b"whole")]
 
 
+def test_a_cut_off_gzip_stream_is_an_error(spark):
+    with pytest.raises(PythonException, match="ends within a gzip member"):
+        read_arc(files(spark, gzip.compress(file_header(1))[:-3])).collect()
+
+
 def test_warc_files_have_a_gzip_member_per_record_and_the_standard_fields(spark, tmp_path):
     long_body = bytes(17 << 20)
     arc = file_header(2) + record("http://a/é b", HTTP + b"hello", 2) + record("http://b/", HTTP + long_body, 2)
