@@ -16,7 +16,7 @@ from barlake.llm.groups import Groups
 from barlake.llm.quotient_filter import QuotientFilter, merged_entries
 from barlake.session import checkpoint
 
-VERDICT = ("keep_id", "group_size", "kept")
+MARKS = ("keep_id", "group_size", "kept")
 
 # A filter holds the low bits of the fingerprints whose high bits are its `shard`.
 _FILTER = pa.schema({"source": pa.int64(), "shard": pa.int64(), "filter": pa.binary()})
@@ -30,7 +30,7 @@ def mark_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 63, fan_out_b
     the three new names. An empty table gives an empty result. Fewer `fingerprint_bits` mean smaller filters and
     more comparing, never another result.
     """
-    docs = docs.drop(*VERDICT)
+    docs = docs.drop(*MARKS)
     # Working under positional names keeps the caller's columns apart from the operator's own.
     inner = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
     doc_id, text = inner["doc_id"], F.coalesce(inner["text"], F.lit("")).cast("binary")
@@ -54,15 +54,15 @@ def mark_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 63, fan_out_b
     in_group = Window.partitionBy("fingerprint", text).orderBy(F.desc(doc_id))
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     part = ["fingerprint", "_slice", "variant"]
-    verdicts = suspects.where("leads").select(
+    outcomes = suspects.where("leads").select(
         *part,
         F.max(doc_id).over(whole_group).alias("keep_id"),
         F.sum("copies").over(whole_group).alias("group_size"),
         (F.row_number().over(in_group) == 1).alias("wins"),
     )
-    verified = suspects.join(verdicts.hint("shuffle_hash"), part)
+    verified = suspects.join(outcomes.hint("shuffle_hash"), part)
     marked = verified.selectExpr(*inner.values(), "keep_id", "group_size", "leads AND wins")
-    return marked.union(singles.selectExpr(*inner.values(), doc_id, "1L", "true")).toDF(*inner, *VERDICT)
+    return marked.union(singles.selectExpr(*inner.values(), doc_id, "1L", "true")).toDF(*inner, *MARKS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.embedding_dedup import embedding_components
-from barlake.llm.exact_dedup import VERDICT, mark_exact_duplicates
+from barlake.llm.exact_dedup import MARKS, mark_exact_duplicates
 from barlake.llm.licenses import COMMON_NOTICES, find_license_notices
 from barlake.llm.packing import cut_into_pieces, pack
 from barlake.llm.quality import fit_quality_model, score_quality
@@ -51,7 +51,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, the one that stays, and the SHA-256 of the text."""
     docs = read_table(spark, data_dir, "documents")
     digested = docs.selectExpr("doc_id", "text", "sha2(coalesce(text, ''), 256) AS text_sha256")
-    return mark_exact_duplicates(digested).select("doc_id", *VERDICT, "text_sha256")
+    return mark_exact_duplicates(digested).select("doc_id", *MARKS, "text_sha256")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barlake.llm.exact_dedup import VERDICT, drop_exact_duplicates, mark_exact_duplicates, repeated_fingerprints
+from barlake.llm.exact_dedup import MARKS, drop_exact_duplicates, mark_exact_duplicates, repeated_fingerprints
 from barlake.llm.quotient_filter import QuotientFilter, merged_entries
 from tests.builders import values
 from tests.llm.corpus import ODD_ROWS, documents, in_order
@@ -37,7 +37,7 @@ def test_one_merge_or_several_find_the_repeated_fingerprints(spark, fan_out_bits
     assert values(repeated_fingerprints(rows, 12, fan_out_bits)) == expected
 
 
-def verdicts(rows):
+def outcomes(rows):
     expected, seen = [], set()
     for doc_id, text in reversed(in_order(rows)):
         equal = [other for other, own in rows if (own or "") == (text or "")]
@@ -52,11 +52,11 @@ def test_bytes_decide_however_often_fingerprints_collide(spark, either_plan, fin
     rows = [(number, "hot" if number % 3 == 0 else f"text {number % 130}") for number in range(200)]
     rows += [(200, "Hot"), (201, "hot "), (202, "é"), (203, "é"), (None, "hot"), (198, "hot")]
     marked = mark_exact_duplicates(documents(spark, rows), fingerprint_bits)
-    assert values(marked, "doc_id", *VERDICT) == verdicts(rows)
+    assert values(marked, "doc_id", *MARKS) == outcomes(rows)
 
 
 def test_odd_rows_are_marked(odd_docs):
-    assert values(mark_exact_duplicates(odd_docs), "doc_id", *VERDICT) == verdicts(ODD_ROWS)
+    assert values(mark_exact_duplicates(odd_docs), "doc_id", *MARKS) == outcomes(ODD_ROWS)
 
 
 def test_dropping_keeps_one_row_of_each_text_as_it_was(odd_docs):
