@@ -52,7 +52,7 @@ class PieceModel:
         self.has_bytes = bool(self._byte_ids)
         self.longest = max(map(len, self._ids))
         self.prefixes = {text[:end] for text in self._ids for end in range(1, len(text))}
-        self.keeps_words_apart = not any(SPACE in text.lstrip(SPACE) for text in self._ids)
+        self.neighbouring_bytes = {pair for text in self._ids for pair in pairwise(text.encode())}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
 
     def best_ending(self, endings: list[tuple[str, str, float]]) -> tuple[int, float]:

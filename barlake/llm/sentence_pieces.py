@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import KERNEL_BYTES, WORD_KERNEL_BYTES, chunks, joined_by_word, once_per_worker, over_texts
-from barlake.llm.piece_model import SPACE, PieceModel
+from barlake.llm.piece_model import PieceModel
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 _REMEMBERED_STEPS = 400_000
@@ -91,17 +91,13 @@ class _Path(NamedTuple):
 _OPEN = None
 _END = ""
 
-_SPACE = SPACE.encode()
-# No UTF-8 text holds this byte.
-_CUT = b"\xff"
-
 
 class StreamingEncoder:
     """Encodes streams of characters.
 
     After a commit, the window depends on the uncommitted characters alone. Steps are therefore remembered, and in
-    ordinary text nearly every character costs one lookup. If no piece reaches from one word into the next, all paths
-    meet at each word's end, and a word that many texts share is streamed once.
+    ordinary text nearly every character costs one lookup. Between two characters that no piece has side by side, all
+    paths meet. A stretch between such places, usually a word, is streamed once however many texts share it.
     """
 
     def __init__(self, model: PieceModel):
@@ -109,12 +105,14 @@ class StreamingEncoder:
         self._start = {_OPEN: [("", _Path(0, "", 0.0, None))]}
         self._windows = [self._start]
         self._steps = 0
+        # By the bytes before and after a place. Bytes 0x80 to 0xBF continue a character.
+        self._paths_meet = np.ones((256, 256), bool)
+        self._paths_meet[:, 0x80:0xC0] = False
+        for pair in model.neighbouring_bytes:
+            self._paths_meet[pair] = False
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        normalized = (self._model.normalize(text).encode() for text in texts)
-        if self._model.keeps_words_apart:
-            normalized = (text.replace(_SPACE, _CUT + _SPACE).replace(_SPACE + _CUT, _SPACE) for text in normalized)
-        words = pc.split_pattern(pa.array(normalized, pa.large_binary()), _CUT)
+        words = self._words([self._model.normalize(text).encode() for text in texts])
         encoded = [np.frombuffer(ids, np.int32) for ids in joined_by_word(words, self._encode_words)]
         if self._model.has_bytes:
             return encoded
@@ -129,9 +127,21 @@ class StreamingEncoder:
             yield array("i", committed)
         yield array("i", self._read(window, [_END])[1])
 
+    def _words(self, texts: list[bytes]) -> pa.ListArray:
+        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        starts_word = np.zeros(len(data) + 1, bool)
+        starts_word[1:-1] = self._paths_meet[data[:-1], data[1:]]
+        starts_word[text_starts] = True
+        starts = np.flatnonzero(starts_word).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts.astype(np.int32)), words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        return pa.array([self._read(self._start, (*text, _END))[1] for text in texts], pa.binary())
+        # In sorted order, a word begins with the steps that the one before it has just used.
+        order = pc.sort_indices(words)
+        texts = words.take(order).to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._read(self._start, (*text, _END))[1] for text in texts], pa.binary())
+        return encoded.take(pc.sort_indices(order))
 
     def _read(self, window: dict, characters: Iterable[str]) -> tuple[dict, bytes]:
         committed = []
