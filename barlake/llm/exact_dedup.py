@@ -43,15 +43,19 @@ def mark_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 63, fan_out_b
     # A large group is compared slice by slice, and then only the slices' leading rows with each other.
     in_slice = Window.partitionBy("fingerprint", "_slice", text).orderBy(F.desc(doc_id))
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Left to the windows, the shuffle would carry a second copy of each text as their key.
+    sliced = repeated.join(rows, doc_id, "inner")
     suspects = checkpoint(
-        repeated.join(rows, doc_id, "inner").select(
+        (sliced.repartition("fingerprint", "_slice") if repeated.is_broadcast else sliced).select(
             "*",
             F.dense_rank().over(Window.partitionBy("fingerprint", "_slice").orderBy(text)).alias("variant"),
             F.count("*").over(whole_slice).alias("copies"),
             (F.row_number().over(in_slice) == 1).alias("leads"),
         )
     )
-    in_group = Window.partitionBy("fingerprint", text).orderBy(F.desc(doc_id))
+    # Where a fingerprint has only one slice, the number of a variant says all that its text would.
+    identity = F.when(repeated.slices > 1, text).otherwise(F.col("variant").cast("string").cast("binary"))
+    in_group = Window.partitionBy("fingerprint", identity).orderBy(F.desc(doc_id))
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     part = ["fingerprint", "_slice", "variant"]
     outcomes = suspects.where("leads").select(

@@ -11,7 +11,7 @@ from barlake.session import checkpoint
 MAX_BROADCAST_BYTES = 32 << 20
 
 MIN_SLICE_ROWS = 100
-MAX_SLICE_ROWS = 50_000
+MAX_SLICE_ROWS = 20_000
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
@@ -31,8 +31,8 @@ class Groups:
         self._key = list(key)
         size, members = self._table.selectExpr(f"sum({row_bytes})", "sum(members)").first()
         self.slices = F.ceil(F.col("members") / slice_rows(table.sparkSession, members or 0))
-        self._hot = None
-        if (size or 0) > MAX_BROADCAST_BYTES:
+        self.is_broadcast = (size or 0) <= MAX_BROADCAST_BYTES
+        if not self.is_broadcast:
             hot = self._table.where(self.slices > 1).groupBy(F.xxhash64(*key).alias("_hash"))
             self._hot = broadcast_if_small(hot.agg(F.max(self.slices).alias("_slices")))
 
@@ -42,7 +42,7 @@ class Groups:
         A shuffled join is keyed by group and slice, so no task meets a large group whole.
         """
         spread = F.xxhash64(spread_by)
-        if self._hot is None:
+        if self.is_broadcast:
             joined = rows.join(F.broadcast(self._table), self._key, how)
             return joined.withColumn("_slice", F.pmod(spread, self.slices))
         slices = F.coalesce("_slices", F.lit(1))
