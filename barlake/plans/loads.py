@@ -7,6 +7,7 @@ skipped tickers go to the warehouse's reports in full, and the log tells their n
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -74,9 +75,11 @@ def fetch(warehouse: Warehouse, responses: DataFrame, run_date: date) -> Fetch:
         return Fetch(empty_frame(warehouse.spark, BAR), 0, empty_frame(warehouse.spark, SKIPPED_TICKER))
     log.info("fetch: taking the days from %s to before %s", days.start.date(), days.end.date())
     skipped = skipped_tickers(responses).withColumn("run_day", days_before(run_date, 0))
-    stored = _report(warehouse.skipped_tickers, f"{run_date:%Y-%m-%d}", skipped, "fetch: %d tickers lack columns")
-    landed = _land(warehouse, response_bars(responses, days))
-    return Fetch(landed.rows, landed.row_count, stored)
+    report = warehouse.skipped_tickers, f"{run_date:%Y-%m-%d}", skipped, "fetch: %d tickers lack columns"
+    with ThreadPoolExecutor(1) as beside:
+        stored = beside.submit(_report, *report)
+        landed = _land(warehouse, response_bars(responses, days))
+    return Fetch(landed.rows, landed.row_count, stored.result())
 
 
 def fetch_wide(warehouse: Warehouse, wide: DataFrame, tickers: Iterable[str], run_date: date) -> Load:

@@ -1,6 +1,7 @@
 """The four stored layers under one root folder."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from hashlib import sha256
 
@@ -91,9 +92,10 @@ class Warehouse:
         """Enter the four layers in the catalog under `TABLE_NAMES`. From then on, every load keeps them current."""
         location = catalog.quoted(f"{self.root}/catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
-        for layer, table in self.layers().items():
+        for table in self.layers().values():
             table.create()
-            self._show(layer, self.database)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(self._show, database=self.database), self.layers()))
         if not self.folder.exists(f"{_PUBLISHED}/{self.database}"):
             self.folder.create_text(f"{_PUBLISHED}/{self.database}", "")
 
