@@ -85,9 +85,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # At most `capacity` rows.
     histogram = dict(stored.dropna(subset="length").groupBy("length").count().collect())
     runs = frame_of(spark, plan_best_fit(histogram, capacity), _longs(*SlotRun._fields))
-    limit = slice_rows(spark, sum(histogram.values()))
+    # A piece may carry its ids, so one of more than the mean length weighs more in its slice.
+    total, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    weight = F.sum("slots") * F.greatest(F.col("length") * (total / max(tokens, 1)), F.lit(1.0))
     lengths = runs.groupBy("length").agg(
-        F.ceil(F.sum("slots") / limit).alias("slices"), F.ceil(F.avg("slots")).alias("stride")
+        F.ceil(weight / slice_rows(spark, total)).alias("slices"), F.ceil(F.avg("slots")).alias("stride")
     )
 
     # Ranks are matched in stretches of the mean run size, so a piece is tested against two runs on average.
