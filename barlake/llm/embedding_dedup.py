@@ -1,20 +1,20 @@
 """Near-duplicate embeddings: binary codes propose, and the original vectors decide.
 
-Identical vectors are folded into one node first. Only codes go to the tables of the index; a vector follows its
-code into a bucket only if it has a candidate there.
+Identical vectors are folded into one node first. The tables of the index get only the 64-bit head of its code. The
+rest of the code follows into the buckets where it has a candidate, and the vector only where it meets one first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import chunks
 from barlake.llm.buckets import Forest, Pairs, Tiles, into_tiles, map_tiles, pairs_within
-from barlake.llm.groups import Groups
+from barlake.llm.groups import Groups, slice_rows
 from barlake.llm.quantisation import Quantiser, fit_quantiser, unit_length
 from barlake.llm.training import draw
 from barlake.operators.components import component_roots
@@ -32,7 +32,7 @@ def embedding_components(
     within: str | None = None,
     recall: float = 0.999,
     max_sample: int = 4_096,
-    block_rows: int = 512,
+    block_rows: int = 4_096,
     seed: int = 0,
 ) -> DataFrame:
     """For every row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -46,16 +46,23 @@ def embedding_components(
     non-finite component. Repeats of a row link with each other and get the same result. Other columns are ignored,
     and an empty table gives an empty result. `block_rows` bounds a task's share of a crowded bucket.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("min_cosine must be above 0 and at most 1")
+    if not (0 < min_cosine <= 1 and 0 < recall <= 1):
+        raise ValueError("min_cosine and recall must be above 0 and at most 1")
     scope = F.when(F.col("vec_id").isNotNull(), F.col(within) if within else F.lit(0))
     rows = vectors.select(F.col("vec_id").cast("long"), scope.alias("scope"), F.col("embedding").alias("vector"))
-    identical = rows.where(_USABLE).groupBy("scope", "vector")
-    nodes = checkpoint(identical.agg(F.min("vec_id").alias("node"), F.count("*").alias("members")))
+    usable, count = rows.where(_USABLE), rows.count()
+    quantiser = fit_quantiser(_sample(usable, max_sample), count, min_cosine, recall, seed)
+    identical = usable.groupBy("scope", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("members"))
+    nodes = checkpoint(identical.withColumn("code", _code(quantiser)).select(*identical.columns, "code.*"))
 
-    quantiser = fit_quantiser(_sample(nodes, max_sample), nodes.count(), min_cosine, recall, seed)
-    tiled = into_tiles(_index(nodes, quantiser), block_rows)
-    retrieved = map_tiles(tiled, partial(_with_candidates, quantiser.radius), tiled.schema).join(nodes, "node")
+    entries = nodes.selectExpr("*", "posexplode(substrings) AS (table, substring)").selectExpr(
+        "node", "head", "table", "xxhash64(scope, size(vector), table, substring) AS bucket"
+    )
+    tiled = into_tiles(entries, min(block_rows, slice_rows(vectors.sparkSession, count)))
+    paired = map_tiles(tiled, partial(_paired_rows, _candidates, quantiser.radius), tiled.schema)
+    coded = paired.join(nodes.select("node", "substrings"), "node")
+    first_met = map_tiles(coded, partial(_paired_rows, _first_meetings, quantiser.radius), coded.schema)
+    retrieved = first_met.join(nodes.drop("head", "substrings"), "node")
     rerank = partial(_rerank, quantiser.radius, min_cosine)
     tallies = checkpoint(map_tiles(retrieved, rerank, "node long, root long, links long"))
 
@@ -70,10 +77,10 @@ def embedding_components(
     )
 
 
-def _sample(nodes: DataFrame, max_sample: int) -> np.ndarray:
-    """Up to `max_sample` unit vectors of the most common length."""
-    drawn = draw(nodes.selectExpr("node AS doc_id", "vector"), max_sample).toArrow()["vector"].combine_chunks()
-    return max((vectors for _, vectors in _by_length(drawn)), key=len, default=np.ones((1, 1)))
+def _sample(rows: DataFrame, max_sample: int) -> np.ndarray:
+    """Up to `max_sample` different unit vectors of the most common length."""
+    drawn = draw(rows.selectExpr("vec_id AS doc_id", "vector"), max_sample).toArrow()["vector"].combine_chunks()
+    return np.unique(max((vectors for _, vectors in _by_length(drawn)), key=len, default=np.ones((1, 1))), axis=0)
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,39 +91,43 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield places, unit_length(vectors.take(places).flatten().to_numpy().astype(np.float64).reshape(-1, length))
 
 
-def _index(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """A row for each `node` and `table`, with the node's whole `code` and the `bucket` of its substring."""
+def _code(quantiser: Quantiser) -> Column:
+    """The `head` and `substrings` of each row's vector."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in chunks(batch.value_lengths().to_numpy(), _COMPONENTS_AT_ONCE):
-                codes = np.empty((part.stop - part.start, quantiser.tables), np.uint32)
+                count = part.stop - part.start
+                heads, substrings = np.empty(count, np.uint64), np.empty((count, quantiser.tables), np.uint32)
                 for places, vectors in _by_length(batch[part]):
-                    codes[places] = quantiser.codes(vectors)
-                offsets = np.arange(0, codes.size + 1, quantiser.tables)
-                yield pa.ListArray.from_arrays(offsets, codes.view(np.int32).ravel())
+                    heads[places], substrings[places] = quantiser.codes(vectors)
+                offsets = np.arange(0, substrings.size + 1, quantiser.tables)
+                lists = pa.ListArray.from_arrays(offsets, substrings.view(np.int32).ravel())
+                yield pa.StructArray.from_arrays([heads.view(np.int64), lists], ["head", "substrings"])
 
-    code = F.arrow_udf(encode, "array<int>")("vector").alias("code")
-    coded = checkpoint(nodes.select("node", F.xxhash64("scope", F.size("vector")).alias("family"), code))
-    substrings = coded.select("*", F.posexplode("code").alias("table", "substring"))
-    return substrings.select("node", "table", "code", F.xxhash64("family", "table", "substring").alias("bucket"))
+    return F.arrow_udf(encode, "head long, substrings array<int>")("vector")
 
 
 def _candidates(radius: int, tiles: Tiles) -> Pairs:
-    """Rows of one bucket within the Hamming `radius`. A pair belongs to the first table that it shares."""
-    codes = tiles.rows["code"].combine_chunks().flatten().to_numpy().view(np.uint32).reshape(len(tiles.rows), -1)
-    table = tiles.column("table")
+    """Rows of one bucket whose heads are within the Hamming `radius`."""
+    heads = tiles.column("head").view(np.uint64)
     for a, b in pairs_within(tiles.number):
-        own = tiles.own(a, b)
-        a, b = a[own], b[own]
-        distances = np.bitwise_count(codes[a] ^ codes[b])
-        chosen = (distances.argmin(axis=1) == table[a]) & (distances.sum(axis=1) <= radius)
-        yield a[chosen], b[chosen]
+        near = tiles.own(a, b) & (np.bitwise_count(heads[a] ^ heads[b]) <= radius)
+        yield a[near], b[near]
 
 
-def _with_candidates(radius: int, tiles: Tiles) -> pa.Table:
-    wanted = np.zeros(len(tiles.rows), bool)
+def _first_meetings(radius: int, tiles: Tiles) -> Pairs:
+    """The candidates that share no earlier table, so that each pair is counted once."""
+    substrings = tiles.rows["substrings"].combine_chunks().flatten().to_numpy().reshape(len(tiles.rows), -1)
+    table = tiles.column("table")
     for a, b in _candidates(radius, tiles):
+        first = (substrings[a] == substrings[b]).argmax(axis=1) == table[a]
+        yield a[first], b[first]
+
+
+def _paired_rows(pairs: Callable[[int, Tiles], Pairs], radius: int, tiles: Tiles) -> pa.Table:
+    wanted = np.zeros(len(tiles.rows), bool)
+    for a, b in pairs(radius, tiles):
         wanted[a] = wanted[b] = True
     return tiles.rows.filter(wanted)
 
@@ -129,7 +140,7 @@ def _rerank(radius: int, min_cosine: float, batch: Tiles) -> pa.Table:
         scope = tiles.rows["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
         members, forest = tiles.column("members"), Forest(tiles.column("node"))
         links = np.zeros(len(forest.nodes), np.int64)
-        for left, right in _candidates(radius, tiles):
+        for left, right in _first_meetings(radius, tiles):
             for part in chunks(np.full(len(left), vectors.shape[1]), _COMPONENTS_AT_ONCE):
                 a, b = left[part], right[part]
                 close = (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= min_cosine) & (scope[a] == scope[b])

@@ -1,14 +1,16 @@
 """Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut up for multi-index Hamming search.
 
-A code is a row of substrings, one for each table of the index. Vectors are candidates if they agree on a whole
-substring and their codes are within a Hamming radius (Norouzi et al., 2012).
+A code has a head of 64 bits, and then a substring for each table of the index. Vectors are candidates if they agree
+on a whole substring and their heads are within a Hamming radius (after Norouzi et al., 2012).
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-_CODE_BITS = 2048
+_HEAD_BITS = 64
+_SPARE_RADIUS = 2
 _BITS_PER_ROTATION = 64
 _MAX_SUBSTRING_BITS = 32
 _MAX_TABLES = 64
@@ -26,12 +28,13 @@ class Quantiser(NamedTuple):
     radius: int
     recall: float
 
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of substrings for each vector. Vectors of another length than the fitted ones wrap around."""
+    def codes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's head and row of substrings. Vectors of another length than the fitted ones wrap around."""
         components = np.arange(vectors.shape[1]) % len(self.centre)
-        bits = (vectors - self.centre[components]) @ self.projection[components] > 0
-        width = bits.shape[1] // self.tables
-        return (bits.reshape(len(bits), self.tables, width) @ (1 << np.arange(width))).astype(np.uint32)
+        head, rest = np.hsplit((vectors - self.centre[components]) @ self.projection[components] > 0, [_HEAD_BITS])
+        width = rest.shape[1] // self.tables
+        substrings = rest.reshape(len(rest), self.tables, width) @ (1 << np.arange(width))
+        return np.packbits(head).view(np.uint64), substrings.astype(np.uint32)
 
 
 def fit_quantiser(sample: np.ndarray, rows: int, min_cosine: float, recall: float, seed: int) -> Quantiser:
@@ -49,20 +52,19 @@ def fit_quantiser(sample: np.ndarray, rows: int, min_cosine: float, recall: floa
     first, second = (end - centre for end in _pairs_at(min_cosine, testing, random))
 
     projection, flips = np.empty((len(centre), 0)), np.empty((_TRIAL_PAIRS, 0), bool)
-    for width in range(min((rows // _ROWS_PER_BUCKET).bit_length(), _MAX_SUBSTRING_BITS), 0, -1):
+    # At the latest, the search ends at width 0: an empty substring is shared by all vectors.
+    for width in count(min((rows // _ROWS_PER_BUCKET).bit_length(), _MAX_SUBSTRING_BITS), -1):
         found = np.zeros(_TRIAL_PAIRS, bool)
-        for tables in range(1, min(_MAX_TABLES, _CODE_BITS // width) + 1):
-            bits = tables * width
+        for tables in range(1, _MAX_TABLES + 1):
+            bits = _HEAD_BITS + tables * width
             while projection.shape[1] < bits:
                 more = axes @ learn_rotation(centred @ axes, random)
                 projection = np.hstack([projection, more])
                 flips = np.hstack([flips, (first @ more > 0) != (second @ more > 0)])
             found |= ~flips[:, bits - width : bits].any(axis=1)
             if found.mean() >= recall:
-                radius = int(flips[:, :bits].sum(axis=1).max())
+                radius = int(flips[:, :_HEAD_BITS].sum(axis=1).max()) + _SPARE_RADIUS
                 return Quantiser(centre, projection[:, :bits], tables, radius, float(found.mean()))
-    # An empty substring is shared by all vectors.
-    return Quantiser(centre, projection[:, :0], 1, 0, 1.0)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -47,8 +47,9 @@ def test_the_index_keeps_its_recall_at_every_size(rows):
     quantiser = fit_quantiser(unit_length(random.normal(size=(2000, 64))), rows, 0.98, 0.999, seed=0)
     first, side = unit_length(random.normal(size=(3000, 64))), random.normal(size=(3000, 64))
     side = unit_length(side - np.sum(side * first, axis=1, keepdims=True) * first)
-    differing = np.bitwise_count(quantiser.codes(first) ^ quantiser.codes(0.98 * first + np.sqrt(1 - 0.98**2) * side))
-    assert np.mean((differing.min(axis=1) == 0) & (differing.sum(axis=1) <= quantiser.radius)) >= 0.99
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * side
+    heads, substrings = (np.bitwise_count(a ^ b) for a, b in zip(quantiser.codes(first), quantiser.codes(second)))
+    assert np.mean((substrings.min(axis=1) == 0) & (heads <= quantiser.radius)) >= 0.99
 
 
 @pytest.mark.parametrize(("size", "offset"), [(8, 0.0), (64, 0.0), (200, 2.0)])
