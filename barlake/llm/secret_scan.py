@@ -54,15 +54,18 @@ _LONG_TOKEN = re.compile(b"x" * _MIN_TOKEN + b"x*")
 _PRIOR_WEIGHT = 20
 _SAMPLE_PARTITIONS = 4
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "randomness": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64(), "randomness": pa.float64()}
+)
 
 
 class Span(NamedTuple):
-    """Where a secret stands, in code points. Of an assignment, that is the value and not the name."""
+    """Where a finding stands, in code points. An assignment starts at its name, and its secret at `value_start`."""
 
     kind: str
     start: int
     end: int
+    value_start: int
     randomness: float
 
 
@@ -83,16 +86,16 @@ class SecretModel(NamedTuple):
         spans = []
         if b"=" in plain or b":" in plain:
             assigned = (match for match in _ASSIGNMENT.finditer(plain) if len(match[2]) >= _MIN_ASSIGNED)
-            spans += [Span("assign", *match.span(2), self.randomness(match[2])) for match in assigned]
-        values = {(span.start, span.end) for span in spans}
+            spans += [Span("assign", *match.span(), match.start(2), self.randomness(match[2])) for match in assigned]
+        values = {(span.value_start, span.end) for span in spans}
         for token in _LONG_TOKEN.finditer(plain.translate(_IN_TOKEN)):
             start, end = token.span()
             for kind, shape in _SHAPES.items():
                 for match in shape.finditer(plain, start, end):
-                    spans.append(Span(kind, *match.span(), self.randomness(match[0])))
+                    spans.append(Span(kind, *match.span(), match.start(), self.randomness(match[0])))
                     values.add(match.span())
             if (start, end) not in values and (randomness := self.randomness(plain[start:end])) >= min_randomness:
-                spans.append(Span("random", start, end, randomness))
+                spans.append(Span("random", start, end, start, randomness))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -200,7 +203,7 @@ def redact_secrets(
 def _redacted(text: str, spans: list[Span], placeholder: str) -> str | None:
     """None if there is nothing to change, which spares sending the text back."""
     kept, done = [], 0
-    for start, end in sorted((span.start, span.end) for span in spans):
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start > done or not kept:
             kept.append(text[done:start])
         done = max(done, end)

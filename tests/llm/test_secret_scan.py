@@ -32,13 +32,13 @@ def test_known_shapes_equal_their_plain_patterns(model):
     for _ in range(3000):
         text = "".join(chance.choices(parts, k=25))
         expected = [
-            (match.start(group), KINDS.index(kind), match.end())
+            (match.start(), KINDS.index(kind), match.end(), match.start(group))
             for kind, (pattern, group, least) in SHAPES.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
         ]
         known = [span for span in model.spans(text, 1) if span.kind != "random"]
-        assert [(span.start, KINDS.index(span.kind), span.end) for span in known] == sorted(expected)
+        assert [(span.start, KINDS.index(span.kind), span.end, span.value_start) for span in known] == sorted(expected)
 
 
 @pytest.mark.parametrize(
