@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,35 +38,18 @@ def mark_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 63, fan_out_b
     rows = docs.toDF(*inner.values()).withColumn("fingerprint", fingerprint)
 
     repeated = Groups(repeated_fingerprints(rows, fingerprint_bits, fan_out_bits), ["fingerprint"])
-    singles = repeated.join(rows, doc_id).where("members IS NULL")
-
-    # A large group is compared slice by slice, and then only the slices' leading rows with each other.
-    in_slice = Window.partitionBy("fingerprint", "_slice", text).orderBy(F.desc(doc_id))
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Left to the windows, the shuffle would carry a second copy of each text as their key.
-    sliced = repeated.join(rows, doc_id, "inner")
-    suspects = checkpoint(
-        (sliced.repartition("fingerprint", "_slice") if repeated.is_broadcast else sliced).select(
-            "*",
-            F.dense_rank().over(Window.partitionBy("fingerprint", "_slice").orderBy(text)).alias("variant"),
-            F.count("*").over(whole_slice).alias("copies"),
-            (F.row_number().over(in_slice) == 1).alias("leads"),
-        )
-    )
-    # Where a fingerprint has only one slice, the number of a variant says all that its text would.
-    identity = F.when(repeated.slices > 1, text).otherwise(F.col("variant").cast("string").cast("binary"))
-    in_group = Window.partitionBy("fingerprint", identity).orderBy(F.desc(doc_id))
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    part = ["fingerprint", "_slice", "variant"]
-    outcomes = suspects.where("leads").select(
-        *part,
-        F.max(doc_id).over(whole_group).alias("keep_id"),
-        F.sum("copies").over(whole_group).alias("group_size"),
-        (F.row_number().over(in_group) == 1).alias("wins"),
-    )
-    verified = suspects.join(outcomes.hint("shuffle_hash"), part)
-    marked = verified.selectExpr(*inner.values(), "keep_id", "group_size", "leads AND wins")
-    return marked.union(singles.selectExpr(*inner.values(), doc_id, "1L", "true")).toDF(*inner, *MARKS)
+    if repeated.is_broadcast:
+        settled = repeated.join(rows, doc_id).where("members IS NULL").selectExpr(*inner.values(), doc_id, "1L", "true")
+        # Left to the windows, the shuffle would carry a second copy of each text as their key.
+        sliced = repeated.join(rows, doc_id, "inner").repartition("fingerprint", "_slice")
+    else:
+        # The shuffle that brings a row its count also brings it its copies, so no text has to travel twice.
+        whole, crowded = repeated.by_slicing(rows)
+        copies = ["fingerprint", "_slice", F.when(F.col("members") > 1, text)]
+        settled = repeated.join(whole, doc_id).select(*inner.values(), *_marks(copies, doc_id, F.lit(1)))
+        sliced = repeated.join(crowded, doc_id, "inner")
+    verified = _verified_in_slices(sliced, doc_id, text, repeated.slices)
+    return verified.select(*inner.values(), *MARKS).union(settled).toDF(*inner, *MARKS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -93,6 +76,27 @@ def repeated_fingerprints(rows: DataFrame, bits: int, fan_out_bits: int) -> Data
     return filters.groupBy("shard").applyInArrow(_repeats, "fingerprint long, members long")
 
 
+def _verified_in_slices(sliced: DataFrame, doc_id: str, text: Column, slices: Column) -> DataFrame:
+    """Add the `MARKS`. A large group is compared slice by slice, and then only the slices' leaders with each other."""
+    _, copies, leads = _marks(["fingerprint", "_slice", text], doc_id, F.lit(1))
+    variant = F.dense_rank().over(Window.partitionBy("fingerprint", "_slice").orderBy(text))
+    suspects = checkpoint(sliced.withColumns({"variant": variant, "copies": copies, "leads": leads}))
+
+    # Where a fingerprint has only one slice, the number of a variant says all that its text would.
+    identity = F.when(slices > 1, text).otherwise(F.col("variant").cast("string").cast("binary"))
+    part = ["fingerprint", "_slice", "variant"]
+    outcomes = suspects.where("leads").select(*part, *_marks(["fingerprint", identity], doc_id, F.col("copies")))
+    return suspects.join(outcomes.hint("shuffle_hash"), part).withColumn("kept", F.col("leads") & F.col("kept"))
+
+
+def _marks(group: list[Column | str], doc_id: str, copies: Column) -> list[Column]:
+    """The `MARKS` among the rows of a `group`, each of which stands for some `copies`."""
+    by_id = Window.partitionBy(*group).orderBy(F.desc(doc_id))
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = F.max(doc_id).over(whole), F.sum(copies).over(whole), F.row_number().over(by_id) == 1
+    return [mark.alias(name) for mark, name in zip(marks, MARKS)]
+
+
 def _builder(bits: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if partition := list(batches):

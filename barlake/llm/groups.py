@@ -51,5 +51,11 @@ class Groups:
         repeated = self._with_slices(self._table).select(*self._table.columns, every_slice.alias("_slice"))
         return dealt.join(repeated.hint("shuffle_hash"), [*self._key, "_slice"], how)
 
+    def by_slicing(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For a shuffled join: the `rows` whose group, if any, stays in one slice, and those of sliced groups."""
+        flagged = self._with_slices(rows)
+        whole, sliced = flagged.where("_slices IS NULL"), flagged.where("_slices IS NOT NULL")
+        return whole.select(*rows.columns), sliced.select(*rows.columns)
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_hash", F.xxhash64(*self._key)).join(self._hot, "_hash", "left")

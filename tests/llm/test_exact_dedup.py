@@ -55,11 +55,11 @@ def test_bytes_decide_however_often_fingerprints_collide(spark, either_plan, fin
     assert values(marked, "doc_id", *MARKS) == outcomes(rows)
 
 
-def test_odd_rows_are_marked(odd_docs):
+def test_odd_rows_are_marked(odd_docs, either_plan):
     assert values(mark_exact_duplicates(odd_docs), "doc_id", *MARKS) == outcomes(ODD_ROWS)
 
 
-def test_dropping_keeps_one_row_of_each_text_as_it_was(odd_docs):
+def test_dropping_keeps_one_row_of_each_text_as_it_was(odd_docs, either_plan):
     expected = odd_docs.where("doc_id IS NULL OR doc_id != 1").distinct()
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and values(kept) == values(expected)
