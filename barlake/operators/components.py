@@ -1,10 +1,11 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its chains,
-and no pass adds edges. Hubs are met by partial aggregation and joins only, never gathered in one place.
+and no pass adds edges. Hubs are met by partial aggregation and salted joins only, never gathered in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.skew import HOT_KEY_ROWS, join_salted
 from barlake.session import checkpoint
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
-def component_roots(edges: DataFrame) -> DataFrame:
+
+def component_roots(edges: DataFrame, max_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for undirected two-column `edges`.
 
-    Roots themselves and nodes without edges get no row.
+    Roots themselves and nodes without edges get no row. A task meets about `max_rows` edges of one node at most.
     """
     distinct = _pointing_down(edges)
     links = checkpoint(distinct.mapInArrow(_stars_of_partition, distinct.schema).distinct())
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        # Fewer links than that cannot hide a hub, which spares looking for one.
+        join = partial(join_salted, max_rows=max_rows) if links.count() > max_rows else DataFrame.join
+        links = checkpoint(_small_star(_large_star(links, join), join))
     return links
 
 
@@ -55,15 +61,15 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = links.join(_lowest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    joined = join(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = join(links, _lowest_neighbours(links), ["node"], "inner")
     return _pointing_down(joined.selectExpr("if(root = lowest, node, root)", "lowest"))
 
 

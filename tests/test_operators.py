@@ -125,6 +125,16 @@ def test_components_follow_long_chains_rings_and_hubs(spark, in_one_partition):
     assert values(roots) == [(node, node // 100 * 100) for node in members]
 
 
+def test_components_are_the_same_when_hubs_are_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    # The hubs are the second smallest and the largest node of their components.
+    edges = [(1, node) for node in range(100)] + [(199, node) for node in range(100, 199)]
+    roots = component_roots(frame_of(session, edges, struct_of(a=LONG, b=LONG)), max_rows=2)
+    assert values(roots) == [(node, node // 100 * 100) for node in range(200) if node % 100]
+
+
 RETURNS = st.sampled_from([NAN, NAN, 0.0, 0.1, 99.0]) | st.integers(-500, 500).map(lambda basis: basis / 10_000)
 
 
