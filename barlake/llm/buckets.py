@@ -20,6 +20,7 @@ TILE = ("bucket", "low_block", "high_block")
 
 _PAIRS_AT_ONCE = 1 << 16
 _COUNTED_PER_BLOCK = 64
+_MATRIX_ROWS = 64
 
 
 def into_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -55,6 +56,26 @@ class Tiles:
         """Which of these pairs of rows are their tile's to compare, and not another tile's."""
         return self._one_block[a] | (self._block[a] != self._block[b])
 
+    def pairs(self, accept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Pairs:
+        """The tiles' own pairs of rows that `accept` holds for, a bounded number at a time.
+
+        Small tiles give `accept` two lists of positions. A large one gives it a column and a row of them, so that
+        it is compared as a matrix and only the accepted pairs are ever listed.
+        """
+        sizes = np.bincount(self.number)
+        large = sizes >= _MATRIX_ROWS
+        listed = np.flatnonzero(~large[self.number])
+        for left, right in pairs_within(self.number[listed]):
+            a, b = listed[left], listed[right]
+            accepted = self.own(a, b) & accept(a, b)
+            yield a[accepted], b[accepted]
+        for size, stop in zip(sizes[large], np.cumsum(sizes)[large]):
+            height = max(_PAIRS_AT_ONCE // size, 1)
+            for start in range(stop - size, stop, height):
+                a, b = np.ogrid[start : min(start + height, stop), start:stop]
+                accepted = (a < b) & self.own(a, b) & accept(a, b)
+                yield tuple(positions[accepted] for positions in np.broadcast_arrays(a, b))
+
 
 def map_tiles(tiled: DataFrame, kernel: Callable[[Tiles], pa.Table], schema) -> DataFrame:
     """Bring the rows of each tile together, and apply `kernel` to many small tiles at once."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import chunks
-from barlake.llm.buckets import Forest, Pairs, Tiles, into_tiles, map_tiles, pairs_within
+from barlake.llm.buckets import Forest, Pairs, Tiles, into_tiles, map_tiles
 from barlake.llm.groups import Groups, slice_rows
 from barlake.llm.quantisation import Quantiser, fit_quantiser, unit_length
 from barlake.llm.training import draw
@@ -111,18 +111,21 @@ def _code(quantiser: Quantiser) -> Column:
 def _candidates(radius: int, tiles: Tiles) -> Pairs:
     """Rows of one bucket whose heads are within the Hamming `radius`."""
     heads = tiles.column("head").view(np.uint64)
-    for a, b in pairs_within(tiles.number):
-        near = tiles.own(a, b) & (np.bitwise_count(heads[a] ^ heads[b]) <= radius)
-        yield a[near], b[near]
+    return tiles.pairs(lambda a, b: np.bitwise_count(heads[a] ^ heads[b]) <= radius)
 
 
 def _first_meetings(radius: int, tiles: Tiles) -> Pairs:
     """The candidates that share no earlier table, so that each pair is counted once."""
-    substrings = tiles.rows["substrings"].combine_chunks().flatten().to_numpy().reshape(len(tiles.rows), -1)
-    table = tiles.column("table")
-    for a, b in _candidates(radius, tiles):
-        first = (substrings[a] == substrings[b]).argmax(axis=1) == table[a]
-        yield a[first], b[first]
+    substrings = tiles.rows["substrings"].combine_chunks().flatten().to_numpy().reshape(len(tiles.rows), -1).T
+    heads, tables = tiles.column("head").view(np.uint64), tiles.column("table")
+
+    def meet_first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        table, first = tables[a], np.bitwise_count(heads[a] ^ heads[b]) <= radius
+        for number, substring in enumerate(substrings[: table.max(initial=0) + 1]):
+            first &= ((substring[a] == substring[b]) == (number == table)) | (number > table)
+        return first
+
+    return tiles.pairs(meet_first)
 
 
 def _paired_rows(pairs: Callable[[int, Tiles], Pairs], radius: int, tiles: Tiles) -> pa.Table:

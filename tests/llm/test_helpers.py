@@ -6,13 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barlake.llm import groups
 from barlake.llm.batches import chunks, split_words
-from barlake.llm.buckets import TILE, into_tiles, map_tiles, pairs_within
+from barlake.llm.buckets import TILE, Tiles, into_tiles, map_tiles, pairs_within
 from barlake.llm.training import held_out, labelled_sample
 from tests.builders import values
 from tests.llm.corpus import documents, labels, prose
@@ -54,6 +55,19 @@ def test_tiles_are_bounded_and_bring_every_pair_together_once(spark):
     assert max(values(tiled.groupBy(*TILE).count(), "count")) <= 35
 
 
+@pytest.mark.parametrize("sizes", [[1], [400], [3, 64, 1, 63, 300, 2]])
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_small_and_large_tiles_list_each_accepted_pair_once(sizes, blocks):
+    bucket, block = np.repeat(np.arange(len(sizes)), sizes), np.arange(sum(sizes)) % blocks
+    ends = {"low_block": [0] * len(block), "high_block": [blocks - 1] * len(block)}
+    tiles = Tiles(pa.table({"bucket": bucket, "block": block, **ends}))
+
+    found = [pair for some in tiles.pairs(lambda a, b: (a + b) % 3 > 0) for pair in zip(*some)]
+
+    together = [(a, b) for a, b in combinations(range(len(block)), 2) if bucket[a] == bucket[b] and (a + b) % 3]
+    assert sorted(found) == [(a, b) for a, b in together if blocks == 1 or block[a] != block[b]]
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(groups, "MAX_SLICE_ROWS", 20)
