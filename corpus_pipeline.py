@@ -5,6 +5,9 @@ the last return the columns they were given, whatever these are called and whate
 counts as empty, texts count whole, and an empty table passes through as an empty result.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.llm import queries
@@ -14,7 +17,7 @@ from barlake.llm.quality import fit_quality_model, keep_good_documents
 from barlake.llm.secret_scan import fit_secret_model, labelled_tokens, redact_secrets
 from barlake.llm.simhash import drop_near_duplicates
 from barlake.llm.training import training_labels
-from barlake.session import working_folder
+from barlake.session import build_session, working_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,20 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, and print how many rows each stage wrote."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("folder", help="a new folder for the result of each stage")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, given.tables, given.folder)
+    for name, _ in STAGES:
+        written = spark.read.parquet(f"{given.folder}/{name}")
+        print(f"{name}: {written.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -8,7 +8,7 @@ import corpus_pipeline
 from barlake.llm import queries
 from barlake.schemas import LONG, TEXT, struct_of
 from tests.builders import values, write_parquet
-from tests.llm.corpus import prose, vocabulary
+from tests.llm.corpus import documents, prose, vocabulary
 
 DOCUMENT = struct_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 LABEL = struct_of(doc_id=LONG, quality=LONG)
@@ -63,5 +63,26 @@ def test_packing_places_every_odd_row(spark, odd_docs):
     assert values(packed.where("piece = 0 AND sequence_id >= 0"), "doc_id") == values(odd_docs, "doc_id")
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup", "best_fit_packing"])
+def test_a_stage_gives_the_same_rows_after_its_executor_lost_what_it_held(spark, either_plan, name):
+    docs = documents(spark, [(number, prose(number % 40 if number % 3 else 0)) for number in range(120)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    before = sorted(result.collect())
+
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert sorted(result.collect()) == before and len(before) >= 40
+
+
+def test_the_job_reports_the_rows_of_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:3])
+    tables = write_tables(tmp_path, {1: "same words", 2: "same words", 3: "Same  words", 4: prose(4)}, {})
+    corpus_pipeline.main([tables, str(tmp_path / "stages")])
+    assert capsys.readouterr().out.splitlines() == ["exact_dedup: 3 rows", "simhash_near_dedup: 2 rows"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {}, {})).isEmpty()
