@@ -49,9 +49,10 @@ newly_fetched AS (
     SELECT * FROM fetched WHERE date > coalesce((SELECT last_stored FROM mark), TIMESTAMP '2023-08-20')
 ),
 updated_companies AS (
-    SELECT *
-    FROM (SELECT * FROM dim_ticker UNION ALL BY NAME SELECT * FROM ticker_updates)
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY update_id DESC NULLS LAST) = 1
+    SELECT DISTINCT * FROM ticker_updates QUALIFY update_id = max(update_id) OVER (PARTITION BY ticker)
+    UNION ALL BY NAME
+    SELECT * FROM dim_ticker AS stored
+    WHERE NOT EXISTS (SELECT 1 FROM ticker_updates AS sent WHERE sent.ticker IS NOT DISTINCT FROM stored.ticker)
 ),
 bars AS (
     SELECT *, (close - prev_close) / prev_close AS daily_return,
