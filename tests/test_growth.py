@@ -1,8 +1,10 @@
 """What a job writes, shuffles and holds in one task as its input grows. All prices are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from barlake.gold.correlation import correlation_full
+from barlake.gold.correlation import correlation, correlation_full
+from tests.builders import values
 
 
 @pytest.fixture
@@ -23,7 +25,17 @@ def history(spark, tickers, days):
     return rows.selectExpr("date", "ticker", "close AS open", "close AS high", "close AS low", "close", "volume")
 
 
+def rows_by_task(rows):
+    return values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+
+
 def test_the_stored_matrix_takes_little_more_room_than_its_correlations(session, tmp_path):
     correlation_full(history(session, 1300, 30)).coalesce(1).write.parquet(str(tmp_path / "matrix"))
     assert session.read.parquet(str(tmp_path / "matrix")).count() == 1300**2
     assert sum(file.stat().st_size for file in tmp_path.glob("matrix/*.parquet")) < 2.6 * 1300**2
+
+
+def test_a_task_correlates_only_one_pair_of_blocks(session):
+    pairs = rows_by_task(correlation(history(session, 400, 4), block_size=50))
+    assert sum(pairs) == 400 * 399 // 2
+    assert max(pairs) < 2 * 50**2
