@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import similarity
-from barlake.operators.components import component_roots, stars
-from barlake.operators.correlation import BLOCK_SIZE, Tile, map_tiles
+from barlake.operators.components import component_roots, local_stars, stars
+from barlake.operators.correlation import BLOCK_SIZE, STORED_BLOCK_SIZE, Tile, map_stored_tiles, map_tiles
 from barlake.operators.series import informative, pack_returns
 from barlake.session import checkpoint
 
@@ -46,7 +46,7 @@ def top_peers(
 
 
 def correlation_clusters(
-    bars: DataFrame, threshold: float = 0.8, min_days: int = MIN_COMMON_DAYS, block_size: int = BLOCK_SIZE
+    bars: DataFrame, threshold: float = 0.8, min_days: int = MIN_COMMON_DAYS, block_size: int = STORED_BLOCK_SIZE
 ) -> DataFrame:
     """Each ticker's cluster: all tickers that chains of correlations of at least `threshold` lead to.
 
@@ -59,8 +59,8 @@ def correlation_clusters(
         return stars(tile.tickers, tile.rows[i], tile.columns[j])
 
     tickers = checkpoint(pack_returns(bars))
-    series = informative(tickers, min_days)
-    roots = component_roots(map_tiles(series, spanning_links, "node string, root string", block_size=block_size))
+    links = map_stored_tiles(informative(tickers, min_days), spanning_links, "node string, root string", block_size)
+    roots = component_roots(local_stars(links.dropna()))
     members = tickers.select("ticker").join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
     named = members.select("ticker", F.coalesce("root", "ticker").alias("cluster_id"))
     followers = roots.groupBy(F.col("root").alias("cluster_id")).count()

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from barlake.operators.skew import HOT_KEY_ROWS, join_salted
 from barlake.session import checkpoint
 
+# A task folds its links into stars whenever this many more have come.
+_FOLD_ROWS = 1_000_000
+
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
@@ -24,8 +27,7 @@ def component_roots(edges: DataFrame, max_rows: int = HOT_KEY_ROWS) -> DataFrame
 
     Roots themselves and nodes without edges get no row. A task meets about `max_rows` edges of one node at most.
     """
-    distinct = _pointing_down(edges)
-    links = checkpoint(distinct.mapInArrow(_stars_of_partition, distinct.schema).distinct())
+    links = checkpoint(local_stars(_pointing_down(edges)).distinct())
     while not _only_stars(links):
         # Fewer links than that cannot hide a hub, which spares looking for one.
         join = partial(join_salted, max_rows=max_rows) if links.count() > max_rows else DataFrame.join
@@ -33,6 +35,11 @@ def component_roots(edges: DataFrame, max_rows: int = HOT_KEY_ROWS) -> DataFrame
     return links
 
 
+def local_stars(links: DataFrame) -> DataFrame:
+    """Links of `node` and `root` that connect what `links` do, with each node at most once per partition."""
+    return links.mapInArrow(_stars_of_partition, links.schema)
+
+
 def stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> dict[str, pa.Array]:
     """Within a task: a link from each `node` to the `root` of its component, for edges between positions in `nodes`."""
     roots = np.arange(len(nodes))
@@ -46,10 +53,20 @@ def stars(nodes: pa.Array, a: np.ndarray, b: np.ndarray) -> dict[str, pa.Array]:
 
 def _stars_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shorten the chains that happen to lie within one partition, which saves whole passes."""
-    if partition := list(batches):
-        ends = pa.Table.from_batches(partition).columns
-        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-        yield pa.record_batch(stars(nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)))
+    held, waiting = [], 0
+    for batch in batches:
+        held.append(batch)
+        waiting += batch.num_rows
+        if waiting > max(_FOLD_ROWS, held[0].num_rows):
+            held, waiting = [_folded(held)], 0
+    if held:
+        yield _folded(held)
+
+
+def _folded(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.Table.from_batches(links).columns
+    nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks, ends[0].type)).sort()
+    return pa.record_batch(stars(nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)), schema=links[0].schema)
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.analytics.peers import correlation_clusters
 from barlake.gold.correlation import correlation, correlation_full
+from barlake.operators.components import local_stars
 from tests.builders import values
 
 
@@ -29,6 +31,18 @@ def rows_by_task(rows):
     return values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
 
 
+def shuffled_bytes(spark, job):
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def test_the_stored_matrix_takes_little_more_room_than_its_correlations(session, tmp_path):
     correlation_full(history(session, 1300, 30)).coalesce(1).write.parquet(str(tmp_path / "matrix"))
     assert session.read.parquet(str(tmp_path / "matrix")).count() == 1300**2
@@ -39,3 +53,15 @@ def test_a_task_correlates_only_one_pair_of_blocks(session):
     pairs = rows_by_task(correlation(history(session, 400, 4), block_size=50))
     assert sum(pairs) == 400 * 399 // 2
     assert max(pairs) < 2 * 50**2
+
+
+def test_clusters_shuffle_a_series_once_however_many_blocks_it_meets(session):
+    bars = history(session, 120, 400)
+    shuffled = shuffled_bytes(session, lambda: correlation_clusters(bars, block_size=10).collect())
+    series_bytes = 120 * 400 * 12
+    assert series_bytes / 2 < shuffled < 3 * series_bytes
+
+
+def test_a_task_passes_on_one_link_per_node_of_millions(spark):
+    links = spark.range(0, 2_100_000, 1, 1).selectExpr("id DIV 1000 + 1 AS node", "id DIV 1000 AS root")
+    assert values(local_stars(links)) == [(node, 0) for node in range(1, 2101)]
