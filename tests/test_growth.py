@@ -1,12 +1,20 @@
 """What a job writes, shuffles and holds in one task as its input grows. All prices are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.analytics.peers import correlation_clusters
+from barlake.definitions import definition
 from barlake.gold.correlation import correlation, correlation_full
+from barlake.operators import sizing
 from barlake.operators.components import local_stars
+from barlake.ready_made import ready_made_queries
 from tests.builders import values
+from tests.comparing import assert_same_rows, run_sql
+
+QUERIES = ready_made_queries()
 
 
 @pytest.fixture
@@ -17,6 +25,13 @@ def session(spark):
     return own
 
 
+@pytest.fixture
+def small_tasks(sample_tables, monkeypatch):
+    """Makes the sample history as large as six tasks' share."""
+    size = Path(sample_tables, "bronze_prices.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", size // 6 + 1)
+
+
 def history(spark, tickers, days):
     rows = spark.range(tickers * days).selectExpr(
         f"timestamp_ntz '2024-01-01' + make_dt_interval(int(id % {days})) AS date",
@@ -65,3 +80,13 @@ def test_clusters_shuffle_a_series_once_however_many_blocks_it_meets(session):
 def test_a_task_passes_on_one_link_per_node_of_millions(spark):
     links = spark.range(0, 2_100_000, 1, 1).selectExpr("id DIV 1000 + 1 AS node", "id DIV 1000 AS root")
     assert values(local_stars(links)) == [(node, 0) for node in range(1, 2101)]
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_yearly_ranges_of_a_large_history_are_dealt_out(session, sample_tables, small_tasks, monkeypatch, partitions):
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", 2)
+    ranges = QUERIES["analytics.yearly_high_low"](session, sample_tables)
+    bars = rows_by_task(ranges)
+    assert max(bars) < sum(bars) / 3
+    assert_same_rows(ranges, run_sql(definition("analytics", "yearly_high_low"), sample_tables))
