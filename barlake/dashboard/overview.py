@@ -5,6 +5,7 @@ Repeated bars do no harm here, except in the two figures across tickers, which r
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,13 @@ from barlake.gold.performance import PERIOD_DAYS, best_worst_performers, close_a
 from barlake.operators import rolling
 from barlake.operators.ranking import with_rank
 from barlake.operators.series import with_series
+from barlake.operators.sizing import dealt
+from barlake.operators.skew import hot_keys
 from barlake.session import checkpoint
 
+# A task sums up the returns of about this many members of watchlists.
+MEMBERS_PER_TASK = 2_500
+
 
 def leaderboard(bars: DataFrame, companies: DataFrame, as_of: date | None = None, days: int = 30) -> DataFrame:
     """The tickers that still trade, in the order of their return over `days`."""
@@ -131,7 +137,8 @@ def watchlist_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """
     gains = rolling.with_returns(repaired_closes(bars)).where("prev_close IS NOT NULL").groupBy("ticker")
     series = gains.agg(F.collect_list(F.struct("date", "daily_return", "repaired")).alias("days"))
-    members = with_series(watchlists.select("watchlist_id", "ticker").distinct(), series)
+    listed = watchlists.select("watchlist_id", "ticker").distinct()
+    members = _by_watchlist(with_series(listed, series), listed)
     days = members.select("watchlist_id", F.inline("days")).groupBy("watchlist_id", "date")
     means = days.agg(
         F.count("*").alias("ticker_count"),
@@ -141,6 +148,19 @@ def watchlist_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     return rolling.with_index_level(means, "watchlist_id")
 
 
+def _by_watchlist(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """Bring each list's packed `members` together, so that a task sums up the days of a few lists only.
+
+    A list that is too long for one task is summed up in pieces first.
+    """
+    tasks = ceil(listed.count() / MEMBERS_PER_TASK)
+    long = hot_keys(listed, ["watchlist_id"], MEMBERS_PER_TASK)
+    if long is None:
+        return dealt(members, tasks, "watchlist_id")
+    piece = F.pmod(F.xxhash64("ticker"), F.coalesce("_pieces", F.lit(1)))
+    return dealt(members.join(long, "watchlist_id", "left").withColumn("piece", piece), tasks, "watchlist_id", "piece")
+
+
 def _with_period_peaks(closes: DataFrame, cutoffs: dict[int, Column]) -> DataFrame:
     """Add `peak_<days>`, the highest close so far after each cutoff; null up to the cutoff."""
     return closes.withColumns(

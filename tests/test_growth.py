@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.analytics.peers import correlation_clusters
+from barlake.dashboard import overview
 from barlake.definitions import definition
 from barlake.gold.correlation import correlation, correlation_full
 from barlake.operators import sizing
@@ -90,3 +91,16 @@ def test_yearly_ranges_of_a_large_history_are_dealt_out(session, sample_tables,
     bars = rows_by_task(ranges)
     assert max(bars) < sum(bars) / 3
     assert_same_rows(ranges, run_sql(definition("analytics", "yearly_high_low"), sample_tables))
+
+
+def test_a_task_sums_up_only_a_few_watchlists(session, monkeypatch):
+    monkeypatch.setattr(overview, "MEMBERS_PER_TASK", 50)
+    lists = session.range(400).selectExpr("id DIV 4 AS watchlist_id", "concat('T', id % 7) AS ticker")
+    days = rows_by_task(overview.watchlist_performance(history(session, 7, 6), lists))
+    assert sum(days) == 100 * 5 and max(days) < sum(days) / 4
+
+
+def test_a_watchlist_summed_up_in_pieces_has_the_same_index(session, sample_tables, small_tasks, monkeypatch):
+    monkeypatch.setattr(overview, "MEMBERS_PER_TASK", 8)
+    indices = QUERIES["dashboard.watchlist_performance"](session, sample_tables)
+    assert_same_rows(indices, run_sql(definition("dashboard", "watchlist_performance"), sample_tables))
