@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from barlake.functions.dates import day_number, month_of
 from barlake.functions.quality import valid_rows
 from barlake.operators.rolling import HIGH_VOLUME, SPIKE_BARS, with_volume_signal
+from barlake.operators.sizing import dealt, tasks_for
 from barlake.schemas import BAR_KEY, LONG, TEXT, TIME, struct_of
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
@@ -25,6 +26,9 @@ FIRST_MONTHS = struct_of(ticker=TEXT, first_month=TIME, earliness=LONG)
 
 _FIRST_LOOK_BACK = 2
 
+# A file of volumes holds about this many times the bars of an equally large file of whole bars.
+_DENSITY = 2
+
 
 def volume_spikes(raw_bars: DataFrame, folder: str) -> LiveTable:
     """The bars whose volume stands above 1.5 times the mean of their ticker's last 30."""
@@ -80,8 +84,12 @@ class _SpikeTracker:
         """The distinct stored bars of `months`; with `arrivals`, those of its tickers, with its columns."""
         # Shuffling whole months moves a twentieth of the rows that the window's own shuffle would.
         stored = self.volumes.read_partitions(months)
-        chosen = (stored if arrivals is None else stored.join(arrivals, "ticker")).repartition("ticker")
-        return chosen.select("*", F.inline("bars")).drop("month", "bars").distinct()
+        chosen = stored if arrivals is None else stored.join(arrivals, "ticker")
+        owner = [name for name in chosen.columns if name not in ("month", "bars")]
+        # Repeats fold away within their month, which spares a hash table with an entry for every bar.
+        copies = dealt(chosen, _DENSITY * tasks_for(stored), "ticker").groupBy(*owner, "month")
+        merged = copies.agg(F.array_distinct(F.flatten(F.collect_list("bars"))).alias("bars"))
+        return merged.select(*owner, F.inline("bars"))
 
 
 def _by_month(bars: DataFrame) -> DataFrame:

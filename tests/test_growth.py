@@ -12,6 +12,7 @@ from barlake.gold.correlation import correlation, correlation_full
 from barlake.operators import sizing
 from barlake.operators.components import local_stars
 from barlake.ready_made import ready_made_queries
+from barlake.streaming import spikes
 from tests.builders import values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -104,3 +105,16 @@ def test_a_watchlist_summed_up_in_pieces_has_the_same_index(session, sample_tabl
     monkeypatch.setattr(overview, "MEMBERS_PER_TASK", 8)
     indices = QUERIES["dashboard.watchlist_performance"](session, sample_tables)
     assert_same_rows(indices, run_sql(definition("dashboard", "watchlist_performance"), sample_tables))
+
+
+def test_a_large_batch_of_volumes_is_dealt_out(session, sample_tables, small_tasks, monkeypatch):
+    bars, with_volume_signal = [], spikes.with_volume_signal
+
+    def watched(rows):
+        bars.extend(rows_by_task(rows))
+        return with_volume_signal(rows)
+
+    monkeypatch.setattr(spikes, "with_volume_signal", watched)
+    signals = QUERIES["streaming.volume_spikes"](session, sample_tables)
+    assert max(bars) < sum(bars) / 3
+    assert_same_rows(signals, run_sql(definition("streaming", "volume_spikes"), sample_tables))
