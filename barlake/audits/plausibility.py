@@ -28,7 +28,11 @@ def price_jumps(bars: DataFrame, ordinary: tuple[float, float] = ORDINARY_RATIOS
 def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The runs of at least `min_bars` successive bars with the same close, the mark of a feed that got stuck."""
     moved_on = F.when(F.expr("close IS DISTINCT FROM prev_close"), F.col("date"))
-    runs = with_returns(bars).withColumn("first_date", F.max(moved_on).over(so_far())).groupBy("ticker", "first_date")
+    neighbours = with_returns(bars).withColumn("next_close", F.lead("close").over(by_date()))
+    # Nearly every bar is a run by itself. Leaving these out spares a hash table with an entry for every bar.
+    may_last = F.expr("close <=> prev_close OR close <=> next_close") | F.lit(min_bars <= 1)
+    dated = neighbours.where(may_last).withColumn("first_date", F.max(moved_on).over(so_far()))
+    runs = dated.groupBy("ticker", "first_date")
     measured = runs.agg(
         F.max("date").alias("last_date"), F.max("close").alias("close"), F.count("*").alias("bar_count")
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.analytics.peers import correlation_clusters
+from barlake.audits.plausibility import frozen_prices
 from barlake.dashboard import overview
 from barlake.definitions import definition
 from barlake.gold.correlation import correlation, correlation_full
@@ -13,7 +14,7 @@ from barlake.operators import sizing
 from barlake.operators.components import local_stars
 from barlake.ready_made import ready_made_queries
 from barlake.streaming import spikes
-from tests.builders import values
+from tests.builders import closes, day, frame, values
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = ready_made_queries()
@@ -118,3 +119,18 @@ def test_a_large_batch_of_volumes_is_dealt_out(session, sample_tables, small_tas
     signals = QUERIES["streaming.volume_spikes"](session, sample_tables)
     assert max(bars) < sum(bars) / 3
     assert_same_rows(signals, run_sql(definition("streaming", "volume_spikes"), sample_tables))
+
+
+def test_frozen_runs_of_a_large_history_are_dealt_out(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 400)
+    rows = [row for number in range(60) for row in closes(f"T{number}", [1, 2, 2, 2, 2, 2, 3, 2, 2])]
+    frame(session, rows).coalesce(1).write.parquet(str(tmp_path / "bronze_prices.parquet"))
+    runs = rows_by_task(QUERIES["audits.frozen_price_runs"](session, str(tmp_path)))
+    assert sum(runs) == 60 and max(runs) < 20
+
+
+@pytest.mark.parametrize("min_bars", [1, 2, 3])
+def test_a_single_bar_parts_two_runs_of_the_same_close(session, min_bars):
+    runs = frozen_prices(frame(session, closes("T", [2, 2, 3, 2, 2, 2, 4])), min_bars)
+    expected = [(day(1), 2), (day(3), 1), (day(4), 3), (day(7), 1)]
+    assert values(runs, "first_date", "bar_count") == [run for run in expected if run[1] >= min_bars]
