@@ -6,10 +6,16 @@ Copies, boilerplate and a word repeated a hundred times then add nothing.
 Most expressions are too rare, or too evenly spread, to say anything about a class. For these both models use the
 counts of both classes together, and they share the mass that discounting sets aside. A class has counts of its own
 only where it clearly departs from the other, so chance differences do not drown a few insults in a long text.
+
+Spark counts every labelled text and keeps the counts. Shared ones cancel between the two models, so tasks that score
+need only the expressions with counts of their own, and two sums for each context that has a frequent bigram.
 """
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import mixed, once_per_worker, over_texts, split_words, text_bytes, text_chunks
-from barlake.llm.training import labelled_sample, sigmoid
-from barlake.session import checkpoint
+from barlake.llm.training import labelled_texts
+from barlake.operators.skew import broadcast_if_small
+from barlake.session import checkpoint, working_folder
 
 DISCOUNT = 0.75
 
@@ -30,6 +37,12 @@ _MIN_COUNT = 3
 _MIN_EVIDENCE = 10.83
 _MIN_RATE_RATIO = 3.0
 
+# A task cuts about this much text into trigrams at once, and counts the trigrams of about as much at once.
+_COUNTED_BYTES = 4 << 20
+
+_TRIGRAM = ("context", "word", "before")
+_COUNTS = ("ordinary", "toxic", "followers", "kept")
+
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -47,13 +60,37 @@ class KneserNeyTables(NamedTuple):
     bigram_mass: np.ndarray
 
 
-class ToxicityModel(NamedTuple):
-    """The two language models, and the logistic curve that turns their difference into a probability."""
+class Counts(NamedTuple):
+    """The frequent `words` and `bigrams` with their counts by class, and whether these are `telling`.
+
+    As a context, a word has `followers`, of which its frequent bigrams have `kept` some after discounting. `totals` by
+    class and the size of the `vocabulary` are those of all words, and `kept` is what the frequent ones keep of them.
+    """
+
+    words: DataFrame
+    bigrams: DataFrame
+    totals: np.ndarray
+    vocabulary: int
+    kept: float
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two language models, and the logistic curve that turns their difference into a probability.
+
+    `contrast` is the part of the models in which they differ. It gives the same ratios as their whole `tables`.
+    """
 
-    tables: KneserNeyTables
+    counts: Counts
+    contrast: KneserNeyTables
     slope: float
     intercept: float
 
+    @cached_property
+    def tables(self) -> KneserNeyTables:
+        """The whole models, collected for inspection. Scoring does not need them."""
+        return _estimate(self.counts)
+
 
 class LanguageModels:
     """`KneserNeyTables` made ready for lookups."""
@@ -77,18 +114,18 @@ class LanguageModels:
         return np.bincount(owner, np.log(toxic / ordinary), len(texts)) / np.maximum(lengths, 1)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_bytes: int = 32 << 20
-) -> ToxicityModel:
-    """Learn `labels` (`doc_id`, `label`; 1 is toxic) from up to `max_documents` texts of up to `max_bytes` in all.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn `labels` (`doc_id`, `label`; 1 is toxic) from the whole text of every labelled document.
 
-    Spark does the counting. A table has at most one entry for every three words of that sample, which bounds the
-    model. Without examples of both labels every text gets the smoothed share of toxic ones, 0.5 if there are none.
+    The counts are stored in the shared folder. Without examples of both labels every text gets the smoothed share of
+    toxic ones, 0.5 if there are none.
     """
-    sample = labelled_sample(docs, labels, max_documents, max_bytes)
-    tables = _estimate(*_count(sample))
-    scored = sample.select(_log_ratio(docs.sparkSession, tables), "label").toArrow()
-    return ToxicityModel(tables, *_fit_logistic(*(column.to_numpy() for column in scored.columns)))
+    texts, size = labelled_texts(docs, labels)
+    counts = _count(texts, size)
+    contrast = _estimate(_differing(counts))
+    scored = texts.select("digest", _log_ratio(docs.sparkSession, contrast).alias("value"), "label")
+    different = scored.groupBy("digest", "label").agg(F.max("value").alias("value"))
+    return ToxicityModel(counts, contrast, *_fit_logistic(checkpoint(different.drop("digest"))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     one or one without an id. Other columns are ignored, and an empty table gives an empty result.
     """
     has_words = F.col("text").rlike(r"[^\x00-\x20\p{Punct}]").alias("has_words")
-    compared = docs.select("doc_id", has_words, _log_ratio(docs.sparkSession, model.tables).alias("log_ratio"))
+    compared = docs.select("doc_id", has_words, _log_ratio(docs.sparkSession, model.contrast).alias("log_ratio"))
     score = 0.5 + 0.5 * F.tanh((model.slope * F.col("log_ratio") + model.intercept) / 2)
     return compared.select("doc_id", "log_ratio", F.when(F.col("has_words"), score).otherwise(0.0).alias("score"))
 
@@ -120,51 +157,119 @@ def _log_ratio(spark: SparkSession, tables: KneserNeyTables) -> Column:
     return over_texts(lambda texts: models().log_ratios(texts), pa.float64())
 
 
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(texts: DataFrame, size: int) -> Counts:
+    """Count `size` bytes of labelled `texts`.
+
+    Bigrams are counted in the cells of a grid, by hash: the context picks the row and the word the column. So a
+    common word is spread over many cells, and still no word has partial counts in more than a row and a column.
+    """
+    spark, side = texts.sparkSession, max(ceil(sqrt(size / _COUNTED_BYTES)), 1)
+    packed = texts.select(text_bytes().alias("text"), "label").mapInArrow(
+        partial(_packed_trigrams, side), "cell int, label int, trigrams int, data binary"
+    )
+    cells = packed.repartitionById(side**2, "cell").groupBy("cell")
+    parts = cells.applyInArrow(
+        _count_cell, "context long, word long, ordinary long, toxic long, followers long, kept double"
+    )
+    summed = parts.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    summed.write.parquet(folder := working_folder(spark, "toxicity"))
+    stored = spark.read.schema(summed.schema).parquet(folder)
+
+    words, bigrams = stored.where("context IS NULL"), stored.where("context IS NOT NULL")
+    frequent = f"greatest(ordinary + toxic, followers) >= {_MIN_COUNT}"
+    discounted = f"sum(greatest(ordinary + toxic - {DISCOUNT}D, 0)) FILTER (WHERE {frequent})"
+    sums = words.selectExpr("sum(ordinary)", "sum(toxic)", "count_if(ordinary + toxic > 0)", discounted).first()
+    *totals, vocabulary, kept = (own or 0 for own in sums)
+    by_class = "ordinary", "toxic", _telling(_shares(np.array(totals))).alias("telling")
+    frequent_words = words.where(frequent).select("word", *by_class, "followers", "kept")
+    return Counts(frequent_words, bigrams.select("context", "word", *by_class), np.array(totals), vocabulary, kept)
+
+
+def _packed_trigrams(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed trigrams of each chunk of texts, in one compressed row per cell and label."""
     for batch in batches:
-        for part in text_chunks(batch["text"]):
+        for part in text_chunks(batch["text"], _COUNTED_BYTES):
             owner, words = hashed_words(batch["text"][part].to_pylist())
+            if not len(words):
+                continue
             contexts = _preceding(owner, words)
-            hashes = [own.view(np.int64) for own in (_preceding(owner, contexts), contexts, words)]
-            yield pa.record_batch([*hashes, batch["label"][part].take(owner)], ["before", "context", "word", "label"])
-
-
-def _count(sample: DataFrame) -> tuple[pa.Table, pa.Table, np.ndarray, int]:
-    """The frequent words and bigrams with their counts by class, all words' total by class, and their number."""
-    texts = sample.select(text_bytes().alias("text"), "label")
-    trigrams = texts.mapInArrow(_trigrams, "before long, context long, word long, label int").distinct()
-    by_class = F.expr("count_if(label = 0) AS ordinary"), F.expr("count_if(label = 1) AS toxic")
-    bigrams = checkpoint(trigrams.groupBy("context", "word").agg(*by_class))
-    ends = bigrams.selectExpr(
-        """stack(2, word, least(ordinary, 1), least(toxic, 1), 0L, context, 0L, 0L, ordinary + toxic)
-        AS (word, ordinary, toxic, followers)"""
-    )
-    words = checkpoint(ends.groupBy("word").agg(*(F.sum(name).alias(name) for name in ends.columns[1:])))
-    *totals, vocabulary = words.selectExpr("sum(ordinary)", "sum(toxic)", "count_if(ordinary + toxic > 0)").first()
-    frequent_words = words.where(f"greatest(ordinary + toxic, followers) >= {_MIN_COUNT}").toArrow()
-    frequent_bigrams = bigrams.where(f"ordinary + toxic >= {_MIN_COUNT}").toArrow()
-    return frequent_words, frequent_bigrams, np.array([total or 0 for total in totals]), vocabulary
-
+            cell = (contexts % side * side + words % side).astype(np.int32)
+            slot = 2 * cell + batch["label"][part].to_numpy()[owner]
+            # Equal bigrams compress best side by side, which the leading bits of their hashes see to.
+            order = np.argsort(slot.astype(np.uint64) << 33 | contexts >> 45 << 14 | words >> 50)
+            trigrams = np.stack([contexts, words, _preceding(owner, contexts)]).take(order, axis=1)
+            slots, starts, sizes = np.unique(slot[order], return_index=True, return_counts=True)
+            data = [pa.compress(own.tobytes(), "zstd", asbytes=True) for own in np.split(trigrams, starts[1:], axis=1)]
+            columns = [slots // 2, slots % 2, sizes.astype(np.int32), data]
+            yield pa.record_batch(columns, ["cell", "label", "trigrams", "data"])
+
+
+def _count_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A cell's frequent bigrams, and without a context, what all its bigrams add to the counts of their words."""
+    trigrams = _distinct_trigrams(batches)
+    bigrams = trigrams.groupby(["context", "word"], sort=False, as_index=False).label.agg(both="size", toxic="sum")
+    bigrams["ordinary"] = bigrams.both - bigrams.toxic
+    frequent = bigrams.both >= _MIN_COUNT
+    as_word = (bigrams[["ordinary", "toxic"]] > 0).groupby(bigrams.word, sort=False).sum()
+    followers = pd.DataFrame({"followers": bigrams.both, "kept": frequent * (bigrams.both - DISCOUNT)})
+    as_context = followers.groupby(bigrams.context.rename("word"), sort=False).sum()
+    schema = pa.schema({name: pa.float64() if name == "kept" else pa.int64() for name in ("context", "word", *_COUNTS)})
+    for rows in (
+        bigrams[frequent].assign(followers=0, kept=0.0),
+        as_word.reset_index().assign(context=None, followers=0, kept=0.0),
+        as_context.reset_index().assign(context=None, ordinary=0, toxic=0),
+    ):
+        yield pa.RecordBatch.from_pandas(rows, schema, preserve_index=False)
+
+
+def _distinct_trigrams(batches: Iterator[pa.RecordBatch]) -> pd.DataFrame:
+    """Unpack trigrams. Repeats are dropped along the way, so that copies of a text cannot fill the memory."""
+    held, waiting = [], 0
+
+    def folded() -> pd.DataFrame:
+        return pd.DataFrame(np.hstack(held).T, columns=[*_TRIGRAM, "label"], copy=False).drop_duplicates()
 
-def _estimate(words: pa.Table, bigrams: pa.Table, totals: np.ndarray, vocabulary: int) -> KneserNeyTables:
+    for batch in batches:
+        for label, size, data in zip(batch["label"].to_pylist(), batch["trigrams"].to_pylist(), batch["data"]):
+            hashes = np.frombuffer(pa.decompress(data.as_buffer(), 8 * len(_TRIGRAM) * size, "zstd"), np.int64)
+            held.append(np.vstack([hashes.reshape(-1, size), np.full(size, label)]))
+            waiting += size
+            if waiting > max(_COUNTED_BYTES // 4, held[0].shape[1]):
+                held, waiting = [folded().to_numpy().T], 0
+    return folded()
+
+
+def _differing(counts: Counts) -> Counts:
+    """The counts that do not cancel in the ratio of the two models."""
+    telling_words = counts.words.where("telling").selectExpr("word", "true AS in_telling_word")
+    marked = counts.bigrams.join(broadcast_if_small(telling_words), "word", "left")
+    bigrams = checkpoint(marked.where("telling OR in_telling_word").drop("in_telling_word"))
+    ends = broadcast_if_small(bigrams.selectExpr("word", "true AS ends_bigram").distinct())
+    words = counts.words.join(ends, "word", "left").where("telling OR ends_bigram OR kept > 0").drop("ends_bigram")
+    return counts._replace(words=words, bigrams=bigrams)
+
+
+def _estimate(counts: Counts) -> KneserNeyTables:
     """Turn counts into two models that each add up to 1 over the vocabulary and one unknown word."""
-    shares = (totals + 1) / (totals.sum() + 2)
+    words, bigrams, shares = counts.words.toArrow(), counts.bigrams.toArrow(), _shares(counts.totals)
     keys = words["word"].to_numpy().view(np.uint64)
     context_keys, word_keys = (bigrams[name].to_numpy().view(np.uint64) for name in ("context", "word"))
     context, word = (pd.Index(keys).get_indexer(own) for own in (context_keys, word_keys))
 
-    counts = np.vstack([_class_counts(words), [0, 0]])
-    telling = _telling(counts, shares)
-    shared, own = _discounted(counts, shares, telling)
-    set_aside = max(totals.sum() - shared.sum(), DISCOUNT)
-    word_chance = (own + set_aside / (vocabulary + 1)) / (own.sum(axis=0) + set_aside)
+    telling = np.append(words["telling"].to_numpy(), False)
+    shared, own = _discounted(np.vstack([_class_counts(words), [0, 0]]), shares, telling)
+    set_aside = max(counts.totals.sum() - counts.kept, DISCOUNT)
+    mass = counts.kept + set_aside + (own - shared).sum(axis=0)
+    word_chance = (own + set_aside / (counts.vocabulary + 1)) / mass
+    # Backing off in proportion to a class's mass keeps a shared word's weight the same in both classes.
+    weight = mass / (counts.kept + set_aside)
 
     # A telling word must not be likely in the other class just because it follows a common one.
-    counts = _class_counts(bigrams)
-    shared, own = _discounted(counts, shares, _telling(counts, shares) | telling[word])
-    followers = np.maximum(np.append(words["followers"].to_numpy(), 0), 1)
-    set_aside = (followers - np.bincount(context, shared, len(followers)))[:, None]
-    total = set_aside + np.column_stack([np.bincount(context, column, len(followers)) for column in own.T])
+    shared, own = _discounted(_class_counts(bigrams), shares, bigrams["telling"].to_numpy() | telling[word])
+    followers, kept = (np.append(words[name].to_numpy(), 0)[:, None] for name in ("followers", "kept"))
+    set_aside = (np.maximum(followers, 1) - kept) * weight
+    departures = np.column_stack([np.bincount(context, column, len(kept)) for column in (own - shared).T])
+    total = set_aside + kept + departures
     bigram_mass = np.vstack([own / total[context], [0, 0]])
     return KneserNeyTables(keys, word_chance, set_aside / total, mixed(context_keys) + word_keys, bigram_mass)
 
@@ -173,33 +278,52 @@ def _class_counts(table: pa.Table) -> np.ndarray:
     return np.column_stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
 
 
-def _telling(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Which expressions split between the classes clearly otherwise than the text does."""
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-    evidence = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / expected), axis=1)
-    rates = counts / shares
-    return (evidence >= _MIN_EVIDENCE) & (rates.max(axis=1) >= _MIN_RATE_RATIO * rates.min(axis=1))
+def _shares(totals: np.ndarray) -> np.ndarray:
+    return (totals + 1) / (totals.sum() + 2)
+
+
+def _telling(shares: np.ndarray) -> Column:
+    """Whether an expression splits between the classes clearly otherwise than the text does."""
+    counts = F.col("ordinary"), F.col("toxic")
+    both, classes = F.greatest(counts[0] + counts[1], F.lit(1)), list(zip(counts, shares.tolist()))
+    evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (both * share)) for count, share in classes)
+    rates = [count / share for count, share in classes]
+    return (evidence >= _MIN_EVIDENCE) & (F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates))
 
 
 def _discounted(counts: np.ndarray, shares: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The discounted shared counts, and each class's: the shared ones, or its own scaled up to the whole sample."""
-    shared = np.maximum(counts.sum(axis=1) - DISCOUNT, 0)
-    return shared, np.where(telling[:, None], np.maximum(counts - DISCOUNT, 0) / shares, shared[:, None])
-
-
-def _fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Platt's softened targets keep them finite on separable classes."""
-    positives = labels.sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    inputs, weights = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        logits = inputs @ candidate
-        return np.sum(np.logaddexp(0, logits) - targets * logits)
-
-    for _ in range(50):
-        chance = sigmoid(inputs @ weights)
-        curvature = inputs.T * (chance * (1 - chance)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (chance - targets))
-        weights = min((weights - share * step for share in (1, 0.5, 0.1, 0.01, 0)), key=loss)
-    return float(weights[0]), float(weights[1])
+    """The discounted shared counts, and each class's: the shared ones, or its own scaled up to all the text."""
+    shared = np.maximum(counts.sum(axis=1, keepdims=True) - DISCOUNT, 0)
+    return shared, np.where(telling[:, None], np.maximum(counts - DISCOUNT, 0) / shares, shared)
+
+
+def _fit_logistic(rows: DataFrame) -> tuple[float, float]:
+    """Slope and intercept from `value` to `label`, by Newton's method on sums that Spark takes over all `rows`.
+
+    Platt's softened targets keep them finite on separable classes.
+    """
+    positives, negatives = rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    target = F.when(F.col("label") == 1, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
+    value = F.col("value")
+
+    def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logit = float(weights[0]) * value + float(weights[1])
+        chance = 0.5 + 0.5 * F.tanh(logit / 2)
+        loss = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - target * logit
+        error, spread = chance - target, chance * (1 - chance)
+        terms = loss, error * value, error, spread * value * value, spread * value, spread
+        sums = np.array([own or 0.0 for own in rows.agg(*map(F.sum, terms)).first()])
+        return sums[0], np.linalg.solve(np.array([sums[3:5], sums[4:6]]) + 1e-9 * np.eye(2), sums[1:3])
+
+    weights = np.zeros(2)
+    loss, step = loss_and_step(weights)
+    for _ in range(100):
+        if np.all(np.abs(step) <= 1e-5 * (1 + np.abs(weights))):
+            break
+        next_loss, next_step = loss_and_step(weights - step)
+        if next_loss <= loss:
+            weights, loss, step = weights - step, next_loss, next_step
+        else:
+            step = step / 4
+    slope, intercept = weights - step
+    return float(slope), float(intercept)

@@ -1,9 +1,10 @@
-"""What the classifiers share: the split of labelled rows, a bounded training sample, and the logistic curve."""
+"""What the classifiers share: the split of labelled rows, their texts or a sample of them, and the logistic curve."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.skew import hinted
 from barlake.session import checkpoint
 
 FOLDS = 5
@@ -36,8 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     `labels` has `doc_id` and `label`; rows without an id or with a label other than 0 or 1 are ignored. A text with
     several labels gets the highest. The sample depends on the ids alone, not on how the rows are partitioned.
     """
-    usable = labels.selectExpr("doc_id", "try_cast(label AS int) label").where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = F.broadcast(draw(usable, max_documents))
+    chosen = F.broadcast(draw(_usable(labels), max_documents))
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(chosen, "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
     # No single text may crowd out the rest.
@@ -52,6 +52,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     return sample
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
+    """`text`, its `digest` and `label` of every labelled document, copies too, and the bytes of the different texts.
+
+    Labels are read as in `labelled_sample`. Texts are not shuffled while the labels are few enough to broadcast.
+    """
+    marks = checkpoint(_usable(labels).groupBy("doc_id").agg(F.max("label").alias("label")))
+    count = marks.count()
+    joined = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(hinted(marks, count), "doc_id")
+    texts = joined.selectExpr("text", "xxhash64(text) AS digest", "label")
+    sizes = texts.selectExpr("digest", "label", "octet_length(text) AS size").groupBy("digest")
+    different = checkpoint(sizes.agg(F.max("size").alias("size"), F.expr("min(label) < max(label) AS disputed")))
+    size, disputes = different.selectExpr("coalesce(sum(size), 0)", "count_if(disputed)").first()
+    if disputes:
+        marked = texts.join(hinted(different.where("disputed").drop("size"), disputes), "digest", "left")
+        texts = marked.selectExpr("text", "digest", "if(disputed, 1, label) AS label")
+    return texts, size
+
+
+def _usable(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("doc_id", "try_cast(label AS int) label").where("doc_id IS NOT NULL AND label IN (0, 1)")
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic curve, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(values / 2)

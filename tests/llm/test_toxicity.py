@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from barlake.llm import toxicity
 from barlake.llm.toxicity import LanguageModels, fit_toxicity_model, hashed_words, score_toxicity
 from tests.builders import values
 from tests.llm.corpus import ODD_ROWS, documents, in_order, labels, prose
@@ -72,3 +73,31 @@ def test_without_both_labels_every_text_gets_the_smoothed_share(spark, odd_docs,
 
 def test_no_documents_give_no_rows(spark, no_docs):
     assert score_toxicity(no_docs, fit_toxicity_model(no_docs, labels(spark, [(1, 1)]))).isEmpty()
+
+
+def test_every_labelled_text_is_counted(spark):
+    rows = spark.range(25_000).selectExpr("id AS doc_id", "concat('w', id, ' zork') AS text", "int(id % 5 = 0) label")
+    counts = fit_toxicity_model(rows.drop("label"), rows.drop("text")).counts
+    assert (counts.vocabulary, *counts.totals) == (25_001, 40_000, 10_000)
+
+
+def test_the_contrast_gives_the_ratios_of_the_whole_models(model):
+    texts = [text_of(number).encode() for number in range(400, 600)] + [b"never seen before"]
+    part, whole = (LanguageModels(*tables).log_ratios(texts) for tables in (model.contrast, model.tables))
+    np.testing.assert_allclose(part, whole, atol=1e-12)
+    assert len(model.contrast.bigrams) < len(model.tables.bigrams) / 10
+
+
+def test_counts_from_many_cells_equal_plain_ones_and_a_copy_takes_the_higher_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_COUNTED_BYTES", 8000)
+    docs = documents(spark, [(number, text_of(number % 40)) for number in range(200)])
+    counts = fit_toxicity_model(docs, labels(spark, [(number, int(number < 10)) for number in range(200)])).counts
+
+    before = {}
+    for number in range(40):
+        words = [0, 0, *hashed_words([text_of(number).encode()])[1].view(np.int64).tolist()]
+        for first, *bigram in zip(words, words[1:], words[2:]):
+            before.setdefault(tuple(bigram), (set(), set()))[number < 10].add(first)
+    plain = sorted((*bigram, len(ordinary), len(toxic)) for bigram, (ordinary, toxic) in before.items())
+    assert values(counts.bigrams.drop("telling")) == [row for row in plain if row[2] + row[3] >= 3]
+    assert counts.totals.tolist() == [sum(row[column] > 0 for row in plain) for column in (2, 3)]
