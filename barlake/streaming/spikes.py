@@ -26,7 +26,7 @@ FIRST_MONTHS = struct_of(ticker=TEXT, first_month=TIME, earliness=LONG)
 
 _FIRST_LOOK_BACK = 2
 
-# A file of volumes holds about this many times the bars of an equally large file of whole bars.
+# Volumes take far less room in a file than whole bars, so their files get this many times the tasks.
 _DENSITY = 2
 
 
