restate_gold_after_revisions: stop reshuffling whole tables

Symptom: Storing 70 MB of bars and applying a batch of corrections shuffled 1,049 MB, 15 times the input.
Evidence: Every step moved a whole table again: the history three times (363 MB), the first gold once more to write it (92), 25 months of silver to compare 41 days (98), and all silver columns with all old and new metrics to find the changes (403).
Fix: Shuffle only what a step needs. Size the folding shuffle by the input, write gold from the tasks that compute it, compare silver only on days with a stored key, recompute from closes alone, and compare metrics from each ticker's first changed bar on. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 1024 s, shuffle 10.77 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.51 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5097 -> 4381 s, shuffle 64.26 -> 25.40 GB, spill 0.00 -> 0.00 GB, read 13.67 -> 8.89 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 545 -> 705 MB; with hot keys, at 1 GB of input CPU 1158 -> 1007 s, shuffle 10.77 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.51 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -4,15 +4,20 @@ Spark sizes the tasks after a shuffle by its compressed bytes, and makes no more
 Packed bars take many times that room once they are unpacked and sorted, so their tasks are counted by the input.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
 from pyspark.sql import DataFrame
 
+from barlake.session import changed_settings
+
 # A task gets the bars of about this many bytes of files, some half a million.
 STORED_BYTES_PER_TASK = 8 << 20
 
 _UNKNOWN_SIZE = 2**63 - 1
 
+_PARTITIONS, _MERGING = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks the files behind `rows` call for, by the sizes that Spark has listed. Other sources add none."""
@@ -24,7 +29,20 @@ def tasks_for(rows: DataFrame) -> int:
 
 def exceeds_a_shuffle(rows: DataFrame, tasks: int) -> bool:
     """Whether Spark, left to itself, might shuffle `rows` into fewer than `tasks` tasks."""
-    return tasks > min(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    merges = spark.conf.get(_MERGING).lower() != "false"
+    return tasks > _shuffle_partitions(rows) or (merges and tasks > spark.sparkContext.defaultParallelism)
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block whose shuffles make enough tasks for `rows`, so that a job built and run in it deals nothing out again.
+
+    Only the session can size the shuffle inside an aggregation; repartitioning before it would move every copy of a
+    hot key. The tasks are half the usual size, since each holds its rows both packed and unpacked.
+    """
+    if not exceeds_a_shuffle(rows, tasks := tasks_for(rows)):
+        return nullcontext()
+    return changed_settings(rows.sparkSession, {_PARTITIONS: str(2 * tasks), _MERGING: "false"})
 
 
 def dealt(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
@@ -36,4 +54,4 @@ def dealt(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS))

@@ -16,7 +16,8 @@ def distinct_bars(rows: DataFrame, *values: str) -> DataFrame:
     `dropDuplicates` would shuffle by ticker and date, and a window over the ticker once more. Here each task
     folds its copies into one set per ticker, whose size the calendar bounds however often the ticker was
     stored. That takes one shuffle, and leaves the partitioning that windows and joins need. The sets of a large
-    history are dealt out once more, so that the bars that one task unpacks and sorts do not grow with it.
+    history are dealt out once more, so that the bars that one task unpacks and sorts do not grow with it. A job
+    that runs in `shuffles_sized_for(rows)` has such tasks from the first shuffle and is spared the second.
     """
     tickers = rows.groupBy("ticker").agg(F.collect_set(F.struct("date", *values)).alias("bars"))
     if exceeds_a_shuffle(rows, tasks := tasks_for(rows)):

@@ -3,12 +3,14 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import month_of, timestamp
+from barlake.functions.dates import day_number, month_of, timestamp
 from barlake.functions.quality import is_valid, with_status, without_nan
+from barlake.operators.sizing import shuffles_sized_for
 from barlake.operators.versions import distinct_bars, last_version
+from barlake.plans.keys import with_stored_flag
 from barlake.plans.stored_metrics import bar_metrics
 from barlake.schemas import BAR_KEY, BAR_VALUES, DOUBLE, FETCH_ORDER, SILVER, TEXT, TIME, struct_of
 from barlake.session import checkpoint
@@ -39,16 +41,17 @@ class RestatedMetrics:
     def start_from(self, history: DataFrame, loaded_at: datetime) -> "RestatedMetrics":
         """Store the validated raw `history` and its metrics, unless the tables have begun already."""
         if not self.silver.version():
-            self.silver.upsert(_validated(distinct_bars(without_nan(history), *BAR_VALUES), loaded_at))
+            with shuffles_sized_for(history):
+                self.silver.upsert(_validated(distinct_bars(without_nan(history), *BAR_VALUES), loaded_at))
         if not self.gold.version():
-            self.gold.upsert(bar_metrics(self.silver.read().where(is_valid())))
+            self.gold.upsert(bar_metrics(self.silver.read().where(is_valid())), rebalance=False)
             self._note(self.silver.version())
         return self
 
     def merge(self, fetched: DataFrame, loaded_at: datetime) -> None:
         """Put the last `fetched` version of each bar into silver, however old and whether valid or not."""
         offered = checkpoint(_validated(last_version(fetched, BAR_KEY, FETCH_ORDER), loaded_at))
-        stored = self.silver.read_partitions(self.silver.partitions_of(offered), among=offered.select(*BAR_KEY))
+        stored = self._stored_bars(offered.select(*BAR_KEY))
         values = F.struct(*BAR_VALUES)
         compared = offered.join(stored.select(*BAR_KEY, values.alias("stored")), list(BAR_KEY), "left")
         self.silver.upsert(compared.where(~values.eqNullSafe(F.col("stored"))))
@@ -57,27 +60,66 @@ class RestatedMetrics:
         """Bring gold to what a full recomputation would give, all or nothing, and return the rows that changed.
 
         Each has its `action` (insert, update or delete) and the new `FIGURES`. Only tickers with changed bars are
-        recomputed, but over their whole history, since a first close or a peak reaches every later bar.
+        recomputed, but over their whole history, since a first close or a peak reaches every later bar. No figure
+        looks ahead, so a ticker's rows are compared only from its first changed bar on.
         """
         version, reflected = self.silver.version(), max(map(int, self._folder.names(_RESTATED)), default=0)
-        tickers = checkpoint(self.silver.written_after(reflected).select("ticker").distinct())
-        bars = self.silver.read_partitions(self.silver.partitions(), among=tickers).where(is_valid())
+        changed = _first_changes(self.silver.written_after(reflected))
+        closes = (*BAR_KEY, "close", "status")
+        bars = self.silver.read_partitions(self.silver.partitions(), among=changed.select("ticker"), columns=closes)
         figures = F.struct(*FIGURES)
-        new = bar_metrics(bars).select(*BAR_KEY, figures.alias("new"))
-        old = self.gold.read_partitions(self.gold.partitions(), among=tickers).select(*BAR_KEY, figures.alias("old"))
+        new = _reached(bar_metrics(bars.where(is_valid())), changed).select(*BAR_KEY, figures.alias("new"))
+        old = self._stored_metrics(changed).select(*BAR_KEY, figures.alias("old"))
 
         action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
         differing = new.join(old, list(BAR_KEY), "full").where("new IS DISTINCT FROM old")
-        changes = checkpoint(differing.select(*BAR_KEY, action.alias("action"), "new.*"))
+        with shuffles_sized_for(bars):
+            changes = checkpoint(differing.select(*BAR_KEY, action.alias("action"), "new.*"))
         if version > reflected:
             self.gold.upsert(changes, deleted=F.col("action") == "delete")
             self._note(version)
             log.info("gold: restated up to version %d of silver", version)
         return changes
 
+    def _stored_bars(self, keys: DataFrame) -> DataFrame:
+        """The bars of silver that have one of `keys`.
+
+        A new ticker's past spans every month but meets no stored bar. So the keys alone are looked up first, and only
+        the days on which some are stored get shuffled with their values. The calendar bounds the list of those days.
+        """
+        written = self.silver.written_to(self.silver.partitions_of(keys))
+        known = checkpoint(with_stored_flag(keys, written).where("already_stored").select(*BAR_KEY))
+        days = [row[0] for row in known.select(day_number("date")).distinct().collect()]
+        bars = self.silver.read_partitions(self.silver.partitions_of(known), among=known)
+        return bars.where(day_number("date").isin(days))
+
+    def _stored_metrics(self, changed: DataFrame) -> DataFrame:
+        """The `_reached` rows of gold. Those before the first change to any of its tickers never leave the scan."""
+        years = self.gold.partitions()
+        published = self.gold.written_to(years).select("ticker").distinct()
+        earliest = changed.join(published, "ticker").agg(F.min("since")).scalar()
+        rows = self.gold.read_partitions(years, among=changed.select("ticker"))
+        return _reached(rows.where(_not_before(earliest)), changed)
+
     def _note(self, silver_version: int) -> None:
         self._folder.create_text(f"{_RESTATED}/{silver_version}", "")
 
 
 def _validated(bars: DataFrame, loaded_at: datetime) -> DataFrame:
     return with_status(bars).withColumn("load_date", timestamp(loaded_at))
+
+
+def _first_changes(written: DataFrame) -> DataFrame:
+    """Each `ticker` of the `written` bars, and the date of its first as `since`. A bar without a date precedes all."""
+    since = F.min(F.coalesce("date", timestamp(datetime.min)))
+    # Hashing this one row per ticker spares every join with it a sort of the bars.
+    return checkpoint(written.groupBy("ticker").agg(since.alias("since"))).hint("shuffle_hash")
+
+
+def _reached(metrics: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `metrics` of the `changed` tickers, from the first change of each on."""
+    return metrics.join(changed, "ticker").where(_not_before(F.col("since"))).drop("since")
+
+
+def _not_before(since: Column) -> Column:
+    return (F.col("date") >= since) | F.isnull("date")

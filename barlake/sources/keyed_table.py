@@ -35,24 +35,37 @@ class KeyedTable(PartitionedTable):
     def read(self) -> DataFrame:
         return self.read_partitions(self.partitions())
 
-    def read_partitions(self, partitions: Collection[str], among: DataFrame | None = None) -> DataFrame:
-        """The current rows of `partitions`; with `among`, only those that match one of its rows of key columns."""
-        return self._current(partitions, among).select(*self._columns)
+    def read_partitions(
+        self, partitions: Collection[str], among: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """The current rows of `partitions`; with `among`, only those that match one of its rows of key columns.
+
+        Naming the `columns` here keeps the others out of the shuffle that picks those rows; a later select does not.
+        """
+        return self._current(partitions, among, columns).select(*(columns or self._columns))
+
+    def written_to(self, partitions: Collection[str]) -> DataFrame:
+        """The rows that `partitions` hold, whether or not they are still current. Reading them takes no shuffle."""
+        return super().read_partitions(partitions).select(*self._columns)
 
     def written_after(self, version: int) -> DataFrame:
         """The rows that were written after the table had `version`, whether or not they are still current."""
         return super().read().where(F.col("_version") > version).select(*self._columns)
 
-    def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, deleted: Column | None = None, rebalance: bool = True) -> None:
         """Store `rows`, which have each key once, all or nothing. A row that meets `deleted` removes its key."""
         if crowded := self.crowded_partitions(MAX_FOLDERS):
             self.replace_partitions(crowded, self._current(crowded))
         marks = {"_version": F.lit(self.version() + 1), "_deleted": F.lit(False) if deleted is None else deleted}
-        self.replace_partitions((), rows.withColumns(marks))
+        self.replace_partitions((), rows.withColumns(marks), rebalance=rebalance)
+
+    def _current(
+        self, partitions: Collection[str], among: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        unused = set(self._columns) - {*(columns or self._columns), *self._key, *self._order}
 
-    def _current(self, partitions: Collection[str], among: DataFrame | None = None) -> DataFrame:
         def stored(some: set[str]) -> DataFrame:
-            rows = PartitionedTable.read_partitions(self, some)
+            rows = PartitionedTable.read_partitions(self, some).drop(*unused)
             return rows if among is None else rows.join(among, among.columns, "left_semi")
 
         added_to = self.crowded_partitions(max_folders=1) & set(partitions)

@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.dates import timestamp
 from barlake.schemas import BAR_KEY
+from barlake.session import changed_settings
 from barlake.sources.folder import DATA, Folder, data_folder_of
 from barlake.sources.frames import empty_frame
 
+# Lets a task write to so many partitions side by side, instead of first sorting its rows by partition.
+_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -274,12 +278,19 @@ class PartitionedTable(VersionedFolders):
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         return self._read([part for part in self._parts() if part.partition in partitions])
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, if_any: Column | None = None) -> None:
-        """Drop the stored `partitions` and add `rows`, in one step. With `if_any`, only if some row meets it."""
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, if_any: Column | None = None, rebalance: bool = True
+    ) -> None:
+        """Drop the stored `partitions` and add `rows`, in one step. With `if_any`, only if some row meets it.
+
+        Rebalancing gives small partitions one file each and spreads large ones over many tasks. Rows that come in even
+        tasks and fall into few partitions can do without that shuffle; each task then writes a file per partition.
+        """
         version, folder = self.version(), self._folder.new_data_folder()
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        spread = rows.to(self.schema).withColumn("part", self._partition).hint("rebalance", "part")
-        spread.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        placed = rows.to(self.schema).withColumn("part", self._partition)
+        spread = placed.hint("rebalance", "part") if rebalance else placed
+        with changed_settings(rows.sparkSession, {} if rebalance else _SIDE_BY_SIDE):
+            spread.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         added = self._partitions_in(folder)
         changes_nothing = version and not added and not partitions
         if changes_nothing or (if_any is not None and self._read(added).where(if_any).isEmpty()):

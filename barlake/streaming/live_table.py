@@ -4,7 +4,7 @@ Spark replays a batch that it did not see finish. Every sink here gives the same
 applied twice, so a restart neither loses nor repeats a row.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.versions import first_version, overlay
+from barlake.session import changed_settings
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.table import PartitionedTable
 
@@ -50,7 +51,7 @@ class LiveTable:
         writer = writer.foreachBatch(lambda batch, _: self._apply_adaptively(batch))
         spark = self.stream.sparkSession
         # A starting query copies the session's settings, so the session can have its own back right away.
-        with _settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
+        with changed_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -62,7 +63,7 @@ class LiveTable:
         return self.shown(self.table.read())
 
     def _apply_adaptively(self, batch: DataFrame) -> None:
-        with _settings(batch.sparkSession, SINK_SETTINGS):
+        with changed_settings(batch.sparkSession, SINK_SETTINGS):
             self.apply(batch)
 
 
@@ -105,19 +106,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield kept
     finally:
         kept.unpersist()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the duration of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -12,7 +12,11 @@ from barlake.definitions import definition
 from barlake.gold.correlation import correlation, correlation_full
 from barlake.operators import sizing
 from barlake.operators.components import local_stars
+from barlake.operators.versions import distinct_bars
+from barlake.plans.restatement import RestatedMetrics
 from barlake.ready_made import ready_made_queries
+from barlake.schemas import BAR_VALUES
+from barlake.sources.dataset import Dataset
 from barlake.streaming import spikes
 from tests.builders import closes, day, frame, values
 from tests.comparing import assert_same_rows, run_sql
@@ -134,3 +138,38 @@ def test_a_single_bar_parts_two_runs_of_the_same_close(session, min_bars):
     runs = frozen_prices(frame(session, closes("T", [2, 2, 3, 2, 2, 2, 4])), min_bars)
     expected = [(day(1), 2), (day(3), 1), (day(4), 3), (day(7), 1)]
     assert values(runs, "first_date", "bar_count") == [run for run in expected if run[1] >= min_bars]
+
+
+def test_storing_a_history_and_its_metrics_shuffles_the_bars_twice_and_the_closes_once(
+    session, sample_tables, small_tasks, tmp_path
+):
+    bars = Dataset(session, sample_tables).history()
+    once = shuffled_bytes(session, bars.repartition("ticker").toArrow)
+    assert shuffled_bytes(session, lambda: RestatedMetrics(session, str(tmp_path)).start_from(bars, day(1))) < 3 * once
+
+
+def test_recent_corrections_shuffle_only_the_closes_of_the_past(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bars = history(session, 61, 366)
+    metrics = RestatedMetrics(session, str(tmp_path)).start_from(bars.where("ticker != 'T0'"), day(1))
+    newcomer_and_last_day = bars.where("ticker = 'T0' OR date = '2024-12-31'")
+    revised = {"low": F.lit(1.0), "close": F.col("close") - 1, "fetch_id": F.lit(1), "fetched_at": F.col("date")}
+    once = shuffled_bytes(session, bars.select("ticker", "date", "close").repartition("ticker").toArrow)
+
+    assert shuffled_bytes(session, lambda: metrics.merge(newcomer_and_last_day.withColumns(revised), day(2))) < once / 2
+    assert shuffled_bytes(session, metrics.restate) < 2 * once
+    assert metrics.gold.written_after(1).count() == 366 + 60
+
+
+def test_a_large_history_is_restated_alike(session, sample_tables, small_tasks):
+    changes = QUERIES["plans.restate_gold_after_revisions"](session, sample_tables)
+    assert_same_rows(changes, run_sql(definition("plans", "restated_metrics"), sample_tables))
+
+
+def test_sized_shuffles_make_small_tasks_and_end_with_their_block(session, sample_tables, small_tasks):
+    rows, settings = Dataset(session, sample_tables).history(), session.conf.getAll
+    with pytest.raises(InterruptedError), sizing.shuffles_sized_for(rows):
+        bars = rows_by_task(distinct_bars(rows, *BAR_VALUES))
+        raise InterruptedError
+    assert len(bars) == 12 and max(bars) < sum(bars) / 4
+    assert session.conf.getAll == settings

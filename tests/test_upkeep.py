@@ -8,7 +8,7 @@ from barlake.plans.stored_metrics import bar_metrics
 from barlake.schemas import FETCHED_BAR
 from barlake.sources import table
 from barlake.sources.warehouse import Warehouse
-from tests.builders import bar, closes, day, fetched, frame, values
+from tests.builders import NAN, bar, closes, day, fetched, frame, values
 from tests.comparing import assert_same_rows
 
 
@@ -84,3 +84,42 @@ def test_corrections_reach_gold_also_after_a_stop_between_the_two_writes(spark,
 
     before = metrics.silver.version(), metrics.gold.version()
     assert merged().restate().isEmpty() and (metrics.silver.version(), metrics.gold.version()) == before
+
+
+def restated(metrics, *bars):
+    metrics.merge(frame(metrics.silver.spark, [fetched(row, 1, day(500)) for row in bars], FETCHED_BAR), day(500))
+    return values(metrics.restate(), "ticker", "date", "action")
+
+
+def test_each_ticker_is_restated_from_its_own_first_correction_on(spark, tmp_path):
+    rows = [bar(ticker, number) for ticker in ("OLD", "NEW") for number in (1, 40, 400)] + [bar("BAD", 1, volume=0)]
+    metrics = RestatedMetrics(spark, str(tmp_path)).start_from(frame(spark, rows), day(401))
+
+    assert restated(metrics, bar("NEW", 400, 11.0), bar("BAD", 1), bar("OLD", 1)) == [
+        ("BAD", day(1), "insert"),
+        ("NEW", day(400), "update"),
+    ]
+    assert restated(metrics, bar("NEW", 400), bar("BAD", 1, None), bar("OLD", 20, 12.0)) == [
+        ("BAD", day(1), "delete"),
+        ("NEW", day(400), "update"),
+        ("OLD", day(20), "insert"),
+        ("OLD", day(40), "update"),
+        ("OLD", day(400), "update"),
+    ]
+    assert_same_rows(metrics.gold.read(), bar_metrics(metrics.silver.read().where("status = 'valid'")).to(GOLD))
+
+
+def test_restating_takes_copies_missing_values_and_null_keys(spark, tmp_path):
+    # Made up for the test: bars without a ticker or a date. A null key matches no stored row.
+    rows = [bar("", 1, high=NAN), bar(None, 1), bar("A", None), bar("A", 1), bar("B", 1)] * 2
+    metrics = RestatedMetrics(spark, str(tmp_path)).start_from(frame(spark, rows), day(4))
+
+    assert restated(metrics) == restated(metrics, bar("", 1, high=None)) == [] and metrics.silver.version() == 1
+    assert restated(metrics, *[bar("", 1, 5.0), bar(None, 1, 5.0), bar("A", 2), bar("B", None, 5.0)] * 2) == [
+        ("", day(1), "update"),
+        ("A", None, "delete"),
+        ("A", None, "insert"),
+        ("A", day(2), "insert"),
+        ("B", None, "insert"),
+        ("B", day(1), "update"),
+    ]
