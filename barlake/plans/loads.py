@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import days_before, timestamp
 from barlake.functions.quality import bar_status, is_valid, without_nan
 from barlake.operators.rolling import by_date
+from barlake.operators.sizing import shuffles_sized_for
 from barlake.operators.versions import distinct_bars, first_version
 from barlake.plans.keys import DuplicateKeys, repeated_keys, with_stored_flag
 from barlake.schemas import BAR, BAR_KEY, BAR_VALUES, FETCH_ORDER, SILVER, SKIPPED_TICKER
@@ -167,19 +168,19 @@ def _append_validated(warehouse: Warehouse, batch: DataFrame, loaded_at: datetim
 
     Each file holds whole tickers in date order, so that readers can skip to a ticker and pre-aggregate well.
     """
-    silver = warehouse.silver
-    versions = distinct_bars(without_nan(batch), *BAR_VALUES)
-    stamped = versions.withColumns(
-        {
-            "load_date": timestamp(loaded_at),
-            "status": bar_status(),
-            "repeats_key": F.col("date") == F.lag("date").over(by_date()),
-        }
-    )
-    staged = silver.stage(stamped, valid=F.count_if(is_valid()), repeats=F.count_if("repeats_key"))
+    silver, bars = warehouse.silver, without_nan(batch)
+    with shuffles_sized_for(bars, silver.buckets()):
+        stamped = distinct_bars(bars, *BAR_VALUES).withColumns(
+            {
+                "load_date": timestamp(loaded_at),
+                "status": bar_status(),
+                "repeats_key": F.col("date") == F.lag("date").over(by_date()),
+            }
+        )
+        staged = silver.stage(stamped, valid=F.count_if(is_valid()), repeats=F.count_if("repeats_key"))
     if staged.seen["repeats"]:
         silver.discard(staged)
-        raise DuplicateKeys(silver, repeated_keys(versions))
+        raise DuplicateKeys(silver, repeated_keys(distinct_bars(bars, *BAR_VALUES)))
 
     # The report comes first. After a stop between the two, the next load has the same number and replaces it.
     load = staged.version + 1

@@ -13,12 +13,15 @@ from barlake.gold.correlation import correlation, correlation_full
 from barlake.operators import sizing
 from barlake.operators.components import local_stars
 from barlake.operators.versions import distinct_bars
+from barlake.plans.keys import DuplicateKeys
+from barlake.plans.loads import load_silver
 from barlake.plans.restatement import RestatedMetrics
 from barlake.ready_made import ready_made_queries
 from barlake.schemas import BAR_VALUES
 from barlake.sources.dataset import Dataset
+from barlake.sources.warehouse import Warehouse
 from barlake.streaming import spikes
-from tests.builders import closes, day, frame, values
+from tests.builders import NAN, bar, closes, day, frame, values, write_parquet
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = ready_made_queries()
@@ -173,3 +176,39 @@ def test_sized_shuffles_make_small_tasks_and_end_with_their_block(session, sampl
         raise InterruptedError
     assert len(bars) == 12 and max(bars) < sum(bars) / 4
     assert session.conf.getAll == settings
+
+
+def test_a_large_refresh_shuffles_its_bars_once(session, sample_tables, small_tasks, tmp_path):
+    once = shuffled_bytes(session, Dataset(session, sample_tables).history().repartition("ticker").toArrow)
+    shuffled = shuffled_bytes(session, lambda: QUERIES["plans.full_refresh"](session, sample_tables, str(tmp_path)))
+    assert shuffled < 1.3 * once
+    summary = Warehouse(session, str(tmp_path)).published("gold_performance_summary")
+    assert_same_rows(summary, run_sql(definition("plans", "refreshed_summary"), sample_tables))
+
+
+@pytest.mark.parametrize(("buckets", "most_files"), [(None, 12), (5, 15)])
+def test_a_large_load_writes_whole_tickers_from_small_tasks(
+    session, sample_tables, small_tasks, tmp_path, buckets, most_files
+):
+    warehouse = Warehouse(session, str(tmp_path), buckets).start_from(f"{sample_tables}/bronze_prices.parquet")
+    rows = load_silver(warehouse, day(400)).rows.select("ticker", F.input_file_name().alias("file"))
+    bars = values(rows.groupBy("file").count(), "count")
+    assert len(bars) <= most_files and max(bars) < sum(bars) / 3
+    assert rows.distinct().count() == rows.select("ticker").distinct().count()
+
+
+def test_a_large_load_keeps_null_keys_folds_copies_and_refuses_differing_versions(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 1000)
+    rows = [bar(None, 1), bar("", 1, None), bar("A", None), bar("A", 1, high=NAN), bar("A", 1, high=None)] * 2
+    warehouse = Warehouse(session, str(tmp_path)).start_from(write_parquet(tmp_path / "history.parquet", rows))
+    assert values(load_silver(warehouse, day(2)).rows, "ticker", "date", "status") == [
+        (None, day(1), "valid"),
+        ("", day(1), "invalid_null"),
+        ("A", None, "valid"),
+        ("A", day(1), "valid"),
+    ]
+
+    warehouse.bronze.append(warehouse.bronze.stage(frame(session, [bar("A", 2, 1.0), bar("A", 2, 2.0)] * 2)))
+    with pytest.raises(DuplicateKeys) as refusal:
+        load_silver(warehouse, day(3))
+    assert values(refusal.value.keys) == [("A", day(2), 2)] and warehouse.silver.read().count() == 4
