@@ -212,3 +212,10 @@ def test_a_large_load_keeps_null_keys_folds_copies_and_refuses_differing_version
     with pytest.raises(DuplicateKeys) as refusal:
         load_silver(warehouse, day(3))
     assert values(refusal.value.keys) == [("A", day(2), 2)] and warehouse.silver.read().count() == 4
+
+
+def test_a_large_recovery_shuffles_the_bars_once_for_each_of_its_two_writes(session, sample_tables, small_tasks):
+    once, counts = shuffled_bytes(session, Dataset(session, sample_tables).history().repartition("ticker").toArrow), []
+    drill = QUERIES["plans.resume_after_stop"]
+    assert shuffled_bytes(session, lambda: counts.append(drill(session, sample_tables).toArrow())) < 2.4 * once
+    assert_same_rows(counts[0], run_sql(definition("plans", "layer_counts"), sample_tables))
